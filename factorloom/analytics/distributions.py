@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import combinations_with_replacement, pairwise
+from itertools import combinations_with_replacement, pairwise, permutations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,6 @@ from factorloom.functions.numbers import percent
 from factorloom.operators.correlation import spearman
 from factorloom.operators.joins import latest_rows
 from factorloom.operators.ranking import describe
-from factorloom.sources.scratch import checkpoint
 from factorloom.vocabulary import SCORE_BOUND, SCORES
 
 HISTOGRAM_BINS = 20
@@ -81,11 +80,8 @@ def histogram(records: DataFrame, score: str = "composite_score") -> DataFrame:
 
 def correlations(records: DataFrame) -> DataFrame:
     """Per period, the rank correlation of every two scores over the records in which both are finite."""
-    pairs = [f"'{left}', '{right}', {left}, {right}" for left, right in combinations_with_replacement(SCORES, 2)]
-    paired = checkpoint(records.select("rebalance_date", *SCORES)).selectExpr(
-        "rebalance_date", f"stack({len(pairs)}, {', '.join(pairs)}) AS (a, b, a_value, b_value)"
-    )
-    both_ways = "array(struct(a AS left_score, b AS right_score), struct(b AS left_score, a AS right_score))"
-    return spearman(paired, ["rebalance_date", "a", "b"], "a_value", "b_value").selectExpr(
-        "rebalance_date", f"inline(array_distinct({both_ways}))", "sample_count", "correlation"
+    pairs = list(combinations_with_replacement(SCORES, 2))
+    orders = (f"struct({a} AS left_score, {b} AS right_score)" for a, b in permutations(["left", "right"]))
+    return spearman(records, ["rebalance_date"], "ticker", pairs).selectExpr(
+        "rebalance_date", f"inline(array_distinct(array({', '.join(orders)})))", "sample_count", "correlation"
     )

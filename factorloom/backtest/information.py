@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from factorloom.backtest.returns import ONE_MONTH
 from factorloom.functions.numbers import all_finite
 from factorloom.operators.calendar import Calendar
 from factorloom.operators.correlation import spearman
@@ -16,13 +18,19 @@ TRAINING_PERIODS = 12
 NEGLIGIBLE = 1e-12
 
 
-def rank_ics(returns: DataFrame, scores: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
+def rank_ics(
+    returns: DataFrame, scores: Sequence[str], horizons: Sequence[int], within: Sequence[str] = ()
+) -> DataFrame:
     """The rank correlation of each score with the forward return, per date, horizon and any `within` columns."""
-    group = ["rebalance_date", "horizon_months", *within]
-    paired = returns.unpivot([*group, "forward_return"], list(scores), "score_name", "score")
-    return spearman(paired, [*group, "score_name"], "score", "forward_return").selectExpr(
+    group = ["rebalance_date", *within]
+    outcomes = {f"return_{months}": f"max(if(horizon_months = {months}, forward_return, NULL))" for months in horizons}
+    signals = returns.groupBy(*group, "ticker", *scores).agg(
+        *(F.expr(outcome).alias(name) for name, outcome in outcomes.items())
+    )
+    return spearman(signals, group, "ticker", list(product(scores, outcomes))).selectExpr(
         *group,
-        "score_name",
+        "int(replace(right, 'return_')) AS horizon_months",
+        "left AS score_name",
         "sample_count AS observation_count",
         "row_count - sample_count AS excluded_count",
         "correlation AS ic",
@@ -58,7 +66,7 @@ def ic_weighted_scores(returns: DataFrame, signal_dates: Calendar) -> DataFrame:
 def _strength_per_date(returns: DataFrame, signal_dates: Calendar) -> DataFrame:
     """Each pillar's trailing mean coefficient, on the signal dates from one period's exit to the next one's."""
     per_period = (
-        rank_ics(returns.where("exit_date IS NOT NULL"), PILLARS, within=["exit_date"])
+        rank_ics(returns.where("exit_date IS NOT NULL"), PILLARS, ONE_MONTH, within=["exit_date"])
         .groupBy("rebalance_date", "exit_date")
         .agg(*(F.expr(f"max(if(score_name = '{pillar}', ic, NULL)) AS {pillar}") for pillar in PILLARS))
     )

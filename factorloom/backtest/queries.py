@@ -8,24 +8,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from factorloom.analytics.selection import filter_sectors, landed_records
 from factorloom.backtest import delistings, information, models, portfolios, returns
+from factorloom.backtest.returns import HORIZON_MONTHS, ONE_MONTH
 from factorloom.concurrency import run_together
 from factorloom.operators.calendar import Calendar
 from factorloom.sources.landing import Landing
 from factorloom.sources.scratch import checkpoint
 from factorloom.vocabulary import PANEL_KEY, PILLARS, SCORES
 
-ONE_MONTH = (1,)
 
-
-def forward_returns(spark: SparkSession, data_dir: str, horizons: Sequence[int] = returns.HORIZON_MONTHS) -> DataFrame:
+def forward_returns(spark: SparkSession, data_dir: str, horizons: Sequence[int] = HORIZON_MONTHS) -> DataFrame:
     """Each signal's quintile and its return over each horizon, entering one session after the signal."""
     signals, prices = _signals_and_prices(spark, data_dir)
-    ranked, schedule = run_together(
+    ranked, quotes = run_together(
         spark,
         lambda: returns.with_quintile(signals.select(*PANEL_KEY, "composite_score")),
-        lambda: returns.Schedule.of(signals, prices, horizons),
+        lambda: returns.Quotes.for_signals(signals, prices, horizons),
     )
-    return returns.forward_returns(ranked, prices, schedule).select(
+    return returns.forward_returns(ranked, quotes).select(
         *PANEL_KEY,
         "horizon_months",
         "quintile",
@@ -67,14 +66,14 @@ def delisting_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rank_ic(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each score ranked the following returns, per period and horizon."""
-    outcomes, _ = _outcomes(spark, data_dir, returns.HORIZON_MONTHS, SCORES)
-    return information.rank_ics(outcomes, SCORES)
+    outcomes, _ = _outcomes(spark, data_dir, HORIZON_MONTHS, SCORES)
+    return information.rank_ics(outcomes, SCORES, HORIZON_MONTHS)
 
 
 def sector_rank_ic(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the composite ranked next month's returns inside each sector, per period."""
     outcomes, _ = _outcomes(spark, data_dir, ONE_MONTH, ["sector", "composite_score"])
-    ics = information.rank_ics(filter_sectors(outcomes), ["composite_score"], within=["sector_label"])
+    ics = information.rank_ics(filter_sectors(outcomes), ["composite_score"], ONE_MONTH, within=["sector_label"])
     return ics.drop("horizon_months", "score_name")
 
 
@@ -85,12 +84,14 @@ def ic_decay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ic_weighted_composite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each signal rescored with pillar weights learned from the twelve periods finished before it."""
-    return information.ic_weighted_scores(*_outcomes(spark, data_dir, ONE_MONTH, PILLARS))
+    outcomes, signal_dates = _outcomes(spark, data_dir, ONE_MONTH, PILLARS)
+    return information.ic_weighted_scores(checkpoint(outcomes), signal_dates)
 
 
 def walk_forward_return_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Out-of-sample predictions of next month's return from a linear model of the four pillars."""
-    return models.predict_returns(*_outcomes(spark, data_dir, ONE_MONTH, PILLARS))
+    outcomes, signal_dates = _outcomes(spark, data_dir, ONE_MONTH, PILLARS)
+    return models.predict_returns(checkpoint(outcomes), signal_dates)
 
 
 def pillar_orthogonalisation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,7 +117,7 @@ def _outcomes(
 ) -> tuple[DataFrame, Calendar]:
     """Signals with some of their columns and their returns, and their dates. No quintile is worked out."""
     signals, prices = _signals_and_prices(spark, data_dir)
-    schedule = returns.Schedule.of(signals, prices, horizons)
-    outcomes = returns.forward_returns(signals, prices, schedule)
+    quotes = returns.Quotes.for_signals(signals, prices, horizons)
+    outcomes = returns.forward_returns(signals, quotes)
     kept = [*PANEL_KEY, *columns, "horizon_months", "exit_date", "forward_return"]
-    return checkpoint(outcomes.select(*kept)), schedule.signal_dates
+    return outcomes.select(*kept), quotes.schedule.signal_dates

@@ -18,11 +18,12 @@ from factorloom.functions.numbers import is_finite
 from factorloom.functions.rules import first_match
 from factorloom.operators.calendar import Calendar
 from factorloom.operators.ranking import tile, with_row_number
-from factorloom.scoring.prices import adjusted_closes, simple_return, usable_bars
-from factorloom.sources.scratch import small_table
+from factorloom.scoring.prices import adjust_prices, market_days, simple_return, stage_series
+from factorloom.sources.scratch import checkpoint, small_table
 from factorloom.vocabulary import PANEL_KEY, SCORES
 
 HORIZON_MONTHS = (1, 3, 6, 12)
+ONE_MONTH = (1,)
 QUINTILES = 5
 TRADE_SCHEMA = "rebalance_date date, horizon_months int, entry_date date, exit_date date"
 GAPS = {"pending": "exit_date IS NULL", "missing_entry": "entry_price IS NULL", "missing_exit": "exit_price IS NULL"}
@@ -36,15 +37,6 @@ class Schedule:
     market_days: Calendar
     horizons: Sequence[int]
 
-    @classmethod
-    def of(cls, signals: DataFrame, raw_prices: DataFrame, horizons: Sequence[int]) -> Schedule:
-        signal_dates, market_days = run_together(
-            signals.sparkSession,
-            lambda: Calendar.of(signals, "rebalance_date"),
-            lambda: Calendar.of(usable_bars(raw_prices), "trade_date"),
-        )
-        return cls(signal_dates, market_days, horizons)
-
     def exit_date(self, signal_date: date, months: int) -> date | None:
         """The first session after the end of the month that lies `months` after the signal's."""
         year, month = divmod(signal_date.year * 12 + signal_date.month + months, 12)
@@ -61,6 +53,32 @@ class Schedule:
         return Calendar(tuple(sorted({day for _, _, *days in self.trades() for day in days if day})))
 
 
+@dataclass(frozen=True)
+class Quotes:
+    """A schedule, and one row per ticker with its adjusted `close_by_day` on the days of that schedule."""
+
+    schedule: Schedule
+    closes: DataFrame
+
+    @classmethod
+    def for_signals(cls, signals: DataFrame, raw_prices: DataFrame, horizons: Sequence[int]) -> Quotes:
+        signal_dates, sessions, staged = run_together(
+            signals.sparkSession,
+            lambda: Calendar.of(signals, "rebalance_date"),
+            lambda: market_days(raw_prices),
+            lambda: stage_series(raw_prices),
+        )
+        schedule = Schedule(signal_dates, sessions, horizons)
+        is_trade_day = schedule.trade_days().contains("trade_date")
+        closes = (
+            adjust_prices(staged, is_trade_day)
+            .where(is_trade_day & F.expr("adjusted_close_price > 0"))
+            .groupBy("ticker")
+            .agg(F.expr("map_from_entries(collect_list(struct(trade_date, adjusted_close_price))) AS close_by_day"))
+        )
+        return cls(schedule, checkpoint(closes))
+
+
 def signals(records: DataFrame) -> DataFrame:
     """The eligible records with a finite composite."""
     eligible = records.where(F.col("is_research_signal_eligible") & is_finite("composite_score"))
@@ -73,17 +91,11 @@ def with_quintile(signals: DataFrame) -> DataFrame:
     return placed.select(*signals.columns, tile("place", "group_size", QUINTILES).alias("quintile"))
 
 
-def forward_returns(signals: DataFrame, raw_prices: DataFrame, schedule: Schedule) -> DataFrame:
+def forward_returns(signals: DataFrame, quotes: Quotes) -> DataFrame:
     """One row per signal and horizon, with its trade dates, their adjusted closes, a status and the return."""
-    closes = (
-        adjusted_closes(raw_prices)
-        .where(schedule.trade_days().contains("trade_date") & F.expr("adjusted_close_price > 0"))
-        .groupBy("ticker")
-        .agg(F.expr("map_from_entries(collect_list(struct(trade_date, adjusted_close_price))) AS close_by_day"))
-    )
-    trades = small_table(signals.sparkSession, schedule.trades(), TRADE_SCHEMA)
+    trades = small_table(signals.sparkSession, quotes.schedule.trades(), TRADE_SCHEMA)
     priced = (
-        signals.join(closes, "ticker", "left")
+        signals.join(quotes.closes, "ticker", "left")
         .join(F.broadcast(trades), "rebalance_date")
         .selectExpr(
             *signals.columns,

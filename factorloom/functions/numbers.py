@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from factorloom.functions import Expression, column
 
+LARGEST_FRACTIONAL = 2**52
+
 
 def is_finite(number: Expression) -> Column:
     """False for NaN, which Spark orders above infinity, and for infinity; null for null."""
@@ -37,6 +39,13 @@ def relative_change(current: Expression, previous: Expression) -> Column:
     return F.try_divide(column(current) - previous, F.abs(previous))
 
 
+def round_half_up(number: str, decimals: int) -> Column:
+    """Round in floating point, halves away from zero. The built-in function goes through text for every row."""
+    scale = f"1e{decimals}"
+    rounded = f"signum({number}) * floor(abs({number}) * {scale} + 0.5D) / {scale}"
+    return F.expr(f"if(abs({number}) * {scale} < {LARGEST_FRACTIONAL}, {rounded} + 0, {number})")
+
+
 def percent(part: Expression, whole: Expression) -> Column:
     return F.try_divide(column(part) * 100.0, column(whole))
 

@@ -10,7 +10,7 @@ from factorloom.scoring.factors import MARKET_CAP
 from factorloom.scoring.facts import first_reported, stage_facts
 from factorloom.scoring.grid import admitted_windows
 from factorloom.scoring.panel import derive_panel
-from factorloom.scoring.prices import adjusted_closes, stage_closes
+from factorloom.scoring.prices import adjusted_closes, stage_series
 from factorloom.sources.landing import Landing
 from factorloom.sources.scratch import checkpoint
 from factorloom.sources.warehouse import Warehouse
@@ -39,7 +39,7 @@ def index_contribution(spark: SparkSession, data_dir: str, policy: Policy = Poli
 
 def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's median and extreme daily returns, in which bad prices stand out."""
-    return daily.return_tails(stage_closes(Landing(spark, data_dir).read("daily_prices"), "close_price"))
+    return daily.return_tails(stage_series(Landing(spark, data_dir).read("daily_prices"), "close_price"))
 
 
 def standardised_earnings_surprise(spark: SparkSession, data_dir: str) -> DataFrame:

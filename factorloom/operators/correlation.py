@@ -7,29 +7,75 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factorloom.functions.numbers import all_finite
+from factorloom.functions.numbers import finite
 from factorloom.operators.ranking import value_positions
+from factorloom.sources.scratch import checkpoint
 
 MIN_OBSERVATIONS = 3
 
 
-def spearman(rows: DataFrame, group: Sequence[str], left: str, right: str) -> DataFrame:
-    """Per group: `row_count`, the `sample_count` of rows with two finite values, and their `correlation`.
+def spearman(rows: DataFrame, group: Sequence[str], identity: str, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    """Per group and pair of columns (`left`, `right`): `row_count`, `sample_count` and `correlation`.
 
-    Each side is ranked within that sample, ties taking their average rank. The correlation is null for
-    fewer than MIN_OBSERVATIONS rows or a constant side. The rows are read several times.
+    A pair's sample is the rows in which both values are finite. Each side is ranked within that sample, ties
+    taking their average rank. The correlation is null for fewer than MIN_OBSERVATIONS rows or a constant
+    side. Column `identity` must tell the rows of a group apart.
+
+    Each column is ordered once, however many pairs it is in, with a separate running count per partner.
     """
-    observed = all_finite([left, right])
-    counts = rows.groupBy(*group).agg(F.expr("count(*) AS row_count"), F.count_if(observed).alias("sample_count"))
-    sample = ranked = rows.where(observed)
-    for side, rank in ((left, "x"), (right, "y")):
-        centred_ranks = value_positions(sample, group, F.col(side)).selectExpr(
-            *group, f"value AS {side}", f"rows_before + (ties - group_size) / 2 AS {rank}"
+    partners = _partners(pairs)
+    values = checkpoint(rows.select(*group, identity, *(finite(name).alias(name) for name in partners)))
+
+    def rank(name: str, partner: str) -> str:
+        return f"max(if(column_no = {list(partners).index(name)}, rank_{partners[name].index(partner)}, NULL))"
+
+    ranked = (
+        _centred_ranks(values, group, identity, partners)
+        .repartition(*group, identity)
+        .groupBy(*group, identity)
+        .agg(
+            *(F.expr(f"{rank(left, right)} AS x_{number}") for number, (left, right) in enumerate(pairs)),
+            *(F.expr(f"{rank(right, left)} AS y_{number}") for number, (left, right) in enumerate(pairs)),
         )
-        ranked = ranked.join(centred_ranks, [*group, side], "left")
-    correlations = ranked.groupBy(*group).agg(
-        F.expr(
-            f"if(count(*) >= {MIN_OBSERVATIONS}, try_divide(sum(x * y), sqrt(sum(x * x) * sum(y * y))), NULL)"
-        ).alias("correlation")
     )
-    return counts.join(correlations, list(group), "left")
+    each_pair = ", ".join(f"'{left}', '{right}', x_{number}, y_{number}" for number, (left, right) in enumerate(pairs))
+    correlation = "try_divide(sum(x * y), sqrt(sum(x * x) * sum(y * y)))"
+    return (
+        ranked.selectExpr(*group, f"stack({len(pairs)}, {each_pair}) AS (left, right, x, y)")
+        .groupBy(*group, "left", "right")
+        .agg(
+            F.expr("count(*) AS row_count"),
+            F.expr("count(x) AS sample_count"),
+            F.expr(f"if(count(x) >= {MIN_OBSERVATIONS}, {correlation}, NULL) AS correlation"),
+        )
+    )
+
+
+def _partners(pairs: Sequence[tuple[str, str]]) -> dict[str, list[str]]:
+    """For each column, the columns it is paired with."""
+    partners: dict[str, list[str]] = {}
+    for name, partner in dict.fromkeys([*pairs, *((right, left) for left, right in pairs)]):
+        partners.setdefault(name, []).append(partner)
+    return partners
+
+
+def _centred_ranks(values: DataFrame, group: Sequence[str], identity: str, partners: dict[str, list[str]]) -> DataFrame:
+    """One row per row and `column_no`. `rank_<n>` is its rank less the mean rank in the sample of partner n."""
+    slots = range(max(map(len, partners.values())))
+    cells = []
+    for number, (name, others) in enumerate(partners.items()):
+        in_sample = [f"{name} IS NOT NULL AND {other} IS NOT NULL" for other in others]
+        cells += [str(number), name, *in_sample, *["false"] * (len(slots) - len(others))]
+    flags = ", ".join(f"in_{slot}" for slot in slots)
+    entries = values.selectExpr(
+        *group, identity, f"stack({len(partners)}, {', '.join(cells)}) AS (column_no, value, {flags})"
+    )
+    key = [*group, "column_no", "value"]
+    samples = {f"sample_{slot}": f"in_{slot}" for slot in slots}
+    ranks = value_positions(entries, key[:-1], F.col("value"), samples).selectExpr(
+        *key, *(f"{s}_before + ({s} - {s}_total) / 2 AS rank_{slot}" for slot, s in enumerate(samples))
+    )
+    # Spark does not see that stacking multiplies the rows, and would take the ranks for small enough to broadcast.
+    return entries.join(ranks.hint("merge"), key, "left").selectExpr(
+        *group, identity, "column_no", *(f"if(in_{slot}, rank_{slot}, NULL) AS rank_{slot}" for slot in slots)
+    )

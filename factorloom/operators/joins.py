@@ -12,6 +12,7 @@ from factorloom.sources.scratch import checkpoint
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 FIELD_OVERHEAD_BYTES = 16
+MAX_HOT_KEYS = 1000
 
 
 def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
@@ -26,6 +27,15 @@ def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) ->
     return F.broadcast(rows) if size <= max_bytes else rows.hint("merge")
 
 
+def is_hot_key(rows: DataFrame, key: str, max_rows: int) -> Column:
+    """A condition that holds for every key with more than `max_rows` rows, found by reading that one column.
+
+    If there are too many such keys to list, it holds for all keys. The key must not be null.
+    """
+    hot = rows.groupBy(key).count().where(f"count > {max_rows}").orderBy(key).limit(MAX_HOT_KEYS + 1).collect()
+    return F.lit(True) if len(hot) > MAX_HOT_KEYS else F.col(key).isin([row[key] for row in hot])
+
+
 def best_row(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The first row of each key. Spark drops the others before the shuffle, so a hot key costs nothing."""
     place = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
@@ -53,16 +63,16 @@ def latest_rows(rows: DataFrame, time: str) -> DataFrame:
 
 
 def line_up(tables: Mapping[str, DataFrame], key: Sequence[str]) -> DataFrame:
-    """Put several tables side by side with one shuffle, however many there are.
+    """Put several tables with about one row per key side by side with one shuffle, however many there are.
 
     There is one row per key of any table. Column `<name>_rows` counts that table's rows for the key, and
-    struct `<name>` holds one of them. Unlike in a join, repeated keys never multiply.
+    struct `<name>` holds the greatest value of each of its columns. Unlike in a join, repeats never multiply.
     """
-    packed = (
-        table.select(*key, F.struct(*table.drop(*key).columns).alias(name)) for name, table in tables.items()
-    )
+    fields = {name: [column for column in table.columns if column not in key] for name, table in tables.items()}
+    packed = (table.select(*key, F.struct(*fields[name]).alias(name)) for name, table in tables.items())
     stacked = reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), packed)
-    return stacked.groupBy(*key).agg(
-        *(F.expr(f"count({name}) AS {name}_rows") for name in tables),
-        *(F.expr(f"max({name}) AS {name}") for name in tables),
-    )
+    aggregates = []
+    for name, columns in fields.items():
+        values = ", ".join(f"max({name}.{column}) AS {column}" for column in columns)
+        aggregates += [f"count({name}) AS {name}_rows", f"struct({values}) AS {name}"]
+    return stacked.repartition(*key).groupBy(*key).agg(*map(F.expr, aggregates))

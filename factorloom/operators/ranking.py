@@ -7,12 +7,13 @@ Group columns must not be null.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from factorloom.functions.numbers import finite
+from factorloom.functions.numbers import finite, is_finite
+from factorloom.functions.rules import Rules, count_matches
 from factorloom.sources.scratch import checkpoint
 
 # Numbers share a slice when they lie within about 3% of each other, whatever their scale. No slice then
@@ -22,51 +23,53 @@ LOG_OF_SMALLEST_DOUBLE = -746
 SLICE_OF_NULL = 1 << 30
 
 
-def _rows_before(
-    sliced: DataFrame, group: Sequence[str], order: Sequence[Column | str], weight: Column
+def _running_totals(
+    sliced: DataFrame, group: Sequence[str], order: Sequence[Column | str], weights: Collection[str]
 ) -> DataFrame:
-    """Add `rows_before`, the weight that precedes a row in its group, and `group_size`, all its weight."""
-    earlier = (Window.unboundedPreceding, -1)
+    """For each weight column, add `<name>_before`, its sum over a group's earlier rows, and `<name>_total`."""
     slices = Window.partitionBy(*group).orderBy("_slice")
+    earlier_slices = slices.rowsBetween(Window.unboundedPreceding, -1)
+    all_slices = slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     offsets = (
         sliced.groupBy(*group, "_slice")
-        .agg(F.sum(weight).alias("_size"))
+        .agg(*(F.sum(name).alias(name) for name in weights))
         .select(
             *group,
             "_slice",
-            F.sum("_size").over(slices.rowsBetween(*earlier)).alias("_offset"),
-            F.sum("_size")
-            .over(slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-            .alias("group_size"),
+            *(F.sum(name).over(earlier_slices).alias(f"_offset_{name}") for name in weights),
+            *(F.sum(name).over(all_slices).alias(f"{name}_total") for name in weights),
         )
     )
-    in_slice = Window.partitionBy(*group, "_slice").orderBy(*order).rowsBetween(*earlier)
+    earlier_rows = Window.partitionBy(*group, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     return (
-        sliced.withColumn("_within", F.sum(weight).over(in_slice))
+        sliced.withColumns({f"_within_{name}": F.sum(name).over(earlier_rows) for name in weights})
         .join(offsets, [*group, "_slice"], "left")
-        .withColumn("rows_before", F.expr("coalesce(_offset, 0) + coalesce(_within, 0)"))
-        .drop("_slice", "_offset", "_within")
+        .selectExpr(
+            *sliced.drop("_slice").columns,
+            *(f"coalesce(_offset_{name}, 0) + coalesce(_within_{name}, 0) AS {name}_before" for name in weights),
+            *(f"{name}_total" for name in weights),
+        )
     )
 
 
-def value_positions(rows: DataFrame, group: Sequence[str], value: Column) -> DataFrame:
-    """One row per group and distinct `value`, with its `ties`, the `rows_before` it and the `group_size`.
+def value_positions(rows: DataFrame, group: Sequence[str], value: Column, counted: Rules) -> DataFrame:
+    """One row per group and distinct `value`. Missing and non-finite values share a last row, as null.
 
-    Missing and non-finite values share a last row with a null value, and are not part of the group size.
+    For each `counted` condition, `<name>` is the number of such rows with that value, `<name>_before` the
+    number with a smaller one, and `<name>_total` the number in the group.
     """
-    tally = rows.groupBy(*group, finite(value).alias("value")).agg(F.expr("count(*) AS ties"))
+    tally = rows.groupBy(*group, finite(value).alias("value")).agg(*count_matches(counted))
     magnitude = f"ceil((ln(abs(value)) - {LOG_OF_SMALLEST_DOUBLE}) * {SLICES_PER_LOG_UNIT})"
     slice_number = (
         f"CASE WHEN value IS NULL THEN {SLICE_OF_NULL} WHEN value = 0 THEN 0 "
         f"ELSE bigint(signum(value)) * {magnitude} END"
     )
-    sliced = tally.withColumn("_slice", F.expr(slice_number))
-    return _rows_before(sliced, group, ["value"], F.expr("if(value IS NULL, 0, ties)"))
+    return _running_totals(tally.withColumn("_slice", F.expr(slice_number)), group, ["value"], list(counted))
 
 
 def with_rank(rows: DataFrame, group: Sequence[str], value: Column, name: str) -> DataFrame:
     """Add the ascending rank of a number, ties sharing the lowest (1, 1, 3); null unless it is finite."""
-    ranks = value_positions(rows, group, value).selectExpr(
+    ranks = value_positions(rows, group, value, {"rows": "true"}).selectExpr(
         *group, "value AS _value", f"rows_before + 1 AS {name}"
     )
     return rows.withColumn("_value", value).join(ranks, [*group, "_value"], "left").select(*rows.columns, name)
@@ -80,8 +83,8 @@ def with_row_number(
     Range boundaries are drawn at random, so the slices are checkpointed before they are read twice.
     """
     sliced = checkpoint(rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id()))
-    numbered = _rows_before(sliced, group, order, F.lit(1))
-    return numbered.selectExpr(*rows.columns, f"rows_before + 1 AS {name}", "group_size")
+    numbered = _running_totals(sliced.withColumn("rows", F.lit(1)), group, order, ["rows"])
+    return numbered.selectExpr(*rows.columns, f"rows_before + 1 AS {name}", "rows_total AS group_size")
 
 
 def tile(row_number: str, group_size: str, tiles: int) -> Column:
@@ -101,20 +104,20 @@ def describe(rows: DataFrame, group: Sequence[str], value: str, quantiles: Mappi
     """
 
     def value_at(position: str) -> str:
-        return f"max(if(rows_before <= {position}, value, NULL))"
+        return f"max(if(values_before <= {position}, value, NULL))"
 
     def quantile(share: float) -> str:
-        position = f"{share}D * (group_size - 1)"
+        position = f"{share}D * (values_total - 1)"
         lower, upper = value_at(f"floor({position})"), value_at(f"ceil({position})")
         return f"{lower} + max({position} - floor({position})) * ({upper} - {lower})"
 
     return (
-        value_positions(rows, group, F.col(value))
+        value_positions(rows, group, F.col(value), {"rows": "true", "values": is_finite(value)})
         .groupBy(*group)
         .agg(
-            F.expr("sum(ties) AS row_count"),
-            F.expr("max(group_size) AS value_count"),
-            F.expr("try_divide(sum(value * ties), max(group_size)) AS mean"),
+            F.expr("max(rows_total) AS row_count"),
+            F.expr("max(values_total) AS value_count"),
+            F.expr("try_divide(sum(value * rows), max(values_total)) AS mean"),
             F.expr("min(value) AS min"),
             F.expr("max(value) AS max"),
             *(F.expr(quantile(share)).alias(name) for name, share in quantiles.items()),

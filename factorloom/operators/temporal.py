@@ -1,111 +1,47 @@
 """Point-in-time lookups on figures that have two clocks: the period measured and the day it became known.
 
-A figure table has the columns `cik`, `item` (what is measured), `value`, `tag`, `preference` (higher
-wins), `period_start`, `period_end` and `available_date`. Each lookup adds the figure it finds to a table
-of (`cik`, `rebalance_date`) rows as a struct column, null when nothing usable was known on that date.
-
-Lookups are made per issuer and date, never per ticker, so an issuer's tickers do not multiply its figures.
+A figure is a struct with `period_start`, `period_end` and `available_date`, and a history is an array of
+one issuer's figures, best first. Each lookup gives the best figure that was known on a day and meets its
+condition, or null. Any number of lookups thus share one equality join, where each would otherwise need a
+range join and a ranking of its own.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from factorloom.operators.calendar import Calendar
-from factorloom.operators.joins import best_row
 
-FIGURE_FIELDS = ("period_end", "preference", "available_date", "period_start", "value", "tag")
-ISSUER_DATE = ["cik", "rebalance_date"]
+@dataclass(frozen=True)
+class YearGap:
+    """How the same period of the year before is recognised: its `edges` lie `days` earlier, ends included."""
 
+    days: tuple[int, int]
+    edges: tuple[str, ...]
 
-@dataclass(frozen=True)
-class Latest:
-    """Asks for an item's newest period. Among equal period ends, the greatest `tie_break` fields win."""
-
-    item: str
-    max_age: int
-    tie_break: tuple[str, ...] = ("preference", "available_date", "period_start")
-
-    @property
-    def ranked_struct(self) -> str:
-        """The figure with its fields in ranking order, so that the greatest struct is the best figure."""
-        fields = dict.fromkeys(("period_end", *self.tie_break, *FIGURE_FIELDS))
-        return f"struct({', '.join(fields)})"
-
-
-def asof_latest(figures: DataFrame, calendar: Calendar, wanted: Sequence[Latest]) -> DataFrame:
-    """For each issuer and date, the newest finished period of each item among the figures known by then.
-
-    Column `<item>` holds it while it is at most `max_age` days old; after that `stale_<item>` is true.
-
-    An old period filed late never displaces a newer one, so the answer is a running maximum. Figures are
-    first reduced to the best per issuer and date of arrival, which leaves even the largest issuer with no
-    more rows than the calendar has dates.
-    """
-    arrivals = (
-        figures.where(F.col("item").isin([pick.item for pick in wanted]))
-        .groupBy("cik", calendar.first_from("greatest(available_date, period_end)").alias("known_from"))
-        .agg(*(F.expr(f"max(if(item = '{p.item}', {p.ranked_struct}, NULL)) AS {p.item}") for p in wanted))
-    )
-    by_arrival = Window.partitionBy("cik").orderBy(F.asc_nulls_last("known_from"))
-    so_far = by_arrival.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    spells = arrivals.select(
-        "cik",
-        "known_from",
-        F.lead("known_from").over(by_arrival).alias("known_to"),
-        *(F.max(pick.item).over(so_far).alias(pick.item) for pick in wanted),
-    )
-    columns = []
-    for pick in wanted:
-        is_stale = f"datediff(rebalance_date, {pick.item}.period_end) > {pick.max_age}"
-        columns += [f"if({is_stale}, NULL, {pick.item}) AS {pick.item}", f"{is_stale} AS stale_{pick.item}"]
-    dated = spells.withColumn("rebalance_date", F.explode(calendar.within("known_from", "known_to")))
-    return dated.selectExpr(*ISSUER_DATE, *columns)
-
-
-def same_period_join(rows: DataFrame, anchor: str, figures: DataFrame, items: Sequence[str]) -> DataFrame:
-    """Add each item's figure for exactly the period of column `anchor`. No other period stands in."""
-    figure = f"struct({', '.join(FIGURE_FIELDS)})"
-    periods = (
-        figures.where(F.col("item").isin(list(items)))
-        .groupBy(F.expr("cik AS _cik"), F.expr("period_start AS _start"), F.expr("period_end AS _end"))
-        .agg(*(F.expr(f"max(if(item = '{item}', {figure}, NULL)) AS {item}") for item in items))
-    )
-    same_period = f"cik = _cik AND {anchor}.period_start = _start AND {anchor}.period_end = _end"
-    return rows.join(periods, F.expr(same_period), "left").selectExpr(
-        *rows.columns,
-        *(f"if({item}.available_date <= rebalance_date, {item}, NULL) AS {item}" for item in items),
-    )
-
-
-def prior_year_join(
-    rows: DataFrame, anchor: str, figures: DataFrame, gap_days: tuple[int, int], edges: Sequence[str]
-) -> DataFrame:
-    """Add `previous_<anchor>`: the best known figure of that item whose `edges` lie `gap_days` earlier.
-
-    Time is cut into buckets as wide as the range of gaps, and a figure is offered to the one or two buckets
-    in which a period a year later can end. That makes the band an equality join and spreads a large issuer.
-    """
-    shortest, longest = gap_days
-    previous = f"previous_{anchor}"
-
-    def bucket(day: str, shift: int = 0) -> str:
-        return f"floor((unix_date({day}) + {shift}) / {longest - shortest + 1})"
-
-    offers = figures.where(F.col("item") == anchor).selectExpr(
-        "cik AS _cik",
-        f"struct({', '.join(FIGURE_FIELDS)}) AS {previous}",
-        f"explode(sequence({bucket('period_end', shortest)}, {bucket('period_end', longest)})) AS _bucket",
-    )
-    conditions = [
-        "cik = _cik",
-        f"{bucket(f'{anchor}.period_end')} = _bucket",
-        f"{previous}.available_date <= rebalance_date",
-        *(f"datediff({anchor}.{e}, {previous}.{e}) BETWEEN {shortest} AND {longest}" for e in edges),
-    ]
-    matches = rows.join(offers, F.expr(" AND ".join(conditions)), "left").drop("_cik", "_bucket")
-    return best_row(matches, ISSUER_DATE, [F.desc(previous)])
+
+def latest_period(history: str, day: str, max_age: int) -> Column:
+    """The newest period that ended 0 to `max_age` days ago. An old period filed late never displaces it."""
+    return _best_known(history, day, _days_between("figure.period_end", day, (0, max_age)))
+
+
+def same_period(history: str, day: str, anchor: str) -> Column:
+    """The figure for exactly the period of the figure in column `anchor`. No other period stands in."""
+    edges = (f"figure.{edge} = {anchor}.{edge}" for edge in ("period_end", "period_start"))
+    return _best_known(history, day, " AND ".join(edges))
+
+
+def year_earlier(history: str, day: str, anchor: str, gap: YearGap) -> Column:
+    """The figure for the period a year before that of the figure in column `anchor`, however old it is."""
+    edges = (_days_between(f"figure.{edge}", f"{anchor}.{edge}", gap.days) for edge in gap.edges)
+    return _best_known(history, day, " AND ".join(edges))
+
+
+def _best_known(history: str, day: str, condition: str) -> Column:
+    return F.expr(f"get(filter({history}, figure -> {condition} AND figure.available_date <= {day}), 0)")
+
+
+def _days_between(earlier: str, later: str, days: tuple[int, int]) -> str:
+    return f"datediff({later}, {earlier}) >= {days[0]} AND datediff({later}, {earlier}) <= {days[1]}"

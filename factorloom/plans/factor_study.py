@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from factorloom.backtest import portfolios
 from factorloom.backtest.information import rank_ics
-from factorloom.backtest.returns import GAPS, HORIZON_MONTHS, Schedule, forward_returns, signals, with_quintile
+from factorloom.backtest.returns import GAPS, HORIZON_MONTHS, Quotes, forward_returns, signals, with_quintile
 from factorloom.concurrency import run_together
 from factorloom.errors import GateError
 from factorloom.sources.location import Location
@@ -52,16 +52,16 @@ def run_factor_study(warehouse: Warehouse, records: DataFrame) -> Study:
         periods = write("portfolio_periods", portfolios.net_returns(portfolios.positions(returns)))
         write("summary", portfolios.performance_summary(periods))
 
-    holdings, schedule = run_together(
+    holdings, quotes = run_together(
         warehouse.spark,
         lambda: write("holdings", with_quintile(signals(records))),
-        lambda: Schedule.of(signals(records), prices, HORIZON_MONTHS),
+        lambda: Quotes.for_signals(signals(records), prices, HORIZON_MONTHS),
     )
-    returns = write("security_returns", forward_returns(holdings, prices, schedule))
+    returns = write("security_returns", forward_returns(holdings, quotes))
     run_together(
         warehouse.spark,
         lambda: write_portfolios(returns),
-        lambda: write("rank_correlations", rank_ics(returns, SCORES)),
+        lambda: write("rank_correlations", rank_ics(returns, SCORES, HORIZON_MONTHS)),
     )
 
     totals = run_together(warehouse.spark, *(tables[name].selectExpr(*sql).first for name, sql in MEASURES.items()))
@@ -70,8 +70,8 @@ def run_factor_study(warehouse: Warehouse, records: DataFrame) -> Study:
     (folder / "manifest.json").write_json(
         {
             "generated_at": datetime.now(UTC),
-            "signal_cut_off": schedule.signal_dates.latest,
-            "price_cut_off": schedule.market_days.latest,
+            "signal_cut_off": quotes.schedule.signal_dates.latest,
+            "price_cut_off": quotes.schedule.market_days.latest,
             "horizon_months": HORIZON_MONTHS,
             "cost_bps": portfolios.COST_BPS,
             "warnings": [f"{measures[gap]} one-month positions have no return: {gap}" for gap in GAPS if measures[gap]],

@@ -17,6 +17,7 @@ from factorloom.plans.research_audit import run_research_audit
 from factorloom.plans.score_build import export_coverage, run_inspected_build, run_score_build
 from factorloom.policy import DEFAULT_AS_OF, Policy
 from factorloom.research.loading import load_snapshot
+from factorloom.scoring.build import write_layers
 from factorloom.sources.schemas import SIGNAL_SNAPSHOT
 from factorloom.sources.scratch import small_table
 from factorloom.sources.warehouse import Warehouse
@@ -48,7 +49,7 @@ def score_build_observed(spark: SparkSession, data_dir: str, policy: Policy = Po
 
 def coverage_report(spark: SparkSession, data_dir: str, policy: Policy = Policy()) -> DataFrame:
     """A build's score coverage and missing inputs per period and sector, also exported as CSV."""
-    return export_coverage(run_score_build(Warehouse.scratch(spark, data_dir), policy))
+    return export_coverage(write_layers(Warehouse.scratch(spark, data_dir), policy, store_inputs=False))
 
 
 def quality_gate_run(spark: SparkSession, data_dir: str, policy: Policy = Policy()) -> DataFrame:
@@ -87,7 +88,7 @@ def build_manifest(spark: SparkSession, data_dir: str, policy: Policy = Policy()
 def research_audit(spark: SparkSession, data_dir: str, policy: Policy = Policy()) -> DataFrame:
     """The research sample of a fresh build, after its reports are written and it is published."""
     warehouse = Warehouse.scratch(spark, data_dir)
-    return run_research_audit(warehouse, run_score_build(warehouse, policy)).sample
+    return run_research_audit(warehouse, run_score_build(warehouse, policy, store_inputs=False)).sample
 
 
 def scheduled_refresh_and_score(

@@ -23,9 +23,9 @@ from factorloom.universe.captures import merge_captures
 from factorloom.vocabulary import PANEL_KEY
 
 
-def run_score_build(warehouse: Warehouse, policy: Policy) -> Build:
+def run_score_build(warehouse: Warehouse, policy: Policy, store_inputs: bool = True) -> Build:
     """Build and replace the build in service. An empty grid or a broken table raises GateError instead."""
-    build = _write(warehouse, policy)
+    build = _write(warehouse, policy, store_inputs)
     promote(warehouse, build, _certify(build, BUILD_GATES, build_violations(build)))
     return build
 
@@ -59,10 +59,10 @@ def export_coverage(build: Build) -> DataFrame:
     return coverage
 
 
-def _write(warehouse: Warehouse, policy: Policy) -> Build:
+def _write(warehouse: Warehouse, policy: Policy, store_inputs: bool = True) -> Build:
     if policy.allow_observed_universe:
         merge_captures(warehouse, warehouse.landing.read("universe_captures"))
-    return write_layers(warehouse, policy)
+    return write_layers(warehouse, policy, store_inputs)
 
 
 def _certify(build: Build, gates: Sequence[str], violations: Sequence[DataFrame]) -> GateReport:

@@ -66,7 +66,7 @@ def factor_input_problems(build: Build) -> DataFrame:
 
 def score_table_problems(build: Build) -> DataFrame:
     """One row per key and broken rule of the five score tables, with the `gate` it belongs to."""
-    tables = {name: build[name] for name in ["grid", *SCORE_TABLES]}
+    tables = {name: _with_hashed_provenance(build[name]) for name in ["grid", *SCORE_TABLES]}
     tables |= {f.table_name: build[f.table_name].select(*PANEL_KEY, f.zscore) for f in COMPOSITE_FACTORS}
     gates = {
         "score_keys": _key_rules(),
@@ -83,6 +83,12 @@ def score_table_problems(build: Build) -> DataFrame:
     )
 
 
+def _with_hashed_provenance(table: DataFrame) -> DataFrame:
+    """Labels are only compared, and rows without text can be lined up by hashing instead of sorting."""
+    labels = [name for name in PROVENANCE_COLUMNS if name in table.columns]
+    return table.withColumns({name: F.expr(f"xxhash64({name})") for name in labels})
+
+
 def _outside(start: str, end: str, days: tuple[int, int]) -> str:
     return f"(datediff({end}, {start}) < {days[0]} OR datediff({end}, {start}) > {days[1]})"
 

@@ -77,14 +77,16 @@ def run_gates(folder: Location, gates: Sequence[str], violations: Sequence[DataF
 
 
 def build_violations(build: Build) -> list[DataFrame]:
-    """What breaks the BUILD_GATES."""
+    """What breaks the BUILD_GATES in the tables that a build has."""
     observed = build.policy.allow_observed_universe
-    return [
-        _under("annual_facts", build_checks.annual_fact_problems(build["first_reported_facts"])),
+    violations = [
+        _under(F.col("gate"), build_checks.score_table_problems(build)),
         _under("grid", panel_problems(build["grid"], admitted_windows(build["membership"], observed), observed)),
         _under("factor_availability", build_checks.factor_input_problems(build)),
-        _under(F.col("gate"), build_checks.score_table_problems(build)),
     ]
+    if "first_reported_facts" in build.tables:
+        violations.append(_under("annual_facts", build_checks.annual_fact_problems(build["first_reported_facts"])))
+    return violations
 
 
 def input_violations(warehouse: Warehouse, build: Build, received: DataFrame | None = None) -> list[DataFrame]:

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from factorloom.functions.numbers import ratio
 from factorloom.functions.rules import count_matches, each_match, first_match
 from factorloom.functions.text import clean
-from factorloom.operators.calendar import Calendar
 from factorloom.operators.intervals import flag_clashes
+from factorloom.scoring.panel import Layers
 from factorloom.scoring.prices import BAR_KEY, usable_bars
 from factorloom.vocabulary import HISTORY_LABELS, PANEL_KEY, REPORT_FORMS
 
@@ -131,9 +131,10 @@ def window_problems(timeline: DataFrame) -> DataFrame:
     )
 
 
-def with_missing_price(grid: DataFrame, calendar: Calendar, prices: DataFrame) -> DataFrame:
-    """Add `missing_price`: the ticker has no usable bar on exactly that date."""
-    bars = usable_bars(prices).where(calendar.contains("trade_date"))
+def grid_with_missing_price(layers: Layers) -> DataFrame:
+    """The grid with `missing_price`: the ticker has no usable bar on exactly that date."""
+    grid = layers.grid()
+    bars = usable_bars(layers.warehouse.prices.read()).where(layers.calendar.contains("trade_date"))
     priced = bars.selectExpr("trade_date AS rebalance_date", "ticker").distinct().withColumn("priced", F.lit(True))
     return grid.join(priced, PANEL_KEY, "left").selectExpr(*grid.columns, "priced IS NULL AS missing_price")
 

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from factorloom.ingestion.sectors import current_sectors
 from factorloom.policy import AgeLimits, Policy
 from factorloom.quality import input_checks, score_checks
-from factorloom.scoring.panel import derive_grid
-from factorloom.scoring.prices import stage_closes, with_adjusted_close
+from factorloom.scoring.panel import Layers
+from factorloom.scoring.prices import adjust_prices, stage_series
 from factorloom.sources.landing import Landing
 from factorloom.sources.scratch import checkpoint
 from factorloom.sources.warehouse import Warehouse
@@ -39,8 +39,8 @@ def check_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_adjusted_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adjusted closes that are not positive or more than half a percent from the vendor's."""
-    staged = stage_closes(Landing(spark, data_dir).read("daily_prices"), "vendor_adj_close")
-    return input_checks.price_problems(with_adjusted_close(staged))
+    staged = stage_series(Landing(spark, data_dir).read("daily_prices"), "vendor_adj_close")
+    return input_checks.price_problems(adjust_prices(staged))
 
 
 def check_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,8 +51,7 @@ def check_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_input_coverage(spark: SparkSession, data_dir: str, policy: Policy = Policy()) -> DataFrame:
     """Grid rows that lack an input, as warnings, and current members without a sector, as errors."""
     warehouse = Warehouse.scratch(spark, data_dir)
-    calendar, grid = derive_grid(warehouse, policy)
-    gaps = input_checks.grid_input_gaps(input_checks.with_missing_price(grid, calendar, warehouse.prices.read()))
+    gaps = input_checks.grid_input_gaps(input_checks.grid_with_missing_price(Layers(warehouse, policy)))
     unclassified = input_checks.members_without_sector(current_members(warehouse), current_sectors(warehouse))
     return gaps.selectExpr("'warn' AS severity", "*").unionByName(
         unclassified.selectExpr("'error' AS severity", "*"), allowMissingColumns=True
@@ -73,7 +72,7 @@ def check_factor_availability(spark: SparkSession, data_dir: str, limits: AgeLim
 def check_keys_and_provenance(spark: SparkSession, data_dir: str, policy: Policy = Policy()) -> DataFrame:
     """Where the received snapshot's keys, sectors, issuers or labels differ from the observed grid."""
     warehouse = Warehouse.scratch(spark, data_dir)
-    _, grid = derive_grid(warehouse, replace(policy, allow_observed_universe=True))
+    grid = Layers(warehouse, replace(policy, allow_observed_universe=True)).grid()
     return score_checks.grid_differences(grid, warehouse.landing.read("signal_snapshot"))
 
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from factorloom.functions.numbers import all_finite
 from factorloom.functions.rules import Rules, each_match, first_match
 from factorloom.operators.intervals import outside_windows
-from factorloom.operators.joins import line_up
 from factorloom.policy import AgeLimits
 from factorloom.scoring.scores import PILLAR_COUNT
 from factorloom.vocabulary import AVAILABLE, EFFECTIVE, GRID_COLUMNS, PANEL_KEY, PILLARS, SCORE_BOUND, SCORES
@@ -68,10 +67,10 @@ def age_problems(records: DataFrame, limits: AgeLimits) -> DataFrame:
 def grid_differences(grid: DataFrame, snapshot: DataFrame) -> DataFrame:
     """Keys that only one side has and, for the others, each provenance column that differs."""
     rules = {
-        "missing_gold_key": "snapshot_rows = 0",
-        "extra_gold_key": "grid_rows = 0",
+        "missing_gold_key": "snapshot IS NULL",
+        "extra_gold_key": "grid IS NULL",
         **{
-            name: f"grid_rows > 0 AND snapshot_rows > 0 AND grid.{name} IS DISTINCT FROM snapshot.{name}"
+            name: f"grid IS NOT NULL AND snapshot IS NOT NULL AND grid.{name} IS DISTINCT FROM snapshot.{name}"
             for name in PROVENANCE_COLUMNS
         },
     }
@@ -80,8 +79,12 @@ def grid_differences(grid: DataFrame, snapshot: DataFrame) -> DataFrame:
         cases = " ".join(f"WHEN '{name}' THEN {side}.{name}" for name in PROVENANCE_COLUMNS)
         return f"CASE problem {cases} END AS {side}_value"
 
+    def packed(table: DataFrame, side: str) -> DataFrame:
+        return table.select(*PANEL_KEY, F.struct(*PROVENANCE_COLUMNS).alias(side))
+
     return (
-        line_up({"grid": grid.select(*GRID_COLUMNS), "snapshot": snapshot.select(*GRID_COLUMNS)}, PANEL_KEY)
+        packed(grid, "grid")
+        .join(packed(snapshot.select(*GRID_COLUMNS).distinct(), "snapshot"), PANEL_KEY, "full")
         .withColumn("problem", each_match(rules))
         .selectExpr(*PANEL_KEY, "problem", value("grid"), value("snapshot"))
     )

@@ -34,9 +34,9 @@ STATUSES = {
         AVAILABLE: "fcf_yield_zscore IS NOT NULL",
         "multi_class_market_cap_unsupported": "issuer_ticker_count > 1",
         "missing_signal_price": "price IS NULL",
-        "continuing_operations_ocf_only": "ocf IS NULL AND continuing_ocf IS NOT NULL",
+        "continuing_operations_ocf_only": "ocf IS NULL AND has_continuing_ocf",
         "missing_annual_ocf": "ocf IS NULL",
-        "broader_productive_assets_only": "capex IS NULL AND productive_assets IS NOT NULL",
+        "broader_productive_assets_only": "capex IS NULL AND has_productive_assets",
         "missing_same_period_ppe_capex": "capex IS NULL",
         "stale_instant_shares": "stale_shares",
         "missing_instant_shares": "shares IS NULL",
@@ -44,9 +44,9 @@ STATUSES = {
     },
     "sbc_status": {
         AVAILABLE: "sbc_zscore IS NOT NULL",
-        "gross_revenue_including_tax_only": "revenue IS NULL AND gross_revenue IS NOT NULL",
+        "gross_revenue_including_tax_only": "revenue IS NULL AND has_gross_revenue",
         "missing_annual_revenue": "revenue IS NULL",
-        "allocated_sbc_not_equivalent": "sbc IS NULL AND allocated_sbc IS NOT NULL",
+        "allocated_sbc_not_equivalent": "sbc IS NULL AND has_allocated_sbc",
         "missing_same_period_reported_sbc": "sbc IS NULL",
         "missing_sector": "sector IS NULL",
     },
@@ -69,7 +69,7 @@ STATUSES = {
 
 
 def status(name: str) -> Column:
-    """One of the STATUSES, on a panel that has that factor and the near relatives of its inputs."""
+    """One of the STATUSES, on a panel that has that factor and its clues."""
     return first_match(STATUSES[name], "invalid_ratio_or_normalization").alias(name)
 
 

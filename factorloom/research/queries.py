@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from factorloom.concurrency import run_together
 from factorloom.policy import Policy
-from factorloom.quality.input_checks import with_missing_price
+from factorloom.quality.input_checks import grid_with_missing_price
 from factorloom.research import coverage
 from factorloom.research.assessment import assess
 from factorloom.research.diagnostics import flag_inputs, momentum_status, status
@@ -14,8 +14,7 @@ from factorloom.research.loading import check_snapshot
 from factorloom.research.publishing import publish_snapshot, served_id
 from factorloom.research.sample import research_sample, unmapped_issuers, with_reporting_scope
 from factorloom.scoring import factors
-from factorloom.scoring.fundamentals import NEAR_RELATIVES
-from factorloom.scoring.panel import derive_grid, derive_panel
+from factorloom.scoring.panel import Layers, derive_panel
 from factorloom.scoring.scores import with_scores
 from factorloom.sources.landing import Landing
 from factorloom.sources.scratch import checkpoint, small_table
@@ -34,15 +33,13 @@ def input_flags(spark: SparkSession, data_dir: str, policy: Policy = Policy()) -
 
 def fcf_status(spark: SparkSession, data_dir: str, policy: Policy = Policy()) -> DataFrame:
     """The first reason why each grid row has no free-cash-flow score."""
-    relatives = ["continuing_ocf", "productive_assets"]
-    panel = derive_panel(Warehouse.scratch(spark, data_dir), policy, [factors.FCF_YIELD], relatives)
+    panel = derive_panel(Warehouse.scratch(spark, data_dir), policy, [factors.FCF_YIELD], factors.FCF_YIELD.clues)
     return panel.select(*PANEL_KEY, status("fcf_status"))
 
 
 def sbc_status(spark: SparkSession, data_dir: str, policy: Policy = Policy()) -> DataFrame:
     """The first reason why each grid row has no score for share-based compensation."""
-    relatives = ["gross_revenue", "allocated_sbc"]
-    panel = derive_panel(Warehouse.scratch(spark, data_dir), policy, [factors.SBC], relatives)
+    panel = derive_panel(Warehouse.scratch(spark, data_dir), policy, [factors.SBC], factors.SBC.clues)
     return panel.select(*PANEL_KEY, status("sbc_status"))
 
 
@@ -54,24 +51,22 @@ def growth_momentum_status(spark: SparkSession, data_dir: str, policy: Policy =
 
 def quality_status(spark: SparkSession, data_dir: str, policy: Policy = Policy()) -> DataFrame:
     """The first reason why each grid row has no quality score."""
-    panel = derive_panel(Warehouse.scratch(spark, data_dir), policy, [factors.EARNINGS_GROWTH])
+    factor = factors.EARNINGS_GROWTH
+    panel = derive_panel(Warehouse.scratch(spark, data_dir), policy, [factor], factor.clues)
     return panel.select(*PANEL_KEY, status("quality_status"))
 
 
 def reporting_scope(spark: SparkSession, data_dir: str, policy: Policy = Policy()) -> DataFrame:
     """Whether each grid row's issuer reports only under a standard that the factors do not map."""
     warehouse = Warehouse.scratch(spark, data_dir)
-    (_, grid), unmapped = run_together(
-        spark, lambda: derive_grid(warehouse, policy), lambda: unmapped_issuers(warehouse)
-    )
+    grid, unmapped = run_together(spark, lambda: Layers(warehouse, policy).grid(), lambda: unmapped_issuers(warehouse))
     return with_reporting_scope(grid.select(*PANEL_KEY, "cik"), unmapped)
 
 
 def price_gaps(spark: SparkSession, data_dir: str, policy: Policy = Policy()) -> DataFrame:
     """The members that lack a price on rebalance dates, worst first, also written as a CSV report."""
     warehouse = Warehouse.scratch(spark, data_dir)
-    calendar, grid = derive_grid(warehouse, policy)
-    gaps = checkpoint(coverage.gaps_by_ticker(with_missing_price(grid, calendar, warehouse.prices.read())))
+    gaps = checkpoint(coverage.gaps_by_ticker(grid_with_missing_price(Layers(warehouse, policy))))
     warehouse.report("price_gaps", ["report_order"]).replace(gaps)
     return gaps
 
@@ -120,7 +115,7 @@ def snapshot_load_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _scored_panel(warehouse: Warehouse, policy: Policy) -> DataFrame:
-    return with_scores(derive_panel(warehouse, policy, factors.COMPOSITE_FACTORS, NEAR_RELATIVES))
+    return with_scores(derive_panel(warehouse, policy, factors.COMPOSITE_FACTORS, factors.COMPOSITE_CLUES))
 
 
 def _sample(warehouse: Warehouse, policy: Policy) -> DataFrame:

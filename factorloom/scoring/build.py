@@ -11,15 +11,11 @@ from pyspark.sql import DataFrame
 
 from factorloom.concurrency import run_together
 from factorloom.errors import RefusedError
-from factorloom.ingestion.sectors import current_sectors
-from factorloom.operators.calendar import Calendar
 from factorloom.policy import Policy
-from factorloom.scoring import prices
-from factorloom.scoring.factors import COMPOSITE_FACTORS
+from factorloom.scoring.factors import COMPOSITE_CLUES, COMPOSITE_FACTORS
 from factorloom.scoring.facts import first_reported, stage_facts
-from factorloom.scoring.fundamentals import NEAR_RELATIVES
-from factorloom.scoring.grid import lay_out_grid
-from factorloom.scoring.panel import Layers, assemble_panel, membership_windows
+from factorloom.scoring.panel import Layers, assemble_panel
+from factorloom.scoring.prices import adjust_prices, stage_series
 from factorloom.scoring.scores import score_tables, with_scores
 from factorloom.sources.location import Location
 from factorloom.sources.tables import Pointer
@@ -58,36 +54,48 @@ class Build:
         return cls(folder, Policy.from_json(manifest["policy"]), tables)
 
 
-def write_layers(warehouse: Warehouse, policy: Policy) -> Build:
+class WrittenLayers(Layers):
+    """Layers that are written to a build's folder and read back from there."""
+
+    def __init__(self, warehouse: Warehouse, policy: Policy, store_inputs: bool) -> None:
+        super().__init__(warehouse, policy)
+        self.store_inputs = store_inputs
+        self.folder = warehouse.builds.new_child()
+        self.tables: dict[str, DataFrame] = {}
+
+    def write(self, name: str, rows: DataFrame) -> DataFrame:
+        self.tables[name] = (self.folder / name).write_parquet(rows)
+        return self.tables[name]
+
+    def membership(self) -> DataFrame:
+        return self.write("membership", super().membership())
+
+    def grid(self) -> DataFrame:
+        return self.write("grid", super().grid())
+
+    def facts(self) -> DataFrame:
+        if not self.store_inputs:
+            return super().facts()
+        staged = stage_facts(self.warehouse.facts.read().drop("origin"))
+        return self.write("first_reported_facts", first_reported(staged))
+
+    def bars(self) -> DataFrame:
+        if not self.store_inputs:
+            return super().bars()
+        staged = stage_series(self.warehouse.prices.read(), through="vendor_adj_close")
+        return self.write("adjusted_prices", adjust_prices(staged))
+
+
+def write_layers(warehouse: Warehouse, policy: Policy, store_inputs: bool = True) -> Build:
     """Write prices, facts and grid, then the panel, then five factors, four pillars and the composite.
 
     Layers are rebuilt whole, because one new dividend or split changes all of a ticker's earlier prices.
+    Adjusted prices and first-reported facts are by far the largest. Without `store_inputs` they are not
+    written, and only the part of them that the scores need is worked out.
     """
-    folder = warehouse.builds.new_child()
-    raw_prices = warehouse.prices.read()
-    tables: dict[str, DataFrame] = {}
-
-    def write(name: str, rows: DataFrame) -> DataFrame:
-        tables[name] = (folder / name).write_parquet(rows)
-        return tables[name]
-
-    def write_grid() -> Calendar:
-        dates = prices.rebalance_dates(raw_prices, policy.as_of)
-        windows = write("membership", membership_windows(warehouse, policy))
-        write("grid", lay_out_grid(dates, windows, current_sectors(warehouse), policy.allow_observed_universe))
-        return dates
-
-    calendar, adjusted, facts = run_together(
-        warehouse.spark,
-        write_grid,
-        lambda: write("adjusted_prices", prices.adjust_prices(prices.stage_closes(raw_prices, "vendor_adj_close"))),
-        lambda: write("first_reported_facts", first_reported(stage_facts(warehouse.facts.read()))),
-    )
-
-    layers = Layers(calendar, tables["grid"], facts, prices.month_end_bars(adjusted))
-    panel = write("panel", with_scores(assemble_panel(layers, policy.limits, COMPOSITE_FACTORS, NEAR_RELATIVES)))
-
+    layers = WrittenLayers(warehouse, policy, store_inputs)
+    panel = layers.write("panel", with_scores(assemble_panel(layers, COMPOSITE_FACTORS, COMPOSITE_CLUES)))
     projections = {factor.table_name: factor.table(panel, with_provenance=True) for factor in COMPOSITE_FACTORS}
     projections |= score_tables(panel)
-    run_together(warehouse.spark, *(partial(write, name, rows) for name, rows in projections.items()))
-    return Build(folder, policy, tables)
+    run_together(warehouse.spark, *(partial(layers.write, name, rows) for name, rows in projections.items()))
+    return Build(layers.folder, policy, layers.tables)

@@ -13,6 +13,7 @@ from factorloom.vocabulary import PANEL_KEY
 # Inputs that come from prices. Every other input is a filing figure.
 PAST_CLOSES = "past_closes"
 MARKET_CAP = "market_cap"
+PRICE_INPUTS = {PAST_CLOSES, MARKET_CAP}
 
 
 @dataclass(frozen=True)
@@ -20,7 +21,8 @@ class Factor:
     """`ratio` turns `inputs` into column `raw`, which becomes `<name>_zscore` among sector peers.
 
     `shown` are the further columns of the factor's table. `provenance` are the dates that a build stores
-    as well, so that its gates can prove that nothing came from the future.
+    as well, so that its gates can prove that nothing came from the future. `clues` are the further inputs
+    that explain a missing score.
     """
 
     name: str
@@ -29,6 +31,7 @@ class Factor:
     raw: str
     shown: tuple[str, ...]
     provenance: tuple[str, ...] = ()
+    clues: tuple[str, ...] = ()
     lower_is_better: bool = False
 
     @property
@@ -99,6 +102,7 @@ FCF_YIELD = Factor(
         "shares_outstanding",
         "issuer_ticker_count",
     ),
+    clues=("has_continuing_ocf", "has_productive_assets", "stale_shares"),
 )
 
 SBC = Factor(
@@ -108,6 +112,7 @@ SBC = Factor(
     raw="sbc_ratio_raw",
     shown=("revenue.period_start", "revenue.period_end", "revenue.value AS revenue", "sbc.value AS sbc"),
     provenance=("revenue.available_date AS revenue_available_date", "sbc.available_date AS sbc_available_date"),
+    clues=("has_gross_revenue", "has_allocated_sbc"),
     lower_is_better=True,
 )
 
@@ -127,6 +132,7 @@ EARNINGS_GROWTH = Factor(
         "quarter_income.available_date AS income_available_date",
         "previous_quarter_income.available_date AS previous_available_date",
     ),
+    clues=("stale_quarter_income",),
 )
 
 EV_SALES = Factor(
@@ -146,3 +152,4 @@ EV_SALES = Factor(
 )
 
 COMPOSITE_FACTORS = (FCF_YIELD, SBC, GROWTH, MOMENTUM, EARNINGS_GROWTH)
+COMPOSITE_CLUES = tuple(clue for factor in COMPOSITE_FACTORS for clue in factor.clues)

@@ -25,11 +25,13 @@ def first_reported(staged: DataFrame) -> DataFrame:
     """The earliest report of each figure, usable from the day after it was filed.
 
     A figure is an issuer's value for one tag, unit and period. Whether it `is_annual` depends on the
-    period's length, because the fiscal-period label describes the filing and not the figure.
+    period's length, because the fiscal-period label describes the filing and not the figure. The fiscal
+    labels only break the last ties, so they can be dropped beforehand where they are not needed.
     """
     duration = "datediff(period_end, period_start)"
     is_annual = f"unit_name = 'USD' AND {duration} >= {YEAR_DAYS[0]} AND {duration} <= {YEAR_DAYS[1]}"
-    return best_row(staged, FIGURE_KEY, [F.asc_nulls_last(name) for name in REPORT_ORDER]).withColumns(
+    earliest_first = [F.asc_nulls_last(name) for name in REPORT_ORDER if name in staged.columns]
+    return best_row(staged, FIGURE_KEY, earliest_first).withColumns(
         {
             "available_date": F.date_add("filing_date", 1),
             "duration_days": F.expr(f"bigint({duration})"),
@@ -40,10 +42,9 @@ def first_reported(staged: DataFrame) -> DataFrame:
 
 def restatements(staged: DataFrame) -> DataFrame:
     """The figures whose latest filing states another value than their first."""
-    per_filing_day = best_row(
-        staged.select(*FIGURE_KEY, "filing_date", "form_type", "metric_value"),
-        [*FIGURE_KEY, "filing_date"],
-        ["form_type", "metric_value"],
+    smallest_by_form = (f"min(if(form_type = '{form}', metric_value, NULL))" for form in sorted(REPORT_FORMS))
+    per_filing_day = staged.groupBy(*FIGURE_KEY, "filing_date").agg(
+        F.expr(f"coalesce({', '.join(smallest_by_form)}) AS metric_value")
     )
     figures = per_filing_day.groupBy("cik", "metric_tag", "unit_name", "period_start", "period_end").agg(
         F.min("filing_date").alias("first_filing_date"),

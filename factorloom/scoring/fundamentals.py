@@ -1,108 +1,140 @@
-"""Which filing figures the factors use, and what was known of them on each rebalance date."""
+"""Which filing figures the factors use, and what was known of them on each rebalance date.
+
+Figures are asked for by name: an item, `previous_<item>` for its period a year earlier, or `stale_<item>`
+for whether the issuer has stated it, but too long ago.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Collection
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factorloom.functions.rules import first_match
-from factorloom.operators.calendar import Calendar
-from factorloom.operators.temporal import Latest, asof_latest, prior_year_join, same_period_join
+from factorloom.operators.temporal import YearGap, latest_period, same_period, year_earlier
 from factorloom.policy import AgeLimits
-from factorloom.sources.scratch import checkpoint
 from factorloom.vocabulary import QUARTER_DAYS, QUARTER_YEAR_GAP_DAYS, YEAR_DAYS, Tag
 
-IS_QUARTER = f"duration_days BETWEEN {QUARTER_DAYS[0]} AND {QUARTER_DAYS[1]}"
+IS_QUARTER = f"duration_days >= {QUARTER_DAYS[0]} AND duration_days <= {QUARTER_DAYS[1]}"
 
 
 @dataclass(frozen=True)
 class Item:
-    """A line item: the tags that can state it, best first, and what else a fact must satisfy."""
+    """A line item: the tags that can state it, preferred ones first, and the `shape` that such a fact has.
+
+    The figure with the greatest `ranking` fields is used while it is within the named `age_limit`. An item
+    with an `anchor` counts only for exactly that other item's period, so that a ratio never mixes two years.
+    """
 
     tags: tuple[str, ...]
-    condition: str = "is_annual"
+    shape: str = "is_annual"
+    age_limit: str = "annual"
+    ranking: tuple[str, ...] = ("period_end", "available_date", "period_start")
+    anchor: str | None = None
+    year_gap: YearGap | None = None
+    must_be_positive: bool = False
+
+    def max_age(self, limits: AgeLimits) -> int:
+        return getattr(limits, self.age_limit)
+
+    @property
+    def is_stated(self) -> str:
+        return f"metric_tag IN ({', '.join(map(repr, self.tags))}) AND {self.shape}"
+
+    @property
+    def is_usable(self) -> str:
+        return f"{self.is_stated} AND metric_value > 0" if self.must_be_positive else self.is_stated
 
     @property
-    def rule(self) -> str:
-        return f"metric_tag IN ({', '.join(map(repr, self.tags))}) AND {self.condition}"
+    def figure(self) -> str:
+        """A fact as a struct that starts with the ranking fields, so that the greatest one is the best."""
+        preference = f"-array_position(array({', '.join(map(repr, self.tags))}), metric_tag) AS preference"
+        fields = [preference if field == "preference" else field for field in self.ranking]
+        fields += ["metric_value AS value", *(["metric_tag AS tag"] if len(self.tags) > 1 else [])]
+        return f"struct({', '.join(fields)})"
 
 
-# Items close to those the factors need. They explain why a score is missing and never stand in.
+# Items close to those the factors need. They explain why a score is missing and never stand in, so a
+# lookup only tells whether they exist.
 NEAR_RELATIVES = {
-    "gross_revenue": Item((Tag.CUSTOMER_REVENUE_WITH_TAX,)),
-    "allocated_sbc": Item((Tag.ALLOCATED_SHARE_COMPENSATION,)),
-    "continuing_ocf": Item((Tag.CONTINUING_OPERATING_CASH_FLOW,)),
-    "productive_assets": Item((Tag.PRODUCTIVE_ASSET_SPENDING,)),
+    "has_gross_revenue": Item((Tag.CUSTOMER_REVENUE_WITH_TAX,)),
+    "has_allocated_sbc": Item((Tag.ALLOCATED_SHARE_COMPENSATION,), anchor="revenue"),
+    "has_continuing_ocf": Item((Tag.CONTINUING_OPERATING_CASH_FLOW,)),
+    "has_productive_assets": Item((Tag.PRODUCTIVE_ASSET_SPENDING,), anchor="ocf"),
 }
 
 ITEMS = {
-    "revenue": Item((Tag.REVENUES, Tag.CUSTOMER_REVENUE, Tag.NET_SALES)),
-    "net_income": Item((Tag.NET_INCOME,)),
-    "sbc": Item((Tag.SHARE_COMPENSATION,)),
+    "revenue": Item(
+        (Tag.REVENUES, Tag.CUSTOMER_REVENUE, Tag.NET_SALES),
+        ranking=("period_end", "preference", "available_date", "period_start"),
+        year_gap=YearGap(YEAR_DAYS, ("period_end", "period_start")),
+    ),
+    "net_income": Item((Tag.NET_INCOME,), anchor="revenue"),
+    "sbc": Item((Tag.SHARE_COMPENSATION,), anchor="revenue"),
     "ocf": Item((Tag.OPERATING_CASH_FLOW,)),
-    "capex": Item((Tag.CAPITAL_SPENDING,)),
-    "quarter_income": Item((Tag.NET_INCOME,), f"unit_name = 'USD' AND {IS_QUARTER}"),
+    "capex": Item((Tag.CAPITAL_SPENDING,), anchor="ocf"),
+    "quarter_income": Item(
+        (Tag.NET_INCOME,),
+        shape=f"unit_name = 'USD' AND {IS_QUARTER}",
+        age_limit="quarter",
+        year_gap=YearGap(QUARTER_YEAR_GAP_DAYS, ("period_end",)),
+    ),
     "shares": Item(
-        (Tag.SHARES_OUTSTANDING, Tag.COVER_PAGE_SHARES), "unit_name = 'SHARES' AND period_start IS NULL"
+        (Tag.SHARES_OUTSTANDING, Tag.COVER_PAGE_SHARES),
+        shape="unit_name = 'SHARES' AND period_start IS NULL",
+        age_limit="shares",
+        ranking=("period_end", "available_date", "preference"),
+        must_be_positive=True,
     ),
-    "liabilities": Item((Tag.LIABILITIES,), "unit_name = 'USD' AND period_start IS NULL"),
+    "liabilities": Item((Tag.LIABILITIES,), shape="unit_name = 'USD' AND period_start IS NULL"),
     **NEAR_RELATIVES,
 }
 
-# Items that count only for exactly the period of another one, so that a ratio never mixes two years.
-COMPANIONS = {"revenue": ("net_income", "sbc", "allocated_sbc"), "ocf": ("capex", "productive_assets")}
-
-# How the comparable period of the year before is recognised: the gap in days and the edges it applies to.
-YEAR_EARLIER = {
-    "revenue": (YEAR_DAYS, ("period_start", "period_end")),
-    "quarter_income": (QUARTER_YEAR_GAP_DAYS, ("period_end",)),
-}
-
-
-def _newest(limits: AgeLimits) -> list[Latest]:
-    annual = ("revenue", "ocf", "liabilities", "gross_revenue", "continuing_ocf")
-    return [
-        *(Latest(item, limits.annual) for item in annual),
-        Latest("shares", limits.shares, tie_break=("available_date", "preference")),
-        Latest("quarter_income", limits.quarter),
-    ]
 
+def figure_histories(facts: DataFrame, names: Collection[str], first_day: date, limits: AgeLimits) -> DataFrame:
+    """One row per issuer, with the history of each named item as far back as lookups from `first_day` reach.
 
-def line_items(facts: DataFrame, names: Collection[str]) -> DataFrame:
-    """The first-reported facts that state one of the named items, as a figure table.
+    The facts must be first reports. Of those, an issuer has one per tag and period however much it files,
+    so the calendar bounds its histories. They usually have a few dozen entries in all.
 
-    The rules mention only what identifies a figure, so Spark applies them before first reports are chosen.
+    The first filter mentions only what identifies a figure, so Spark applies it before it picks first reports.
     """
-    items = {name: item for name, item in ITEMS.items() if name in names}
-    preferences = {tag: -place for item in items.values() for place, tag in enumerate(item.tags)}
-    preference = " ".join(f"WHEN '{tag}' THEN {value}" for tag, value in preferences.items())
-    stated = facts.where(" OR ".join(f"({item.rule})" for item in items.values())).select(
-        "cik",
-        first_match({name: item.rule for name, item in items.items()}).alias("item"),
-        F.expr("metric_value AS value"),
-        F.expr("metric_tag AS tag"),
-        F.expr(f"CASE metric_tag {preference} END AS preference"),
-        "period_start",
-        "period_end",
-        "available_date",
-    )
-    return stated.where("item <> 'shares' OR value > 0")
-
-
-def figures_asof(facts: DataFrame, calendar: Calendar, limits: AgeLimits, names: Collection[str]) -> DataFrame:
-    """One row per issuer and date, with a struct for each name: an item, or `previous_` and an item.
+    needed, aggregates = [], []
+    for name, item in _items(names).items():
+        reach = item.max_age(limits) + (item.year_gap.days[1] if f"previous_{name}" in names else 0)
+        in_reach = f"period_end >= date_sub(DATE'{first_day}', {reach})"
+        figures = f"collect_list(if({in_reach} AND {item.is_usable}, {item.figure}, NULL))"
+        aggregates.append(f"sort_array({figures}, false) AS {name}_history")
+        if f"stale_{name}" in names:
+            aggregates.append(f"min(if({item.is_usable}, greatest(available_date, period_end), NULL)) AS {name}_since")
+            needed.append(f"({item.is_stated})")
+        else:
+            needed.append(f"({in_reach} AND {item.is_stated})")
+    return facts.where(" OR ".join(needed)).repartition("cik").groupBy("cik").agg(*map(F.expr, aggregates))
+
+
+def with_figures(issuer_dates: DataFrame, histories: DataFrame, names: Collection[str], limits: AgeLimits) -> DataFrame:
+    """Add a column for each name to rows of `cik` and `rebalance_date`.
 
     Stale figures are dropped here, before any normalisation, so they cannot move a peer's score.
     """
-    figures = checkpoint(line_items(facts, names))
-    known = asof_latest(figures, calendar, [pick for pick in _newest(limits) if pick.item in names])
-    for anchor, companions in COMPANIONS.items():
-        if wanted := [name for name in companions if name in names]:
-            known = same_period_join(known, anchor, figures, wanted)
-    for anchor, (gap_days, edges) in YEAR_EARLIER.items():
-        if f"previous_{anchor}" in names:
-            known = prior_year_join(known, anchor, figures, gap_days, edges)
-    return known
+    latest, dependent = {}, {}
+    for name, item in _items(names).items():
+        history = f"{name}_history"
+        if item.anchor:
+            dependent[name] = same_period(history, "rebalance_date", item.anchor)
+        else:
+            latest[name] = latest_period(history, "rebalance_date", item.max_age(limits))
+        if f"previous_{name}" in names:
+            dependent[f"previous_{name}"] = year_earlier(history, "rebalance_date", name, item.year_gap)
+        if f"stale_{name}" in names:
+            dependent[f"stale_{name}"] = F.expr(f"({name} IS NULL AND {name}_since <= rebalance_date) IS TRUE")
+    found = issuer_dates.join(histories, "cik", "left").withColumns(latest).withColumns(dependent)
+    results = (f"{name} IS NOT NULL AS {name}" if name in NEAR_RELATIVES else name for name in [*latest, *dependent])
+    return found.selectExpr(*issuer_dates.columns, *results)
+
+
+def _items(names: Collection[str]) -> dict[str, Item]:
+    return {name: item for name, item in ITEMS.items() if name in names}

@@ -7,105 +7,90 @@ normalisation. Factor tables, pillars and diagnostics are projections of the pan
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.concurrency import run_together
 from factorloom.ingestion.sectors import current_sectors
-from factorloom.operators.calendar import Calendar
 from factorloom.operators.normalise import sector_zscores
-from factorloom.operators.temporal import ISSUER_DATE
 from factorloom.policy import AgeLimits, Policy
 from factorloom.scoring import prices, ratios
-from factorloom.scoring.factors import MARKET_CAP, PAST_CLOSES, Factor
+from factorloom.scoring.factors import MARKET_CAP, PRICE_INPUTS, Factor
 from factorloom.scoring.facts import first_reported, stage_facts
-from factorloom.scoring.fundamentals import figures_asof
+from factorloom.scoring.fundamentals import figure_histories, with_figures
 from factorloom.scoring.grid import lay_out_grid
 from factorloom.sources.scratch import checkpoint
 from factorloom.sources.warehouse import Warehouse
 from factorloom.universe.captures import universe_versions
 from factorloom.universe.history import timeline
 
+ISSUER_DATE = ["cik", "rebalance_date"]
+
 
-@dataclass(frozen=True)
 class Layers:
-    """What a panel is made from. `bars` holds adjusted prices, at least at month ends and on split days."""
+    """What a panel is made from. These are views of the stored tables, so a panel reads only what it needs."""
 
-    calendar: Calendar
-    grid: DataFrame
-    facts: DataFrame
-    bars: DataFrame
+    def __init__(self, warehouse: Warehouse, policy: Policy) -> None:
+        self.warehouse = warehouse
+        self.policy = policy
+        self.calendar = prices.rebalance_dates(warehouse.prices.read(), policy.as_of)
 
+    def membership(self) -> DataFrame:
+        """The dated history and, where observed membership counts, the live versions after it."""
+        history = self.warehouse.membership_history.read()
+        return timeline(history, universe_versions(self.warehouse)) if self.policy.allow_observed_universe else history
 
-def membership_windows(warehouse: Warehouse, policy: Policy) -> DataFrame:
-    """The dated history and, where observed membership counts, the live versions after it."""
-    history = warehouse.membership_history.read()
-    return timeline(history, universe_versions(warehouse)) if policy.allow_observed_universe else history
+    def grid(self) -> DataFrame:
+        sectors = current_sectors(self.warehouse)
+        return lay_out_grid(self.calendar, self.membership(), sectors, self.policy.allow_observed_universe)
 
+    def facts(self) -> DataFrame:
+        """The first-reported facts."""
+        return first_reported(stage_facts(self.warehouse.facts.read()).drop("fy", "fp"))
 
-def derive_grid(warehouse: Warehouse, policy: Policy) -> tuple[Calendar, DataFrame]:
-    """The rebalance dates and the grid on them."""
-    calendar = prices.rebalance_dates(warehouse.prices.read(), policy.as_of)
-    windows = membership_windows(warehouse, policy)
-    return calendar, lay_out_grid(calendar, windows, current_sectors(warehouse), policy.allow_observed_universe)
+    def bars(self) -> DataFrame:
+        """Adjusted prices, at least at month ends and on split days."""
+        return prices.adjust_prices(prices.stage_series(self.warehouse.prices.read()), F.col("ends_month"))
 
 
 def derive_panel(
     warehouse: Warehouse, policy: Policy, factors: Sequence[Factor] = (), extra_inputs: Collection[str] = ()
 ) -> DataFrame:
-    """A panel straight from the stored tables, reading no more of them than its inputs need."""
-    calendar, grid = derive_grid(warehouse, policy)
-    inputs = _inputs(factors, extra_inputs)
-    raw = warehouse.prices.read()
-    if MARKET_CAP in inputs and PAST_CLOSES not in inputs:
-        bars = prices.valuation_bars(raw, calendar)
-    else:
-        bars = prices.month_end_bars(prices.adjust_prices(prices.stage_closes(raw)))
-    facts = first_reported(stage_facts(warehouse.facts.read()))
-    return assemble_panel(Layers(calendar, grid, facts, bars), policy.limits, factors, extra_inputs)
-
-
-def assemble_panel(
-    layers: Layers, limits: AgeLimits, factors: Sequence[Factor] = (), extra_inputs: Collection[str] = ()
-) -> DataFrame:
+    """A panel straight from the stored tables."""
+    return assemble_panel(Layers(warehouse, policy), factors, extra_inputs)
+
+
+def assemble_panel(layers: Layers, factors: Sequence[Factor] = (), extra_inputs: Collection[str] = ()) -> DataFrame:
     """Exactly the grid's rows, with the factors' inputs, ratios and z-scores and any `extra_inputs`."""
-    panel = _with_inputs(layers, limits, _inputs(factors, extra_inputs))
+    panel = _with_inputs(layers, {*extra_inputs, *(name for factor in factors for name in factor.inputs)})
     if not factors:
         return panel
     for factor in factors:
         panel = factor.ratio(panel)
     scored = sector_zscores(checkpoint(panel), {factor.raw: factor.zscore for factor in factors})
-    return scored.withColumns({f.zscore: F.expr(f"0 - {f.zscore}") for f in factors if f.lower_is_better})
+    return scored.selectExpr(
+        *panel.columns, *(f"0 - {f.zscore} AS {f.zscore}" if f.lower_is_better else f.zscore for f in factors)
+    )
 
 
-def _inputs(factors: Sequence[Factor], extra_inputs: Collection[str]) -> set[str]:
-    return {*extra_inputs, *(name for factor in factors for name in factor.inputs)}
+def _with_inputs(layers: Layers, inputs: set[str]) -> DataFrame:
+    limits, figure_names = layers.policy.limits, inputs - PRICE_INPUTS
+    first_day = min(layers.calendar, default=layers.policy.as_of)
+    grid, by_ticker, by_issuer = run_together(
+        layers.warehouse.spark,
+        lambda: checkpoint(layers.grid()),
+        lambda: checkpoint(prices.price_histories(layers.bars())) if inputs & PRICE_INPUTS else None,
+        lambda: checkpoint(figure_histories(layers.facts(), figure_names, first_day, limits)) if figure_names else None,
+    )
+    panel = grid if by_ticker is None else prices.with_prices(grid, by_ticker)
+    if by_issuer is not None:
+        panel = panel.join(_issuer_inputs(grid, by_issuer, figure_names, limits), ISSUER_DATE, "left")
+        panel = panel.fillna({"issuer_ticker_count": 0})
+    return ratios.with_market_cap(panel) if MARKET_CAP in inputs else panel
 
 
-def _with_inputs(layers: Layers, limits: AgeLimits, inputs: set[str]) -> DataFrame:
-    price_inputs = inputs & {PAST_CLOSES, MARKET_CAP}
-    figure_names = inputs - price_inputs
-    panel, figures, bars = run_together(
-        layers.grid.sparkSession,
-        lambda: _with_ticker_counts(layers.grid) if MARKET_CAP in inputs else checkpoint(layers.grid),
-        lambda: figure_names and checkpoint(figures_asof(layers.facts, layers.calendar, limits, figure_names)),
-        lambda: price_inputs and checkpoint(layers.bars),
-    )
-    if figure_names:
-        panel = panel.join(figures, ISSUER_DATE, "left")
-    if PAST_CLOSES in inputs:
-        panel = ratios.with_past_closes(panel, bars)
-    if MARKET_CAP in inputs:
-        panel = ratios.with_market_cap(panel, bars)
-    return panel
-
-
-def _with_ticker_counts(grid: DataFrame) -> DataFrame:
-    """Add how many of a date's members share the row's issuer; 0 without an issuer."""
-    grid = checkpoint(grid)
-    shared = checkpoint(grid.groupBy(*ISSUER_DATE).count().where("cik IS NOT NULL AND count > 1"))
-    return grid.join(shared, ISSUER_DATE, "left").selectExpr(
-        *grid.columns, "coalesce(count, if(cik IS NULL, 0L, 1L)) AS issuer_ticker_count"
-    )
+def _issuer_inputs(grid: DataFrame, histories: DataFrame, names: set[str], limits: AgeLimits) -> DataFrame:
+    """The figures of each issuer and date, looked up once however many tickers share them, and that number."""
+    issuer_dates = grid.groupBy(*ISSUER_DATE).agg(F.expr("count(*) AS issuer_ticker_count"))
+    return with_figures(issuer_dates, histories, names, limits)

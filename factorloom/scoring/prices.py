@@ -1,20 +1,20 @@
 """Daily bars: one usable row per day, adjusted for dividends and traced back through splits.
 
-Raw bars may repeat without limit, so they are reduced before any shuffle. From then on a ticker has at
-most one row per trading day, which is what makes windows and arrays per ticker safe.
+Raw bars may repeat without limit. Once staged, a ticker has at most one row per trading day, which is
+what makes windows and arrays per ticker safe.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from factorloom.functions.numbers import finite, is_finite
+from factorloom.functions.numbers import finite, is_finite, round_half_up
 from factorloom.functions.text import clean
-from factorloom.operators.calendar import Calendar
-from factorloom.operators.joins import best_row, broadcast_if_small
+from factorloom.operators.calendar import Calendar, collect_by_date
+from factorloom.operators.joins import best_row, is_hot_key
 
 BAR_KEY = ["ticker", "trade_date"]
 # Rival bars of one day are ranked by these, highest first. A bar taken before the close has less volume.
@@ -28,99 +28,137 @@ BAR_PREFERENCE = [
     "high_price",
     "low_price",
 ]
+# About fifty years of trading days. A ticker with more raw bars than this is thinned before it is gathered.
+MAX_BARS_PER_TICKER = 12_500
 RETURN_DECIMALS = 10
+NEWEST_FIRST = "OVER (PARTITION BY ticker ORDER BY trade_date DESC)"
 
 
 def usable_bars(raw: DataFrame) -> DataFrame:
     """Bars with a finite close and a volume of at least 0, tickers cleaned. Days may still repeat."""
     numbers = {name: finite(name) for name, kind in raw.dtypes if kind == "double"}
-    usable = raw.where(is_finite("close_price") & F.expr("volume >= 0"))
-    return usable.withColumns({"ticker": clean("ticker"), **numbers})
+    return _with_close_and_volume(raw).withColumns({"ticker": clean("ticker"), **numbers})
 
 
 def stage_prices(raw: DataFrame) -> DataFrame:
-    """The best usable bar of each ticker and day. Leave out price columns that are not needed."""
-    order = [F.desc_nulls_last(name) for name in BAR_PREFERENCE if name in raw.columns]
-    return best_row(usable_bars(raw), BAR_KEY, order)
+    """The best usable bar of each ticker and day."""
+    return best_row(usable_bars(raw), BAR_KEY, [F.desc_nulls_last(name) for name in BAR_PREFERENCE])
+
+
+def stage_series(raw: DataFrame, through: str = "split_ratio") -> DataFrame:
+    """Staged bars, laid out so that windows per ticker need no further shuffle.
+
+    Only the columns of BAR_PREFERENCE up to `through` are read; later ones cannot change their values.
+    Repeats are rare, so they are dropped after the one shuffle by ticker. Only the bars of a ticker with
+    very many are first reduced in parallel.
+    """
+    columns = BAR_PREFERENCE[: BAR_PREFERENCE.index(through) + 1]
+    best_first = [F.desc_nulls_last(name) for name in columns]
+    bars, is_hot = raw.select(*BAR_KEY, *columns), is_hot_key(raw, "ticker", MAX_BARS_PER_TICKER)
+    thinned = best_row(usable_bars(bars.where(is_hot)), BAR_KEY, best_first)
+    bounded = usable_bars(bars.where(~is_hot)).unionByName(thinned)
+    day_above = F.lag("trade_date").over(Window.partitionBy("ticker").orderBy(F.desc("trade_date"), *best_first))
+    return bounded.withColumn("_day_above", day_above).where("NOT trade_date <=> _day_above").drop("_day_above")
+
+
+def adjust_prices(staged: DataFrame, wanted: Column | None = None) -> DataFrame:
+    """Add `ends_month`, which marks a ticker's last bar of a month, and two further closes.
+
+    The adjusted close is as if every later dividend had been reinvested; closes already reflect splits.
+    The nominal close undoes later splits, and is the price that a share count goes with.
+
+    If only some bars are `wanted`, the others are dropped early unless they have a dividend or a split.
+    """
+    marked = staged.selectExpr(
+        "*",
+        f"coalesce(lag(trade_date) {NEWEST_FIRST} > last_day(trade_date), true) AS ends_month",
+        f"lead(close_price) {NEWEST_FIRST} AS previous_close",
+    )
+    if wanted is not None:
+        marked = marked.where(wanted | F.expr("dividend > 0 OR split_ratio > 0"))
+    later_days = Window.partitionBy("ticker").orderBy(F.desc("trade_date")).rowsBetween(Window.unboundedPreceding, -1)
+    day_factors = {
+        "later_dividends": "if(0 < dividend AND dividend < previous_close, 1 - dividend / previous_close, NULL)",
+        "later_splits": "if(split_ratio > 0, split_ratio, NULL)",
+    }
+    products = {name: F.product(F.expr(factor)).over(later_days) for name, factor in day_factors.items()}
+    return marked.withColumns(products).selectExpr(
+        *staged.columns,
+        "ends_month",
+        "coalesce(later_dividends, 1) AS dividend_adjustment_factor",
+        "close_price * coalesce(later_dividends, 1) AS adjusted_close_price",
+        "close_price * coalesce(later_splits, 1) AS nominal_close_price",
+    )
 
 
-def stage_closes(raw: DataFrame, through: str = "split_ratio") -> DataFrame:
-    """Staged bars with only the columns of BAR_PREFERENCE up to one. Later ones cannot change their values."""
-    return stage_prices(raw.select(*BAR_KEY, *BAR_PREFERENCE[: BAR_PREFERENCE.index(through) + 1]))
+def adjusted_closes(raw: DataFrame) -> DataFrame:
+    """Just the dividend-adjusted close of each ticker and day."""
+    return adjust_prices(stage_series(raw)).select(*BAR_KEY, "adjusted_close_price")
 
 
-def _newest_first() -> WindowSpec:
-    return Window.partitionBy("ticker").orderBy(F.desc("trade_date"))
+def simple_return(start: str, end: str) -> Column:
+    """The return between two prices, both above 0. Its precision is cut so that equal returns tie exactly."""
+    return F.when(F.expr(f"{start} > 0 AND {end} > 0"), round_half_up(f"{end} / {start} - 1", RETURN_DECIMALS))
 
 
-def _product_of_later(factor: str) -> Column:
-    later_days = _newest_first().rowsBetween(Window.unboundedPreceding, -1)
-    return F.coalesce(F.product(F.expr(factor)).over(later_days), F.lit(1.0))
+def monthly_closes(raw: DataFrame) -> DataFrame:
+    """Each ticker's own last adjusted close of every month in which it traded."""
+    month_ends = adjust_prices(stage_series(raw), F.col("ends_month")).where("ends_month")
+    return month_ends.selectExpr(
+        "ticker",
+        "trunc(trade_date, 'month') AS price_month",
+        "trade_date AS last_trade_date",
+        "adjusted_close_price AS month_close",
+    )
 
 
-def with_adjusted_close(staged: DataFrame) -> DataFrame:
-    """Add the close as if every later dividend had been reinvested. Closes already reflect splits."""
-    day_factor = "if(0 < dividend AND dividend < previous_close, 1 - dividend / previous_close, 1D)"
+def price_histories(adjusted: DataFrame) -> DataFrame:
+    """One row per ticker with all that scoring reads: its last bar by month, and its splits."""
+    month_end = "struct(trunc(trade_date, 'month'), struct(trade_date, adjusted_close_price, nominal_close_price))"
     return (
-        staged.withColumn("previous_close", F.lead("close_price").over(_newest_first()))
-        .withColumn("dividend_adjustment_factor", _product_of_later(day_factor))
-        .withColumn("adjusted_close_price", F.expr("close_price * dividend_adjustment_factor"))
-        .drop("previous_close")
+        adjusted.where("ends_month OR split_ratio > 0")
+        .groupBy("ticker")
+        .agg(
+            F.expr(f"map_from_entries(collect_list(if(ends_month, {month_end}, NULL))) AS month_ends"),
+            F.expr("sort_array(collect_list(if(split_ratio > 0, struct(trade_date, split_ratio), NULL))) AS splits"),
+        )
     )
 
 
-def with_nominal_close(staged: DataFrame) -> DataFrame:
-    """Add the close as it traded, by undoing later splits. That is the price a share count goes with."""
-    later_splits = _product_of_later("if(split_ratio > 0, split_ratio, 1D)")
-    return staged.withColumn("nominal_close_price", F.col("close_price") * later_splits)
-
-
-def adjust_prices(staged: DataFrame) -> DataFrame:
-    """Add both closes, and mark each ticker's last bar of a month while the bars are in order anyway."""
-    next_month = F.trunc(F.lag("trade_date").over(_newest_first()), "month")
-    marked = staged.withColumn("ends_month", ~next_month.eqNullSafe(F.trunc("trade_date", "month")))
-    return with_nominal_close(with_adjusted_close(marked))
-
-
-def adjusted_closes(raw: DataFrame) -> DataFrame:
-    """Just the dividend-adjusted close of each ticker and day."""
-    return with_adjusted_close(stage_closes(raw, "dividend")).select(*BAR_KEY, "adjusted_close_price")
-
-
-def simple_return(start: str, end: str) -> Column:
-    """The return between two prices, both above 0. Its precision is cut so that equal returns tie exactly."""
-    return F.expr(f"if({start} > 0 AND {end} > 0, round({end} / {start} - 1, {RETURN_DECIMALS}), NULL)")
+def with_prices(grid: DataFrame, histories: DataFrame) -> DataFrame:
+    """Add the nominal `price` on the very date, the month closes 1 and 12 months back, and the `splits`.
 
+    Months are calendar months, and count whether or not the ticker was a member then.
+    """
 
-def month_end_bars(adjusted: DataFrame) -> DataFrame:
-    """The bars that scoring reads: each ticker's last of a month, and those with a split."""
-    columns = [*BAR_KEY, "split_ratio", "adjusted_close_price", "nominal_close_price"]
-    return adjusted.where("ends_month OR split_ratio > 0").select(*columns)
+    def last_bar(months_back: int) -> str:
+        return f"try_element_at(month_ends, add_months(trunc(rebalance_date, 'month'), -{months_back}))"
 
-
-def valuation_bars(raw: DataFrame, calendar: Calendar) -> DataFrame:
-    """Nominal closes on the calendar's dates and on split days, found without shuffling any other bar."""
-    bars = raw.withColumn("ticker", clean("ticker"))
-    split_days = bars.where("split_ratio > 0").selectExpr(*BAR_KEY, "true AS may_split").distinct()
-    wanted = bars.join(broadcast_if_small(split_days), BAR_KEY, "left")
-    return with_nominal_close(stage_closes(wanted.where(F.col("may_split") | calendar.contains("trade_date"))))
+    return grid.join(histories, "ticker", "left").selectExpr(
+        *grid.columns,
+        f"if({last_bar(0)}.trade_date = rebalance_date, {last_bar(0)}.nominal_close_price, NULL) AS price",
+        f"{last_bar(1)}.adjusted_close_price AS price_t_minus_1",
+        f"{last_bar(12)}.adjusted_close_price AS price_t_minus_12",
+        "splits",
+    )
 
 
-def monthly_closes(adjusted: DataFrame) -> DataFrame:
-    """Each ticker's own last adjusted close of every month in which it traded."""
-    return adjusted.groupBy("ticker", F.trunc("trade_date", "month").alias("price_month")).agg(
-        F.max("trade_date").alias("last_trade_date"),
-        F.max_by("adjusted_close_price", "trade_date").alias("month_close"),
-    )
+def market_days(raw: DataFrame) -> Calendar:
+    """The days on which any ticker has a usable bar."""
+    return Calendar.of(_with_close_and_volume(raw), "trade_date")
 
 
 def month_end_dates(raw: DataFrame, as_of: date) -> DataFrame:
     """The market's last trading day of every month that had ended by `as_of`."""
-    finished = usable_bars(raw).where(F.col("trade_date") < as_of.replace(day=1))
-    return finished.groupBy(F.trunc("trade_date", "month").alias("price_month")).agg(
-        F.max("trade_date").alias("rebalance_date")
+    finished = _with_close_and_volume(raw).where(F.col("trade_date") < as_of.replace(day=1))
+    return finished.groupBy(F.expr("trunc(trade_date, 'month') AS price_month")).agg(
+        F.expr("max(trade_date) AS rebalance_date")
     )
 
 
 def rebalance_dates(raw: DataFrame, as_of: date) -> Calendar:
-    return Calendar.of(month_end_dates(raw, as_of), "rebalance_date")
+    return Calendar(tuple(row.rebalance_date for row in collect_by_date(month_end_dates(raw, as_of), "price_month")))
+
+
+def _with_close_and_volume(raw: DataFrame) -> DataFrame:
+    return raw.where(is_finite("close_price")).where("volume >= 0")

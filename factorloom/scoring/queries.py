@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from factorloom.policy import Policy
 from factorloom.scoring import factors, prices
 from factorloom.scoring.facts import first_reported, restatements, stage_facts
-from factorloom.scoring.panel import derive_grid, derive_panel
+from factorloom.scoring.panel import Layers, derive_panel
 from factorloom.sources.landing import Landing
 from factorloom.sources.warehouse import Warehouse
 from factorloom.vocabulary import PANEL_KEY
@@ -22,7 +22,7 @@ def staged_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def adjusted_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dividend-adjusted closes for returns, and closes as they traded for valuation."""
-    return prices.adjust_prices(prices.stage_closes(Landing(spark, data_dir).read("daily_prices"))).select(
+    return prices.adjust_prices(prices.stage_series(Landing(spark, data_dir).read("daily_prices"))).select(
         *prices.BAR_KEY,
         "close_price",
         "split_ratio",
@@ -35,7 +35,7 @@ def adjusted_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's last dividend-adjusted close of every month."""
-    return prices.monthly_closes(prices.adjusted_closes(Landing(spark, data_dir).read("daily_prices")))
+    return prices.monthly_closes(Landing(spark, data_dir).read("daily_prices"))
 
 
 def rebalance_calendar(spark: SparkSession, data_dir: str, policy: Policy = Policy()) -> DataFrame:
@@ -60,7 +60,7 @@ def restatement_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rebalance_grid(spark: SparkSession, data_dir: str, policy: Policy = Policy()) -> DataFrame:
     """The index members on each month's last trading day, with issuer, sector and labels."""
-    return derive_grid(Warehouse.scratch(spark, data_dir), policy)[1]
+    return Layers(Warehouse.scratch(spark, data_dir), policy).grid()
 
 
 def rebalance_grid_observed(spark: SparkSession, data_dir: str, policy: Policy = Policy()) -> DataFrame:

@@ -6,38 +6,15 @@ Filing figures arrive as structs. A missing input or a zero divisor gives null,
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from factorloom.functions.numbers import ratio, relative_change
-from factorloom.scoring.prices import monthly_closes
 
 
-def with_past_closes(panel: DataFrame, adjusted: DataFrame) -> DataFrame:
-    """Add the month closes one and twelve calendar months back, whether or not the ticker was a member then."""
-    closes = (
-        monthly_closes(adjusted)
-        .groupBy("ticker")
-        .agg(F.expr("map_from_entries(collect_list(struct(price_month, month_close))) AS close_by_month"))
-    )
-    return panel.join(closes, "ticker", "left").selectExpr(
-        *panel.columns,
-        *(
-            f"try_element_at(close_by_month, add_months(trunc(rebalance_date, 'month'), -{months}))"
-            f" AS price_t_minus_{months}"
-            for months in (1, 12)
-        ),
-    )
-
-
-def with_market_cap(panel: DataFrame, nominal: DataFrame) -> DataFrame:
-    """Add the traded `price` on the very date, the share count carried through splits, and `market_cap`.
+def with_market_cap(panel: DataFrame) -> DataFrame:
+    """Add the share count carried through the splits since it was measured, and `market_cap`.
 
     A filing states one share count for all classes, so an issuer with several tickers gets no market value.
     """
-    per_ticker = nominal.groupBy("ticker").agg(
-        F.expr("map_from_entries(collect_list(struct(trade_date, nominal_close_price))) AS price_by_date"),
-        F.expr("sort_array(collect_list(if(split_ratio > 0, struct(trade_date, split_ratio), NULL))) AS splits"),
-    )
     split_factor = """
         aggregate(
             filter(splits, split -> split.trade_date > shares.period_end AND split.trade_date <= rebalance_date),
@@ -46,12 +23,7 @@ def with_market_cap(panel: DataFrame, nominal: DataFrame) -> DataFrame:
         )
     """
     return (
-        panel.join(per_ticker, "ticker", "left")
-        .selectExpr(
-            *panel.columns,
-            "try_element_at(price_by_date, rebalance_date) AS price",
-            f"coalesce({split_factor}, 1D) AS split_factor",
-        )
+        panel.selectExpr("* EXCEPT (splits)", f"coalesce({split_factor}, 1D) AS split_factor")
         .selectExpr("*", "shares.value * split_factor AS shares_outstanding")
         .selectExpr("*", "if(price > 0 AND issuer_ticker_count = 1, price * shares_outstanding, NULL) AS market_cap")
     )

@@ -1,2 +1,3 @@
 -- uses: membership_timeline
-SELECT * FROM membership_timeline WHERE membership_quality IN ('effective', 'monthly_observation', 'live_observation')
+SELECT * REPLACE (nullif(cik, '') AS cik) FROM membership_timeline
+WHERE membership_quality IN ('effective', 'monthly_observation', 'live_observation')

@@ -7,17 +7,17 @@ before the switch leaves the table as it was, and readers of the old version are
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import partial, reduce
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from factorloom.concurrency import run_together
 from factorloom.operators.joins import broadcast_if_small, with_keys, without_keys
 from factorloom.sources.location import Location
 
 MAX_PARTS = 8
+INITIAL_PART = "initial"
 
 
 class Pointer:
@@ -106,9 +106,9 @@ class CsvTable(Table):
 class KeyedTable(Table):
     """A Parquet table in which all rows of a key are replaced together.
 
-    An upsert writes only the new rows, as one more part, and a key is read from the last part that
-    has it. This avoids both rewriting the table for each change and keeping a folder per key.
-    Beyond MAX_PARTS, the parts are folded into one.
+    An upsert writes only the new rows, as one more part, and a key is read from the last part that has it.
+    So a refresh costs what it changes, without a folder per key. The `initial` rows stay where they are
+    and serve as the first part. Beyond MAX_PARTS, all parts but the first are folded into one.
     """
 
     def __init__(
@@ -119,18 +119,20 @@ class KeyedTable(Table):
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Replace the stored rows of every key that occurs in `rows`, and return these as read back."""
-        version = self._pointer.read()
-        parts = version["parts"] if version else []
-        pending = [self._initial(), rows] if self._initial and not parts else [rows]
-        parts += run_together(self.folder.spark, *(partial(self._write_part, part) for part in pending))
-        written = (self.folder / parts[-1]).read_parquet(rows.schema)
+        version, schema = self._pointer.read(), rows.schema.toDDL()
+        earlier = version["parts"] if version else [INITIAL_PART] if self._initial else []
+        written = self._write_part(rows)
+        parts = [*earlier, written]
         if len(parts) > MAX_PARTS:
-            parts = [self._write_part(self._scan(parts, rows.schema.toDDL()))]
+            parts = [parts[0], self._write_part(self._scan(parts[1:], schema))]
         self._commit(parts, rows, {})
-        return written
+        return self._read_part(written, schema)
+
+    def _read_part(self, part: str, schema: str) -> DataFrame:
+        return self._initial() if part == INITIAL_PART else (self.folder / part).read_parquet(schema)
 
     def _scan(self, parts: Sequence[str], schema: str) -> DataFrame:
-        base, *later = [(self.folder / part).read_parquet(schema) for part in parts]
+        base, *later = [self._read_part(part, schema) for part in parts]
         if not later:
             return base
         numbered = (part.withColumn("_part", F.lit(number)) for number, part in enumerate(later))

@@ -8,14 +8,13 @@ from itertools import product
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from factorloom.backtest.returns import ONE_MONTH
+from factorloom.backtest.returns import NEGLIGIBLE, ONE_MONTH
 from factorloom.functions.numbers import all_finite
 from factorloom.operators.calendar import Calendar
 from factorloom.operators.correlation import spearman
 from factorloom.vocabulary import PANEL_KEY, PILLARS
 
 TRAINING_PERIODS = 12
-NEGLIGIBLE = 1e-12
 
 
 def rank_ics(
@@ -46,6 +45,33 @@ def decay(ics: DataFrame) -> DataFrame:
     )
 
 
+def significance(ics: DataFrame, longest_horizon: int) -> DataFrame:
+    """Per score and horizon, the mean coefficient with its standard error and t statistic.
+
+    Returns over h months overlap those of the h - 1 periods before, so the error includes that many
+    autocovariances with falling weights (Newey and West, 1987). It needs more than h periods.
+    """
+    series = Window.partitionBy("score_name", "horizon_months")
+    deviation = F.col("deviation")
+    neighbours = sum(
+        F.coalesce(F.lag(deviation, lag).over(series.orderBy("rebalance_date")), F.lit(0.0))
+        * F.greatest(1 - lag / F.col("horizon_months"), F.lit(0.0))
+        for lag in range(1, longest_horizon)
+    )
+    is_estimable = f"count(ic) > horizon_months AND sum(square) >= {NEGLIGIBLE}"
+    return (
+        ics.withColumn("deviation", F.col("ic") - F.avg("ic").over(series))
+        .withColumn("square", deviation * (deviation + 2 * neighbours))
+        .groupBy("score_name", "horizon_months")
+        .agg(
+            F.expr("count(ic) AS period_count"),
+            F.expr("avg(ic) AS mean_ic"),
+            F.expr(f"if({is_estimable}, sqrt(sum(square)) / count(ic), NULL) AS standard_error"),
+        )
+        .selectExpr("*", "mean_ic / standard_error AS t_statistic")
+    )
+
+
 def ic_weighted_scores(returns: DataFrame, signal_dates: Calendar) -> DataFrame:
     """Rescore one-month signals with pillar weights in proportion to their recent mean coefficient.
 

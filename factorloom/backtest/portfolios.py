@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from factorloom.backtest.returns import QUINTILES
+from factorloom.backtest.returns import NEGLIGIBLE, QUINTILES
+from factorloom.functions.numbers import percent
 from factorloom.functions.rules import first_match
 
 PORTFOLIO = ["rebalance_date", "quintile"]
 STRATEGY = ["quintile", "cost_bps"]
 COST_BPS = (0, 5, 10, 20)
 PERIODS_PER_YEAR = 12
-MIN_VOLATILITY = 1e-12
 PORTFOLIO_STATUSES = {"pending": "is_pending", "complete": "priced_count = position_count"}
 
 
@@ -90,6 +90,48 @@ def net_returns(positions: DataFrame) -> DataFrame:
     )
 
 
+def against_benchmark(positions: DataFrame) -> DataFrame:
+    """Per quintile and cost, the net return in excess of holding all signals in equal weights at no cost.
+
+    That benchmark has the same members and weighting as the quintiles, so the excess is due to the score alone.
+    """
+    benchmark = gross_returns(positions).where("portfolio = 'ALL'").select("rebalance_date", "gross_return")
+    return (
+        net_returns(positions)
+        .select("rebalance_date", *STRATEGY, "net_return")
+        .join(benchmark, "rebalance_date")
+        .withColumn("excess", F.expr("net_return - gross_return"))
+        .groupBy(*STRATEGY)
+        .agg(
+            F.expr("count(excess) AS period_count"),
+            F.expr(f"avg(excess) * {PERIODS_PER_YEAR} AS annual_excess_return"),
+            F.expr(f"stddev_samp(excess) * sqrt({PERIODS_PER_YEAR}) AS tracking_error"),
+            percent(f"count_if(excess > {NEGLIGIBLE})", "count(excess)").alias("winning_periods_pct"),
+        )
+        .selectExpr(
+            "* EXCEPT (winning_periods_pct)",
+            f"if(tracking_error >= {NEGLIGIBLE}, annual_excess_return / tracking_error, NULL) AS information_ratio",
+            "winning_periods_pct",
+        )
+    )
+
+
+def selection_effects(returns: DataFrame) -> DataFrame:
+    """Per date, what the members with and without `is_signal` earned, and by how much the signals beat them all.
+
+    Members are excluded for missing data, which is not random. This effect exists before any score is used.
+    """
+    measures = []
+    for side, belongs in {"signal": "is_signal", "excluded": "is_signal IS NOT TRUE"}.items():
+        measures += [
+            f"count_if({belongs}) AS {side}_count",
+            f"count(forward_return) FILTER (WHERE {belongs}) AS {side}_priced_count",
+            f"avg(forward_return) FILTER (WHERE {belongs}) AS {side}_return",
+        ]
+    totals = returns.groupBy("rebalance_date").agg(*map(F.expr, measures), F.avg("forward_return").alias("overall"))
+    return totals.selectExpr("* EXCEPT (overall)", "signal_return - overall AS selection_effect")
+
+
 def with_equity(periods: DataFrame) -> DataFrame:
     """Add `equity`, which starts at 1, and its `drawdown` from the peak; both null without a net return."""
     so_far = Window.partitionBy(*STRATEGY).orderBy("rebalance_date")
@@ -119,7 +161,7 @@ def performance_summary(periods: DataFrame) -> DataFrame:
             "final_equity - 1 AS total_return",
             f"if(final_equity > 0, pow(final_equity, {PERIODS_PER_YEAR} / period_count) - 1, NULL) AS annual_return",
             "annual_volatility",
-            f"if(annual_volatility >= {MIN_VOLATILITY}, annual_mean / annual_volatility, NULL) AS sharpe",
+            f"if(annual_volatility >= {NEGLIGIBLE}, annual_mean / annual_volatility, NULL) AS sharpe",
             "max_drawdown",
             "mean_turnover",
         )

@@ -56,6 +56,18 @@ def quintile_equity_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each quintile's excess return, tracking error and share of winning months against all signals."""
+    return portfolios.against_benchmark(checkpoint(_positions(spark, data_dir)))
+
+
+def coverage_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each period's one-month return of the signals beside that of the members excluded for missing data."""
+    members = landed_records(spark, data_dir).select(*PANEL_KEY, returns.can_be_traded().alias("is_signal"))
+    quotes = returns.Quotes.for_signals(members, Landing(spark, data_dir).read("daily_prices"), ONE_MONTH)
+    return portfolios.selection_effects(returns.forward_returns(members, quotes))
+
+
 def delisting_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quintile returns with the positions that lost their exit price put back under five assumptions."""
     landing = Landing(spark, data_dir)
@@ -82,6 +94,11 @@ def ic_decay(spark: SparkSession, data_dir: str) -> DataFrame:
     return information.decay(rank_ic(spark, data_dir))
 
 
+def ic_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each score's mean rank correlation stands out from noise, allowing for overlapping horizons."""
+    return information.significance(rank_ic(spark, data_dir), max(HORIZON_MONTHS))
+
+
 def ic_weighted_composite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each signal rescored with pillar weights learned from the twelve periods finished before it."""
     outcomes, signal_dates = _outcomes(spark, data_dir, ONE_MONTH, PILLARS)
@@ -105,7 +122,8 @@ def pillar_principal_component(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _signals_and_prices(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return returns.signals(landed_records(spark, data_dir)), Landing(spark, data_dir).read("daily_prices")
+    landing = Landing(spark, data_dir)
+    return returns.signals(landing.read("signal_snapshot")), landing.read("daily_prices")
 
 
 def _positions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.concurrency import run_together
@@ -25,6 +25,8 @@ from factorloom.vocabulary import PANEL_KEY, SCORES
 HORIZON_MONTHS = (1, 3, 6, 12)
 ONE_MONTH = (1,)
 QUINTILES = 5
+# Means and spreads below this are floating-point noise.
+NEGLIGIBLE = 1e-12
 TRADE_SCHEMA = "rebalance_date date, horizon_months int, entry_date date, exit_date date"
 GAPS = {"pending": "exit_date IS NULL", "missing_entry": "entry_price IS NULL", "missing_exit": "exit_price IS NULL"}
 
@@ -79,10 +81,14 @@ class Quotes:
         return cls(schedule, checkpoint(closes))
 
 
+def can_be_traded() -> Column:
+    """Whether a record is a signal: eligible, and with a finite composite."""
+    return F.col("is_research_signal_eligible") & is_finite("composite_score")
+
+
 def signals(records: DataFrame) -> DataFrame:
-    """The eligible records with a finite composite."""
-    eligible = records.where(F.col("is_research_signal_eligible") & is_finite("composite_score"))
-    return eligible.select(*PANEL_KEY, "sector", *SCORES)
+    """The records that can be traded, once each."""
+    return records.where(can_be_traded()).select(*PANEL_KEY, "sector", *SCORES).dropDuplicates(PANEL_KEY)
 
 
 def with_quintile(signals: DataFrame) -> DataFrame:

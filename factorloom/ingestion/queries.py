@@ -34,7 +34,7 @@ def price_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_company_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid facts inside the landed filing documents."""
-    return filings.flatten_documents(Landing(spark, data_dir).read("fact_documents"))
+    return filings.flatten_documents(filings.landed_documents(Landing(spark, data_dir)))
 
 
 def facts_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from factorloom.concurrency import run_together
 from factorloom.functions.rules import count_matches, first_match
-from factorloom.ingestion.filings import flatten_documents, member_issuers, profile_sources, store_facts
+from factorloom.ingestion import filings
 from factorloom.ingestion.sectors import current_sectors
 from factorloom.operators.joins import broadcast_if_small
 from factorloom.sources.location import Location
@@ -37,10 +37,10 @@ def backfill_sources(warehouse: Warehouse) -> SourceBackfill:
     One failure stops no other issuer, but the run then counts as unsuccessful.
     """
     history = warehouse.membership_history.read()
-    documents = warehouse.landing.read("fact_documents")
-    profiles = checkpoint(profile_sources(member_issuers(history), documents))
+    documents = filings.landed_documents(warehouse.landing)
+    profiles = checkpoint(filings.profile_sources(filings.member_issuers(history), documents))
     usable = broadcast_if_small(profiles.where("failure IS NULL").select("cik"))
-    stored = store_facts(warehouse, flatten_documents(documents.join(usable, "cik", "left_semi")))
+    stored = filings.store_facts(warehouse, filings.flatten_documents(documents.join(usable, "cik", "left_semi")))
 
     issuers = checkpoint(_issuer_outcomes(profiles, stored))
     tickers = history.where("ticker <> ''").select("ticker").distinct()

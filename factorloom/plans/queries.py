@@ -8,7 +8,6 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from factorloom.analytics.selection import landed_records
 from factorloom.errors import EmptyResultError
 from factorloom.plans.daily_ingestion import run_daily_ingestion
 from factorloom.plans.factor_study import run_factor_study
@@ -106,4 +105,5 @@ def scheduled_refresh_and_score(
 
 def backtest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return, risk and turnover of each score quintile under each trading cost, from a published study."""
-    return run_factor_study(Warehouse.scratch(spark, data_dir), landed_records(spark, data_dir)).tables["summary"]
+    warehouse = Warehouse.scratch(spark, data_dir)
+    return run_factor_study(warehouse, warehouse.landing.read("signal_snapshot")).tables["summary"]

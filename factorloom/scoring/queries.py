@@ -10,6 +10,7 @@ from factorloom.policy import Policy
 from factorloom.scoring import factors, prices
 from factorloom.scoring.facts import first_reported, restatements, stage_facts
 from factorloom.scoring.panel import Layers, derive_panel
+from factorloom.scoring.scores import PILLAR_FACTORS, pillar_score, pillar_table
 from factorloom.sources.landing import Landing
 from factorloom.sources.warehouse import Warehouse
 from factorloom.vocabulary import PANEL_KEY
@@ -127,5 +128,17 @@ def ev_sales_factor(spark: SparkSession, data_dir: str, policy: Policy = Policy(
     return _factor_table(spark, data_dir, policy, factors.EV_SALES)
 
 
+def value_pillar(spark: SparkSession, data_dir: str, policy: Policy = Policy()) -> DataFrame:
+    """The mean of the cash-flow yield and dilution scores, where both exist."""
+    return pillar_table(derive_panel(Warehouse.scratch(spark, data_dir), policy, PILLAR_FACTORS["value"]), "value")
+
+
+def single_factor_pillars(spark: SparkSession, data_dir: str, policy: Policy = Policy()) -> DataFrame:
+    """The growth, momentum and quality pillars, each of which is the score of one factor."""
+    pillars = {pillar: members[0] for pillar, members in PILLAR_FACTORS.items() if len(members) == 1}
+    panel = derive_panel(Warehouse.scratch(spark, data_dir), policy, list(pillars.values()))
+    return panel.select(*PANEL_KEY, "sector", *map(pillar_score, pillars))
+
+
 def _factor_table(spark: SparkSession, data_dir: str, policy: Policy, factor: factors.Factor) -> DataFrame:
     return factor.table(derive_panel(Warehouse.scratch(spark, data_dir), policy, [factor]))

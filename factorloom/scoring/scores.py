@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from factorloom.scoring.factors import EARNINGS_GROWTH, FCF_YIELD, GROWTH, MOMENTUM, SBC
 from factorloom.vocabulary import GRID_COLUMNS, PANEL_KEY, PILLARS
@@ -18,13 +19,19 @@ COMPOSITE_COLUMNS = [*GRID_COLUMNS, *PILLARS, "available_pillar_count", "composi
 PILLAR_COUNT = " + ".join(f"int({pillar} IS NOT NULL)" for pillar in PILLARS)
 
 
+def pillar_score(pillar: str) -> Column:
+    """The score of one of the PILLAR_FACTORS, on a panel that has its factors."""
+    zscores = [factor.zscore for factor in PILLAR_FACTORS[pillar]]
+    return F.expr(f"({' + '.join(zscores)}) / {len(zscores)} AS {pillar}_score")
+
+
+def pillar_table(panel: DataFrame, pillar: str) -> DataFrame:
+    return panel.select(*PANEL_KEY, "sector", *(f.zscore for f in PILLAR_FACTORS[pillar]), pillar_score(pillar))
+
+
 def with_scores(panel: DataFrame) -> DataFrame:
     """Add the four pillars, how many of them exist, their equally weighted composite and its eligibility."""
-    pillars = (
-        f"({' + '.join(factor.zscore for factor in factors)}) / {len(factors)} AS {pillar}_score"
-        for pillar, factors in PILLAR_FACTORS.items()
-    )
-    return panel.selectExpr("*", *pillars).selectExpr(
+    return panel.select("*", *map(pillar_score, PILLAR_FACTORS)).selectExpr(
         "*",
         f"{PILLAR_COUNT} AS available_pillar_count",
         f"({' + '.join(PILLARS)}) / {len(PILLARS)} AS composite_score",
@@ -34,8 +41,5 @@ def with_scores(panel: DataFrame) -> DataFrame:
 
 def score_tables(scored: DataFrame) -> dict[str, DataFrame]:
     """The four pillar tables and the composite, by table name."""
-    tables = {
-        f"{pillar}_pillar": scored.select(*PANEL_KEY, "sector", *(f.zscore for f in factors), f"{pillar}_score")
-        for pillar, factors in PILLAR_FACTORS.items()
-    }
+    tables = {f"{pillar}_pillar": pillar_table(scored, pillar) for pillar in PILLAR_FACTORS}
     return {**tables, "composite": scored.select(*COMPOSITE_COLUMNS)}

@@ -11,6 +11,7 @@ from functools import cached_property
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # Standard CSV: a header, doubled quotes, ISO dates, and padding kept as it is.
@@ -65,8 +66,12 @@ class Location:
         return self.spark.read.schema(schema).options(**CSV_DIALECT, **options).csv(self.path)
 
     def write_csv(self, rows: DataFrame, order: Sequence[str | Column]) -> None:
-        """Write a new folder of CSV files that, taken by name, hold the rows in order. Null stays blank."""
-        rows.orderBy(*order).write.options(**CSV_DIALECT).csv(self.path)
+        """Write a new folder of CSV files that, taken by name, hold the rows in order. Null stays blank.
+
+        Ties are broken by where a row came from, so that even a great many equal rows go to several tasks.
+        """
+        ordered = rows.withColumn("_source", F.spark_partition_id()).orderBy(*order, "_source").drop("_source")
+        ordered.write.options(**CSV_DIALECT).csv(self.path)
 
     def read_json(self) -> dict[str, Any]:
         stream = self._file_system.open(self._hadoop_path)

@@ -19,7 +19,7 @@ def issuer_families(*tables: DataFrame) -> DataFrame:
     smallest of them rather than to each other, so a large issuer costs one edge per ticker.
     """
     pairs = reduce(DataFrame.unionByName, (table.select("ticker", "cik") for table in tables))
-    cleaned = pairs.select(clean("ticker").alias("ticker"), issuer_id("cik").alias("cik"))
+    cleaned = pairs.select(clean("ticker").alias("ticker"), issuer_id(F.trim("cik")).alias("cik"))
     links = checkpoint(cleaned.where("ticker <> ''").distinct())
 
     anchors = checkpoint(links.where("cik IS NOT NULL").groupBy("cik").agg(F.min("ticker").alias("anchor")))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Sequence
+from datetime import date
 from pathlib import Path
 from typing import Any
 
@@ -34,7 +35,10 @@ def connect(folder: Path) -> duckdb.DuckDBPyConnection:
 
 
 def assert_rows(actual: DataFrame | Iterable[Sequence[Any]], expected: DataFrame | Iterable[Sequence[Any]]) -> None:
-    """The same rows in any order, repeats counted, with numbers equal up to floating-point noise."""
+    """The same rows in any order, repeats counted, with numbers equal up to floating-point noise.
+
+    Dates and times may be given as ISO text.
+    """
     found, wanted = _sorted_rows(actual), _sorted_rows(expected)
     differing = [(a, b) for a, b in zip(found, wanted) if len(a) != len(b) or not all(map(_same, a, b))]
     assert not differing, f"{len(differing)} rows differ, first:\n{differing[0][0]}\n{differing[0][1]}"
@@ -56,7 +60,8 @@ def _sorted_rows(rows: DataFrame | Iterable[Sequence[Any]]) -> list[tuple[Any, .
         exact = [repr(value) for value in row if not isinstance(value, float)]
         return exact, [f"{value:z.6f}" if isinstance(value, float) else "" for value in row]
 
-    return sorted(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows), key=order)
+    rows = rows.collect() if isinstance(rows, DataFrame) else rows
+    return sorted((tuple(str(value) if isinstance(value, date) else value for value in row) for row in rows), key=order)
 
 
 def _same(a: Any, b: Any) -> bool:

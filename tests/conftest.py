@@ -1,13 +1,15 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-from factorloom import build_session
+from factorloom import Warehouse, build_session
+from tests.landing import Record, land
+from tests.messy_market import MessyMarket
 
 
 @pytest.fixture(scope="session")
@@ -28,3 +30,23 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 def data_root() -> Path:
     """The folder that holds the sample tables at each scale."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def messy_tables() -> dict[str, list[Record]]:
+    return MessyMarket(seed=1).tables()
+
+
+@pytest.fixture(scope="session")
+def messy_landing(tmp_path_factory: pytest.TempPathFactory, messy_tables: dict[str, list[Record]]) -> str:
+    return land(tmp_path_factory.mktemp("messy"), **messy_tables)
+
+
+@pytest.fixture
+def warehouse_with(spark: SparkSession, tmp_path: Path) -> Callable[..., Warehouse]:
+    """Lands further rows, and gives the test's one warehouse as a new process would open it."""
+
+    def open_warehouse(**tables: Iterable[Record]) -> Warehouse:
+        return Warehouse(spark, land(tmp_path / "landing", **tables), str(tmp_path / "warehouse"))
+
+    return open_warehouse

@@ -1,14 +1,15 @@
-"""Writing small landing folders."""
+"""Making small tables and landing folders."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date, datetime
 from pathlib import Path
 from typing import Any
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
 from factorloom.sources.schemas import LANDED_TABLES
 
@@ -42,6 +43,12 @@ def arrow_table(schema: str, records: Iterable[Record]) -> pa.Table:
     return pa.Table.from_pylist(rows, pa.schema({name: ARROW_TYPES[kind] for name, kind in types.items()}))
 
 
+def frame(spark: SparkSession, schema: str, rows: Iterable[Record | Sequence[Any]]) -> DataFrame:
+    """A DataFrame of records, or of values in the order of the schema."""
+    records = (row if isinstance(row, Mapping) else dict(zip(column_types(schema), row)) for row in rows)
+    return spark.createDataFrame(arrow_table(schema, records), schema)
+
+
 def land(folder: Path, **tables: Iterable[Record]) -> str:
     """Add one file to each named table of a landing folder. Tables that have no file yet get an empty one."""
     for name, schema in LANDED_TABLES.items():

@@ -219,7 +219,7 @@ class MessyMarket:
         cik = ISSUER_OF[ticker]
         return {
             "ticker": self.mostly(ticker, ticker.lower(), "", None),
-            "cik": self.mostly(cik, cik.zfill(4), self.pick(*ISSUERS), "x1", "", None, None, share=0.15),
+            "cik": self.mostly(cik, cik.zfill(4), self.pick(*ISSUERS), "x1", " 7", "", None, share=0.15),
             "company": self.pick(f"{ticker} Inc", 'Smith, "Jones" & Søn', " two\nlines ", "", None),
             "valid_from": self.mostly(start, end, start - timedelta(40), None),
             "valid_to": self.mostly(end, start - timedelta(1), None),

@@ -1,14 +1,35 @@
 """Every query whose result plain SQL can state gives exactly that result."""
 
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
+
 import pytest
 
 from factorloom import catalog
 from tests.comparison import assert_matches_sql
 
 STATED_IN_SQL = [name for name in catalog.queries() if name in catalog.statements()]
+UNSCALABLE_STEPS = ("CartesianProduct", "NestedLoopJoin", "Python", "Coalesce 1", "CollectLimit")
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_root, messy_landing):
+    """The selected comparisons, run several at a time because each one alone leaves most cores idle."""
+    folders = {"sample": data_root / "sf0.01", "messy": Path(messy_landing)}
+
+    def compare(name, tables):
+        result = catalog.queries()[name](spark, str(folders[tables]))
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        assert not [step for step in UNSCALABLE_STEPS if step in plan]
+        assert_matches_sql(result, folders[tables], catalog.plain_sql(name))
+
+    cases = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        yield {(case["name"], case["tables"]): pool.submit(compare, **case) for case in cases}
+        pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("tables", ["sample", "messy"])
 @pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_query_on_the_sample_tables(spark, data_root, name):
-    folder = data_root / "sf0.01"
-    assert_matches_sql(catalog.queries()[name](spark, str(folder)), folder, catalog.plain_sql(name))
+def test_query_matches_its_sql(comparisons, name, tables):
+    comparisons[name, tables].result()

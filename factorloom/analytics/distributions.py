@@ -13,13 +13,14 @@ from factorloom.functions.numbers import percent
 from factorloom.operators.correlation import spearman
 from factorloom.operators.joins import latest_rows
 from factorloom.operators.ranking import describe
+from factorloom.sources.scratch import checkpoint
 from factorloom.vocabulary import SCORE_BOUND, SCORES
 
 HISTOGRAM_BINS = 20
 
 
 def _describe_scores(records: DataFrame, by: Sequence[str], quantiles: dict[str, float]) -> DataFrame:
-    scores = records.unpivot(list(by), SCORES, "score_name", "score")
+    scores = checkpoint(records.select(*by, *SCORES)).unpivot(list(by), SCORES, "score_name", "score")
     counts = {"row_count": "universe_count", "value_count": "available_count"}
     return describe(scores, [*by, "score_name"], "score", quantiles).withColumnsRenamed(counts)
 

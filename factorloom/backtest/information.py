@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from factorloom.backtest.returns import NEGLIGIBLE, ONE_MONTH
 from factorloom.functions.numbers import all_finite
-from factorloom.operators.calendar import Calendar
+from factorloom.operators.calendar import Calendar, broadcast_by_date
 from factorloom.operators.correlation import spearman
 from factorloom.vocabulary import PANEL_KEY, PILLARS
 
@@ -83,7 +83,7 @@ def ic_weighted_scores(returns: DataFrame, signal_dates: Calendar) -> DataFrame:
     shares = (f"coalesce(try_divide(strength.{p}, {total}), {1 / len(PILLARS)}D) AS {w}" for p, w in weights.items())
     score = F.expr(" + ".join(f"{weight} * {pillar}" for pillar, weight in weights.items()))
     return (
-        returns.join(F.broadcast(_strength_per_date(returns, signal_dates)), "rebalance_date", "left")
+        returns.join(broadcast_by_date(_strength_per_date(returns, signal_dates)), "rebalance_date", "left")
         .selectExpr("*", *shares)
         .select(*PANEL_KEY, *weights.values(), F.when(all_finite(PILLARS), score).alias("weighted_score"))
     )

@@ -8,11 +8,10 @@ from __future__ import annotations
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from factorloom.concurrency import run_together
 from factorloom.functions.numbers import all_finite
-from factorloom.operators.calendar import Calendar
+from factorloom.operators.calendar import Calendar, broadcast_by_date
 from factorloom.operators.moments import Moments, known_by, moments_by_date
 from factorloom.sources.scratch import small_table
 from factorloom.vocabulary import PANEL_KEY, PILLARS
@@ -37,7 +36,7 @@ def orthogonalise(records: DataFrame) -> DataFrame:
         ),
         f"rebalance_date date, score_name string, position int, {FIT_SCHEMA}, vif double",
     )
-    return complete.join(F.broadcast(fits), "rebalance_date").selectExpr(
+    return complete.join(broadcast_by_date(fits), "rebalance_date").selectExpr(
         *PANEL_KEY, "score_name", f"array({', '.join(PILLARS)})[position] - ({FITTED}) AS residual", "vif"
     )
 
@@ -60,7 +59,7 @@ def predict_returns(returns: DataFrame, signal_dates: Calendar) -> DataFrame:
         ((day, known.count, *_fit_return(known)) for day, known in training.items()),
         f"rebalance_date date, train_count bigint, {FIT_SCHEMA}",
     )
-    return examples.join(F.broadcast(models), "rebalance_date").selectExpr(
+    return examples.join(broadcast_by_date(models), "rebalance_date").selectExpr(
         *PANEL_KEY, "train_count", f"{FITTED} AS predicted_return"
     )
 

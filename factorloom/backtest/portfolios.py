@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from factorloom.backtest.returns import NEGLIGIBLE, QUINTILES
 from factorloom.functions.numbers import percent
 from factorloom.functions.rules import first_match
+from factorloom.operators.calendar import broadcast_by_date
 
 PORTFOLIO = ["rebalance_date", "quintile"]
 STRATEGY = ["quintile", "cost_bps"]
@@ -62,7 +63,7 @@ def net_returns(positions: DataFrame) -> DataFrame:
     drift alone, a position without a return keeps its value.
     """
     next_date = F.lead("rebalance_date").over(Window.partitionBy("quintile").orderBy("rebalance_date"))
-    totals = F.broadcast(_totals(positions).withColumn("next_date", next_date))
+    totals = broadcast_by_date(_totals(positions).withColumn("next_date", next_date))
     drifted = "try_divide(1 + coalesce(forward_return, 0), position_count + coalesce(return_sum, 0))"
     traded = (
         positions.join(totals, PORTFOLIO)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from factorloom.concurrency import run_together
 from factorloom.functions.numbers import is_finite
 from factorloom.functions.rules import first_match
-from factorloom.operators.calendar import Calendar
+from factorloom.operators.calendar import Calendar, broadcast_by_date
 from factorloom.operators.ranking import tile, with_row_number
 from factorloom.scoring.prices import adjust_prices, market_days, simple_return, stage_series
 from factorloom.sources.scratch import checkpoint, small_table
@@ -102,7 +102,7 @@ def forward_returns(signals: DataFrame, quotes: Quotes) -> DataFrame:
     trades = small_table(signals.sparkSession, quotes.schedule.trades(), TRADE_SCHEMA)
     priced = (
         signals.join(quotes.closes, "ticker", "left")
-        .join(F.broadcast(trades), "rebalance_date")
+        .join(broadcast_by_date(trades), "rebalance_date")
         .selectExpr(
             *signals.columns,
             "horizon_months",

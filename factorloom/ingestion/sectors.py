@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from factorloom.concurrency import run_together
 from factorloom.functions.text import clean
+from factorloom.operators.calendar import broadcast_by_date
 from factorloom.operators.joins import best_row
 from factorloom.sources.warehouse import Warehouse
 
@@ -55,7 +56,7 @@ def upsert_sectors(stored: DataFrame | None, fetches: DataFrame) -> DataFrame:
     The latest answer wins, so any number of runs apply in one pass, and applying one again changes nothing.
     """
     accepted_days = judge_runs(fetches).where("written").select("run_date")
-    answers = _clean(fetches).where("sector IS NOT NULL").join(F.broadcast(accepted_days), "run_date", "left_semi")
+    answers = _clean(fetches).where("sector IS NOT NULL").join(broadcast_by_date(accepted_days), "run_date", "left_semi")
     candidates = answers if stored is None else answers.unionByName(stored)
     latest = best_row(candidates, ["ticker"], [F.desc("fetched_at"), "sector", F.asc_nulls_last("industry")])
     return latest.select("ticker", "sector", "industry", "run_date", "fetched_at")

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.functions.numbers import percent
+from factorloom.operators.calendar import broadcast_by_date
 from factorloom.operators.intervals import inside_windows
 from factorloom.operators.rolling import with_trailing_sums
 from factorloom.scoring.prices import BAR_KEY, simple_return
@@ -27,9 +30,12 @@ def daily_returns(adjusted: DataFrame) -> DataFrame:
 def breadth(adjusted: DataFrame, windows: DataFrame) -> DataFrame:
     """Per day, how many members trade above their moving averages. Averages include days before joining."""
     series = adjusted.selectExpr("*", f"row_number() {IN_DATE_ORDER} - 1 AS position")
+    step = math.gcd(*AVERAGE_DAYS)
+    series = with_trailing_sums(series, "ticker", "position", step, {"step_sum": "adjusted_close_price"})
+    steps = {days: (f"lag(step_sum, {back}) {IN_DATE_ORDER}" for back in range(0, days, step)) for days in AVERAGE_DAYS}
+    series = series.selectExpr("*", *(f"{' + '.join(steps[days])} AS sum_{days}" for days in AVERAGE_DAYS))
     measures = {"member_count": F.count("*")}
     for days in AVERAGE_DAYS:
-        series = with_trailing_sums(series, "ticker", "position", days, {f"sum_{days}": "adjusted_close_price"})
         rated = F.count(f"sum_{days}")
         above = F.expr(f"count_if(adjusted_close_price - sum_{days} / {days} > {ABOVE_MARGIN})")
         measures |= {f"rated_{days}": rated, f"above_{days}": above, f"pct_above_{days}": percent(above, rated)}
@@ -41,7 +47,7 @@ def betas(returns: DataFrame) -> DataFrame:
     """Beta and correlation of each ticker's last BETA_DAYS returns (y) against the equal-weight market (x)."""
     returns = returns.where("daily_return IS NOT NULL")
     market_per_day = returns.groupBy("trade_date").agg(F.avg("daily_return").alias("market_return"))
-    series = returns.join(F.broadcast(market_per_day), "trade_date").selectExpr(
+    series = returns.join(broadcast_by_date(market_per_day), "trade_date").selectExpr(
         *BAR_KEY,
         "daily_return AS y",
         "market_return AS x",
@@ -74,7 +80,7 @@ def contributions(panel: DataFrame, returns: DataFrame) -> DataFrame:
     total_per_date = holdings.groupBy("rebalance_date").agg(F.sum("market_cap").alias("total"))
     entry = "struct(add_months(trunc(rebalance_date, 'month'), 1), market_cap / total)"
     weights = (
-        holdings.join(F.broadcast(total_per_date), "rebalance_date")
+        holdings.join(broadcast_by_date(total_per_date), "rebalance_date")
         .groupBy("ticker")
         .agg(F.expr(f"map_from_entries(collect_list({entry})) AS weight_by_month"))
     )

@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.operators.joins import best_row
-from factorloom.scoring.fundamentals import IS_QUARTER
-from factorloom.vocabulary import QUARTER_YEAR_GAP_DAYS, Tag
+from factorloom.scoring.fundamentals import Item
+from factorloom.vocabulary import QUARTER_DAYS, QUARTER_YEAR_GAP_DAYS, Tag
 
+QUARTERLY_EPS = Item((Tag.EARNINGS_PER_SHARE,), unit="USD/SHARES", days=QUARTER_DAYS)
 BASELINE_QUARTERS = 8
 # Nearly every quarter finds its baseline among this many predecessors. The others search all of them.
 NEARBY_QUARTERS = 32
@@ -36,7 +37,7 @@ def earnings_surprises(facts: DataFrame) -> DataFrame:
 
 def _yearly_changes(facts: DataFrame) -> DataFrame:
     """One row per issuer and quarter end, with the change from the latest known quarter about a year before."""
-    stated = facts.where(f"metric_tag = '{Tag.EARNINGS_PER_SHARE}' AND unit_name = 'USD/SHARES' AND {IS_QUARTER}")
+    stated = facts.where(QUARTERLY_EPS.is_stated)
     quarters = best_row(stated, ["cik", "period_end"], ["available_date", F.desc("period_start")])
     shortest, longest = QUARTER_YEAR_GAP_DAYS
     year_before = f"""

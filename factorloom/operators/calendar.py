@@ -21,6 +21,11 @@ def collect_by_date(rows: DataFrame, day: str) -> list[Row]:
     return found
 
 
+def broadcast_by_date(rows: DataFrame) -> DataFrame:
+    """Broadcast a table that has a fixed few numbers per date. Even a century of days is a few megabytes."""
+    return F.broadcast(rows)
+
+
 @dataclass(frozen=True)
 class Calendar:
     """Ascending dates that enter plans as a constant, so that laying rows out on them needs no join."""
@@ -57,10 +62,6 @@ class Calendar:
         """The array of dates in [start, end). A null end is open, and a null start holds no date."""
         return F.expr(f"filter({self._array}, _day -> _day >= {start} AND ({end} IS NULL OR _day < {end}))")
 
-    def first_from(self, day: str) -> Column:
-        """The first date on or after a day."""
-        return F.expr(f"get(filter({self._array}, _day -> _day >= {day}), 0)")
-
     def previous(self, day: str) -> Column:
         """The date before a date of this calendar."""
         return F.expr(f"get({self._array}, int(array_position({self._array}, {day})) - 2)")

@@ -12,8 +12,9 @@ from collections.abc import Collection, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from factorloom.functions.numbers import finite, is_finite
+from factorloom.functions.numbers import finite
 from factorloom.functions.rules import Rules, count_matches
+from factorloom.operators.joins import broadcast_if_small
 from factorloom.sources.scratch import checkpoint
 
 # Numbers share a slice when they lie within about 3% of each other, whatever their scale. No slice then
@@ -21,35 +22,12 @@ from factorloom.sources.scratch import checkpoint
 SLICES_PER_LOG_UNIT = 32
 LOG_OF_SMALLEST_DOUBLE = -746
 SLICE_OF_NULL = 1 << 30
-
-
-def _running_totals(
-    sliced: DataFrame, group: Sequence[str], order: Sequence[Column | str], weights: Collection[str]
-) -> DataFrame:
-    """For each weight column, add `<name>_before`, its sum over a group's earlier rows, and `<name>_total`."""
-    slices = Window.partitionBy(*group).orderBy("_slice")
-    earlier_slices = slices.rowsBetween(Window.unboundedPreceding, -1)
-    all_slices = slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = (
-        sliced.groupBy(*group, "_slice")
-        .agg(*(F.sum(name).alias(name) for name in weights))
-        .select(
-            *group,
-            "_slice",
-            *(F.sum(name).over(earlier_slices).alias(f"_offset_{name}") for name in weights),
-            *(F.sum(name).over(all_slices).alias(f"{name}_total") for name in weights),
-        )
-    )
-    earlier_rows = Window.partitionBy(*group, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        sliced.withColumns({f"_within_{name}": F.sum(name).over(earlier_rows) for name in weights})
-        .join(offsets, [*group, "_slice"], "left")
-        .selectExpr(
-            *sliced.drop("_slice").columns,
-            *(f"coalesce(_offset_{name}, 0) + coalesce(_within_{name}, 0) AS {name}_before" for name in weights),
-            *(f"{name}_total" for name in weights),
-        )
-    )
+SLICE_OF_VALUE = f"""
+    coalesce(
+        bigint(signum(value)) * ceil((ln(abs(value)) - {LOG_OF_SMALLEST_DOUBLE}) * {SLICES_PER_LOG_UNIT}),
+        if(value = 0, 0, {SLICE_OF_NULL})
+    ) AS _slice
+"""
 
 
 def value_positions(rows: DataFrame, group: Sequence[str], value: Column, counted: Rules) -> DataFrame:
@@ -59,25 +37,17 @@ def value_positions(rows: DataFrame, group: Sequence[str], value: Column, counte
     number with a smaller one, and `<name>_total` the number in the group.
     """
     tally = rows.groupBy(*group, finite(value).alias("value")).agg(*count_matches(counted))
-    magnitude = f"ceil((ln(abs(value)) - {LOG_OF_SMALLEST_DOUBLE}) * {SLICES_PER_LOG_UNIT})"
-    slice_number = (
-        f"CASE WHEN value IS NULL THEN {SLICE_OF_NULL} WHEN value = 0 THEN 0 "
-        f"ELSE bigint(signum(value)) * {magnitude} END"
-    )
-    return _running_totals(tally.withColumn("_slice", F.expr(slice_number)), group, ["value"], list(counted))
+    return _running_totals(tally.selectExpr("*", SLICE_OF_VALUE), group, ["value"], list(counted))
 
 
 def with_rank(rows: DataFrame, group: Sequence[str], value: Column, name: str) -> DataFrame:
     """Add the ascending rank of a number, ties sharing the lowest (1, 1, 3); null unless it is finite."""
-    ranks = value_positions(rows, group, value, {"rows": "true"}).selectExpr(
-        *group, "value AS _value", f"rows_before + 1 AS {name}"
-    )
+    positions = value_positions(rows, group, value, {"rows": "true"})
+    ranks = positions.selectExpr(*group, "value AS _value", f"rows_before + 1 AS {name}")
     return rows.withColumn("_value", value).join(ranks, [*group, "_value"], "left").select(*rows.columns, name)
 
 
-def with_row_number(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str
-) -> DataFrame:
+def with_row_number(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
     """Number each group's rows from 1 in a unique order, and add `group_size`. No group means all rows.
 
     Range boundaries are drawn at random, so the slices are checkpointed before they are read twice.
@@ -101,25 +71,79 @@ def describe(rows: DataFrame, group: Sequence[str], value: str, quantiles: Mappi
     """Per group: `row_count`, and the `value_count`, `mean`, `min`, `max` and quantiles of finite values.
 
     Quantile p of n sorted values lies at position p * (n - 1), counted from 0 and interpolated linearly.
+    A first pass counts the values in each slice. The second sorts only the slices that hold such a position.
     """
+    values = rows.select(*group, finite(value).alias("value")).selectExpr("*", SLICE_OF_VALUE)
+    positions = {name: f"({share}D * (value_count - 1))" for name, share in quantiles.items()}
+    holds = (f"(_offset <= ceil({at}) AND floor({at}) < _offset + _size)" for at in positions.values())
+    wanted = _slice_statistics(values, group).where(" OR ".join(["value_count = 0", *holds]))
 
     def value_at(position: str) -> str:
         return f"max(if(values_before <= {position}, value, NULL))"
 
-    def quantile(share: float) -> str:
-        position = f"{share}D * (values_total - 1)"
-        lower, upper = value_at(f"floor({position})"), value_at(f"ceil({position})")
-        return f"{lower} + max({position} - floor({position})) * ({upper} - {lower})"
+    def interpolated(at: str) -> str:
+        lower, upper = value_at(f"floor({at})"), value_at(f"ceil({at})")
+        return f"{lower} + ({at} - floor({at})) * ({upper} - {lower})"
+
+    in_slice = f"OVER (PARTITION BY {', '.join([*group, '_slice'])} ORDER BY value)"
+    return (
+        values.join(broadcast_if_small(wanted), [*group, "_slice"])
+        .groupBy(*wanted.columns, "value")
+        .count()
+        .selectExpr("*", f"_offset + sum(count) {in_slice} - count AS values_before")
+        .groupBy(*group, "row_count", "value_count", "mean", "min", "max")
+        .agg(*(F.expr(f"{interpolated(at)} AS {name}") for name, at in positions.items()))
+    )
+
+
+def _over_slices(group: Sequence[str], through: str = "UNBOUNDED FOLLOWING") -> str:
+    """A window over a table with one row per slice, from a group's first slice on."""
+    partition = f"PARTITION BY {', '.join(group)}" if group else ""
+    return f"OVER ({partition} ORDER BY _slice ROWS BETWEEN UNBOUNDED PRECEDING AND {through})"
 
+
+def _slice_statistics(values: DataFrame, group: Sequence[str]) -> DataFrame:
+    """One row per slice, with the number of values in it and before it, and the statistics of its group."""
+    measures = ["count(*) AS rows", "count(value) AS _size", *(f"{f}(value) AS {f}" for f in ("sum", "min", "max"))]
+    whole_group = _over_slices(group)
+    return (
+        values.groupBy(*group, "_slice")
+        .agg(*map(F.expr, measures))
+        .selectExpr(
+            *group,
+            "_slice",
+            "_size",
+            f"sum(_size) {_over_slices(group, 'CURRENT ROW')} - _size AS _offset",
+            f"sum(rows) {whole_group} AS row_count",
+            f"sum(_size) {whole_group} AS value_count",
+            f"try_divide(sum(sum) {whole_group}, sum(_size) {whole_group}) AS mean",
+            f"min(min) {whole_group} AS min",
+            f"max(max) {whole_group} AS max",
+        )
+    )
+
+
+def _running_totals(
+    sliced: DataFrame, group: Sequence[str], order: Sequence[Column | str], weights: Collection[str]
+) -> DataFrame:
+    """For each weight column, add `<name>_before`, its sum over a group's earlier rows, and `<name>_total`."""
+    offsets = (
+        sliced.groupBy(*group, "_slice")
+        .agg(*(F.expr(f"sum({name}) AS {name}") for name in weights))
+        .selectExpr(
+            *group,
+            "_slice",
+            *(f"sum({name}) {_over_slices(group, 'CURRENT ROW')} - {name} AS _offset_{name}" for name in weights),
+            *(f"sum({name}) {_over_slices(group)} AS {name}_total" for name in weights),
+        )
+    )
+    so_far = Window.partitionBy(*group, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        value_positions(rows, group, F.col(value), {"rows": "true", "values": is_finite(value)})
-        .groupBy(*group)
-        .agg(
-            F.expr("max(rows_total) AS row_count"),
-            F.expr("max(values_total) AS value_count"),
-            F.expr("try_divide(sum(value * rows), max(values_total)) AS mean"),
-            F.expr("min(value) AS min"),
-            F.expr("max(value) AS max"),
-            *(F.expr(quantile(share)).alias(name) for name, share in quantiles.items()),
+        sliced.withColumns({f"_so_far_{name}": F.sum(name).over(so_far) for name in weights})
+        .join(offsets, [*group, "_slice"], "left")
+        .selectExpr(
+            *sliced.drop("_slice").columns,
+            *(f"_offset_{name} + _so_far_{name} - {name} AS {name}_before" for name in weights),
+            *(f"{name}_total" for name in weights),
         )
     )

@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from factorloom.functions.dates import days_between
+
 
 @dataclass(frozen=True)
 class YearGap:
@@ -24,7 +26,7 @@ class YearGap:
 
 def latest_period(history: str, day: str, max_age: int) -> Column:
     """The newest period that ended 0 to `max_age` days ago. An old period filed late never displaces it."""
-    return _best_known(history, day, _days_between("figure.period_end", day, (0, max_age)))
+    return _best_known(history, day, days_between("figure.period_end", day, (0, max_age)))
 
 
 def same_period(history: str, day: str, anchor: str) -> Column:
@@ -35,13 +37,9 @@ def same_period(history: str, day: str, anchor: str) -> Column:
 
 def year_earlier(history: str, day: str, anchor: str, gap: YearGap) -> Column:
     """The figure for the period a year before that of the figure in column `anchor`, however old it is."""
-    edges = (_days_between(f"figure.{edge}", f"{anchor}.{edge}", gap.days) for edge in gap.edges)
+    edges = (days_between(f"figure.{edge}", f"{anchor}.{edge}", gap.days) for edge in gap.edges)
     return _best_known(history, day, " AND ".join(edges))
 
 
 def _best_known(history: str, day: str, condition: str) -> Column:
     return F.expr(f"get(filter({history}, figure -> {condition} AND figure.available_date <= {day}), 0)")
-
-
-def _days_between(earlier: str, later: str, days: tuple[int, int]) -> str:
-    return f"datediff({later}, {earlier}) >= {days[0]} AND datediff({later}, {earlier}) <= {days[1]}"

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.functions import column
+from factorloom.functions.dates import days_between
 from factorloom.functions.rules import Rules, each_match
 from factorloom.operators.joins import line_up
 from factorloom.quality.score_checks import PROVENANCE_COLUMNS, TOLERANCE, composite_rules, out_of_bounds
@@ -25,7 +26,7 @@ SCORE_TABLES = [*(f"{pillar}_pillar" for pillar in PILLAR_FACTORS), "composite"]
 
 def annual_fact_problems(facts: DataFrame) -> DataFrame:
     """Facts marked annual that are not a year's dollar flow, or that are usable on their filing day."""
-    is_year = f"NOT {_outside('period_start', 'period_end', YEAR_DAYS)}"
+    is_year = days_between("period_start", "period_end", YEAR_DAYS)
     is_sound = f"unit_name = 'USD' AND available_date > filing_date AND {is_year}"
     return facts.where(f"is_annual AND NOT coalesce({is_sound}, false)")
 
@@ -90,7 +91,7 @@ def _with_hashed_provenance(table: DataFrame) -> DataFrame:
 
 
 def _outside(start: str, end: str, days: tuple[int, int]) -> str:
-    return f"(datediff({end}, {start}) < {days[0]} OR datediff({end}, {start}) > {days[1]})"
+    return f"NOT {days_between(start, end, days)}"
 
 
 def _key_rules() -> Rules:

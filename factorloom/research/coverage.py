@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from factorloom.functions.numbers import report_percent
 from factorloom.functions.rules import Rules, count_matches
 from factorloom.functions.text import sector_label
+from factorloom.operators.calendar import broadcast_by_date
 from factorloom.operators.ranking import with_row_number
 from factorloom.policy import AgeLimits
 from factorloom.research.diagnostics import FLAGS
@@ -66,7 +67,7 @@ def sample_coverage(sample: DataFrame, baseline: DataFrame | None = None) -> Dat
         .groupBy("rebalance_date", F.lit(ALL_SECTORS).alias("sector_label"))
         .agg(*(F.count(f"{name}_score").alias(f"before_{name}_count") for name in ("composite", "value")))
     )
-    return coverage.join(F.broadcast(totals_per_date), SECTOR_PERIOD, "left")
+    return coverage.join(broadcast_by_date(totals_per_date), SECTOR_PERIOD, "left")
 
 
 def signals_under_limits(sample: DataFrame, policies: Mapping[str, AgeLimits]) -> DataFrame:

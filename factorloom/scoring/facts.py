@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from factorloom.functions.dates import days_between
 from factorloom.functions.numbers import is_finite, relative_change
 from factorloom.functions.text import clean
 from factorloom.operators.joins import best_row
@@ -28,13 +29,12 @@ def first_reported(staged: DataFrame) -> DataFrame:
     period's length, because the fiscal-period label describes the filing and not the figure. The fiscal
     labels only break the last ties, so they can be dropped beforehand where they are not needed.
     """
-    duration = "datediff(period_end, period_start)"
-    is_annual = f"unit_name = 'USD' AND {duration} >= {YEAR_DAYS[0]} AND {duration} <= {YEAR_DAYS[1]}"
+    is_annual = f"{days_between('period_start', 'period_end', YEAR_DAYS)} AND unit_name = 'USD'"
     earliest_first = [F.asc_nulls_last(name) for name in REPORT_ORDER if name in staged.columns]
     return best_row(staged, FIGURE_KEY, earliest_first).withColumns(
         {
             "available_date": F.date_add("filing_date", 1),
-            "duration_days": F.expr(f"bigint({duration})"),
+            "duration_days": F.expr("bigint(datediff(period_end, period_start))"),
             "is_annual": F.expr(f"coalesce({is_annual}, false)"),
         }
     )

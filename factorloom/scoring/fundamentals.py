@@ -13,23 +13,23 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from factorloom.functions.dates import days_between
 from factorloom.operators.temporal import YearGap, latest_period, same_period, year_earlier
 from factorloom.policy import AgeLimits
 from factorloom.vocabulary import QUARTER_DAYS, QUARTER_YEAR_GAP_DAYS, YEAR_DAYS, Tag
 
-IS_QUARTER = f"duration_days >= {QUARTER_DAYS[0]} AND duration_days <= {QUARTER_DAYS[1]}"
-
 
 @dataclass(frozen=True)
 class Item:
-    """A line item: the tags that can state it, preferred ones first, and the `shape` that such a fact has.
+    """A line item: the tags that can state it, preferred ones first, its unit, and its length in `days`, if any.
 
     The figure with the greatest `ranking` fields is used while it is within the named `age_limit`. An item
     with an `anchor` counts only for exactly that other item's period, so that a ratio never mixes two years.
     """
 
     tags: tuple[str, ...]
-    shape: str = "is_annual"
+    unit: str = "USD"
+    days: tuple[int, int] | None = YEAR_DAYS
     age_limit: str = "annual"
     ranking: tuple[str, ...] = ("period_end", "available_date", "period_start")
     anchor: str | None = None
@@ -41,7 +41,9 @@ class Item:
 
     @property
     def is_stated(self) -> str:
-        return f"metric_tag IN ({', '.join(map(repr, self.tags))}) AND {self.shape}"
+        """The condition on a fact. The period comes first, as it rules out most facts without reading any text."""
+        period = days_between("period_start", "period_end", self.days) if self.days else "period_start IS NULL"
+        return f"{period} AND metric_tag IN ({self._tag_list}) AND unit_name = '{self.unit}'"
 
     @property
     def is_usable(self) -> str:
@@ -50,11 +52,15 @@ class Item:
     @property
     def figure(self) -> str:
         """A fact as a struct that starts with the ranking fields, so that the greatest one is the best."""
-        preference = f"-array_position(array({', '.join(map(repr, self.tags))}), metric_tag) AS preference"
+        preference = f"-array_position(array({self._tag_list}), metric_tag) AS preference"
         fields = [preference if field == "preference" else field for field in self.ranking]
         fields += ["metric_value AS value", *(["metric_tag AS tag"] if len(self.tags) > 1 else [])]
         return f"struct({', '.join(fields)})"
 
+    @property
+    def _tag_list(self) -> str:
+        return ", ".join(f"'{tag}'" for tag in self.tags)
+
 
 # Items close to those the factors need. They explain why a score is missing and never stand in, so a
 # lookup only tells whether they exist.
@@ -77,18 +83,19 @@ ITEMS = {
     "capex": Item((Tag.CAPITAL_SPENDING,), anchor="ocf"),
     "quarter_income": Item(
         (Tag.NET_INCOME,),
-        shape=f"unit_name = 'USD' AND {IS_QUARTER}",
+        days=QUARTER_DAYS,
         age_limit="quarter",
         year_gap=YearGap(QUARTER_YEAR_GAP_DAYS, ("period_end",)),
     ),
     "shares": Item(
         (Tag.SHARES_OUTSTANDING, Tag.COVER_PAGE_SHARES),
-        shape="unit_name = 'SHARES' AND period_start IS NULL",
+        unit="SHARES",
+        days=None,
         age_limit="shares",
         ranking=("period_end", "available_date", "preference"),
         must_be_positive=True,
     ),
-    "liabilities": Item((Tag.LIABILITIES,), shape="unit_name = 'USD' AND period_start IS NULL"),
+    "liabilities": Item((Tag.LIABILITIES,), days=None),
     **NEAR_RELATIVES,
 }
 

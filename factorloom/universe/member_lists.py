@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from factorloom.functions.rules import first_match
 from factorloom.functions.text import blank_to_null, clean
+from factorloom.operators.calendar import broadcast_by_date
 from factorloom.operators.joins import latest_rows
 from factorloom.vocabulary import MONTHLY_OBSERVATION
 
@@ -71,7 +72,7 @@ def observation_windows(lists: DataFrame, firsts: DataFrame, members: DataFrame,
     return (
         _with_ticker(lists)
         .where("ticker IS NOT NULL")
-        .join(F.broadcast(monthly_windows), ["list_month", "published_at"])
+        .join(broadcast_by_date(monthly_windows), ["list_month", "published_at"])
         .join(mapping, "ticker", "left")
         .selectExpr(
             "ticker",

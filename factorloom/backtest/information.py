@@ -64,8 +64,8 @@ def significance(ics: DataFrame, longest_horizon: int) -> DataFrame:
         .withColumn("square", deviation * (deviation + 2 * neighbours))
         .groupBy("score_name", "horizon_months")
         .agg(
-            F.expr("count(ic) AS period_count"),
-            F.expr("avg(ic) AS mean_ic"),
+            F.count("ic").alias("period_count"),
+            F.avg("ic").alias("mean_ic"),
             F.expr(f"if({is_estimable}, sqrt(sum(square)) / count(ic), NULL) AS standard_error"),
         )
         .selectExpr("*", "mean_ic / standard_error AS t_statistic")

@@ -25,9 +25,9 @@ def positions(returns: DataFrame) -> DataFrame:
 def _totals(positions: DataFrame) -> DataFrame:
     """One row per date and quintile."""
     return positions.groupBy(*PORTFOLIO).agg(
-        F.expr("count(*) AS position_count"),
-        F.expr("count(forward_return) AS priced_count"),
-        F.expr("sum(forward_return) AS return_sum"),
+        F.count("*").alias("position_count"),
+        F.count("forward_return").alias("priced_count"),
+        F.sum("forward_return").alias("return_sum"),
         F.expr("any(status = 'pending') AS is_pending"),
     )
 
@@ -45,10 +45,10 @@ def gross_returns(positions: DataFrame) -> DataFrame:
         .selectExpr("*", f"explode({member_of}) AS portfolio")
         .groupBy("rebalance_date", "portfolio")
         .agg(
-            F.expr("sum(position_count) AS position_count"),
-            F.expr("sum(priced_count) AS priced_count"),
+            F.sum("position_count").alias("position_count"),
+            F.sum("priced_count").alias("priced_count"),
             F.expr(f"if(portfolio = 'SPREAD', {spread}, {mean}) AS gross_return"),
-            F.expr("any(is_pending) AS is_pending"),
+            F.bool_or("is_pending").alias("is_pending"),
         )
         .withColumn("status", first_match(PORTFOLIO_STATUSES, "partial"))
         .drop("is_pending")
@@ -75,7 +75,7 @@ def net_returns(positions: DataFrame) -> DataFrame:
         .groupBy(*PORTFOLIO, "ticker")
         .agg(F.expr("abs(sum(weight)) AS trade"))
         .groupBy(*PORTFOLIO)
-        .agg(F.expr("sum(trade) AS traded_weight"))
+        .agg(F.sum("trade").alias("traded_weight"))
     )
     return (
         traded.join(totals, PORTFOLIO)
@@ -104,7 +104,7 @@ def against_benchmark(positions: DataFrame) -> DataFrame:
         .withColumn("excess", F.expr("net_return - gross_return"))
         .groupBy(*STRATEGY)
         .agg(
-            F.expr("count(excess) AS period_count"),
+            F.count("excess").alias("period_count"),
             F.expr(f"avg(excess) * {PERIODS_PER_YEAR} AS annual_excess_return"),
             F.expr(f"stddev_samp(excess) * sqrt({PERIODS_PER_YEAR}) AS tracking_error"),
             percent(f"count_if(excess > {NEGLIGIBLE})", "count(excess)").alias("winning_periods_pct"),
@@ -147,12 +147,12 @@ def performance_summary(periods: DataFrame) -> DataFrame:
         with_equity(periods)
         .groupBy(*STRATEGY)
         .agg(
-            F.expr("count(net_return) AS period_count"),
+            F.count("net_return").alias("period_count"),
             F.expr("count_if(net_return IS NOT NULL AND status = 'partial') AS partial_count"),
             F.expr("max_by(equity, if(equity IS NULL, NULL, rebalance_date)) AS final_equity"),
             F.expr(f"avg(net_return) * {PERIODS_PER_YEAR} AS annual_mean"),
             F.expr(f"stddev_samp(net_return) * sqrt({PERIODS_PER_YEAR}) AS annual_volatility"),
-            F.expr("min(drawdown) AS max_drawdown"),
+            F.min("drawdown").alias("max_drawdown"),
             F.expr("avg(if(net_return IS NULL, NULL, one_way_turnover)) AS mean_turnover"),
         )
         .selectExpr(

@@ -18,7 +18,7 @@ from factorloom.functions.numbers import is_finite
 from factorloom.functions.rules import first_match
 from factorloom.operators.calendar import Calendar, broadcast_by_date
 from factorloom.operators.ranking import tile, with_row_number
-from factorloom.scoring.prices import adjust_prices, market_days, simple_return, stage_series
+from factorloom.scoring.prices import adjust_prices, market_days, simple_return, stage_key_bars
 from factorloom.sources.scratch import checkpoint, small_table
 from factorloom.vocabulary import PANEL_KEY, SCORES
 
@@ -64,17 +64,14 @@ class Quotes:
 
     @classmethod
     def for_signals(cls, signals: DataFrame, raw_prices: DataFrame, horizons: Sequence[int]) -> Quotes:
-        signal_dates, sessions, staged = run_together(
-            signals.sparkSession,
-            lambda: Calendar.of(signals, "rebalance_date"),
-            lambda: market_days(raw_prices),
-            lambda: stage_series(raw_prices),
+        signal_dates, sessions = run_together(
+            signals.sparkSession, lambda: Calendar.of(signals, "rebalance_date"), lambda: market_days(raw_prices)
         )
         schedule = Schedule(signal_dates, sessions, horizons)
-        is_trade_day = schedule.trade_days().contains("trade_date")
+        trade_days = schedule.trade_days()
         closes = (
-            adjust_prices(staged, is_trade_day)
-            .where(is_trade_day & F.expr("adjusted_close_price > 0"))
+            adjust_prices(stage_key_bars(raw_prices, trade_days))
+            .where(trade_days.contains("trade_date") & (F.col("adjusted_close_price") > 0))
             .groupBy("ticker")
             .agg(F.expr("map_from_entries(collect_list(struct(trade_date, adjusted_close_price))) AS close_by_day"))
         )

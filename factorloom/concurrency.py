@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
+from threading import Lock
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -15,3 +17,14 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
+
+
+def shared[T](action: Callable[[], T]) -> Callable[[], T]:
+    """An action that several others need. The first to ask runs it, and the rest wait for its result."""
+    cached, lock = cache(action), Lock()
+
+    def result() -> T:
+        with lock:
+            return cached()
+
+    return result

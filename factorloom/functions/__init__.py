@@ -1,5 +1,7 @@
 """Column expressions. All of them run inside the JVM and are safe under ANSI mode."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,3 +11,8 @@ Expression = Column | str
 def column(expression: Expression) -> Column:
     """Accept a Column, a column name or SQL text."""
     return F.expr(expression) if isinstance(expression, str) else expression
+
+
+def named(expressions: Mapping[str, Expression]) -> list[Column]:
+    """Each expression as a Column under its name."""
+    return [column(expression).alias(name) for name, expression in expressions.items()]

@@ -56,7 +56,7 @@ def truncation_guard(stored: DataFrame, downloads: DataFrame) -> DataFrame:
         .agg(
             F.expr("coalesce(bit_or(stored), 0) AS stored"),
             F.expr("coalesce(bit_or(new), 0) AS new"),
-            F.expr("any(offered) AS offered"),
+            F.bool_or("offered").alias("offered"),
         )
         .withColumn("lost", F.expr("stored & ~new"))
     )
@@ -69,7 +69,7 @@ def truncation_guard(stored: DataFrame, downloads: DataFrame) -> DataFrame:
             F.expr("sum(bit_count(stored)) AS stored_dates"),
             F.expr("sum(bit_count(lost)) AS lost_dates"),
             F.expr(f"min({first_lost_date}) AS first_lost_date"),
-            F.expr("any(offered) AS offered"),
+            F.bool_or("offered").alias("offered"),
         )
         .where("offered")
         .drop("offered")

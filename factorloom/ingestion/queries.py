@@ -16,25 +16,26 @@ from factorloom.universe.captures import current_members
 
 def typed_price_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Downloaded price text as typed rows, with a count of each row's unreadable fields."""
-    return prices.type_downloads(Landing(spark, data_dir).read("price_downloads"))
+    return prices.type_downloads(Landing(spark, data_dir).read_for_parsing("price_downloads"))
 
 
 def price_truncation_guard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each ticker's download can replace its stored history without losing a date."""
-    stored = Warehouse.scratch(spark, data_dir).prices.read()
-    return prices.truncation_guard(stored, typed_price_downloads(spark, data_dir))
+    warehouse = Warehouse.scratch(spark, data_dir)
+    downloads = prices.type_downloads(warehouse.landing.read("price_downloads"))
+    return prices.truncation_guard(warehouse.prices.read(), downloads)
 
 
 def price_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price store after the accepted downloads have replaced their tickers' histories."""
     warehouse = Warehouse.scratch(spark, data_dir)
-    prices.refresh_prices(warehouse, warehouse.landing.read("price_downloads"))
+    prices.refresh_prices(warehouse, warehouse.landing.read_for_parsing("price_downloads"))
     return warehouse.prices.read()
 
 
 def flatten_company_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid facts inside the landed filing documents."""
-    return filings.flatten_documents(filings.landed_documents(Landing(spark, data_dir)))
+    return filings.flatten_documents(Landing(spark, data_dir).read_for_parsing("fact_documents"))
 
 
 def facts_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

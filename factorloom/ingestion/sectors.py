@@ -19,11 +19,16 @@ def _clean(fetches: DataFrame) -> DataFrame:
     return fetches.withColumns({**cleaned, "run_date": F.expr("date(fetched_at)")})
 
 
+def sector_answers(fetches: DataFrame) -> DataFrame:
+    """The requests that got a sector, cleaned and with their `run_date`."""
+    return _clean(fetches).where("sector IS NOT NULL")
+
+
 def _request_outcomes(fetches: DataFrame) -> DataFrame:
     return (
         _clean(fetches)
         .groupBy("run_date", "ticker")
-        .agg(F.expr("count(*) AS attempts"), F.expr("count(sector) > 0 AS fetched"))
+        .agg(F.count("*").alias("attempts"), F.expr("count(sector) > 0 AS fetched"))
     )
 
 
@@ -40,7 +45,7 @@ def judge_runs(fetches: DataFrame) -> DataFrame:
     return (
         _request_outcomes(fetches)
         .groupBy("run_date")
-        .agg(F.expr("count(*) AS requested_count"), F.expr("count_if(fetched) AS fetched_count"))
+        .agg(F.count("*").alias("requested_count"), F.count_if("fetched").alias("fetched_count"))
         .selectExpr(
             "*",
             "requested_count - fetched_count AS failed_count",
@@ -56,7 +61,7 @@ def upsert_sectors(stored: DataFrame | None, fetches: DataFrame) -> DataFrame:
     The latest answer wins, so any number of runs apply in one pass, and applying one again changes nothing.
     """
     accepted_days = judge_runs(fetches).where("written").select("run_date")
-    answers = _clean(fetches).where("sector IS NOT NULL").join(broadcast_by_date(accepted_days), "run_date", "left_semi")
+    answers = sector_answers(fetches).join(broadcast_by_date(accepted_days), "run_date", "left_semi")
     candidates = answers if stored is None else answers.unionByName(stored)
     latest = best_row(candidates, ["ticker"], [F.desc("fetched_at"), "sector", F.asc_nulls_last("industry")])
     return latest.select("ticker", "sector", "industry", "run_date", "fetched_at")

@@ -37,7 +37,7 @@ def backfill_sources(warehouse: Warehouse) -> SourceBackfill:
     One failure stops no other issuer, but the run then counts as unsuccessful.
     """
     history = warehouse.membership_history.read()
-    documents = filings.landed_documents(warehouse.landing)
+    documents = warehouse.landing.read_for_parsing("fact_documents")
     profiles = checkpoint(filings.profile_sources(filings.member_issuers(history), documents))
     usable = broadcast_if_small(profiles.where("failure IS NULL").select("cik"))
     stored = filings.store_facts(warehouse, filings.flatten_documents(documents.join(usable, "cik", "left_semi")))

@@ -4,16 +4,16 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from factorloom.functions import named
 from factorloom.functions.numbers import percent
 from factorloom.operators.calendar import broadcast_by_date
 from factorloom.operators.intervals import inside_windows
 from factorloom.operators.rolling import with_trailing_sums
-from factorloom.scoring.prices import BAR_KEY, simple_return
+from factorloom.scoring.prices import BAR_KEY, DIVIDEND_FACTOR, simple_return
 
-IN_DATE_ORDER = "OVER (PARTITION BY ticker ORDER BY trade_date)"
 AVERAGE_DAYS = (50, 200)
 ABOVE_MARGIN = 1e-9
 BETA_DAYS = 60
@@ -21,53 +21,46 @@ TAIL_QUANTILES = {"p01": 0.01, "p50": 0.5, "p99": 0.99}
 QUANTILE_ACCURACY = 5000
 
 
-def daily_returns(adjusted: DataFrame) -> DataFrame:
-    """Each bar's return since the ticker's preceding bar, however long ago; null unless both are above 0."""
-    paired = adjusted.selectExpr("*", f"lag(adjusted_close_price) {IN_DATE_ORDER} AS previous_price")
-    return paired.select(*BAR_KEY, simple_return("previous_price", "adjusted_close_price").alias("daily_return"))
+def daily_returns(staged: DataFrame) -> DataFrame:
+    """Each bar's adjusted return since the ticker's preceding bar, however long ago; null unless both are above 0.
+
+    Later dividends scale both closes alike, so only the day's own dividend enters.
+    """
+    return (
+        _with_previous_close(staged)
+        .withColumn("previous_price", F.col("previous_close") * F.expr(DIVIDEND_FACTOR))
+        .select(*BAR_KEY, simple_return("previous_price", "close_price").alias("daily_return"))
+    )
 
 
 def breadth(adjusted: DataFrame, windows: DataFrame) -> DataFrame:
     """Per day, how many members trade above their moving averages. Averages include days before joining."""
-    series = adjusted.selectExpr("*", f"row_number() {IN_DATE_ORDER} - 1 AS position")
-    step = math.gcd(*AVERAGE_DAYS)
-    series = with_trailing_sums(series, "ticker", "position", step, {"step_sum": "adjusted_close_price"})
-    steps = {days: (f"lag(step_sum, {back}) {IN_DATE_ORDER}" for back in range(0, days, step)) for days in AVERAGE_DAYS}
-    series = series.selectExpr("*", *(f"{' + '.join(steps[days])} AS sum_{days}" for days in AVERAGE_DAYS))
     measures = {"member_count": F.count("*")}
     for days in AVERAGE_DAYS:
-        rated = F.count(f"sum_{days}")
-        above = F.expr(f"count_if(adjusted_close_price - sum_{days} / {days} > {ABOVE_MARGIN})")
+        average = F.col(f"average_{days}")
+        rated, above = F.count(average), F.count_if(F.col("adjusted_close_price") - average > ABOVE_MARGIN)
         measures |= {f"rated_{days}": rated, f"above_{days}": above, f"pct_above_{days}": percent(above, rated)}
-    member_days = inside_windows(series, windows, "ticker", "trade_date")
-    return member_days.groupBy("trade_date").agg(*(measure.alias(name) for name, measure in measures.items()))
+    member_days = inside_windows(_with_moving_averages(adjusted), windows, "ticker", "trade_date")
+    return member_days.groupBy("trade_date").agg(*named(measures))
 
 
 def betas(returns: DataFrame) -> DataFrame:
     """Beta and correlation of each ticker's last BETA_DAYS returns (y) against the equal-weight market (x)."""
-    returns = returns.where("daily_return IS NOT NULL")
-    market_per_day = returns.groupBy("trade_date").agg(F.avg("daily_return").alias("market_return"))
-    series = returns.join(broadcast_by_date(market_per_day), "trade_date").selectExpr(
-        *BAR_KEY,
-        "daily_return AS y",
-        "market_return AS x",
-        f"row_number() {IN_DATE_ORDER} - 1 AS position",
-        f"daily_return <> lag(daily_return) {IN_DATE_ORDER} AS y_moved",
-        f"market_return <> lag(market_return) {IN_DATE_ORDER} AS x_moved",
-    )
-    # Sums cannot tell a constant series from one that barely moves, so the last move is tracked exactly.
-    last_move = {side: f"max(if({side}_moved, position, NULL)) {IN_DATE_ORDER}" for side in "xy"}
-    series = series.withColumns(
-        {f"{side}_varies": F.expr(f"position - {moved} < {BETA_DAYS - 1}") for side, moved in last_move.items()}
-    )
-    terms = {"sx": "x", "sy": "y", "sxx": "x * x", "syy": "y * y", "sxy": "x * y"}
-    xx, yy, xy = (f"(s{a}{b} - s{a} * s{b} / {BETA_DAYS})" for a, b in ("xx", "yy", "xy"))
-    return with_trailing_sums(series, "ticker", "position", BETA_DAYS, terms).selectExpr(
-        *BAR_KEY,
-        "y AS daily_return",
-        "x AS market_return",
-        f"if(x_varies AND {xx} > 0, if(y_varies, {xy} / {xx}, 0), NULL) AS beta",
-        f"if(x_varies AND y_varies AND {xx} * {yy} > 0, {xy} / sqrt({xx} * {yy}), NULL) AS correlation",
+    returns = returns.where("daily_return IS NOT NULL").withColumnRenamed("daily_return", "y")
+    market_per_day = returns.groupBy("trade_date").agg(F.avg("y").alias("x"))
+    series = _with_movement(returns.join(broadcast_by_date(market_per_day), "trade_date"), ["x", "y"], BETA_DAYS)
+    terms = {"sum_x": "x", "sum_y": "y", "sum_xx": "x * x", "sum_yy": "y * y", "sum_xy": "x * y"}
+    centred = {a + b: F.expr(f"sum_{a}{b} - sum_{a} * sum_{b} / {BETA_DAYS}") for a, b in ("xx", "yy", "xy")}
+    return (
+        with_trailing_sums(series, "ticker", "position", BETA_DAYS, terms)
+        .withColumns(centred)
+        .selectExpr(
+            *BAR_KEY,
+            "y AS daily_return",
+            "x AS market_return",
+            "CASE WHEN x_varies AND xx > 0 THEN if(y_varies, xy / xx, 0) END AS beta",
+            "CASE WHEN x_varies AND y_varies AND xx * yy > 0 THEN xy / sqrt(xx * yy) END AS correlation",
+        )
     )
 
 
@@ -75,18 +68,20 @@ def contributions(panel: DataFrame, returns: DataFrame) -> DataFrame:
     """Each holding's part in the daily move of an index weighted by the previous month end's `market_cap`.
 
     Weights stay fixed through the month. The weight of a member that does not trade goes to nobody else.
+    A ticker's weights travel as one row, so that the returns need no further shuffle.
     """
     holdings = panel.where("market_cap > 0")
     total_per_date = holdings.groupBy("rebalance_date").agg(F.sum("market_cap").alias("total"))
-    entry = "struct(add_months(trunc(rebalance_date, 'month'), 1), market_cap / total)"
+    next_month = F.add_months(F.trunc("rebalance_date", "month"), 1)
+    entries = F.collect_list(F.struct(next_month, F.col("market_cap") / F.col("total")))
     weights = (
         holdings.join(broadcast_by_date(total_per_date), "rebalance_date")
         .groupBy("ticker")
-        .agg(F.expr(f"map_from_entries(collect_list({entry})) AS weight_by_month"))
+        .agg(F.map_from_entries(entries).alias("weight_by_month"))
     )
     return (
         returns.join(weights, "ticker")
-        .withColumn("weight", F.expr("try_element_at(weight_by_month, trunc(trade_date, 'month'))"))
+        .withColumn("weight", F.try_element_at("weight_by_month", F.trunc("trade_date", "month")))
         .where("weight IS NOT NULL")
         .selectExpr("trade_date", "ticker", "weight", "daily_return", "weight * daily_return AS contribution")
     )
@@ -99,9 +94,49 @@ def return_tails(staged: DataFrame) -> DataFrame:
     """
     cuts = F.percentile_approx("daily_return", list(TAIL_QUANTILES.values()), QUANTILE_ACCURACY)
     return (
-        staged.selectExpr("trade_date", "close_price", f"lag(close_price) {IN_DATE_ORDER} AS previous_close")
+        _with_previous_close(staged)
         .where("close_price > 0 AND previous_close > 0")
         .selectExpr("trunc(trade_date, 'month') AS price_month", "close_price / previous_close - 1 AS daily_return")
         .groupBy("price_month")
         .agg(F.count("*").alias("return_count"), *(cuts[n].alias(name) for n, name in enumerate(TAIL_QUANTILES)))
     )
+
+
+def _in_date_order() -> WindowSpec:
+    return Window.partitionBy("ticker").orderBy("trade_date")
+
+
+def _position() -> Column:
+    return F.row_number().over(_in_date_order()) - 1
+
+
+def _with_previous_close(staged: DataFrame) -> DataFrame:
+    return staged.withColumn("previous_close", F.lag("close_price").over(_in_date_order()))
+
+
+def _with_moving_averages(adjusted: DataFrame) -> DataFrame:
+    """Add `average_<days>` for all AVERAGE_DAYS. They are put together from the sums of one shorter span."""
+    span = math.gcd(*AVERAGE_DAYS)
+    numbered = adjusted.withColumn("position", _position())
+    series = with_trailing_sums(numbered, "ticker", "position", span, {"span_sum": "adjusted_close_price"})
+
+    def average(days: int) -> Column:
+        return sum(F.lag("span_sum", back).over(_in_date_order()) for back in range(0, days, span)) / days
+
+    return series.withColumns({f"average_{days}": average(days) for days in AVERAGE_DAYS})
+
+
+def _with_movement(series: DataFrame, columns: list[str], days: int) -> DataFrame:
+    """Add `position`, and `<column>_varies`: whether the ticker's last `days` values are not all equal.
+
+    Sums of squares cannot tell a constant series from one that barely moves, so the last move is tracked.
+    """
+    in_order, position = _in_date_order(), F.col("position")
+    moves = {f"{name}_moved": F.col(name) != F.lag(name).over(in_order) for name in columns}
+
+    def varies(name: str) -> Column:
+        last_move = F.max(F.when(F.col(f"{name}_moved"), position)).over(in_order)
+        return position - last_move < days - 1
+
+    marked = series.withColumns({"position": _position(), **moves})
+    return marked.withColumns({f"{name}_varies": varies(name) for name in columns}).drop(*moves)

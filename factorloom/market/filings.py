@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from factorloom.operators.joins import best_row
+from factorloom.operators.joins import best_row, spread
 from factorloom.scoring.fundamentals import Item
 from factorloom.vocabulary import QUARTER_DAYS, QUARTER_YEAR_GAP_DAYS, Tag
 
 QUARTERLY_EPS = Item((Tag.EARNINGS_PER_SHARE,), unit="USD/SHARES", days=QUARTER_DAYS)
 BASELINE_QUARTERS = 8
 # Nearly every quarter finds its baseline among this many predecessors. The others search all of them.
-NEARBY_QUARTERS = 32
+NEARBY_QUARTERS = 16
 CHANGE_DECIMALS = 6
 # 2^14 registers give a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -23,15 +23,13 @@ def earnings_surprises(facts: DataFrame) -> DataFrame:
 
     A quarter uses only quarters that were available no later than itself.
     """
-    changes = [f"baseline[{n}]" for n in range(BASELINE_QUARTERS)]
-    squares = " + ".join(f"pow({change} - mean, 2)" for change in changes)
-    deviation = f"sqrt(({squares}) / {BASELINE_QUARTERS - 1})"
-    is_usable = f"size(baseline) = {BASELINE_QUARTERS} AND array_min(baseline) < array_max(baseline)"
+    changes = [F.get("baseline", number) for number in range(BASELINE_QUARTERS)]
+    variance = sum((change - F.col("mean")) ** 2 for change in changes) / (BASELINE_QUARTERS - 1)
+    varies = F.array_min("baseline") < F.array_max("baseline")
     return (
         _baselines(_yearly_changes(facts))
-        .selectExpr("cik", "quarter", f"if({is_usable}, baseline, NULL) AS baseline")
-        .selectExpr("*", f"({' + '.join(changes)}) / {BASELINE_QUARTERS} AS mean")
-        .selectExpr("cik", "quarter.*", f"try_divide(quarter.eps_change, {deviation}) AS sue")
+        .withColumn("mean", sum(changes) / BASELINE_QUARTERS)
+        .select("cik", "quarter.*", F.when(varies, F.try_divide("quarter.eps_change", F.sqrt(variance))).alias("sue"))
     )
 
 
@@ -40,18 +38,14 @@ def _yearly_changes(facts: DataFrame) -> DataFrame:
     stated = facts.where(QUARTERLY_EPS.is_stated)
     quarters = best_row(stated, ["cik", "period_end"], ["available_date", F.desc("period_start")])
     shortest, longest = QUARTER_YEAR_GAP_DAYS
-    year_before = f"""
-        collect_list(struct(period_end, available_date, metric_value)) OVER (
-            PARTITION BY cik ORDER BY unix_date(period_end) RANGE BETWEEN {longest} PRECEDING AND {shortest} PRECEDING
-        )
-    """
-    comparable = "array_max(filter(year_before, earlier -> earlier.available_date <= available_date))"
-    return quarters.withColumn("year_before", F.expr(year_before)).selectExpr(
-        "cik",
-        "period_end",
-        "available_date",
-        "metric_value AS eps",
-        f"round(metric_value - {comparable}.metric_value, {CHANGE_DECIMALS}) AS eps_change",
+    year_before = Window.partitionBy("cik").orderBy(F.unix_date("period_end")).rangeBetween(-longest, -shortest)
+    candidates = F.collect_list(F.struct("period_end", "available_date", "metric_value")).over(year_before)
+    comparable = F.array_max(F.filter("candidates", lambda other: other.available_date <= F.col("available_date")))
+    change = F.round(F.col("metric_value") - comparable.metric_value, CHANGE_DECIMALS)
+    return (
+        spread(quarters, "cik")
+        .withColumn("candidates", candidates)
+        .select("cik", "period_end", "available_date", F.col("metric_value").alias("eps"), change.alias("eps_change"))
     )
 
 
@@ -61,15 +55,20 @@ def _baselines(quarters: DataFrame) -> DataFrame:
     An issuer has at most one quarter per end date, so the calendar bounds its history however much it files.
     """
 
-    def known_before(reach: int | str) -> str:
-        is_known = "earlier.available_date <= quarter.available_date AND earlier.eps_change IS NOT NULL"
-        return f"filter(slice(history, place + 2, {reach}), earlier -> {is_known})"
+    def with_baseline(quarter: Column, place: Column) -> Column:
+        def known_among(predecessors: Column | int) -> Column:
+            return F.filter(
+                F.slice("history", place + 2, predecessors),
+                lambda other: (other.available_date <= quarter.available_date) & other.eps_change.isNotNull(),
+            )
+
+        nearby = known_among(NEARBY_QUARTERS)
+        known = F.when(F.size(nearby) >= BASELINE_QUARTERS, nearby).otherwise(known_among(F.size("history")))
+        return F.struct(quarter.alias("quarter"), F.slice(known, 1, BASELINE_QUARTERS).eps_change.alias("baseline"))
 
-    reach = f"if(size({known_before(NEARBY_QUARTERS)}) >= {BASELINE_QUARTERS}, {NEARBY_QUARTERS}, size(history))"
-    entry = f"struct(quarter AS quarter, slice({known_before(reach)}, 1, {BASELINE_QUARTERS}).eps_change AS baseline)"
-    newest_first = "sort_array(collect_list(struct(period_end, available_date, eps, eps_change)), false)"
-    histories = quarters.groupBy("cik").agg(F.expr(newest_first).alias("history"))
-    return histories.selectExpr("cik", f"inline_outer(transform(history, (quarter, place) -> {entry}))")
+    newest_first = F.sort_array(F.collect_list(F.struct(*quarters.drop("cik").columns)), asc=False)
+    histories = quarters.groupBy("cik").agg(newest_first.alias("history"))
+    return histories.select("cik", F.inline_outer(F.transform("history", with_baseline)))
 
 
 def tag_usage(raw_facts: DataFrame) -> DataFrame:

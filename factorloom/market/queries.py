@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from factorloom.market import daily, filings
 from factorloom.policy import Policy
 from factorloom.scoring.factors import MARKET_CAP
-from factorloom.scoring.facts import first_reported, stage_facts
+from factorloom.scoring.facts import first_reported_values
 from factorloom.scoring.grid import admitted_windows
 from factorloom.scoring.panel import derive_panel
-from factorloom.scoring.prices import adjusted_closes, stage_series
+from factorloom.scoring.prices import CLOSE_COLUMNS, adjusted_closes, stage_series
 from factorloom.sources.landing import Landing
 from factorloom.sources.scratch import checkpoint
 from factorloom.sources.warehouse import Warehouse
@@ -26,25 +26,25 @@ def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_beta(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's 60-day beta and correlation against the equal-weight market."""
-    return daily.betas(daily.daily_returns(adjusted_closes(Landing(spark, data_dir).read("daily_prices"))))
+    return daily.betas(daily.daily_returns(stage_series(Landing(spark, data_dir).read("daily_prices"))))
 
 
 def index_contribution(spark: SparkSession, data_dir: str, policy: Policy = Policy()) -> DataFrame:
     """Each member's part in every daily move of the value-weighted index."""
     warehouse = Warehouse.scratch(spark, data_dir)
     panel = derive_panel(warehouse, policy, extra_inputs=["shares", MARKET_CAP])
-    returns = daily.daily_returns(adjusted_closes(warehouse.prices.read()))
+    returns = daily.daily_returns(stage_series(warehouse.prices.read()))
     return daily.contributions(checkpoint(panel.select(*PANEL_KEY, "market_cap")), returns)
 
 
 def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's median and extreme daily returns, in which bad prices stand out."""
-    return daily.return_tails(stage_series(Landing(spark, data_dir).read("daily_prices"), "close_price"))
+    return daily.return_tails(stage_series(Landing(spark, data_dir).read("daily_prices"), CLOSE_COLUMNS))
 
 
 def standardised_earnings_surprise(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each quarter's change in earnings per share, scaled by the issuer's eight earlier changes."""
-    return filings.earnings_surprises(first_reported(stage_facts(Landing(spark, data_dir).read("company_facts"))))
+    return filings.earnings_surprises(first_reported_values(Landing(spark, data_dir).read("company_facts")))
 
 
 def approx_tag_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

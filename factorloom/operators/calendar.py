@@ -58,6 +58,12 @@ class Calendar:
     def contains(self, day: str) -> Column:
         return F.expr(f"{day} IN ({self._literals})") if self.dates else F.lit(False)
 
+    def spans(self, day: str, days_before: int = 0) -> str:
+        """SQL for whether a day lies between the first and the last date, or at most `days_before` earlier."""
+        if not self.dates:
+            return "false"
+        return f"({day} >= date_sub(DATE'{self.dates[0]}', {days_before}) AND {day} <= DATE'{self.latest}')"
+
     def within(self, start: str, end: str) -> Column:
         """The array of dates in [start, end). A null end is open, and a null start holds no date."""
         return F.expr(f"filter({self._array}, _day -> _day >= {start} AND ({end} IS NULL OR _day < {end}))")

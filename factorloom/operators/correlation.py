@@ -1,4 +1,8 @@
-"""Exact rank correlation per group."""
+"""Exact rank correlation per group.
+
+Each column is ordered once, however many pairs it is in. Its partners are numbered, and a separate running
+count per partner gives its rank within the sample that the two share.
+"""
 
 from __future__ import annotations
 
@@ -7,75 +11,89 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from factorloom.functions import named
 from factorloom.functions.numbers import finite
 from factorloom.operators.ranking import value_positions
 from factorloom.sources.scratch import checkpoint
 
 MIN_OBSERVATIONS = 3
 
+Pair = tuple[str, str]
+Partners = dict[str, list[str]]
+
 
-def spearman(rows: DataFrame, group: Sequence[str], identity: str, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+def spearman(rows: DataFrame, group: Sequence[str], identity: str, pairs: Sequence[Pair]) -> DataFrame:
     """Per group and pair of columns (`left`, `right`): `row_count`, `sample_count` and `correlation`.
 
     A pair's sample is the rows in which both values are finite. Each side is ranked within that sample, ties
     taking their average rank. The correlation is null for fewer than MIN_OBSERVATIONS rows or a constant
     side. Column `identity` must tell the rows of a group apart.
-
-    Each column is ordered once, however many pairs it is in, with a separate running count per partner.
     """
     partners = _partners(pairs)
     values = checkpoint(rows.select(*group, identity, *(finite(name).alias(name) for name in partners)))
-
-    def rank(name: str, partner: str) -> str:
-        return f"max(if(column_no = {list(partners).index(name)}, rank_{partners[name].index(partner)}, NULL))"
-
-    ranked = (
-        _centred_ranks(values, group, identity, partners)
-        .repartition(*group, identity)
-        .groupBy(*group, identity)
-        .agg(
-            *(F.expr(f"{rank(left, right)} AS x_{number}") for number, (left, right) in enumerate(pairs)),
-            *(F.expr(f"{rank(right, left)} AS y_{number}") for number, (left, right) in enumerate(pairs)),
-        )
-    )
-    each_pair = ", ".join(f"'{left}', '{right}', x_{number}, y_{number}" for number, (left, right) in enumerate(pairs))
-    correlation = "try_divide(sum(x * y), sqrt(sum(x * x) * sum(y * y)))"
+    ranked = _with_centred_ranks(_cells(values, [*group, identity], partners), group)
+    pearson = "try_divide(sum(x * y), sqrt(sum(x * x) * sum(y * y)))"
+    measures = {
+        "row_count": "count(*)",
+        "sample_count": "count(x)",
+        "correlation": f"if(count(x) >= {MIN_OBSERVATIONS}, {pearson}, NULL)",
+    }
+    left, right = (F.lit(list(names))[F.col("pair_no")] for names in zip(*pairs, strict=True))
     return (
-        ranked.selectExpr(*group, f"stack({len(pairs)}, {each_pair}) AS (left, right, x, y)")
-        .groupBy(*group, "left", "right")
-        .agg(
-            F.expr("count(*) AS row_count"),
-            F.expr("count(x) AS sample_count"),
-            F.expr(f"if(count(x) >= {MIN_OBSERVATIONS}, {correlation}, NULL) AS correlation"),
-        )
+        _paired_ranks(ranked, [*group, identity], pairs, partners)
+        .groupBy(*group, "pair_no")
+        .agg(*named(measures))
+        .select(*group, left.alias("left"), right.alias("right"), *measures)
     )
 
 
-def _partners(pairs: Sequence[tuple[str, str]]) -> dict[str, list[str]]:
+def _partners(pairs: Sequence[Pair]) -> Partners:
     """For each column, the columns it is paired with."""
-    partners: dict[str, list[str]] = {}
+    partners: Partners = {}
     for name, partner in dict.fromkeys([*pairs, *((right, left) for left, right in pairs)]):
         partners.setdefault(name, []).append(partner)
     return partners
 
 
-def _centred_ranks(values: DataFrame, group: Sequence[str], identity: str, partners: dict[str, list[str]]) -> DataFrame:
-    """One row per row and `column_no`. `rank_<n>` is its rank less the mean rank in the sample of partner n."""
-    slots = range(max(map(len, partners.values())))
-    cells = []
-    for number, (name, others) in enumerate(partners.items()):
-        in_sample = [f"{name} IS NOT NULL AND {other} IS NOT NULL" for other in others]
-        cells += [str(number), name, *in_sample, *["false"] * (len(slots) - len(others))]
-    flags = ", ".join(f"in_{slot}" for slot in slots)
-    entries = values.selectExpr(
-        *group, identity, f"stack({len(partners)}, {', '.join(cells)}) AS (column_no, value, {flags})"
-    )
-    key = [*group, "column_no", "value"]
-    samples = {f"sample_{slot}": f"in_{slot}" for slot in slots}
-    ranks = value_positions(entries, key[:-1], F.col("value"), samples).selectExpr(
-        *key, *(f"{s}_before + ({s} - {s}_total) / 2 AS rank_{slot}" for slot, s in enumerate(samples))
+def _cells(values: DataFrame, row_key: Sequence[str], partners: Partners) -> DataFrame:
+    """One row per row and `column_no`, with its `value`. Flag `sample_<n>` tells that partner n has one too."""
+    width = max(map(len, partners.values()))
+
+    def cell(column_no: int, name: str) -> str:
+        flags = [f"{name} IS NOT NULL AND {partner} IS NOT NULL" for partner in partners[name]]
+        flags += ["false"] * (width - len(flags))
+        samples = ", ".join(f"{flag} AS sample_{number}" for number, flag in enumerate(flags))
+        return f"struct({column_no} AS column_no, {name} AS value, {samples})"
+
+    cells = ", ".join(cell(column_no, name) for column_no, name in enumerate(partners))
+    return values.selectExpr(*row_key, f"inline(array({cells}))")
+
+
+def _with_centred_ranks(cells: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Add `sample_<n>_rank`: a cell's rank in that sample less the sample's mean rank; null outside it."""
+    column = [*group, "column_no"]
+    samples = [name for name in cells.columns if name.startswith("sample_")]
+    positions = value_positions(cells, column, F.col("value"), {sample: sample for sample in samples})
+    ranks = positions.selectExpr(
+        *column, "value", *(f"{name}_before + ({name} - {name}_total) / 2 AS {name}_rank" for name in samples)
     )
-    # Spark does not see that stacking multiplies the rows, and would take the ranks for small enough to broadcast.
-    return entries.join(ranks.hint("merge"), key, "left").selectExpr(
-        *group, identity, "column_no", *(f"if(in_{slot}, rank_{slot}, NULL) AS rank_{slot}" for slot in slots)
+    # Spark does not see that the cells outnumber the rows, and would take the ranks for small enough to broadcast.
+    joined = cells.join(ranks.hint("merge"), [*column, "value"], "left")
+    return joined.withColumns({f"{name}_rank": F.expr(f"if({name}, {name}_rank, NULL)") for name in samples})
+
+
+def _paired_ranks(ranked: DataFrame, row_key: Sequence[str], pairs: Sequence[Pair], partners: Partners) -> DataFrame:
+    """One row per row and `pair_no`, with the ranks `x` and `y` of the pair's two sides."""
+
+    def rank(name: str, partner: str) -> str:
+        column_no, sample_no = list(partners).index(name), partners[name].index(partner)
+        return f"max(if(column_no = {column_no}, sample_{sample_no}_rank, NULL))"
+
+    sides = ", ".join(f"struct({rank(left, right)} AS x, {rank(right, left)} AS y)" for left, right in pairs)
+    return (
+        ranked.repartition(*row_key)
+        .groupBy(*row_key)
+        .agg(F.expr(f"array({sides})").alias("pairs"))
+        .selectExpr(*row_key, "posexplode_outer(pairs) AS (pair_no, pair)")
+        .selectExpr(*row_key, "pair_no", "pair.*")
     )

@@ -15,7 +15,7 @@ ENDLESS = "DATE'9999-12-31'"
 def _sweep(windows: DataFrame, key: str) -> DataFrame:
     """Per key and start: how many windows begin, how far they and all earlier ones reach, the next start."""
     starts = windows.groupBy(F.col(key).alias("_key"), F.col("valid_from").alias("_start")).agg(
-        F.expr("count(*) AS _copies"), F.expr(f"max(coalesce(valid_to, {ENDLESS})) AS _end")
+        F.count("*").alias("_copies"), F.expr(f"max(coalesce(valid_to, {ENDLESS})) AS _end")
     )
     in_order = Window.partitionBy("_key").orderBy("_start")
     return starts.withColumns(

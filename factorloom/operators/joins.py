@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,6 +26,16 @@ def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) ->
     return F.broadcast(rows) if size <= max_bytes else rows.hint("merge")
 
 
+def spread(rows: DataFrame, *key: str) -> DataFrame:
+    """Shuffle by a key, or else evenly, ahead of a step that costs far more than the size of its input suggests.
+
+    Adaptive execution sizes tasks by bytes alone, but leaves a stated number of partitions as it is.
+    """
+    spark = rows.sparkSession
+    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return rows.repartition(partitions, *key)
+
+
 def is_hot_key(rows: DataFrame, key: str, max_rows: int) -> Column:
     """A condition that holds for every key with more than `max_rows` rows, found by reading that one column.
 
@@ -36,7 +45,7 @@ def is_hot_key(rows: DataFrame, key: str, max_rows: int) -> Column:
     return F.lit(True) if len(hot) > MAX_HOT_KEYS else F.col(key).isin([row[key] for row in hot])
 
 
-def best_row(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+def best_row(rows: DataFrame, key: Sequence[Column | str], order: Sequence[Column | str]) -> DataFrame:
     """The first row of each key. Spark drops the others before the shuffle, so a hot key costs nothing."""
     place = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
     return rows.withColumn("_place", place).where("_place = 1").drop("_place")
@@ -60,19 +69,3 @@ def _filter_by_keys(rows: DataFrame, keys: DataFrame, on: Sequence[str], how: st
 def latest_rows(rows: DataFrame, time: str) -> DataFrame:
     """All rows that carry the greatest value of a column."""
     return rows.where(F.col(time) == rows.select(F.max(time)).scalar())
-
-
-def line_up(tables: Mapping[str, DataFrame], key: Sequence[str]) -> DataFrame:
-    """Put several tables with about one row per key side by side with one shuffle, however many there are.
-
-    There is one row per key of any table. Column `<name>_rows` counts that table's rows for the key, and
-    struct `<name>` holds the greatest value of each of its columns. Unlike in a join, repeats never multiply.
-    """
-    fields = {name: [column for column in table.columns if column not in key] for name, table in tables.items()}
-    packed = (table.select(*key, F.struct(*fields[name]).alias(name)) for name, table in tables.items())
-    stacked = reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), packed)
-    aggregates = []
-    for name, columns in fields.items():
-        values = ", ".join(f"max({name}.{column}) AS {column}" for column in columns)
-        aggregates += [f"count({name}) AS {name}_rows", f"struct({values}) AS {name}"]
-    return stacked.repartition(*key).groupBy(*key).agg(*map(F.expr, aggregates))

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.functions.numbers import finite, is_finite
@@ -30,29 +30,34 @@ def sector_zscores(
     peers = broadcast_if_small(_peer_statistics(values, columns, period, sector))
     scores = {}
     for value, name in columns.items():
-        distance = F.expr(f"try_divide({value} - _{value}.mean, _{value}.deviation)")
-        scored = is_finite(distance)
-        scores[name] = F.when(scored, F.greatest(F.least(distance, F.lit(SCORE_BOUND)), F.lit(-SCORE_BOUND)))
-        scores[f"{name}_basis"] = F.when(scored, F.col(f"_{value}.basis"))
-    return panel.join(peers, [period, sector], "left").withColumns(scores).select(*panel.columns, *scores)
-
-
-def _peer_statistics(values: DataFrame, names: Iterable[str], period: str, sector: str) -> DataFrame:
-    """One row per period and sector, with a struct `_<name>` of the mean, deviation and basis to use."""
-
-    def statistics(keys: list[str], basis: str, min_size: int) -> DataFrame:
-        return values.groupBy(*keys).agg(
-            *(
-                F.expr(
-                    f"if(count({name}) >= {min_size} AND min({name}) < max({name}), "
-                    f"struct(avg({name}) AS mean, stddev_samp({name}) AS deviation, '{basis}' AS basis), NULL)"
-                ).alias(f"{name}_by_{basis}")
-                for name in names
+        distance = F.expr(f"try_divide({value} - {value}_peers.mean, {value}_peers.deviation)")
+        is_scored = is_finite(distance)
+        scores[name] = F.when(is_scored, F.greatest(F.least(distance, F.lit(SCORE_BOUND)), F.lit(-SCORE_BOUND)))
+        scores[f"{name}_basis"] = F.when(is_scored, F.col(f"{value}_peers.basis"))
+    return panel.join(peers, [period, sector], "left").withColumns(scores).selectExpr(*panel.columns, *scores)
+
+
+def _peer_statistics(values: DataFrame, names: Collection[str], period: str, sector: str) -> DataFrame:
+    """One row per period and sector, with a struct `<name>_peers` of the mean, deviation and basis to use."""
+    is_period = f"grouping({sector}) = 1"
+
+    def statistics(name: str) -> Column:
+        return F.expr(
+            f"""
+            CASE WHEN min({name}) < max({name}) AND ({is_period} OR count({name}) >= {MIN_SECTOR_SIZE})
+            THEN struct(
+                avg({name}) AS mean, stddev_samp({name}) AS deviation, if({is_period}, 'period', 'sector') AS basis
             )
+            END AS {name}
+            """
         )
 
-    by_sector = statistics([period, sector], "sector", MIN_SECTOR_SIZE)
-    by_period = statistics([period], "period", 2)
-    return by_sector.join(by_period, period).selectExpr(
-        period, sector, *(f"coalesce({name}_by_sector, {name}_by_period) AS _{name}" for name in names)
+    def own_or_period(name: str) -> str:
+        return f"coalesce({name}, max(if(is_period, {name}, NULL)) OVER (PARTITION BY {period})) AS {name}_peers"
+
+    return (
+        values.groupingSets([[period, sector], [period]], period, sector)
+        .agg(F.expr(is_period).alias("is_period"), *map(statistics, names))
+        .selectExpr(period, sector, *map(own_or_period, names))
+        .where(f"{sector} IS NOT NULL")
     )

@@ -2,16 +2,20 @@
 
 A window over a whole period would sort the entire market in a single task. Here each group is cut into
 ordered slices. The slices are ranked in parallel, and each adds the number of rows in the slices before it.
+Equal values are counted before they are sorted, so a great many ties cost no more than one row.
 Group columns must not be null.
 """
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Collection, Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from factorloom.functions import named
 from factorloom.functions.numbers import finite
 from factorloom.functions.rules import Rules, count_matches
 from factorloom.operators.joins import broadcast_if_small
@@ -23,10 +27,9 @@ SLICES_PER_LOG_UNIT = 32
 LOG_OF_SMALLEST_DOUBLE = -746
 SLICE_OF_NULL = 1 << 30
 SLICE_OF_VALUE = f"""
-    coalesce(
-        bigint(signum(value)) * ceil((ln(abs(value)) - {LOG_OF_SMALLEST_DOUBLE}) * {SLICES_PER_LOG_UNIT}),
-        if(value = 0, 0, {SLICE_OF_NULL})
-    ) AS _slice
+    CASE WHEN value IS NULL THEN {SLICE_OF_NULL} WHEN value = 0 THEN 0
+    ELSE bigint(signum(value)) * ceil((ln(abs(value)) - {LOG_OF_SMALLEST_DOUBLE}) * {SLICES_PER_LOG_UNIT})
+    END AS _slice
 """
 
 
@@ -59,11 +62,13 @@ def with_row_number(rows: DataFrame, group: Sequence[str], order: Sequence[Colum
 
 def tile(row_number: str, group_size: str, tiles: int) -> Column:
     """Which of `tiles` near-equal groups, lower ones larger, holds a row; null with fewer rows than tiles."""
-    size, larger = f"({group_size} div {tiles})", f"({group_size} % {tiles})"
+    small_size, large_tiles = f"({group_size} div {tiles})", f"({group_size} % {tiles})"
     return F.expr(
-        f"CASE WHEN {group_size} < {tiles} THEN NULL "
-        f"WHEN {row_number} <= {larger} * ({size} + 1) THEN ({row_number} - 1) div ({size} + 1) + 1 "
-        f"ELSE ({row_number} - 1 - {larger}) div {size} + 1 END"
+        f"""
+        CASE WHEN {group_size} < {tiles} THEN NULL
+        WHEN {row_number} <= {large_tiles} * ({small_size} + 1) THEN ({row_number} - 1) div ({small_size} + 1) + 1
+        ELSE ({row_number} - 1 - {large_tiles}) div {small_size} + 1 END
+        """
     ).cast("int")
 
 
@@ -74,76 +79,82 @@ def describe(rows: DataFrame, group: Sequence[str], value: str, quantiles: Mappi
     A first pass counts the values in each slice. The second sorts only the slices that hold such a position.
     """
     values = rows.select(*group, finite(value).alias("value")).selectExpr("*", SLICE_OF_VALUE)
-    positions = {name: f"({share}D * (value_count - 1))" for name, share in quantiles.items()}
-    holds = (f"(_offset <= ceil({at}) AND floor({at}) < _offset + _size)" for at in positions.values())
-    wanted = _slice_statistics(values, group).where(" OR ".join(["value_count = 0", *holds]))
+    positions = {name: (F.col("value_count") - 1) * share for name, share in quantiles.items()}
 
-    def value_at(position: str) -> str:
-        return f"max(if(values_before <= {position}, value, NULL))"
+    def is_in_slice(position: Column) -> Column:
+        return (F.col("_offset") <= F.ceil(position)) & (F.floor(position) < F.expr("_offset + _size"))
 
-    def interpolated(at: str) -> str:
-        lower, upper = value_at(f"floor({at})"), value_at(f"ceil({at})")
-        return f"{lower} + ({at} - floor({at})) * ({upper} - {lower})"
+    def interpolated(position: Column) -> Column:
+        lower, upper = (
+            F.max(F.when(F.col("values_before") <= whole, F.col("value")))
+            for whole in (F.floor(position), F.ceil(position))
+        )
+        return lower + (position - F.floor(position)) * (upper - lower)
 
-    in_slice = f"OVER (PARTITION BY {', '.join([*group, '_slice'])} ORDER BY value)"
+    is_wanted = reduce(operator.or_, map(is_in_slice, positions.values()), F.col("value_count") == 0)
+    wanted = _slice_statistics(values, group).where(is_wanted)
+    so_far = Window.partitionBy(*group, "_slice").orderBy("value")
     return (
         values.join(broadcast_if_small(wanted), [*group, "_slice"])
         .groupBy(*wanted.columns, "value")
         .count()
-        .selectExpr("*", f"_offset + sum(count) {in_slice} - count AS values_before")
+        .withColumn("values_before", F.expr("_offset - count") + F.sum("count").over(so_far))
         .groupBy(*group, "row_count", "value_count", "mean", "min", "max")
-        .agg(*(F.expr(f"{interpolated(at)} AS {name}") for name, at in positions.items()))
+        .agg(*(interpolated(position).alias(name) for name, position in positions.items()))
     )
 
 
-def _over_slices(group: Sequence[str], through: str = "UNBOUNDED FOLLOWING") -> str:
-    """A window over a table with one row per slice, from a group's first slice on."""
-    partition = f"PARTITION BY {', '.join(group)}" if group else ""
-    return f"OVER ({partition} ORDER BY _slice ROWS BETWEEN UNBOUNDED PRECEDING AND {through})"
+def _slices(group: Sequence[str], through: int) -> WindowSpec:
+    """In a table with one row per slice, a group's slices from the first one on."""
+    return Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, through)
 
 
 def _slice_statistics(values: DataFrame, group: Sequence[str]) -> DataFrame:
     """One row per slice, with the number of values in it and before it, and the statistics of its group."""
-    measures = ["count(*) AS rows", "count(value) AS _size", *(f"{f}(value) AS {f}" for f in ("sum", "min", "max"))]
-    whole_group = _over_slices(group)
-    return (
-        values.groupBy(*group, "_slice")
-        .agg(*map(F.expr, measures))
-        .selectExpr(
-            *group,
-            "_slice",
-            "_size",
-            f"sum(_size) {_over_slices(group, 'CURRENT ROW')} - _size AS _offset",
-            f"sum(rows) {whole_group} AS row_count",
-            f"sum(_size) {whole_group} AS value_count",
-            f"try_divide(sum(sum) {whole_group}, sum(_size) {whole_group}) AS mean",
-            f"min(min) {whole_group} AS min",
-            f"max(max) {whole_group} AS max",
-        )
-    )
+    so_far, whole_group = _slices(group, Window.currentRow), _slices(group, Window.unboundedFollowing)
+    of_slice = {
+        "rows": F.count("*"),
+        "_size": F.count("value"),
+        "sum": F.sum("value"),
+        "min": F.min("value"),
+        "max": F.max("value"),
+    }
+    of_group = {
+        "_offset": F.sum("_size").over(so_far) - F.col("_size"),
+        "row_count": F.sum("rows").over(whole_group),
+        "value_count": F.sum("_size").over(whole_group),
+        "mean": F.try_divide(F.sum("sum").over(whole_group), F.sum("_size").over(whole_group)),
+        "min": F.min("min").over(whole_group),
+        "max": F.max("max").over(whole_group),
+    }
+    return values.groupBy(*group, "_slice").agg(*named(of_slice)).select(*group, "_slice", "_size", *named(of_group))
 
 
 def _running_totals(
     sliced: DataFrame, group: Sequence[str], order: Sequence[Column | str], weights: Collection[str]
 ) -> DataFrame:
     """For each weight column, add `<name>_before`, its sum over a group's earlier rows, and `<name>_total`."""
+
+    def sums_over(frame: WindowSpec, suffix: str) -> list[Column]:
+        return [F.sum(name).over(frame).alias(f"{name}_{suffix}") for name in weights]
+
     offsets = (
         sliced.groupBy(*group, "_slice")
-        .agg(*(F.expr(f"sum({name}) AS {name}") for name in weights))
-        .selectExpr(
+        .agg(*(F.sum(name).alias(name) for name in weights))
+        .select(
             *group,
             "_slice",
-            *(f"sum({name}) {_over_slices(group, 'CURRENT ROW')} - {name} AS _offset_{name}" for name in weights),
-            *(f"sum({name}) {_over_slices(group)} AS {name}_total" for name in weights),
+            *sums_over(_slices(group, through=-1), "offset"),
+            *sums_over(_slices(group, Window.unboundedFollowing), "total"),
         )
     )
-    so_far = Window.partitionBy(*group, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    in_slice = Window.partitionBy(*group, "_slice").orderBy(*order)
     return (
-        sliced.withColumns({f"_so_far_{name}": F.sum(name).over(so_far) for name in weights})
+        sliced.select("*", *sums_over(in_slice.rowsBetween(Window.unboundedPreceding, -1), "in_slice"))
         .join(offsets, [*group, "_slice"], "left")
         .selectExpr(
             *sliced.drop("_slice").columns,
-            *(f"_offset_{name} + _so_far_{name} - {name} AS {name}_before" for name in weights),
+            *(f"coalesce({name}_offset, 0) + coalesce({name}_in_slice, 0) AS {name}_before" for name in weights),
             *(f"{name}_total" for name in weights),
         )
     )

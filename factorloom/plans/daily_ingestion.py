@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from factorloom.concurrency import run_together
 from factorloom.functions.text import clean
-from factorloom.ingestion.filings import flatten_documents, landed_documents, store_facts
+from factorloom.ingestion.filings import flatten_documents, store_facts
 from factorloom.ingestion.prices import refresh_prices
 from factorloom.ingestion.sectors import refresh_sectors
 from factorloom.ingestion.worklist import load_outcomes, tickers_to_refresh, with_marks
@@ -40,12 +40,12 @@ def run_daily_ingestion(warehouse: Warehouse, as_of: date) -> DataFrame:
 
 
 def _load_prices(warehouse: Warehouse, due: DataFrame) -> DataFrame:
-    downloads = warehouse.landing.read("price_downloads").withColumn("ticker", clean("ticker"))
+    downloads = warehouse.landing.read_for_parsing("price_downloads").withColumn("ticker", clean("ticker"))
     wanted = downloads.join(broadcast_if_small(due.select("ticker")), "ticker", "left_semi")
     return refresh_prices(warehouse, wanted).where("status = 'accepted'")
 
 
 def _load_filings(warehouse: Warehouse, due: DataFrame) -> DataFrame:
     issuers = broadcast_if_small(due.select("cik").distinct())
-    documents = landed_documents(warehouse.landing).join(issuers, "cik", "left_semi")
+    documents = warehouse.landing.read_for_parsing("fact_documents").join(issuers, "cik", "left_semi")
     return broadcast_if_small(store_facts(warehouse, flatten_documents(documents)).select("cik").distinct())

@@ -12,7 +12,8 @@ from factorloom.concurrency import run_together
 from factorloom.errors import GateError
 from factorloom.operators.calendar import collect_by_date
 from factorloom.policy import Policy
-from factorloom.quality.gates import BUILD_GATES, INPUT_GATES, GateReport, build_violations, input_violations, run_gates
+from factorloom.quality import gates
+from factorloom.quality.gates import BUILD_GATES, INPUT_GATES, Checks, GateReport
 from factorloom.research.coverage import SECTOR_PERIOD, build_coverage, by_period, by_sector
 from factorloom.research.diagnostics import flag_inputs
 from factorloom.scoring.build import MANIFEST, Build, write_layers
@@ -26,7 +27,7 @@ from factorloom.vocabulary import PANEL_KEY
 def run_score_build(warehouse: Warehouse, policy: Policy, store_inputs: bool = True) -> Build:
     """Build and replace the build in service. An empty grid or a broken table raises GateError instead."""
     build = _write(warehouse, policy, store_inputs)
-    promote(warehouse, build, _certify(build, BUILD_GATES, build_violations(build)))
+    promote(warehouse, build, _certify(build, BUILD_GATES, gates.checks_of_build(build)))
     return build
 
 
@@ -35,8 +36,8 @@ def run_inspected_build(
 ) -> tuple[Build, GateReport]:
     """Build and grade the inputs as well as the result. Whether to `promote` it is left to the caller."""
     build = _write(warehouse, policy)
-    violations = [*input_violations(warehouse, build, received), *build_violations(build)]
-    return build, _certify(build, [*INPUT_GATES, *BUILD_GATES], violations)
+    checks = {**gates.checks_of_inputs(warehouse, build, received), **gates.checks_of_build(build)}
+    return build, _certify(build, [*INPUT_GATES, *BUILD_GATES], checks)
 
 
 def promote(warehouse: Warehouse, build: Build, report: GateReport) -> None:
@@ -65,11 +66,11 @@ def _write(warehouse: Warehouse, policy: Policy, store_inputs: bool = True) -> B
     return write_layers(warehouse, policy, store_inputs)
 
 
-def _certify(build: Build, gates: Sequence[str], violations: Sequence[DataFrame]) -> GateReport:
+def _certify(build: Build, names: Sequence[str], checks: Checks) -> GateReport:
     """Run the gates and write the build's manifest, which records a failure too."""
     report, latest_coverage, labels = run_together(
         build.folder.spark,
-        lambda: run_gates(build.folder / "violations", gates, violations),
+        lambda: gates.run_gates(build.folder / "violations", names, checks),
         lambda: _latest_coverage(build),
         build["composite"].select("membership_quality").distinct().collect,
     )
@@ -80,7 +81,7 @@ def _certify(build: Build, gates: Sequence[str], violations: Sequence[DataFrame]
             "policy": build.policy.to_json(),
             "validation": "failed" if report.with_status("error") else "passed",
             "warning_count": len(report.with_status("warn")),
-            "gates": {gate: {"violations": report.counts[gate], "status": report.status(gate)} for gate in gates},
+            "gates": {gate: {"violations": report.counts[gate], "status": report.status(gate)} for gate in names},
             "membership_qualities": sorted(label for (label,) in labels),
             "latest_coverage": latest_coverage,
             "tables": {name: build[name].schema.toDDL() for name in sorted(build.tables)},

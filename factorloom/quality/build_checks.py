@@ -1,27 +1,47 @@
 """The rules that a build's own tables must keep, checked on the tables as read back.
 
-The grid, the five factor tables and the five score tables are put side by side with a single shuffle.
-Every rule that spans them is then a condition on one row, in which a table is a struct under its name.
+A rule either concerns one row, or says that a table copies keys or a column from another. Copies are
+compared by checksum, so a sound build is gated without a shuffle. Only tables that differ are joined.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from collections import defaultdict
+from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factorloom.functions import column
+from factorloom.concurrency import run_together
 from factorloom.functions.dates import days_between
 from factorloom.functions.rules import Rules, each_match
-from factorloom.operators.joins import line_up
-from factorloom.quality.score_checks import PROVENANCE_COLUMNS, TOLERANCE, composite_rules, out_of_bounds
+from factorloom.operators.reconcile import KEYS, checksums, key_differences, value_differences
+from factorloom.quality.score_checks import PROVENANCE_COLUMNS, TOLERANCE, out_of_bounds, score_rules
 from factorloom.scoring.build import Build
 from factorloom.scoring.factors import COMPOSITE_FACTORS, EARNINGS_GROWTH, FCF_YIELD, GROWTH, SBC, Factor
-from factorloom.scoring.scores import PILLAR_FACTORS
-from factorloom.vocabulary import PANEL_KEY, QUARTER_DAYS, QUARTER_YEAR_GAP_DAYS, SCORES, YEAR_DAYS
+from factorloom.scoring.scores import ALL_PILLARS, Pillar
+from factorloom.vocabulary import PANEL_KEY, QUARTER_DAYS, QUARTER_YEAR_GAP_DAYS, YEAR_DAYS
 
-SCORE_TABLES = [*(f"{pillar}_pillar" for pillar in PILLAR_FACTORS), "composite"]
+
+@dataclass(frozen=True)
+class Copy:
+    """A column, or the KEYS, that a table takes unchanged from a source, and the gate that watches over it."""
+
+    gate: str
+    table: str
+    source: str
+    column: str
+
+
+COPIES = [
+    Copy("score_keys", "composite", "grid", KEYS),
+    *(Copy("score_keys", part.table_name, "grid", KEYS) for part in [*COMPOSITE_FACTORS, *ALL_PILLARS]),
+    *(Copy("score_provenance", "composite", "grid", column) for column in PROVENANCE_COLUMNS),
+    *(Copy("score_provenance", pillar.table_name, "grid", "sector") for pillar in ALL_PILLARS),
+    *(Copy("score_formulas", "composite", pillar.table_name, pillar.score) for pillar in ALL_PILLARS),
+    *(Copy("score_formulas", p.table_name, f.table_name, f.zscore) for p in ALL_PILLARS for f in p.factors),
+]
 
 
 def annual_fact_problems(facts: DataFrame) -> DataFrame:
@@ -66,69 +86,49 @@ def factor_input_problems(build: Build) -> DataFrame:
 
 
 def score_table_problems(build: Build) -> DataFrame:
-    """One row per key and broken rule of the five score tables, with the `gate` it belongs to."""
-    tables = {name: _with_hashed_provenance(build[name]) for name in ["grid", *SCORE_TABLES]}
-    tables |= {f.table_name: build[f.table_name].select(*PANEL_KEY, f.zscore) for f in COMPOSITE_FACTORS}
-    gates = {
-        "score_keys": _key_rules(),
-        "score_provenance": _provenance_rules(),
-        "score_formulas": _formula_rules(),
-        "score_bounds": _bound_rules(),
-    }
-    rules = {f"{gate}/{problem}": rule for gate, rules in gates.items() for problem, rule in rules.items()}
-    return (
-        line_up(tables, PANEL_KEY)
-        .select("*", "composite.*")
-        .select(*PANEL_KEY, each_match(rules).alias("rule"))
-        .selectExpr("split_part(rule, '/', 1) AS gate", *PANEL_KEY, "split_part(rule, '/', 2) AS problem")
-    )
-
-
-def _with_hashed_provenance(table: DataFrame) -> DataFrame:
-    """Labels are only compared, and rows without text can be lined up by hashing instead of sorting."""
-    labels = [name for name in PROVENANCE_COLUMNS if name in table.columns]
-    return table.withColumns({name: F.expr(f"xxhash64({name})") for name in labels})
+    """One row per key and broken rule of the score tables, with the `gate` it belongs to."""
+    problems = [
+        _broken_rows(build, "composite", score_rules()),
+        *(_broken_rows(build, pillar.table_name, _pillar_rules(pillar)) for pillar in ALL_PILLARS),
+        *(_miscopied_rows(build, copy) for copy in _failed_copies(build)),
+    ]
+    return reduce(DataFrame.unionByName, problems)
 
 
 def _outside(start: str, end: str, days: tuple[int, int]) -> str:
     return f"NOT {days_between(start, end, days)}"
 
 
-def _key_rules() -> Rules:
-    rules = {}
-    for table in SCORE_TABLES:
-        rules[f"{table} missing_key"] = f"{table}_rows = 0 AND grid_rows > 0"
-        rules[f"{table} extra_key"] = f"{table}_rows > 0 AND grid_rows = 0"
-        rules[f"{table} repeated_key"] = f"{table}_rows > 1"
-    return rules
-
-
-def _provenance_rules() -> Rules:
+def _pillar_rules(pillar: Pillar) -> Rules:
+    is_wrong = f"abs({pillar.score} - {pillar.formula}) > {TOLERANCE}"
     return {
-        f"{table} {name}": f"{table}_rows > 0 AND grid_rows > 0 AND {table}.{name} IS DISTINCT FROM grid.{name}"
-        for table in SCORE_TABLES
-        for name in (PROVENANCE_COLUMNS if table == "composite" else ["sector"])
+        "out_of_bounds": out_of_bounds(pillar.score),
+        "formula": f"coalesce({is_wrong}, {pillar.score} IS DISTINCT FROM {pillar.formula})",
     }
 
 
-def _formula_rules() -> Rules:
-    def differs(stored: str, expected: str) -> str:
-        return f"coalesce(abs({stored} - {expected}) > {TOLERANCE}, {stored} IS DISTINCT FROM {expected})"
+def _broken_rows(build: Build, table: str, rules: Rules) -> DataFrame:
+    found = build[table].select(*PANEL_KEY, each_match(rules).alias("problem"))
+    gate = "if(problem = 'out_of_bounds', 'score_bounds', 'score_formulas')"
+    return found.selectExpr(f"{gate} AS gate", *PANEL_KEY, f"'{table} ' || problem AS problem")
+
 
-    has_composite = F.expr("composite_rows > 0")
-    rules = {f"composite {problem}": has_composite & column(rule) for problem, rule in composite_rules().items()}
-    for pillar, factors in PILLAR_FACTORS.items():
-        table, score = f"{pillar}_pillar", f"{pillar}_score"
-        zscores = [f"{factor.table_name}.{factor.zscore}" for factor in factors]
-        errors = [
-            differs(f"{table}.{score}", f"({' + '.join(zscores)}) / {len(zscores)}"),
-            *(f"{table}.{f.zscore} IS DISTINCT FROM {f.table_name}.{f.zscore}" for f in factors),
-        ]
-        rules[f"{table} formula"] = f"{table}_rows > 0 AND ({' OR '.join(errors)})"
-        rules[f"composite {score}"] = f"composite_rows > 0 AND {score} IS DISTINCT FROM {table}.{score}"
-    return rules
+def _failed_copies(build: Build) -> list[Copy]:
+    compared = defaultdict(set)
+    for copy in COPIES:
+        compared[copy.table].add(copy.column)
+        compared[copy.source].add(copy.column)
+    scans = (partial(checksums, build[table], PANEL_KEY, sorted(columns)) for table, columns in compared.items())
+    sums = dict(zip(compared, run_together(build.folder.spark, *scans), strict=True))
+    return [copy for copy in COPIES if sums[copy.table][copy.column] != sums[copy.source][copy.column]]
 
 
-def _bound_rules() -> Rules:
-    rules = {f"{name}_pillar out_of_bounds": out_of_bounds(f"{name}_pillar.{name}_score") for name in PILLAR_FACTORS}
-    return {**rules, "composite out_of_bounds": " OR ".join(map(out_of_bounds, SCORES))}
+def _miscopied_rows(build: Build, copy: Copy) -> DataFrame:
+    table, source = build[copy.table], build[copy.source]
+    if copy.column == KEYS:
+        found = key_differences(table, source, PANEL_KEY)
+    else:
+        # A pillar that rests on another z-score than its factor's has not followed its formula.
+        problem = "formula" if copy.column.endswith("_zscore") else copy.column
+        found = value_differences(table, source, PANEL_KEY, copy.column).withColumn("problem", F.lit(problem))
+    return found.selectExpr(f"'{copy.gate}' AS gate", *PANEL_KEY, f"'{copy.table} ' || problem AS problem")

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.concurrency import run_together
@@ -45,6 +45,9 @@ BUILD_GATES = [
 WARNING_ALLOWANCE = {"input_coverage": math.inf, "vendor_prices": 500}
 VIOLATION_SCHEMA = "gate string, record string"
 
+# Each check finds offending rows. They count for the gate of the check's name, unless a `gate` column tells.
+Checks = Mapping[str, Callable[[], DataFrame]]
+
 
 @dataclass(frozen=True)
 class GateReport:
@@ -68,52 +71,61 @@ class GateReport:
         return _stored_violations(self.folder).where(F.col("gate") == gate)
 
 
-def run_gates(folder: Location, gates: Sequence[str], violations: Sequence[DataFrame]) -> GateReport:
-    """Store every table of violations, whatever the others hold, and count them by gate."""
-    writes = (partial((folder / str(number)).write_parquet, rows) for number, rows in enumerate(violations))
-    run_together(folder.spark, *writes)
+def run_gates(folder: Location, gates: Sequence[str], checks: Checks) -> GateReport:
+    """Run every check, whatever the others find, store the offending rows and count them by gate."""
+
+    def store(name: str) -> None:
+        rows = checks[name]()
+        gate = F.col("gate") if "gate" in rows.columns else F.lit(name).alias("gate")
+        record = F.to_json(F.struct(*rows.drop("gate").columns)).alias("record")
+        rows.select(gate, record).write.parquet((folder / name).path)
+
+    run_together(folder.spark, *(partial(store, name) for name in checks))
     found = dict(_stored_violations(folder).groupBy("gate").count().collect())
     return GateReport(folder, {gate: found.get(gate, 0) for gate in gates})
 
 
-def build_violations(build: Build) -> list[DataFrame]:
-    """What breaks the BUILD_GATES in the tables that a build has."""
+def checks_of_build(build: Build) -> Checks:
+    """The checks behind the BUILD_GATES, for the tables that a build has."""
     observed = build.policy.allow_observed_universe
-    violations = [
-        _under(F.col("gate"), build_checks.score_table_problems(build)),
-        _under("grid", panel_problems(build["grid"], admitted_windows(build["membership"], observed), observed)),
-        _under("factor_availability", build_checks.factor_input_problems(build)),
-    ]
+    checks = {
+        "score_tables": lambda: build_checks.score_table_problems(build),
+        "grid": lambda: panel_problems(build["grid"], admitted_windows(build["membership"], observed), observed),
+        "factor_availability": lambda: build_checks.factor_input_problems(build),
+    }
     if "first_reported_facts" in build.tables:
-        violations.append(_under("annual_facts", build_checks.annual_fact_problems(build["first_reported_facts"])))
-    return violations
+        checks["annual_facts"] = lambda: build_checks.annual_fact_problems(build["first_reported_facts"])
+    return checks
 
 
-def input_violations(warehouse: Warehouse, build: Build, received: DataFrame | None = None) -> list[DataFrame]:
-    """What breaks the INPUT_GATES. The column rules also cover a `received` snapshot, if there is one."""
+def checks_of_inputs(warehouse: Warehouse, build: Build, received: DataFrame | None = None) -> Checks:
+    """The checks behind the INPUT_GATES. The column rules also cover a `received` snapshot, if there is one."""
+    prices, history = warehouse.prices.read(), warehouse.membership_history.read()
     tables = {
-        "daily_prices": warehouse.prices.read(),
+        "daily_prices": prices,
         "company_facts": warehouse.facts.read(),
-        "membership_history": warehouse.membership_history.read(),
-        **{name: warehouse.landing.read(name) for name in ("universe_captures", "sector_fetches")},
-        **({} if received is None else {"signal_snapshot": received}),
+        "membership_history": history,
+        "universe_captures": warehouse.landing.read("universe_captures"),
+        "sector_fetches": warehouse.landing.read("sector_fetches"),
+    }
+    if received is not None:
+        tables["signal_snapshot"] = received
+
+    def member_sectors() -> DataFrame:
+        return input_checks.members_without_sector(current_members(warehouse), current_sectors(warehouse))
+
+    def input_coverage() -> DataFrame:
+        return input_checks.grid_input_gaps(build["panel"].withColumn("missing_price", F.isnull("price")))
+
+    return {
+        "column_rules": lambda: input_checks.column_violations(tables),
+        "unique_prices": lambda: input_checks.duplicate_keys({"daily_prices": prices}),
+        "positive_prices": lambda: input_checks.price_problems(build["adjusted_prices"], ["not_positive"]),
+        "vendor_prices": lambda: input_checks.price_problems(build["adjusted_prices"], ["vendor_mismatch"]),
+        "membership_windows": lambda: input_checks.window_problems(timeline(history, universe_versions(warehouse))),
+        "member_sectors": member_sectors,
+        "input_coverage": input_coverage,
     }
-    windows = timeline(tables["membership_history"], universe_versions(warehouse))
-    unclassified = input_checks.members_without_sector(current_members(warehouse), current_sectors(warehouse))
-    priced_grid = build["panel"].withColumn("missing_price", F.isnull("price"))
-    price_gate = F.expr("if(problem = 'not_positive', 'positive_prices', 'vendor_prices')")
-    return [
-        _under("column_rules", input_checks.column_violations(tables)),
-        _under("unique_prices", input_checks.duplicate_bars(tables["daily_prices"])),
-        _under(price_gate, input_checks.price_problems(build["adjusted_prices"])),
-        _under("membership_windows", input_checks.window_problems(windows)),
-        _under("member_sectors", unclassified),
-        _under("input_coverage", input_checks.grid_input_gaps(priced_grid)),
-    ]
-
-
-def _under(gate: str | Column, rows: DataFrame) -> DataFrame:
-    return rows.select(F.lit(gate).alias("gate"), F.to_json(F.struct(*rows.drop("gate").columns)).alias("record"))
 
 
 def _stored_violations(folder: Location) -> DataFrame:

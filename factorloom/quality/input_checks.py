@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Collection, Mapping
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.functions.numbers import ratio
 from factorloom.functions.rules import count_matches, each_match, first_match
-from factorloom.functions.text import clean
+from factorloom.ingestion.sectors import sector_answers
 from factorloom.operators.intervals import flag_clashes
 from factorloom.scoring.panel import Layers
 from factorloom.scoring.prices import BAR_KEY, usable_bars
@@ -36,7 +36,17 @@ ACCEPTED_VALUES = {
     "company_facts": {"form_type": REPORT_FORMS},
     "membership_history": {"membership_quality": HISTORY_LABELS},
 }
+UNIQUE_KEYS = {
+    "daily_prices": ["ticker", "trade_date"],
+    "company_facts": ["cik", "metric_tag", "unit_name", "period_start", "period_end", "filing_date"],
+    "sector_fetches": ["ticker", "run_date"],
+    "signal_snapshot": ["ticker", "rebalance_date"],
+}
 MAX_VENDOR_DIFFERENCE = 0.005
+PRICE_RULES = {
+    "not_positive": "adjusted_close_price <= 0",
+    "vendor_mismatch": f"relative_diff > {MAX_VENDOR_DIFFERENCE}D",
+}
 
 
 def _column_rules(table: str) -> dict[str, Column]:
@@ -77,42 +87,41 @@ def column_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, offenders)
 
 
-def duplicate_keys(table: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The keys with more than one row, their values joined by '|' and null as empty text."""
-    values = ", ".join(f"coalesce(string({name}), '')" for name in key)
-    return (
-        rows.groupBy(*key)
-        .count()
-        .where("count > 1")
-        .selectExpr(f"'{table}' AS table_name", f"concat_ws('|', {values}) AS key_text", "count AS row_count")
-    )
-
-
-def duplicate_bars(prices: DataFrame) -> DataFrame:
-    return duplicate_keys("daily_prices", usable_bars(prices), BAR_KEY)
-
+def duplicate_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Each table's UNIQUE_KEYS that have more than one row, their values joined by '|' and null as empty text.
 
-def duplicate_facts(facts: DataFrame) -> DataFrame:
-    key = ["cik", "metric_tag", "unit_name", "period_start", "period_end", "filing_date"]
-    return duplicate_keys("company_facts", facts, key)
+    All tables are counted in one aggregation, so that its tasks are even however much the tables differ in size.
+    """
+    keys = (
+        _compared_rows(table, rows).select(F.lit(table).alias("table_name"), *UNIQUE_KEYS[table])
+        for table, rows in tables.items()
+    )
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), keys)
 
+    def key_text(table: str) -> Column:
+        values = (F.expr(f"coalesce(string({name}), '')") for name in UNIQUE_KEYS[table])
+        return F.when(F.col("table_name") == table, F.concat_ws("|", *values))
 
-def duplicate_sector_answers(fetches: DataFrame) -> DataFrame:
-    answers = fetches.where("sector IS NOT NULL")
-    keys = answers.select(clean("ticker").alias("ticker"), F.expr("date(fetched_at) AS run_date"))
-    return duplicate_keys("sector_fetches", keys, keys.columns)
+    return (
+        stacked.groupBy(*stacked.columns)
+        .agg(F.count("*").alias("row_count"))
+        .where("row_count > 1")
+        .select("table_name", F.coalesce(*map(key_text, tables)).alias("key_text"), "row_count")
+    )
 
 
-def duplicate_records(snapshot: DataFrame) -> DataFrame:
-    return duplicate_keys("signal_snapshot", snapshot, ["ticker", "rebalance_date"])
+def _compared_rows(table: str, rows: DataFrame) -> DataFrame:
+    """An empty bar or a failed request does not compete with a real one, so it is no duplicate."""
+    if table == "daily_prices":
+        return usable_bars(rows)
+    if table == "sector_fetches":
+        return sector_answers(rows)
+    return rows
 
 
-def price_problems(adjusted: DataFrame) -> DataFrame:
-    """Adjusted closes that are not positive or too far from the vendor's own figure. A day can be both."""
-    rules = {
-        "not_positive": "adjusted_close_price <= 0",
-        "vendor_mismatch": f"relative_diff > {MAX_VENDOR_DIFFERENCE}D",
-    }
+def price_problems(adjusted: DataFrame, problems: Collection[str] = tuple(PRICE_RULES)) -> DataFrame:
+    """Adjusted closes that break some of the PRICE_RULES, once for each rule."""
+    rules = {problem: PRICE_RULES[problem] for problem in problems}
     difference = ratio("abs(adjusted_close_price - vendor_adj_close)", "vendor_adj_close")
     return adjusted.withColumn("relative_diff", difference).select(
         *BAR_KEY, each_match(rules).alias("problem"), "adjusted_close_price", "vendor_adj_close", "relative_diff"
@@ -134,7 +143,7 @@ def window_problems(timeline: DataFrame) -> DataFrame:
 def grid_with_missing_price(layers: Layers) -> DataFrame:
     """The grid with `missing_price`: the ticker has no usable bar on exactly that date."""
     grid = layers.grid()
-    bars = usable_bars(layers.warehouse.prices.read()).where(layers.calendar.contains("trade_date"))
+    bars = usable_bars(layers.warehouse.prices.read()).where(layers.calendar().contains("trade_date"))
     priced = bars.selectExpr("trade_date AS rebalance_date", "ticker").distinct().withColumn("priced", F.lit(True))
     return grid.join(priced, PANEL_KEY, "left").selectExpr(*grid.columns, "priced IS NULL AS missing_price")
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +10,7 @@ from factorloom.ingestion.sectors import current_sectors
 from factorloom.policy import AgeLimits, Policy
 from factorloom.quality import input_checks, score_checks
 from factorloom.scoring.panel import Layers
-from factorloom.scoring.prices import adjust_prices, stage_series
+from factorloom.scoring.prices import VENDOR_COLUMNS, adjust_prices, stage_series
 from factorloom.sources.landing import Landing
 from factorloom.sources.scratch import checkpoint
 from factorloom.sources.warehouse import Warehouse
@@ -28,18 +27,12 @@ def check_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys that occur more than once among price bars, facts, sector answers and score records."""
     landing = Landing(spark, data_dir)
-    duplicates = [
-        input_checks.duplicate_bars(landing.read("daily_prices")),
-        input_checks.duplicate_facts(landing.read("company_facts")),
-        input_checks.duplicate_sector_answers(landing.read("sector_fetches")),
-        input_checks.duplicate_records(landing.read("signal_snapshot")),
-    ]
-    return reduce(DataFrame.unionByName, duplicates)
+    return input_checks.duplicate_keys({name: landing.read(name) for name in input_checks.UNIQUE_KEYS})
 
 
 def reconcile_adjusted_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adjusted closes that are not positive or more than half a percent from the vendor's."""
-    staged = stage_series(Landing(spark, data_dir).read("daily_prices"), "vendor_adj_close")
+    staged = stage_series(Landing(spark, data_dir).read("daily_prices"), VENDOR_COLUMNS)
     return input_checks.price_problems(adjust_prices(staged))
 
 

@@ -9,8 +9,8 @@ from factorloom.functions.numbers import all_finite
 from factorloom.functions.rules import Rules, each_match, first_match
 from factorloom.operators.intervals import outside_windows
 from factorloom.policy import AgeLimits
-from factorloom.scoring.scores import PILLAR_COUNT
-from factorloom.vocabulary import AVAILABLE, EFFECTIVE, GRID_COLUMNS, PANEL_KEY, PILLARS, SCORE_BOUND, SCORES
+from factorloom.scoring.scores import HAS_ALL_PILLARS, PILLAR_COUNT, PILLAR_MEAN
+from factorloom.vocabulary import AVAILABLE, EFFECTIVE, GRID_COLUMNS, PANEL_KEY, SCORE_BOUND, SCORES
 
 TOLERANCE = 1e-9
 PROVENANCE_COLUMNS = [name for name in GRID_COLUMNS if name not in PANEL_KEY]
@@ -31,13 +31,13 @@ def out_of_bounds(score: str) -> str:
 def panel_problems(panel: DataFrame, windows: DataFrame, allow_observed: bool = False) -> DataFrame:
     """Keys outside every membership window, repeated, or observed where that is not allowed; or no keys."""
     keys = panel.groupBy(*PANEL_KEY).agg(
-        F.expr("count(*) AS copies"), F.expr(f"any(membership_quality <> '{EFFECTIVE}') AS is_observed")
+        F.count("*").alias("copies"), F.expr(f"any(membership_quality <> '{EFFECTIVE}') AS is_observed")
     )
     rules = {"duplicate_grain": "copies > 1"}
     if not allow_observed:
         rules["observation_in_strict_mode"] = "is_observed"
     outside = outside_windows(keys, windows, "ticker", "rebalance_date")
-    empty = panel.agg(F.expr("count(*) AS size")).where("size = 0").selectExpr("'empty_grid' AS problem")
+    empty = panel.agg(F.count("*").alias("size")).where("size = 0").selectExpr("'empty_grid' AS problem")
     return (
         keys.select(*PANEL_KEY, each_match(rules).alias("problem"))
         .unionByName(outside.selectExpr(*PANEL_KEY, "'outside_membership_window' AS problem"))
@@ -90,19 +90,17 @@ def grid_differences(grid: DataFrame, snapshot: DataFrame) -> DataFrame:
     )
 
 
-def composite_rules() -> Rules:
-    """How the composite, the pillar count and eligibility must follow from the pillars. NaN counts as present."""
-    is_complete = f"({PILLAR_COUNT} = {len(PILLARS)})"
-    error = f"abs(composite_score - ({' + '.join(PILLARS)}) / {len(PILLARS)})"
+def score_rules() -> Rules:
+    """The bounds of all scores, and how the rest of a record must follow from its pillars. NaN counts as present."""
     return {
+        "out_of_bounds": " OR ".join(map(out_of_bounds, SCORES)),
         "pillar_count": f"available_pillar_count IS DISTINCT FROM {PILLAR_COUNT}",
-        "eligibility": f"is_score_eligible IS DISTINCT FROM {is_complete}",
-        "composite_presence": f"(composite_score IS NOT NULL) <> {is_complete}",
-        "composite_formula": all_finite(SCORES) & F.expr(f"{error} > {TOLERANCE}"),
+        "eligibility": f"is_score_eligible IS DISTINCT FROM {HAS_ALL_PILLARS}",
+        "composite_presence": f"(composite_score IS NOT NULL) <> {HAS_ALL_PILLARS}",
+        "composite_formula": all_finite(SCORES) & F.expr(f"abs(composite_score - {PILLAR_MEAN}) > {TOLERANCE}"),
     }
 
 
 def score_problems(records: DataFrame) -> DataFrame:
-    """Records that break a composite rule or have a score out of bounds, once per problem."""
-    rules = {"out_of_bounds": " OR ".join(map(out_of_bounds, SCORES)), **composite_rules()}
-    return records.select(*PANEL_KEY, each_match(rules).alias("problem")).distinct()
+    """Records that break one of the score rules, once per problem."""
+    return records.select(*PANEL_KEY, each_match(score_rules()).alias("problem")).distinct()

@@ -18,10 +18,11 @@ from factorloom.operators.calendar import collect_by_date
 from factorloom.policy import AgeLimits
 from factorloom.research.publishing import MANIFEST, PERIOD_COUNTS, SCHEMA_VERSION, period_summary, served_id
 from factorloom.research.sample import is_signal
+from factorloom.scoring.scores import HAS_ALL_PILLARS, PILLAR_MEAN
 from factorloom.sources.location import Location
 from factorloom.sources.schemas import SIGNAL_SNAPSHOT
 from factorloom.sources.scratch import small_table
-from factorloom.vocabulary import PANEL_KEY, PILLARS, SCORES
+from factorloom.vocabulary import PANEL_KEY, SCORES
 
 log = logging.getLogger(__name__)
 
@@ -90,16 +91,14 @@ def load_snapshot(archive: Location) -> DataFrame:
 
 
 def _row_rules(limits: AgeLimits) -> Rules:
-    is_complete = f"({' AND '.join(f'{pillar} IS NOT NULL' for pillar in PILLARS)})"
-    error = f"abs(composite_score - ({' + '.join(PILLARS)}) / {len(PILLARS)})"
     allowed_error = f"{ABSOLUTE_TOLERANCE} + {RELATIVE_TOLERANCE} * abs(composite_score)"
     return {
         "flags_present": "is_score_eligible IS NULL OR is_research_signal_eligible IS NULL",
         "no_infinity": " OR ".join(f"abs({name}) = double('inf')" for name in NUMBERS),
-        "composite_presence": f"(composite_score IS NOT NULL) <> {is_complete}",
-        "composite_formula": all_finite(SCORES) & F.expr(f"{error} > {allowed_error}"),
-        "score_flag": f"is_score_eligible <> {is_complete}",
-        "signal_flag": F.col("is_research_signal_eligible") != is_signal(limits, is_complete),
+        "composite_presence": f"(composite_score IS NOT NULL) <> {HAS_ALL_PILLARS}",
+        "composite_formula": all_finite(SCORES) & F.expr(f"abs(composite_score - {PILLAR_MEAN}) > {allowed_error}"),
+        "score_flag": f"is_score_eligible <> {HAS_ALL_PILLARS}",
+        "signal_flag": F.col("is_research_signal_eligible") != is_signal(limits, HAS_ALL_PILLARS),
     }
 
 

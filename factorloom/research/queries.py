@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
 from factorloom.concurrency import run_together
@@ -12,7 +14,7 @@ from factorloom.research.assessment import assess
 from factorloom.research.diagnostics import flag_inputs, momentum_status, status
 from factorloom.research.loading import check_snapshot
 from factorloom.research.publishing import publish_snapshot, served_id
-from factorloom.research.sample import research_sample, unmapped_issuers, with_reporting_scope
+from factorloom.research.sample import research_sample, unmapped_issuers, with_eligibility, with_reporting_scope
 from factorloom.scoring import factors
 from factorloom.scoring.panel import Layers, derive_panel
 from factorloom.scoring.scores import with_scores
@@ -74,12 +76,13 @@ def price_gaps(spark: SparkSession, data_dir: str, policy: Policy = Policy()) ->
 def research_coverage(spark: SparkSession, data_dir: str, policy: Policy = Policy()) -> DataFrame:
     """Scores and signals per period and sector, beside the counts of the received snapshot."""
     warehouse = Warehouse.scratch(spark, data_dir)
-    return coverage.sample_coverage(_sample(warehouse, policy), warehouse.landing.read("signal_snapshot"))
+    sample = with_eligibility(_scored_panel(warehouse, policy), policy.limits)
+    return coverage.sample_coverage(sample, warehouse.landing.read("signal_snapshot"))
 
 
 def age_limit_sensitivity(spark: SparkSession, data_dir: str, policy: Policy = Policy()) -> DataFrame:
     """How many signals of each period survive tighter limits on the age of their inputs."""
-    sample = _sample(Warehouse.scratch(spark, data_dir), policy)
+    sample = with_eligibility(_scored_panel(Warehouse.scratch(spark, data_dir), policy), policy.limits)
     return coverage.signals_under_limits(sample, {"build": policy.limits, **coverage.TIGHTER_LIMITS})
 
 
@@ -114,9 +117,9 @@ def snapshot_load_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_snapshot(Landing(spark, data_dir).read_as_delivered("signal_snapshot")).table(spark)
 
 
-def _scored_panel(warehouse: Warehouse, policy: Policy) -> DataFrame:
-    return with_scores(derive_panel(warehouse, policy, factors.COMPOSITE_FACTORS, factors.COMPOSITE_CLUES))
+def _scored_panel(warehouse: Warehouse, policy: Policy, extra_inputs: Collection[str] = ()) -> DataFrame:
+    return with_scores(derive_panel(warehouse, policy, factors.COMPOSITE_FACTORS, extra_inputs))
 
 
 def _sample(warehouse: Warehouse, policy: Policy) -> DataFrame:
-    return research_sample(_scored_panel(warehouse, policy), policy.limits)
+    return research_sample(_scored_panel(warehouse, policy, factors.COMPOSITE_CLUES), policy.limits)

@@ -15,13 +15,15 @@ from factorloom.policy import Policy
 from factorloom.scoring.factors import COMPOSITE_CLUES, COMPOSITE_FACTORS
 from factorloom.scoring.facts import first_reported, stage_facts
 from factorloom.scoring.panel import Layers, assemble_panel
-from factorloom.scoring.prices import adjust_prices, stage_series
-from factorloom.scoring.scores import score_tables, with_scores
+from factorloom.scoring.prices import VENDOR_COLUMNS, adjust_prices, stage_series
+from factorloom.scoring.scores import ALL_PILLARS, COMPOSITE_COLUMNS, with_scores
 from factorloom.sources.location import Location
 from factorloom.sources.tables import Pointer
 from factorloom.sources.warehouse import Warehouse
 
 MANIFEST = "manifest.json"
+# Factor and score tables are much narrower than the panel, and would otherwise end up as many small files.
+PANEL_FILES_PER_TABLE_FILE = 4
 
 
 @dataclass(frozen=True)
@@ -82,7 +84,7 @@ class WrittenLayers(Layers):
     def bars(self) -> DataFrame:
         if not self.store_inputs:
             return super().bars()
-        staged = stage_series(self.warehouse.prices.read(), through="vendor_adj_close")
+        staged = stage_series(self.warehouse.prices.read(), VENDOR_COLUMNS)
         return self.write("adjusted_prices", adjust_prices(staged))
 
 
@@ -95,7 +97,11 @@ def write_layers(warehouse: Warehouse, policy: Policy, store_inputs: bool = True
     """
     layers = WrittenLayers(warehouse, policy, store_inputs)
     panel = layers.write("panel", with_scores(assemble_panel(layers, COMPOSITE_FACTORS, COMPOSITE_CLUES)))
-    projections = {factor.table_name: factor.table(panel, with_provenance=True) for factor in COMPOSITE_FACTORS}
-    projections |= score_tables(panel)
+    panel = panel.coalesce(max(len(panel.inputFiles()) // PANEL_FILES_PER_TABLE_FILE, 2))
+    projections = {
+        **{factor.table_name: factor.table(panel, with_provenance=True) for factor in COMPOSITE_FACTORS},
+        **{pillar.table_name: pillar.table(panel) for pillar in ALL_PILLARS},
+        "composite": panel.selectExpr(*COMPOSITE_COLUMNS),
+    }
     run_together(warehouse.spark, *(partial(layers.write, name, rows) for name, rows in projections.items()))
     return Build(layers.folder, policy, layers.tables)

@@ -38,6 +38,11 @@ class Factor:
     def zscore(self) -> str:
         return f"{self.name}_zscore"
 
+    @property
+    def signed_zscore(self) -> str:
+        """SQL that turns the z-score so that higher is better. Subtracting avoids a negative zero."""
+        return f"0 - {self.zscore} AS {self.zscore}" if self.lower_is_better else self.zscore
+
     @property
     def table_name(self) -> str:
         return f"{self.name}_factor"

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from factorloom.functions.dates import days_between
 from factorloom.functions.numbers import is_finite, relative_change
 from factorloom.functions.text import clean
-from factorloom.operators.joins import best_row
+from factorloom.operators.joins import best_row, broadcast_if_small
 from factorloom.vocabulary import REPORT_FORMS, YEAR_DAYS
 
 FIGURE_KEY = ["cik", "period_end", "period_start", "metric_tag", "unit_name"]
 REPORT_ORDER = ["filing_date", "form_type", "metric_value", "fy", "fp"]
+# One number that all reports of a figure share. Sorting by it first spares most comparisons of text.
+SORT_PREFIX = "shiftleft(bigint(hash(cik, metric_tag)), 32) + unix_date(period_end)"
 
 
 def stage_facts(raw: DataFrame) -> DataFrame:
@@ -26,12 +28,11 @@ def first_reported(staged: DataFrame) -> DataFrame:
     """The earliest report of each figure, usable from the day after it was filed.
 
     A figure is an issuer's value for one tag, unit and period. Whether it `is_annual` depends on the
-    period's length, because the fiscal-period label describes the filing and not the figure. The fiscal
-    labels only break the last ties, so they can be dropped beforehand where they are not needed.
+    period's length, because the fiscal-period label describes the filing and not the figure.
     """
     is_annual = f"{days_between('period_start', 'period_end', YEAR_DAYS)} AND unit_name = 'USD'"
     earliest_first = [F.asc_nulls_last(name) for name in REPORT_ORDER if name in staged.columns]
-    return best_row(staged, FIGURE_KEY, earliest_first).withColumns(
+    return best_row(staged, [F.expr(SORT_PREFIX), *FIGURE_KEY], earliest_first).withColumns(
         {
             "available_date": F.date_add("filing_date", 1),
             "duration_days": F.expr("bigint(datediff(period_end, period_start))"),
@@ -40,11 +41,19 @@ def first_reported(staged: DataFrame) -> DataFrame:
     )
 
 
+def first_reported_values(raw: DataFrame) -> DataFrame:
+    """First reports without their fiscal labels, which only break ties between equal values and so need no reading."""
+    return first_reported(stage_facts(raw).drop("fy", "fp"))
+
+
 def restatements(staged: DataFrame) -> DataFrame:
     """The figures whose latest filing states another value than their first."""
-    smallest_by_form = (f"min(if(form_type = '{form}', metric_value, NULL))" for form in sorted(REPORT_FORMS))
-    per_filing_day = staged.groupBy(*FIGURE_KEY, "filing_date").agg(
-        F.expr(f"coalesce({', '.join(smallest_by_form)}) AS metric_value")
+    value = F.col("metric_value")
+    smallest_by_form = (F.min(F.when(F.col("form_type") == form, value)) for form in sorted(REPORT_FORMS))
+    per_filing_day = (
+        _reports_that_disagree(staged)
+        .groupBy(*FIGURE_KEY, "filing_date")
+        .agg(F.coalesce(*smallest_by_form).alias("metric_value"))
     )
     figures = per_filing_day.groupBy("cik", "metric_tag", "unit_name", "period_start", "period_end").agg(
         F.min("filing_date").alias("first_filing_date"),
@@ -55,3 +64,13 @@ def restatements(staged: DataFrame) -> DataFrame:
     )
     restated = figures.where("restated_value <> original_value")
     return restated.withColumn("relative_change", relative_change("restated_value", "original_value"))
+
+
+def _reports_that_disagree(staged: DataFrame) -> DataFrame:
+    """All reports of the figures that were stated with several values, which few are.
+
+    Figures are told apart by a hash here, so that this pass shuffles no text. A collision only lets more through.
+    """
+    hashed = staged.withColumn("figure_hash", F.xxhash64(*FIGURE_KEY))
+    figures = hashed.groupBy("figure_hash").agg((F.min("metric_value") < F.max("metric_value")).alias("disagree"))
+    return hashed.join(broadcast_if_small(figures.where("disagree").drop("disagree")), "figure_hash", "left_semi")

@@ -8,15 +8,16 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.functions.dates import days_between
+from factorloom.operators.calendar import Calendar
+from factorloom.operators.joins import spread
 from factorloom.operators.temporal import YearGap, latest_period, same_period, year_earlier
 from factorloom.policy import AgeLimits
-from factorloom.vocabulary import QUARTER_DAYS, QUARTER_YEAR_GAP_DAYS, YEAR_DAYS, Tag
+from factorloom.vocabulary import ISSUER_DATE, QUARTER_DAYS, QUARTER_YEAR_GAP_DAYS, YEAR_DAYS, Tag
 
 
 @dataclass(frozen=True)
@@ -100,32 +101,11 @@ ITEMS = {
 }
 
 
-def figure_histories(facts: DataFrame, names: Collection[str], first_day: date, limits: AgeLimits) -> DataFrame:
-    """One row per issuer, with the history of each named item as far back as lookups from `first_day` reach.
+def figures_by_date(facts: DataFrame, calendar: Calendar, names: Collection[str], limits: AgeLimits) -> DataFrame:
+    """One row per issuer and `rebalance_date`, with a column for each name. The facts must be first reports.
 
-    The facts must be first reports. Of those, an issuer has one per tag and period however much it files,
-    so the calendar bounds its histories. They usually have a few dozen entries in all.
-
-    The first filter mentions only what identifies a figure, so Spark applies it before it picks first reports.
-    """
-    needed, aggregates = [], []
-    for name, item in _items(names).items():
-        reach = item.max_age(limits) + (item.year_gap.days[1] if f"previous_{name}" in names else 0)
-        in_reach = f"period_end >= date_sub(DATE'{first_day}', {reach})"
-        figures = f"collect_list(if({in_reach} AND {item.is_usable}, {item.figure}, NULL))"
-        aggregates.append(f"sort_array({figures}, false) AS {name}_history")
-        if f"stale_{name}" in names:
-            aggregates.append(f"min(if({item.is_usable}, greatest(available_date, period_end), NULL)) AS {name}_since")
-            needed.append(f"({item.is_stated})")
-        else:
-            needed.append(f"({in_reach} AND {item.is_stated})")
-    return facts.where(" OR ".join(needed)).repartition("cik").groupBy("cik").agg(*map(F.expr, aggregates))
-
-
-def with_figures(issuer_dates: DataFrame, histories: DataFrame, names: Collection[str], limits: AgeLimits) -> DataFrame:
-    """Add a column for each name to rows of `cik` and `rebalance_date`.
-
-    Stale figures are dropped here, before any normalisation, so they cannot move a peer's score.
+    Figures are looked up once per issuer, however many tickers share them. Stale ones are dropped here,
+    before any normalisation, so they cannot move a peer's score.
     """
     latest, dependent = {}, {}
     for name, item in _items(names).items():
@@ -137,10 +117,38 @@ def with_figures(issuer_dates: DataFrame, histories: DataFrame, names: Collectio
         if f"previous_{name}" in names:
             dependent[f"previous_{name}"] = year_earlier(history, "rebalance_date", name, item.year_gap)
         if f"stale_{name}" in names:
-            dependent[f"stale_{name}"] = F.expr(f"({name} IS NULL AND {name}_since <= rebalance_date) IS TRUE")
-    found = issuer_dates.join(histories, "cik", "left").withColumns(latest).withColumns(dependent)
+            dependent[f"stale_{name}"] = F.expr(f"{name} IS NULL AND {name}_since <= rebalance_date")
     results = (f"{name} IS NOT NULL AS {name}" if name in NEAR_RELATIVES else name for name in [*latest, *dependent])
-    return found.selectExpr(*issuer_dates.columns, *results)
+    return (
+        _histories(facts, calendar, names, limits)
+        .withColumn("rebalance_date", F.explode(calendar.array()))
+        .withColumns(latest)
+        .withColumns(dependent)
+        .selectExpr(*ISSUER_DATE, *results)
+    )
+
+
+def _histories(facts: DataFrame, calendar: Calendar, names: Collection[str], limits: AgeLimits) -> DataFrame:
+    """One row per issuer, with the history of each named item as far as lookups on the calendar's dates reach.
+
+    An issuer has one first report per tag and period however much it files, so the calendar bounds its
+    histories. They usually have a few dozen entries in all. Where staleness is asked for, `<item>_since` is
+    the first day on which the issuer had any usable figure.
+
+    The filter mentions only what identifies a figure, so Spark applies it before it picks first reports.
+    """
+    needed, aggregates = [], []
+    for name, item in _items(names).items():
+        reach = item.max_age(limits) + (item.year_gap.days[1] if f"previous_{name}" in names else 0)
+        in_reach = calendar.spans("period_end", days_before=reach)
+        figures = f"collect_list(if({in_reach} AND {item.is_usable}, {item.figure}, NULL))"
+        aggregates.append(f"sort_array({figures}, false) AS {name}_history")
+        if f"stale_{name}" in names:
+            aggregates.append(f"min(if({item.is_usable}, greatest(available_date, period_end), NULL)) AS {name}_since")
+            needed.append(f"({item.is_stated})")
+        else:
+            needed.append(f"({in_reach} AND {item.is_stated})")
+    return spread(facts.where(" OR ".join(needed)), "cik").groupBy("cik").agg(*map(F.expr, aggregates))
 
 
 def _items(names: Collection[str]) -> dict[str, Item]:

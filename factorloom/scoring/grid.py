@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from factorloom.functions.text import blank_to_null
 from factorloom.operators.calendar import Calendar
-from factorloom.operators.joins import best_row
-from factorloom.vocabulary import EFFECTIVE, GRID_COLUMNS, LIVE_OBSERVATION, MONTHLY_OBSERVATION, PANEL_KEY
+from factorloom.operators.joins import best_row, broadcast_if_small
+from factorloom.vocabulary import EFFECTIVE, GRID_COLUMNS, ISSUER_DATE, LIVE_OBSERVATION, MONTHLY_OBSERVATION
 
 
 def admitted_windows(membership: DataFrame, allow_observed: bool) -> DataFrame:
@@ -17,14 +17,26 @@ def admitted_windows(membership: DataFrame, allow_observed: bool) -> DataFrame:
     return membership.where(F.col("membership_quality").isin(labels)).where("ticker <> ''")
 
 
-def lay_out_grid(calendar: Calendar, membership: DataFrame, sectors: DataFrame, allow_observed: bool) -> DataFrame:
-    """Put each window on the dates it covers. Where a ticker's windows overlap, the newest one speaks.
+def members_by_date(windows: DataFrame, calendar: Calendar) -> DataFrame:
+    """Put each window on the dates it covers. Where a ticker's windows overlap, the newest one speaks."""
+    dated = windows.withColumns(
+        {"cik": blank_to_null("cik"), "rebalance_date": F.explode(calendar.within("valid_from", "valid_to"))}
+    )
+    key, identity = ["ticker", "rebalance_date"], ["cik", "membership_quality", "identifier_quality"]
+    return best_row(dated, key, [F.desc("valid_from"), *map(F.asc_nulls_last, identity)]).select(*key, *identity)
+
+
+def with_sectors(members: DataFrame, sectors: DataFrame) -> DataFrame:
+    """The grid. A missing issuer or sector never removes a row: a shrinking grid would hide survivorship bias."""
+    return members.join(sectors, "ticker", "left").select(*GRID_COLUMNS)
 
-    A missing issuer, sector or price never removes a row: a shrinking grid would hide survivorship bias.
+
+def with_ticker_counts(grid: DataFrame) -> DataFrame:
+    """Add `issuer_ticker_count`: the date's rows with the same issuer, or 0 without one. The grid is read twice.
+
+    Only the few issuers with several tickers are joined back.
     """
-    dated = admitted_windows(membership, allow_observed).withColumns(
-        {"cik": blank_to_null("cik"), "rebalance_date": F.explode(calendar.within("valid_from", "valid_to"))}
+    shared = broadcast_if_small(grid.groupBy(*ISSUER_DATE).count().where("count > 1"))
+    return grid.join(shared, ISSUER_DATE, "left").selectExpr(
+        *grid.columns, "if(cik IS NULL, 0, coalesce(count, 1)) AS issuer_ticker_count"
     )
-    tie_break = map(F.asc_nulls_last, ["cik", "membership_quality", "identifier_quality"])
-    members = best_row(dated, PANEL_KEY, [F.desc("valid_from"), *tie_break])
-    return members.join(sectors.select("ticker", "sector"), "ticker", "left").select(*GRID_COLUMNS)

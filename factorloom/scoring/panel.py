@@ -9,23 +9,21 @@ from __future__ import annotations
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from factorloom.concurrency import run_together
+from factorloom.concurrency import run_together, shared
 from factorloom.ingestion.sectors import current_sectors
 from factorloom.operators.normalise import sector_zscores
-from factorloom.policy import AgeLimits, Policy
+from factorloom.policy import Policy
 from factorloom.scoring import prices, ratios
 from factorloom.scoring.factors import MARKET_CAP, PRICE_INPUTS, Factor
-from factorloom.scoring.facts import first_reported, stage_facts
-from factorloom.scoring.fundamentals import figure_histories, with_figures
-from factorloom.scoring.grid import lay_out_grid
+from factorloom.scoring.facts import first_reported_values
+from factorloom.scoring.fundamentals import figures_by_date
+from factorloom.scoring.grid import admitted_windows, members_by_date, with_sectors, with_ticker_counts
 from factorloom.sources.scratch import checkpoint
 from factorloom.sources.warehouse import Warehouse
 from factorloom.universe.captures import universe_versions
 from factorloom.universe.history import timeline
-
-ISSUER_DATE = ["cik", "rebalance_date"]
+from factorloom.vocabulary import ISSUER_DATE
 
 
 class Layers:
@@ -34,7 +32,7 @@ class Layers:
     def __init__(self, warehouse: Warehouse, policy: Policy) -> None:
         self.warehouse = warehouse
         self.policy = policy
-        self.calendar = prices.rebalance_dates(warehouse.prices.read(), policy.as_of)
+        self.calendar = shared(lambda: prices.rebalance_dates(warehouse.prices.read(), policy.as_of))
 
     def membership(self) -> DataFrame:
         """The dated history and, where observed membership counts, the live versions after it."""
@@ -42,16 +40,24 @@ class Layers:
         return timeline(history, universe_versions(self.warehouse)) if self.policy.allow_observed_universe else history
 
     def grid(self) -> DataFrame:
-        sectors = current_sectors(self.warehouse)
-        return lay_out_grid(self.calendar, self.membership(), sectors, self.policy.allow_observed_universe)
+        """The members on each rebalance date with their sectors. Both are stored, so it is cheap to read again."""
+
+        def members() -> DataFrame:
+            windows = admitted_windows(self.membership(), self.policy.allow_observed_universe)
+            return checkpoint(members_by_date(windows, self.calendar()))
+
+        def sectors() -> DataFrame:
+            return checkpoint(current_sectors(self.warehouse).select("ticker", "sector"))
+
+        return with_sectors(*run_together(self.warehouse.spark, members, sectors))
 
     def facts(self) -> DataFrame:
         """The first-reported facts."""
-        return first_reported(stage_facts(self.warehouse.facts.read()).drop("fy", "fp"))
+        return first_reported_values(self.warehouse.facts.read())
 
     def bars(self) -> DataFrame:
         """Adjusted prices, at least at month ends and on split days."""
-        return prices.adjust_prices(prices.stage_series(self.warehouse.prices.read()), F.col("ends_month"))
+        return prices.adjust_prices(prices.stage_key_bars(self.warehouse.prices.read()))
 
 
 def derive_panel(
@@ -69,28 +75,26 @@ def assemble_panel(layers: Layers, factors: Sequence[Factor] = (), extra_inputs:
     for factor in factors:
         panel = factor.ratio(panel)
     scored = sector_zscores(checkpoint(panel), {factor.raw: factor.zscore for factor in factors})
-    return scored.selectExpr(
-        *panel.columns, *(f"0 - {f.zscore} AS {f.zscore}" if f.lower_is_better else f.zscore for f in factors)
-    )
+    return scored.selectExpr(*panel.columns, *(factor.signed_zscore for factor in factors))
 
 
 def _with_inputs(layers: Layers, inputs: set[str]) -> DataFrame:
-    limits, figure_names = layers.policy.limits, inputs - PRICE_INPUTS
-    first_day = min(layers.calendar, default=layers.policy.as_of)
-    grid, by_ticker, by_issuer = run_together(
-        layers.warehouse.spark,
-        lambda: checkpoint(layers.grid()),
-        lambda: checkpoint(prices.price_histories(layers.bars())) if inputs & PRICE_INPUTS else None,
-        lambda: checkpoint(figure_histories(layers.facts(), figure_names, first_day, limits)) if figure_names else None,
-    )
-    panel = grid if by_ticker is None else prices.with_prices(grid, by_ticker)
-    if by_issuer is not None:
-        panel = panel.join(_issuer_inputs(grid, by_issuer, figure_names, limits), ISSUER_DATE, "left")
-        panel = panel.fillna({"issuer_ticker_count": 0})
-    return ratios.with_market_cap(panel) if MARKET_CAP in inputs else panel
+    """Reduce members, prices and facts side by side to what scoring needs, and join the three."""
+
+    def grid() -> DataFrame:
+        return with_ticker_counts(layers.grid()) if MARKET_CAP in inputs else layers.grid()
+
+    def price_histories() -> DataFrame | None:
+        return checkpoint(prices.price_histories(layers.bars())) if inputs & PRICE_INPUTS else None
 
+    def figures() -> DataFrame | None:
+        if names := inputs - PRICE_INPUTS:
+            return checkpoint(figures_by_date(layers.facts(), layers.calendar(), names, layers.policy.limits))
+        return None
 
-def _issuer_inputs(grid: DataFrame, histories: DataFrame, names: set[str], limits: AgeLimits) -> DataFrame:
-    """The figures of each issuer and date, looked up once however many tickers share them, and that number."""
-    issuer_dates = grid.groupBy(*ISSUER_DATE).agg(F.expr("count(*) AS issuer_ticker_count"))
-    return with_figures(issuer_dates, histories, names, limits)
+    panel, by_ticker, by_issuer = run_together(layers.warehouse.spark, grid, price_histories, figures)
+    if by_ticker is not None:
+        panel = prices.with_prices(panel, by_ticker)
+    if by_issuer is not None:
+        panel = panel.join(by_issuer, ISSUER_DATE, "left")
+    return ratios.with_market_cap(panel) if MARKET_CAP in inputs else panel

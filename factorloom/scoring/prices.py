@@ -8,30 +8,26 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from factorloom.functions.numbers import finite, is_finite, round_half_up
 from factorloom.functions.text import clean
 from factorloom.operators.calendar import Calendar, collect_by_date
-from factorloom.operators.joins import best_row, is_hot_key
+from factorloom.operators.joins import best_row, is_hot_key, spread
 
 BAR_KEY = ["ticker", "trade_date"]
 # Rival bars of one day are ranked by these, highest first. A bar taken before the close has less volume.
-BAR_PREFERENCE = [
-    "volume",
-    "close_price",
-    "dividend",
-    "split_ratio",
-    "vendor_adj_close",
-    "open_price",
-    "high_price",
-    "low_price",
-]
+# A job that reads only the leading columns can leave the others out: they cannot change what it sees.
+CLOSE_COLUMNS = ["volume", "close_price"]
+CORE_COLUMNS = [*CLOSE_COLUMNS, "dividend", "split_ratio"]
+VENDOR_COLUMNS = [*CORE_COLUMNS, "vendor_adj_close"]
+ALL_COLUMNS = [*VENDOR_COLUMNS, "open_price", "high_price", "low_price"]
 # About fifty years of trading days. A ticker with more raw bars than this is thinned before it is gathered.
 MAX_BARS_PER_TICKER = 12_500
 RETURN_DECIMALS = 10
-NEWEST_FIRST = "OVER (PARTITION BY ticker ORDER BY trade_date DESC)"
+# What a day's dividend takes off all earlier prices. One that is not below the previous close is an error.
+DIVIDEND_FACTOR = "if(0 < dividend AND dividend < previous_close, 1 - dividend / previous_close, 1)"
 
 
 def usable_bars(raw: DataFrame) -> DataFrame:
@@ -42,52 +38,70 @@ def usable_bars(raw: DataFrame) -> DataFrame:
 
 def stage_prices(raw: DataFrame) -> DataFrame:
     """The best usable bar of each ticker and day."""
-    return best_row(usable_bars(raw), BAR_KEY, [F.desc_nulls_last(name) for name in BAR_PREFERENCE])
+    return best_row(usable_bars(raw), BAR_KEY, _best_first(ALL_COLUMNS))
 
 
-def stage_series(raw: DataFrame, through: str = "split_ratio") -> DataFrame:
+def stage_series(raw: DataFrame, columns: list[str] = CORE_COLUMNS) -> DataFrame:
     """Staged bars, laid out so that windows per ticker need no further shuffle.
 
-    Only the columns of BAR_PREFERENCE up to `through` are read; later ones cannot change their values.
-    Repeats are rare, so they are dropped after the one shuffle by ticker. Only the bars of a ticker with
-    very many are first reduced in parallel.
+    Repeats are rare, so they are dropped after the one shuffle by ticker.
     """
-    columns = BAR_PREFERENCE[: BAR_PREFERENCE.index(through) + 1]
-    best_first = [F.desc_nulls_last(name) for name in columns]
-    bars, is_hot = raw.select(*BAR_KEY, *columns), is_hot_key(raw, "ticker", MAX_BARS_PER_TICKER)
-    thinned = best_row(usable_bars(bars.where(is_hot)), BAR_KEY, best_first)
-    bounded = usable_bars(bars.where(~is_hot)).unionByName(thinned)
-    day_above = F.lag("trade_date").over(Window.partitionBy("ticker").orderBy(F.desc("trade_date"), *best_first))
-    return bounded.withColumn("_day_above", day_above).where("NOT trade_date <=> _day_above").drop("_day_above")
+    bars = _bars_by_ticker(raw, columns)
+    marked = bars.withColumn("day_above", F.lag("trade_date").over(_newest_first(columns)))
+    return marked.where("trade_date IS DISTINCT FROM day_above").drop("day_above")
 
 
-def adjust_prices(staged: DataFrame, wanted: Column | None = None) -> DataFrame:
+def stage_key_bars(raw: DataFrame, days: Calendar = Calendar(())) -> DataFrame:
+    """The staged bars that it takes to adjust the closes of month ends and of some further `days`.
+
+    Those are the bars themselves, every bar with a dividend or a split, and the one before each dividend:
+    together about one in fifteen.
+    """
+    bars, newest_first = _bars_by_ticker(raw, CORE_COLUMNS), _newest_first(CORE_COLUMNS)
+    marked = bars.withColumns(
+        {
+            "day_above": F.lag("trade_date").over(newest_first),
+            "second_day_above": F.lag("trade_date", 2).over(newest_first),
+            "dividend_above": F.lag("dividend").over(newest_first),
+        }
+    )
+    ends_month = "day_above IS NULL OR day_above > last_day(trade_date)"
+    # If the next day has rival bars, the row above is the worst of them and tells nothing about the best.
+    may_precede_dividend = "dividend_above > 0 OR day_above = second_day_above"
+    is_needed = F.expr(f"{ends_month} OR {may_precede_dividend} OR dividend > 0 OR split_ratio > 0")
+    return (
+        marked.where("trade_date IS DISTINCT FROM day_above")
+        .where(is_needed | days.contains("trade_date"))
+        .selectExpr(*bars.columns)
+    )
+
+
+def adjust_prices(staged: DataFrame) -> DataFrame:
     """Add `ends_month`, which marks a ticker's last bar of a month, and two further closes.
 
     The adjusted close is as if every later dividend had been reinvested; closes already reflect splits.
     The nominal close undoes later splits, and is the price that a share count goes with.
-
-    If only some bars are `wanted`, the others are dropped early unless they have a dividend or a split.
     """
-    marked = staged.selectExpr(
-        "*",
-        f"coalesce(lag(trade_date) {NEWEST_FIRST} > last_day(trade_date), true) AS ends_month",
-        f"lead(close_price) {NEWEST_FIRST} AS previous_close",
-    )
-    if wanted is not None:
-        marked = marked.where(wanted | F.expr("dividend > 0 OR split_ratio > 0"))
-    later_days = Window.partitionBy("ticker").orderBy(F.desc("trade_date")).rowsBetween(Window.unboundedPreceding, -1)
-    day_factors = {
-        "later_dividends": "if(0 < dividend AND dividend < previous_close, 1 - dividend / previous_close, NULL)",
-        "later_splits": "if(split_ratio > 0, split_ratio, NULL)",
+    newest_first = _newest_first([])
+    later_days = newest_first.rowsBetween(Window.unboundedPreceding, -1)
+    neighbours = {
+        "next_date": F.lag("trade_date").over(newest_first),
+        "previous_close": F.lead("close_price").over(newest_first),
+    }
+    products = {
+        "later_dividends": F.product(F.expr(DIVIDEND_FACTOR)).over(later_days),
+        "later_splits": F.product(F.expr("if(split_ratio > 0, split_ratio, 1)")).over(later_days),
     }
-    products = {name: F.product(F.expr(factor)).over(later_days) for name, factor in day_factors.items()}
-    return marked.withColumns(products).selectExpr(
-        *staged.columns,
-        "ends_month",
-        "coalesce(later_dividends, 1) AS dividend_adjustment_factor",
-        "close_price * coalesce(later_dividends, 1) AS adjusted_close_price",
-        "close_price * coalesce(later_splits, 1) AS nominal_close_price",
+    return (
+        staged.withColumns(neighbours)
+        .withColumns(products)
+        .selectExpr(
+            *staged.columns,
+            "next_date IS NULL OR next_date > last_day(trade_date) AS ends_month",
+            "coalesce(later_dividends, 1) AS dividend_adjustment_factor",
+            "close_price * coalesce(later_dividends, 1) AS adjusted_close_price",
+            "close_price * coalesce(later_splits, 1) AS nominal_close_price",
+        )
     )
 
 
@@ -103,7 +117,7 @@ def simple_return(start: str, end: str) -> Column:
 
 def monthly_closes(raw: DataFrame) -> DataFrame:
     """Each ticker's own last adjusted close of every month in which it traded."""
-    month_ends = adjust_prices(stage_series(raw), F.col("ends_month")).where("ends_month")
+    month_ends = adjust_prices(stage_key_bars(raw)).where("ends_month")
     return month_ends.selectExpr(
         "ticker",
         "trunc(trade_date, 'month') AS price_month",
@@ -151,9 +165,8 @@ def market_days(raw: DataFrame) -> Calendar:
 def month_end_dates(raw: DataFrame, as_of: date) -> DataFrame:
     """The market's last trading day of every month that had ended by `as_of`."""
     finished = _with_close_and_volume(raw).where(F.col("trade_date") < as_of.replace(day=1))
-    return finished.groupBy(F.expr("trunc(trade_date, 'month') AS price_month")).agg(
-        F.expr("max(trade_date) AS rebalance_date")
-    )
+    price_month = F.trunc("trade_date", "month").alias("price_month")
+    return finished.groupBy(price_month).agg(F.max("trade_date").alias("rebalance_date"))
 
 
 def rebalance_dates(raw: DataFrame, as_of: date) -> Calendar:
@@ -162,3 +175,18 @@ def rebalance_dates(raw: DataFrame, as_of: date) -> Calendar:
 
 def _with_close_and_volume(raw: DataFrame) -> DataFrame:
     return raw.where(is_finite("close_price")).where("volume >= 0")
+
+
+def _bars_by_ticker(raw: DataFrame, columns: list[str]) -> DataFrame:
+    """Usable bars, shuffled by ticker. A hot ticker loses its repeats beforehand, in parallel."""
+    bars, is_hot = raw.selectExpr(*BAR_KEY, *columns), is_hot_key(raw, "ticker", MAX_BARS_PER_TICKER)
+    thinned = best_row(usable_bars(bars.where(is_hot)), BAR_KEY, _best_first(columns))
+    return spread(usable_bars(bars.where(~is_hot)).unionByName(thinned), "ticker")
+
+
+def _best_first(columns: list[str]) -> list[Column]:
+    return [F.desc_nulls_last(name) for name in columns]
+
+
+def _newest_first(columns: list[str]) -> WindowSpec:
+    return Window.partitionBy("ticker").orderBy(*_best_first(["trade_date", *columns]))

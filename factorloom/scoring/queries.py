@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from factorloom.policy import Policy
 from factorloom.scoring import factors, prices
 from factorloom.scoring.facts import first_reported, restatements, stage_facts
 from factorloom.scoring.panel import Layers, derive_panel
-from factorloom.scoring.scores import PILLAR_FACTORS, pillar_score, pillar_table
+from factorloom.scoring.scores import SINGLE_FACTOR_PILLARS, VALUE_PILLAR, Pillar, with_pillars
 from factorloom.sources.landing import Landing
 from factorloom.sources.warehouse import Warehouse
 from factorloom.vocabulary import PANEL_KEY
@@ -130,14 +131,18 @@ def ev_sales_factor(spark: SparkSession, data_dir: str, policy: Policy = Policy(
 
 def value_pillar(spark: SparkSession, data_dir: str, policy: Policy = Policy()) -> DataFrame:
     """The mean of the cash-flow yield and dilution scores, where both exist."""
-    return pillar_table(derive_panel(Warehouse.scratch(spark, data_dir), policy, PILLAR_FACTORS["value"]), "value")
+    return VALUE_PILLAR.table(_pillar_panel(spark, data_dir, policy, [VALUE_PILLAR]))
 
 
 def single_factor_pillars(spark: SparkSession, data_dir: str, policy: Policy = Policy()) -> DataFrame:
     """The growth, momentum and quality pillars, each of which is the score of one factor."""
-    pillars = {pillar: members[0] for pillar, members in PILLAR_FACTORS.items() if len(members) == 1}
-    panel = derive_panel(Warehouse.scratch(spark, data_dir), policy, list(pillars.values()))
-    return panel.select(*PANEL_KEY, "sector", *map(pillar_score, pillars))
+    panel = _pillar_panel(spark, data_dir, policy, SINGLE_FACTOR_PILLARS)
+    return panel.select(*PANEL_KEY, "sector", *(pillar.score for pillar in SINGLE_FACTOR_PILLARS))
+
+
+def _pillar_panel(spark: SparkSession, data_dir: str, policy: Policy, pillars: Sequence[Pillar]) -> DataFrame:
+    needed = [factor for pillar in pillars for factor in pillar.factors]
+    return with_pillars(derive_panel(Warehouse.scratch(spark, data_dir), policy, needed), pillars)
 
 
 def _factor_table(spark: SparkSession, data_dir: str, policy: Policy, factor: factors.Factor) -> DataFrame:

@@ -2,44 +2,62 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from collections.abc import Sequence
+from dataclasses import dataclass
 
-from factorloom.scoring.factors import EARNINGS_GROWTH, FCF_YIELD, GROWTH, MOMENTUM, SBC
+from pyspark.sql import DataFrame
+
+from factorloom.scoring.factors import EARNINGS_GROWTH, FCF_YIELD, GROWTH, MOMENTUM, SBC, Factor
 from factorloom.vocabulary import GRID_COLUMNS, PANEL_KEY, PILLARS
 
-# Each pillar is the mean of its factors' z-scores.
-PILLAR_FACTORS = {
-    "value": (FCF_YIELD, SBC),
-    "growth": (GROWTH,),
-    "momentum": (MOMENTUM,),
-    "quality": (EARNINGS_GROWTH,),
-}
 COMPOSITE_COLUMNS = [*GRID_COLUMNS, *PILLARS, "available_pillar_count", "composite_score", "is_score_eligible"]
-PILLAR_COUNT = " + ".join(f"int({pillar} IS NOT NULL)" for pillar in PILLARS)
+PILLAR_COUNT = f"({' + '.join(f'int({pillar} IS NOT NULL)' for pillar in PILLARS)})"
+PILLAR_MEAN = f"(({' + '.join(PILLARS)}) / {len(PILLARS)})"
+HAS_ALL_PILLARS = f"({PILLAR_COUNT} = {len(PILLARS)})"
+
+
+@dataclass(frozen=True)
+class Pillar:
+    """The mean of some factors' z-scores."""
+
+    name: str
+    factors: tuple[Factor, ...]
+
+    @property
+    def score(self) -> str:
+        return f"{self.name}_score"
 
+    @property
+    def formula(self) -> str:
+        return f"(({' + '.join(factor.zscore for factor in self.factors)}) / {len(self.factors)})"
 
-def pillar_score(pillar: str) -> Column:
-    """The score of one of the PILLAR_FACTORS, on a panel that has its factors."""
-    zscores = [factor.zscore for factor in PILLAR_FACTORS[pillar]]
-    return F.expr(f"({' + '.join(zscores)}) / {len(zscores)} AS {pillar}_score")
+    @property
+    def table_name(self) -> str:
+        return f"{self.name}_pillar"
 
+    def table(self, scored: DataFrame) -> DataFrame:
+        return scored.selectExpr(*PANEL_KEY, "sector", *(factor.zscore for factor in self.factors), self.score)
 
-def pillar_table(panel: DataFrame, pillar: str) -> DataFrame:
-    return panel.select(*PANEL_KEY, "sector", *(f.zscore for f in PILLAR_FACTORS[pillar]), pillar_score(pillar))
+
+VALUE_PILLAR = Pillar("value", (FCF_YIELD, SBC))
+SINGLE_FACTOR_PILLARS = (
+    Pillar("growth", (GROWTH,)),
+    Pillar("momentum", (MOMENTUM,)),
+    Pillar("quality", (EARNINGS_GROWTH,)),
+)
+ALL_PILLARS = (VALUE_PILLAR, *SINGLE_FACTOR_PILLARS)
+
+
+def with_pillars(panel: DataFrame, pillars: Sequence[Pillar]) -> DataFrame:
+    """Add the scores of some pillars to a panel that has their factors."""
+    return panel.selectExpr("*", *(f"{pillar.formula} AS {pillar.score}" for pillar in pillars))
 
 
 def with_scores(panel: DataFrame) -> DataFrame:
     """Add the four pillars, how many of them exist, their equally weighted composite and its eligibility."""
-    return panel.select("*", *map(pillar_score, PILLAR_FACTORS)).selectExpr(
+    return with_pillars(panel, ALL_PILLARS).selectExpr(
         "*",
         f"{PILLAR_COUNT} AS available_pillar_count",
-        f"({' + '.join(PILLARS)}) / {len(PILLARS)} AS composite_score",
-        f"{PILLAR_COUNT} = {len(PILLARS)} AS is_score_eligible",
+        f"{PILLAR_MEAN} AS composite_score",
+        f"{HAS_ALL_PILLARS} AS is_score_eligible",
     )
-
-
-def score_tables(scored: DataFrame) -> dict[str, DataFrame]:
-    """The four pillar tables and the composite, by table name."""
-    tables = {f"{pillar}_pillar": pillar_table(scored, pillar) for pillar in PILLAR_FACTORS}
-    return {**tables, "composite": scored.select(*COMPOSITE_COLUMNS)}

@@ -31,6 +31,11 @@ class Landing:
             return small_table(self.spark, [], schema)
         return parquet.read_parquet(schema)
 
+    def read_for_parsing(self, table: str) -> DataFrame:
+        """A table of text, on every core. Text compresses so well that a few small files can mean much work."""
+        rows, cores = self.read(table), self.spark.sparkContext.defaultParallelism
+        return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+
     def read_as_delivered(self, table: str) -> DataFrame:
         """The table under its files' own schema, for checks that must notice a missing or mistyped column."""
         return self.spark.read.parquet((self.folder / f"{table}.parquet").path)

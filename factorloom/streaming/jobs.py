@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.ingestion.filings import flatten_documents
-from factorloom.operators.joins import best_row, broadcast_if_small, with_keys
+from factorloom.operators.joins import best_row, broadcast_if_small, spread, with_keys
 from factorloom.operators.versions import capture_sequence, change_log, versions
 from factorloom.scoring.facts import FIGURE_KEY, first_reported, stage_facts
 from factorloom.scoring.prices import usable_bars
@@ -74,7 +74,7 @@ def follow_documents(warehouse: Warehouse, files_per_batch: int | None = None) -
     receipts = KeyedTable(folder / "receipts", ["cik", "fetched_at"])
 
     def load(documents: DataFrame) -> None:
-        documents = documents.dropDuplicates(receipts.key)
+        documents = spread(documents, *receipts.key).dropDuplicates(receipts.key)
         facts = checkpoint(flatten_documents(documents, keep=["fetched_at"]))
         counts = facts.groupBy(*receipts.key).agg(F.count("*").alias("fact_count"))
         receipts.upsert(documents.select(*receipts.key).join(counts, receipts.key, "left").fillna(0))

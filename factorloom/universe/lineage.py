@@ -33,6 +33,6 @@ def issuer_families(*tables: DataFrame) -> DataFrame:
         .selectExpr("ticker", "coalesce(root, ticker) AS family_id", "anchored_issuers")
     )
     sizes = members.groupBy("family_id").agg(
-        F.expr("count(*) AS ticker_count"), F.expr("sum(anchored_issuers) AS issuer_count")
+        F.count("*").alias("ticker_count"), F.sum("anchored_issuers").alias("issuer_count")
     )
     return members.join(checkpoint(sizes), "family_id").select("ticker", "family_id", "ticker_count", "issuer_count")

@@ -12,7 +12,7 @@ from factorloom import Policy, Warehouse
 from factorloom.errors import GateError, RefusedError
 from factorloom.plans.score_build import promote, run_score_build
 from factorloom.quality import build_checks
-from factorloom.quality.gates import BUILD_GATES, GateReport, build_violations, run_gates
+from factorloom.quality.gates import BUILD_GATES, GateReport, checks_of_build, run_gates
 from factorloom.scoring.build import Build
 from tests.comparison import assert_rows
 
@@ -98,7 +98,7 @@ def test_every_gate_runs_and_a_failed_build_is_not_put_into_service(warehouse, b
     faulty.tables["first_reported_facts"] = build["first_reported_facts"].withColumn("is_annual", F.lit(True))
     faulty = replace(faulty, folder=warehouse.builds.new_child())
 
-    report = run_gates(faulty.folder, BUILD_GATES, build_violations(faulty))
+    report = run_gates(faulty.folder, BUILD_GATES, checks_of_build(faulty))
     assert report.with_status("error") == ["annual_facts", "grid", "score_keys"]
     assert report.counts["annual_facts"] == build["first_reported_facts"].where("NOT is_annual").count()
     assert report.counts["score_keys"] > build["grid"].count()

@@ -17,6 +17,7 @@ from factorloom.operators.correlation import spearman
 from factorloom.operators.intervals import flag_clashes, inside_windows, outside_windows
 from factorloom.operators.normalise import sector_zscores
 from factorloom.operators.ranking import describe, tile, with_rank, with_row_number
+from factorloom.operators.reconcile import KEYS, checksums, key_differences, value_differences
 from factorloom.operators.rolling import with_trailing_sums
 from tests.comparison import assert_rows
 from tests.landing import frame
@@ -204,10 +205,19 @@ def test_hot_keys_are_listed_or_else_all_keys_count_as_hot(spark):
     assert many.where(joins.is_hot_key(many, "key", 1)).count() == many.count()
 
 
-def test_lining_up_never_multiplies_repeated_keys(spark):
-    tables = {
-        "a": frame(spark, "key int, x int", [(1, 10), (2, 20), (2, 21)]),
-        "b": frame(spark, "key int, x int", [(2, 5), (2, 5), (3, None)]),
-    }
-    lined_up = joins.line_up(tables, ["key"]).select("key", "a_rows", "a.x", "b_rows", "b.x")
-    assert_rows(lined_up, [(1, 1, 10, 0, None), (2, 2, 21, 2, 5), (3, 0, None, 1, None)])
+def test_checksums_ignore_order_but_notice_moved_values_and_repeats(spark):
+    def sums(rows):
+        return checksums(frame(spark, "key int, x double", rows).repartition(3), ["key"], [KEYS, "x"])
+
+    rows = [(1, 10.0), (2, None), (3, nan)]
+    original, swapped = sums(rows), sums([(1, None), (2, 10.0), (3, nan)])
+    assert sums(rows[::-1]) == original
+    assert swapped[KEYS] == original[KEYS] and swapped["x"] != original["x"]
+    assert sums(rows + rows[:1] * 2)[KEYS] != original[KEYS]
+
+
+def test_comparing_tables_never_multiplies_repeated_keys(spark):
+    source = frame(spark, "key int, x int", [(1, 10), (2, 20), (2, 21), (4, None), (5, None)])
+    copy = frame(spark, "key int, x int", [(2, 5), (2, 5), (3, None), (4, None), (5, 0)])
+    assert_rows(key_differences(copy, source, ["key"]), [(1, "missing_key"), (2, "repeated_key"), (3, "extra_key")])
+    assert_rows(value_differences(copy, source, ["key"], "x"), [(2,), (5,)])

@@ -4,7 +4,6 @@ from datetime import date
 from math import inf, nan
 
 import pytest
-from pyspark.sql import functions as F
 
 from factorloom.scoring import prices
 from factorloom.sources.schemas import DAILY_PRICES
@@ -54,11 +53,18 @@ def test_neither_thinning_hot_tickers_nor_skipping_bars_changes_a_price(spark, m
     raw = frame(spark, DAILY_PRICES, messy_tables["daily_prices"][:8000])
     plain = prices.adjust_prices(prices.stage_prices(raw)).where("ends_month")
     monkeypatch.setattr(prices, "MAX_BARS_PER_TICKER", 190)
-    lean = prices.adjust_prices(prices.stage_series(raw), F.col("ends_month")).where("ends_month")
+    lean = prices.adjust_prices(prices.stage_key_bars(raw)).where("ends_month")
     assert "Union" in lean._jdf.queryExecution().executedPlan().toString()
     assert_rows(lean, plain.select(*lean.columns))
 
 
+def test_the_close_before_a_dividend_is_kept_when_a_rival_bar_lacks_the_dividend(spark):
+    rivals = [bar("02-05", 9.0, dividend=2.0), bar("02-05", 9.0, volume=1)]
+    raw = frame(spark, DAILY_PRICES, [bar("01-31", 40.0), bar("02-03", 5.0), bar("02-04", 8.0), *rivals])
+    adjusted = prices.adjust_prices(prices.stage_key_bars(raw)).select("trade_date", "adjusted_close_price")
+    assert_rows(adjusted, [("2025-01-31", 30.0), ("2025-02-04", 6.0), ("2025-02-05", 9.0)])
+
+
 def test_rebalance_dates_are_the_markets_last_days_of_finished_months(spark):
     bars = [bar("01-30", 1.0), bar("01-31", 1.0, "BBB"), bar("02-27", 1.0), bar("02-28", None), bar("03-14", 1.0)]
     calendar = prices.rebalance_dates(frame(spark, DAILY_PRICES, bars), date(2025, 3, 31))

@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from factorloom.backtest.returns import NEGLIGIBLE, QUINTILES
+from factorloom.backtest.returns import QUINTILES
+from factorloom.functions import named
 from factorloom.functions.numbers import percent
 from factorloom.functions.rules import first_match
 from factorloom.operators.calendar import broadcast_by_date
 
 PORTFOLIO = ["rebalance_date", "quintile"]
-STRATEGY = ["quintile", "cost_bps"]
 COST_BPS = (0, 5, 10, 20)
-PERIODS_PER_YEAR = 12
 PORTFOLIO_STATUSES = {"pending": "is_pending", "complete": "priced_count = position_count"}
 
 
@@ -22,32 +21,22 @@ def positions(returns: DataFrame) -> DataFrame:
     return returns.where("horizon_months = 1 AND quintile IS NOT NULL")
 
 
-def _totals(positions: DataFrame) -> DataFrame:
-    """One row per date and quintile."""
-    return positions.groupBy(*PORTFOLIO).agg(
-        F.count("*").alias("position_count"),
-        F.count("forward_return").alias("priced_count"),
-        F.sum("forward_return").alias("return_sum"),
-        F.expr("any(status = 'pending') AS is_pending"),
-    )
-
-
 def gross_returns(positions: DataFrame) -> DataFrame:
     """Per date: each quintile, 'ALL' of them, and the 'SPREAD' of the top one over the bottom one."""
 
-    def mean_of(quintile: int) -> str:
-        return f"max(if(quintile = {quintile}, try_divide(return_sum, priced_count), NULL))"
+    def mean_of(quintile: int) -> Column:
+        return F.max(F.when(F.col("quintile") == quintile, F.try_divide("return_sum", "priced_count")))
 
-    member_of = f"array_compact(array('Q' || quintile, 'ALL', if(quintile IN (1, {QUINTILES}), 'SPREAD', NULL)))"
-    spread, mean = f"{mean_of(QUINTILES)} - {mean_of(1)}", "try_divide(sum(return_sum), sum(priced_count))"
+    member_of = F.expr(f"array('Q' || quintile, 'ALL', if(quintile IN (1, {QUINTILES}), 'SPREAD', NULL))")
+    spread, mean = mean_of(QUINTILES) - mean_of(1), F.try_divide(F.sum("return_sum"), F.sum("priced_count"))
     return (
         _totals(positions)
-        .selectExpr("*", f"explode({member_of}) AS portfolio")
+        .withColumn("portfolio", F.explode(F.array_compact(member_of)))
         .groupBy("rebalance_date", "portfolio")
         .agg(
             F.sum("position_count").alias("position_count"),
             F.sum("priced_count").alias("priced_count"),
-            F.expr(f"if(portfolio = 'SPREAD', {spread}, {mean}) AS gross_return"),
+            F.when(F.col("portfolio") == "SPREAD", spread).otherwise(mean).alias("gross_return"),
             F.bool_or("is_pending").alias("is_pending"),
         )
         .withColumn("status", first_match(PORTFOLIO_STATUSES, "partial"))
@@ -56,34 +45,17 @@ def gross_returns(positions: DataFrame) -> DataFrame:
 
 
 def net_returns(positions: DataFrame) -> DataFrame:
-    """Per date, quintile and cost: the weight traded to restore equal weights, and the return after paying for it.
-
-    Each position books two entries: its target weight on its own date, and its drifted weight, negated, on
-    the next. What remains per ticker is the trade, so no date has to be joined to the one before. For the
-    drift alone, a position without a return keeps its value.
-    """
-    next_date = F.lead("rebalance_date").over(Window.partitionBy("quintile").orderBy("rebalance_date"))
-    totals = broadcast_by_date(_totals(positions).withColumn("next_date", next_date))
-    drifted = "try_divide(1 + coalesce(forward_return, 0), position_count + coalesce(return_sum, 0))"
-    traded = (
-        positions.join(totals, PORTFOLIO)
-        .selectExpr(
-            "quintile",
-            "ticker",
-            f"stack(2, rebalance_date, 1 / position_count, next_date, -{drifted}) AS (rebalance_date, weight)",
-        )
-        .groupBy(*PORTFOLIO, "ticker")
-        .agg(F.expr("abs(sum(weight)) AS trade"))
-        .groupBy(*PORTFOLIO)
-        .agg(F.sum("trade").alias("traded_weight"))
-    )
+    """Per date, quintile and cost: the weight traded to restore equal weights, and the return after paying for it."""
+    totals = _with_next_date(_totals(positions))
     return (
-        traded.join(totals, PORTFOLIO)
+        _traded_weights(positions.join(totals, PORTFOLIO))
+        .join(totals, PORTFOLIO)
         .select(
             *PORTFOLIO,
             F.explode(F.lit(list(COST_BPS))).alias("cost_bps"),
             first_match(PORTFOLIO_STATUSES, "partial").alias("status"),
-            F.expr("try_divide(return_sum, priced_count) AS gross_return"),
+            "priced_count",
+            F.try_divide("return_sum", "priced_count").alias("gross_return"),
             "traded_weight",
         )
         .selectExpr("*", "traded_weight / 2 AS one_way_turnover", "traded_weight * cost_bps / 10000 AS cost_return")
@@ -91,29 +63,23 @@ def net_returns(positions: DataFrame) -> DataFrame:
     )
 
 
-def against_benchmark(positions: DataFrame) -> DataFrame:
-    """Per quintile and cost, the net return in excess of holding all signals in equal weights at no cost.
+def transitions(signals: DataFrame) -> DataFrame:
+    """Per date, how many of the previous date's members of each quintile are now in each quintile.
 
-    That benchmark has the same members and weighting as the quintiles, so the excess is due to the score alone.
+    A null `previous_quintile` counts the newcomers, and a null `quintile` those that dropped out.
     """
-    benchmark = gross_returns(positions).where("portfolio = 'ALL'").select("rebalance_date", "gross_return")
+    held = signals.where("quintile IS NOT NULL")
+    next_dates = _with_next_date(held.select(*PORTFOLIO).distinct())
+    current = held.selectExpr("rebalance_date", "ticker", "quintile AS is_in")
+    carried = held.join(next_dates, PORTFOLIO).selectExpr("next_date AS rebalance_date", "ticker", "quintile AS was_in")
+    origin = Window.partitionBy("rebalance_date", "previous_quintile")
     return (
-        net_returns(positions)
-        .select("rebalance_date", *STRATEGY, "net_return")
-        .join(benchmark, "rebalance_date")
-        .withColumn("excess", F.expr("net_return - gross_return"))
-        .groupBy(*STRATEGY)
-        .agg(
-            F.count("excess").alias("period_count"),
-            F.expr(f"avg(excess) * {PERIODS_PER_YEAR} AS annual_excess_return"),
-            F.expr(f"stddev_samp(excess) * sqrt({PERIODS_PER_YEAR}) AS tracking_error"),
-            percent(f"count_if(excess > {NEGLIGIBLE})", "count(excess)").alias("winning_periods_pct"),
-        )
-        .selectExpr(
-            "* EXCEPT (winning_periods_pct)",
-            f"if(tracking_error >= {NEGLIGIBLE}, annual_excess_return / tracking_error, NULL) AS information_ratio",
-            "winning_periods_pct",
-        )
+        current.unionByName(carried.where("rebalance_date IS NOT NULL"), allowMissingColumns=True)
+        .groupBy("rebalance_date", "ticker")
+        .agg(F.max("was_in").alias("previous_quintile"), F.max("is_in").alias("quintile"))
+        .groupBy("rebalance_date", "previous_quintile", "quintile")
+        .agg(F.count("*").alias("ticker_count"))
+        .withColumn("pct_of_previous", percent("ticker_count", F.sum("ticker_count").over(origin)))
     )
 
 
@@ -122,48 +88,46 @@ def selection_effects(returns: DataFrame) -> DataFrame:
 
     Members are excluded for missing data, which is not random. This effect exists before any score is used.
     """
-    measures = []
-    for side, belongs in {"signal": "is_signal", "excluded": "is_signal IS NOT TRUE"}.items():
-        measures += [
-            f"count_if({belongs}) AS {side}_count",
-            f"count(forward_return) FILTER (WHERE {belongs}) AS {side}_priced_count",
-            f"avg(forward_return) FILTER (WHERE {belongs}) AS {side}_return",
-        ]
-    totals = returns.groupBy("rebalance_date").agg(*map(F.expr, measures), F.avg("forward_return").alias("overall"))
-    return totals.selectExpr("* EXCEPT (overall)", "signal_return - overall AS selection_effect")
-
-
-def with_equity(periods: DataFrame) -> DataFrame:
-    """Add `equity`, which starts at 1, and its `drawdown` from the peak; both null without a net return."""
-    so_far = Window.partitionBy(*STRATEGY).orderBy("rebalance_date")
-    equity = F.when(F.col("net_return").isNotNull(), F.product(F.expr("1 + net_return")).over(so_far))
-    peak = F.greatest(F.max("equity").over(so_far), F.lit(1.0))
-    return periods.withColumn("equity", equity).withColumn("drawdown", F.col("equity") / peak - 1)
-
-
-def performance_summary(periods: DataFrame) -> DataFrame:
-    """Per quintile and cost, over the periods with a net return. The Sharpe ratio has no risk-free rate."""
+    is_signal = F.expr("is_signal IS TRUE")
+    measures = {}
+    for side, belongs in {"signal": is_signal, "excluded": ~is_signal}.items():
+        earned = F.when(belongs, F.col("forward_return"))
+        measures[f"{side}_count"] = F.count_if(belongs)
+        measures[f"{side}_priced_count"] = F.count(earned)
+        measures[f"{side}_return"] = F.avg(earned)
+    measures["selection_effect"] = measures["signal_return"] - F.avg("forward_return")
+    return returns.groupBy("rebalance_date").agg(*named(measures))
+
+
+def _totals(positions: DataFrame) -> DataFrame:
+    """One row per date and quintile."""
+    return positions.groupBy(*PORTFOLIO).agg(
+        F.count("*").alias("position_count"),
+        F.count("forward_return").alias("priced_count"),
+        F.sum("forward_return").alias("return_sum"),
+        F.bool_or(F.col("status") == "pending").alias("is_pending"),
+    )
+
+
+def _with_next_date(portfolios: DataFrame) -> DataFrame:
+    """Add `next_date` to a table with one row per date and quintile, and make it a join side."""
+    next_date = F.lead("rebalance_date").over(Window.partitionBy("quintile").orderBy("rebalance_date"))
+    return broadcast_by_date(portfolios.withColumn("next_date", next_date))
+
+
+def _traded_weights(positions_with_totals: DataFrame) -> DataFrame:
+    """Per date and quintile, the sum of all purchases and sales as a share of the portfolio.
+
+    Each position books two entries: its target weight on its own date, and its drifted weight, negated, on
+    the next. What remains per ticker is the trade, so no date has to be joined to the one before. For the
+    drift alone, a position without a return keeps its value.
+    """
+    drifted = "try_divide(1 + coalesce(forward_return, 0), position_count + coalesce(return_sum, 0))"
+    entries = f"stack(2, rebalance_date, 1 / position_count, next_date, -{drifted}) AS (rebalance_date, weight)"
     return (
-        with_equity(periods)
-        .groupBy(*STRATEGY)
-        .agg(
-            F.count("net_return").alias("period_count"),
-            F.expr("count_if(net_return IS NOT NULL AND status = 'partial') AS partial_count"),
-            F.expr("max_by(equity, if(equity IS NULL, NULL, rebalance_date)) AS final_equity"),
-            F.expr(f"avg(net_return) * {PERIODS_PER_YEAR} AS annual_mean"),
-            F.expr(f"stddev_samp(net_return) * sqrt({PERIODS_PER_YEAR}) AS annual_volatility"),
-            F.min("drawdown").alias("max_drawdown"),
-            F.expr("avg(if(net_return IS NULL, NULL, one_way_turnover)) AS mean_turnover"),
-        )
-        .selectExpr(
-            *STRATEGY,
-            "period_count",
-            "partial_count",
-            "final_equity - 1 AS total_return",
-            f"if(final_equity > 0, pow(final_equity, {PERIODS_PER_YEAR} / period_count) - 1, NULL) AS annual_return",
-            "annual_volatility",
-            f"if(annual_volatility >= {NEGLIGIBLE}, annual_mean / annual_volatility, NULL) AS sharpe",
-            "max_drawdown",
-            "mean_turnover",
-        )
+        positions_with_totals.selectExpr("quintile", "ticker", entries)
+        .groupBy(*PORTFOLIO, "ticker")
+        .agg(F.abs(F.sum("weight")).alias("trade"))
+        .groupBy(*PORTFOLIO)
+        .agg(F.sum("trade").alias("traded_weight"))
     )

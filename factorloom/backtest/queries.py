@@ -7,10 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from factorloom.analytics.selection import filter_sectors, landed_records
-from factorloom.backtest import delistings, information, models, portfolios, returns
+from factorloom.backtest import delistings, information, models, performance, portfolios, returns
 from factorloom.backtest.returns import HORIZON_MONTHS, ONE_MONTH
 from factorloom.concurrency import run_together
 from factorloom.operators.calendar import Calendar
+from factorloom.scoring.prices import adjusted_closes
 from factorloom.sources.landing import Landing
 from factorloom.sources.scratch import checkpoint
 from factorloom.vocabulary import PANEL_KEY, PILLARS, SCORES
@@ -44,21 +45,34 @@ def quintile_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quintile_turnover_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each quintile's turnover from drifted weights, and its return after each trading cost."""
-    return portfolios.net_returns(checkpoint(_positions(spark, data_dir))).drop("status", "gross_return")
+    periods = portfolios.net_returns(checkpoint(_positions(spark, data_dir)))
+    return periods.drop("status", "priced_count", "gross_return")
 
 
 def quintile_equity_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each quintile's equity and drawdown at the end of every finished period, under each trading cost."""
     return (
-        portfolios.with_equity(portfolios.net_returns(checkpoint(_positions(spark, data_dir))))
+        performance.with_equity(portfolios.net_returns(checkpoint(_positions(spark, data_dir))))
         .where("equity IS NOT NULL")
-        .select("rebalance_date", *portfolios.STRATEGY, "net_return", "equity", "drawdown")
+        .select("rebalance_date", *performance.STRATEGY, "net_return", "equity", "drawdown")
     )
 
 
+def quintile_daily_equity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each quintile's equity and drawdown on every trading day, under each trading cost."""
+    closes = adjusted_closes(Landing(spark, data_dir).read("daily_prices"))
+    return performance.daily_equity(checkpoint(_positions(spark, data_dir)), closes)
+
+
+def quintile_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many signals stayed in their quintile, moved to another, entered or left from one period to the next."""
+    signals = returns.signals(Landing(spark, data_dir).read("signal_snapshot"))
+    return portfolios.transitions(checkpoint(returns.with_quintile(signals.select(*PANEL_KEY, "composite_score"))))
+
+
 def benchmark_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each quintile's excess return, tracking error and share of winning months against all signals."""
-    return portfolios.against_benchmark(checkpoint(_positions(spark, data_dir)))
+    return performance.against_benchmark(checkpoint(_positions(spark, data_dir)))
 
 
 def coverage_bias(spark: SparkSession, data_dir: str) -> DataFrame:

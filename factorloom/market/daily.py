@@ -1,4 +1,4 @@
-"""Daily measures: returns, breadth, beta and contributions to the index."""
+"""Daily measures: returns, their tails, breadth and beta."""
 
 from __future__ import annotations
 
@@ -64,29 +64,6 @@ def betas(returns: DataFrame) -> DataFrame:
     )
 
 
-def contributions(panel: DataFrame, returns: DataFrame) -> DataFrame:
-    """Each holding's part in the daily move of an index weighted by the previous month end's `market_cap`.
-
-    Weights stay fixed through the month. The weight of a member that does not trade goes to nobody else.
-    A ticker's weights travel as one row, so that the returns need no further shuffle.
-    """
-    holdings = panel.where("market_cap > 0")
-    total_per_date = holdings.groupBy("rebalance_date").agg(F.sum("market_cap").alias("total"))
-    next_month = F.add_months(F.trunc("rebalance_date", "month"), 1)
-    entries = F.collect_list(F.struct(next_month, F.col("market_cap") / F.col("total")))
-    weights = (
-        holdings.join(broadcast_by_date(total_per_date), "rebalance_date")
-        .groupBy("ticker")
-        .agg(F.map_from_entries(entries).alias("weight_by_month"))
-    )
-    return (
-        returns.join(weights, "ticker")
-        .withColumn("weight", F.try_element_at("weight_by_month", F.trunc("trade_date", "month")))
-        .where("weight IS NOT NULL")
-        .selectExpr("trade_date", "ticker", "weight", "daily_return", "weight * daily_return AS contribution")
-    )
-
-
 def return_tails(staged: DataFrame) -> DataFrame:
     """Per month, the number of unadjusted daily returns and estimates of their median and tails.
 

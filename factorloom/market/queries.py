@@ -4,17 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from factorloom.market import daily, filings
+from factorloom.concurrency import run_together
+from factorloom.market import daily, filings, index
 from factorloom.policy import Policy
 from factorloom.scoring.factors import MARKET_CAP
-from factorloom.scoring.facts import first_reported_values
+from factorloom.scoring.facts import first_reported_values, stage_facts
 from factorloom.scoring.grid import admitted_windows
 from factorloom.scoring.panel import derive_panel
-from factorloom.scoring.prices import CLOSE_COLUMNS, adjusted_closes, stage_series
+from factorloom.scoring.prices import CLOSE_COLUMNS, adjusted_closes, market_days, stage_series
 from factorloom.sources.landing import Landing
-from factorloom.sources.scratch import checkpoint
 from factorloom.sources.warehouse import Warehouse
-from factorloom.vocabulary import PANEL_KEY
 
 
 def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,9 +31,16 @@ def rolling_beta(spark: SparkSession, data_dir: str) -> DataFrame:
 def index_contribution(spark: SparkSession, data_dir: str, policy: Policy = Policy()) -> DataFrame:
     """Each member's part in every daily move of the value-weighted index."""
     warehouse = Warehouse.scratch(spark, data_dir)
-    panel = derive_panel(warehouse, policy, extra_inputs=["shares", MARKET_CAP])
-    returns = daily.daily_returns(stage_series(warehouse.prices.read()))
-    return daily.contributions(checkpoint(panel.select(*PANEL_KEY, "market_cap")), returns)
+    holdings, returns = _holdings_and_returns(warehouse, policy)
+    return index.contributions(holdings, returns)
+
+
+def earnings_overlay(spark: SparkSession, data_dir: str, policy: Policy = Policy()) -> DataFrame:
+    """Each day's move of the index, and how much of it came from members that had just filed a report."""
+    warehouse = Warehouse.scratch(spark, data_dir)
+    holdings, returns = _holdings_and_returns(warehouse, policy)
+    reports = index.reporting_days(holdings, stage_facts(warehouse.facts.read()), market_days(warehouse.prices.read()))
+    return index.moves_by_cause(index.contributions(holdings, returns), reports)
 
 
 def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,3 +56,11 @@ def standardised_earnings_surprise(spark: SparkSession, data_dir: str) -> DataFr
 def approx_tag_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many issuers and figures use each accounting tag per year, which shows shifts between tags."""
     return filings.tag_usage(Landing(spark, data_dir).read("company_facts"))
+
+
+def _holdings_and_returns(warehouse: Warehouse, policy: Policy) -> list[DataFrame]:
+    return run_together(
+        warehouse.spark,
+        lambda: index.index_holdings(derive_panel(warehouse, policy, extra_inputs=["shares", MARKET_CAP])),
+        lambda: daily.daily_returns(stage_series(warehouse.prices.read())),
+    )

@@ -6,57 +6,63 @@ calendar bounds what one task sorts, and then swept in order.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-ENDLESS = "DATE'9999-12-31'"
-
-
-def _sweep(windows: DataFrame, key: str) -> DataFrame:
-    """Per key and start: how many windows begin, how far they and all earlier ones reach, the next start."""
-    starts = windows.groupBy(F.col(key).alias("_key"), F.col("valid_from").alias("_start")).agg(
-        F.count("*").alias("_copies"), F.expr(f"max(coalesce(valid_to, {ENDLESS})) AS _end")
-    )
-    in_order = Window.partitionBy("_key").orderBy("_start")
-    return starts.withColumns(
-        {
-            "_earlier_end": F.max("_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1)),
-            "_next_start": F.lead("_start").over(in_order),
-        }
-    )
+# An open end lies beyond every date, also beyond 9999-12-31, which hand-kept files like to use.
+WINDOW_END = f"coalesce(valid_to, date_from_unix_date({2**31 - 1}))"
 
 
 def flag_clashes(windows: DataFrame, key: str, comparable: Column) -> DataFrame:
     """Add `repeats_start`, `overlaps_earlier` and `overlaps_later`, judged among the `comparable` rows.
 
-    A flag is true when it applies, else false or null. Windows that only touch do not overlap.
+    A flag is true when it applies, else false or null. Windows that only touch do not overlap. Only the
+    starts that clash are joined back, and they are usually few enough for Spark to broadcast.
     """
-    sweep = _sweep(windows.where(comparable), key)
+    clashes = _sweep(windows.where(comparable), key).where("_copies > 1 OR _earlier_end > _start OR _next_start < _end")
     same_start = comparable & F.expr(f"{key} = _key AND valid_from = _start")
-    return windows.join(sweep, same_start, "left").selectExpr(
+    return windows.join(clashes, same_start, "left").selectExpr(
         *windows.columns,
         "_copies > 1 AS repeats_start",
         "_earlier_end > valid_from AS overlaps_earlier",
-        f"_next_start < coalesce(valid_to, {ENDLESS}) AS overlaps_later",
+        f"_next_start < {WINDOW_END} AS overlaps_later",
     )
 
 
 def inside_windows(rows: DataFrame, windows: DataFrame, key: str, day: str) -> DataFrame:
     """The rows whose day lies in a window of their key, once each."""
-    return _filter_by_windows(rows, windows, key, day, "left_semi")
+    return rows.join(_spans(windows, key), _is_in_span(key, day), "left_semi")
 
 
 def outside_windows(rows: DataFrame, windows: DataFrame, key: str, day: str) -> DataFrame:
     """The rows whose day lies in no window of their key."""
-    return _filter_by_windows(rows, windows, key, day, "left_anti")
+    return rows.join(_spans(windows, key), _is_in_span(key, day), "left_anti")
+
+
+def _in_order() -> WindowSpec:
+    return Window.partitionBy("_key").orderBy("_start")
 
 
-def _filter_by_windows(rows: DataFrame, windows: DataFrame, key: str, day: str, how: str) -> DataFrame:
-    sweep = _sweep(windows.where(f"valid_from < coalesce(valid_to, {ENDLESS})"), key)
-    span_start = "max(if(_start <= _earlier_end, NULL, _start)) OVER (PARTITION BY _key ORDER BY _start)"
-    spans = (
-        sweep.selectExpr("_key", "_end", f"{span_start} AS _span_start")
+def _sweep(windows: DataFrame, key: str) -> DataFrame:
+    """Per key and start: how many windows begin, how far they and all earlier ones reach, the next start."""
+    earlier = _in_order().rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        windows.groupBy(F.col(key).alias("_key"), F.col("valid_from").alias("_start"))
+        .agg(F.count("*").alias("_copies"), F.max(F.expr(WINDOW_END)).alias("_end"))
+        .withColumns({"_earlier_end": F.max("_end").over(earlier), "_next_start": F.lead("_start").over(_in_order())})
+    )
+
+
+def _spans(windows: DataFrame, key: str) -> DataFrame:
+    """Each key's windows, merged wherever they overlap or touch."""
+    start_after_gap = F.expr("if(_start <= _earlier_end, NULL, _start)")
+    return (
+        _sweep(windows.where(f"valid_from < {WINDOW_END}"), key)
+        .withColumn("_span_start", F.max(start_after_gap).over(_in_order()))
         .groupBy("_key", "_span_start")
         .agg(F.max("_end").alias("_span_end"))
     )
-    return rows.join(spans, F.expr(f"{key} = _key AND {day} >= _span_start AND {day} < _span_end"), how)
+
+
+def _is_in_span(key: str, day: str) -> Column:
+    return F.expr(f"{key} = _key AND {day} >= _span_start AND {day} < _span_end")

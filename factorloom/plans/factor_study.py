@@ -8,7 +8,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
-from factorloom.backtest import portfolios
+from factorloom.backtest import performance, portfolios
 from factorloom.backtest.information import rank_ics
 from factorloom.backtest.returns import GAPS, HORIZON_MONTHS, Quotes, forward_returns, signals, with_quintile
 from factorloom.concurrency import run_together
@@ -50,7 +50,7 @@ def run_factor_study(warehouse: Warehouse, records: DataFrame) -> Study:
 
     def write_portfolios(returns: DataFrame) -> None:
         periods = write("portfolio_periods", portfolios.net_returns(portfolios.positions(returns)))
-        write("summary", portfolios.performance_summary(periods))
+        write("summary", performance.summary(periods))
 
     holdings, quotes = run_together(
         warehouse.spark,

@@ -108,12 +108,10 @@ class KeyedTable(Table):
 
     An upsert writes only the new rows, as one more part, and a key is read from the last part that has it.
     So a refresh costs what it changes, without a folder per key. The `initial` rows stay where they are
-    and serve as the first part. Beyond MAX_PARTS, all parts but the first are folded into one.
+    and serve as the first part.
     """
 
-    def __init__(
-        self, folder: Location, key: Sequence[str], initial: Callable[[], DataFrame] | None = None
-    ) -> None:
+    def __init__(self, folder: Location, key: Sequence[str], initial: Callable[[], DataFrame] | None = None) -> None:
         super().__init__(folder, initial)
         self.key = list(key)
 
@@ -122,12 +120,23 @@ class KeyedTable(Table):
         version, schema = self._pointer.read(), rows.schema.toDDL()
         earlier = version["parts"] if version else [INITIAL_PART] if self._initial else []
         written = self._write_part(rows)
-        parts = [*earlier, written]
-        if len(parts) > MAX_PARTS:
-            parts = [parts[0], self._write_part(self._scan(parts[1:], schema))]
-        self._commit(parts, rows, {})
+        self._commit(self._fold([*earlier, written], schema), rows, {})
         return self._read_part(written, schema)
 
+    def _fold(self, parts: list[str], schema: str) -> list[str]:
+        """Keep reading cheap: rewrite the table once several changes outweigh it, and merge them once they are many."""
+        base, *changes = parts
+        if len(changes) < 2:
+            return parts
+        if self._count(changes, schema) > self._count([base], schema):
+            return [self._write_part(self._scan(parts, schema))]
+        if len(parts) > MAX_PARTS:
+            return [base, self._write_part(self._scan(changes, schema))]
+        return parts
+
+    def _count(self, parts: Sequence[str], schema: str) -> int:
+        return reduce(DataFrame.unionByName, (self._read_part(part, schema) for part in parts)).count()
+
     def _read_part(self, part: str, schema: str) -> DataFrame:
         return self._initial() if part == INITIAL_PART else (self.folder / part).read_parquet(schema)
 

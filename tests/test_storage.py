@@ -44,8 +44,9 @@ def test_a_failed_write_or_a_stop_before_the_switch_changes_nothing(spark, folde
     assert_rows(table.read(), [("a", 1)])
 
 
-def test_upserts_replace_whole_keys_also_after_parts_are_folded(spark, folder):
-    random, rows = Random(0), [("untouched", 0), ("a", 0), ("a", 0), (None, 0)]
+@pytest.mark.parametrize("untouched", [1, 100])
+def test_upserts_replace_whole_keys_also_after_parts_are_folded(spark, folder, untouched):
+    random, rows = Random(0), [*[("untouched", 0)] * untouched, ("a", 0), ("a", 0), (None, 0)]
     initial = frame(spark, PAIRS, rows)
     table = KeyedTable(folder, ["key"], lambda: initial)
     for step in range(1, MAX_PARTS + 3):
@@ -56,6 +57,14 @@ def test_upserts_replace_whole_keys_also_after_parts_are_folded(spark, folder):
     assert len(Pointer(folder).read()["parts"]) <= MAX_PARTS
 
 
+def test_refreshing_every_key_again_and_again_leaves_at_most_one_stale_copy_to_read(spark, folder):
+    table = KeyedTable(folder, ["key"])
+    for day in range(4):
+        table.upsert(frame(spark, PAIRS, [("a", day), ("b", day)]))
+        assert len(Pointer(folder).read()["parts"]) <= 2
+    assert_rows(table.read(), [("a", 3), ("b", 3)])
+
+
 def test_an_upsert_writes_only_what_it_changes(spark, folder):
     table = KeyedTable(folder, ["key"], lambda: spark.range(1000).selectExpr("string(id) AS key", "0 AS value"))
     table.upsert(frame(spark, PAIRS, [("7", 1)]))

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import combinations_with_replacement, pairwise, permutations
+from itertools import combinations_with_replacement, pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.analytics.selection import filter_sectors
@@ -56,7 +56,7 @@ def sector_medians(records: DataFrame) -> DataFrame:
 
 def score_matrix(long: DataFrame, rows: str, value: str) -> DataFrame:
     """Pivot a table with a `score_name` into one column per score. An absent cell is null, never 0."""
-    return long.groupBy(rows).agg(*(F.expr(f"max(if(score_name = '{s}', {value}, NULL)) AS {s}") for s in SCORES))
+    return long.groupBy(rows).pivot("score_name", SCORES).max(value)
 
 
 def latest_sector_matrix(records: DataFrame) -> DataFrame:
@@ -69,20 +69,23 @@ def latest_sector_matrix(records: DataFrame) -> DataFrame:
 def histogram(records: DataFrame, score: str = "composite_score") -> DataFrame:
     """Per period, the counts in equal bins over the score range, empty ones included. The top edge is inside."""
     width = 2 * SCORE_BOUND / HISTOGRAM_BINS
-    edges = [f"{-SCORE_BOUND + width * step:z.1f}D" for step in range(HISTOGRAM_BINS + 1)]
-    bins = (
-        f"struct({number} AS bin_no, {low} AS bin_low, {high} AS bin_high, "
-        f"count_if({score} >= {low} AND {score} {'<=' if number == HISTOGRAM_BINS else '<'} {high}) AS record_count)"
-        for number, (low, high) in enumerate(pairwise(edges), start=1)
-    )
-    counted = records.groupBy("rebalance_date").agg(F.expr(f"array({', '.join(bins)}) AS bins"))
-    return counted.selectExpr("rebalance_date", "inline(bins)")
+    edges = [round(width * step - SCORE_BOUND, 1) for step in range(HISTOGRAM_BINS + 1)]
+
+    def counted_bin(number: int, low: float, high: float) -> Column:
+        is_inside = f"{score} >= {low}D AND {score} {'<=' if number == HISTOGRAM_BINS else '<'} {high}D"
+        label = f"{number} AS bin_no, {low}D AS bin_low, {high}D AS bin_high"
+        return F.expr(f"struct({label}, count_if({is_inside}) AS record_count)")
+
+    bins = F.array(*(counted_bin(number, *pair) for number, pair in enumerate(pairwise(edges), start=1)))
+    return records.groupBy("rebalance_date").agg(bins.alias("bins")).select("rebalance_date", F.inline("bins"))
 
 
 def correlations(records: DataFrame) -> DataFrame:
     """Per period, the rank correlation of every two scores over the records in which both are finite."""
-    pairs = list(combinations_with_replacement(SCORES, 2))
-    orders = (f"struct({a} AS left_score, {b} AS right_score)" for a, b in permutations(["left", "right"]))
-    return spearman(records, ["rebalance_date"], "ticker", pairs).selectExpr(
-        "rebalance_date", f"inline(array_distinct(array({', '.join(orders)})))", "sample_count", "correlation"
-    )
+
+    def in_order(first: str, second: str) -> Column:
+        return F.struct(F.col(first).alias("left_score"), F.col(second).alias("right_score"))
+
+    half = spearman(records, ["rebalance_date"], "ticker", list(combinations_with_replacement(SCORES, 2)))
+    both_orders = F.array_distinct(F.array(in_order("left", "right"), in_order("right", "left")))
+    return half.select("rebalance_date", F.inline(both_orders), "sample_count", "correlation")

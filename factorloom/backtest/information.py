@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from factorloom.backtest.returns import NEGLIGIBLE, ONE_MONTH
+from factorloom.functions import named
 from factorloom.functions.numbers import all_finite
 from factorloom.operators.calendar import Calendar, broadcast_by_date
 from factorloom.operators.correlation import spearman
@@ -23,9 +24,7 @@ def rank_ics(
     """The rank correlation of each score with the forward return, per date, horizon and any `within` columns."""
     group = ["rebalance_date", *within]
     outcomes = {f"return_{months}": f"max(if(horizon_months = {months}, forward_return, NULL))" for months in horizons}
-    signals = returns.groupBy(*group, "ticker", *scores).agg(
-        *(F.expr(outcome).alias(name) for name, outcome in outcomes.items())
-    )
+    signals = returns.groupBy(*group, "ticker", *scores).agg(*named(outcomes))
     return spearman(signals, group, "ticker", list(product(scores, outcomes))).selectExpr(
         *group,
         "int(replace(right, 'return_')) AS horizon_months",
@@ -41,7 +40,7 @@ def decay(ics: DataFrame) -> DataFrame:
     return (
         ics.groupBy("score_name", "horizon_months")
         .agg(F.count("ic").alias("period_count"), F.avg("ic").alias("mean_ic"), F.stddev_samp("ic").alias("std_ic"))
-        .selectExpr("*", f"if(std_ic >= {NEGLIGIBLE}, mean_ic / std_ic, NULL) AS ic_ratio")
+        .withColumn("ic_ratio", F.when(F.col("std_ic") >= NEGLIGIBLE, F.try_divide("mean_ic", "std_ic")))
     )
 
 
@@ -52,13 +51,13 @@ def significance(ics: DataFrame, longest_horizon: int) -> DataFrame:
     autocovariances with falling weights (Newey and West, 1987). It needs more than h periods.
     """
     series = Window.partitionBy("score_name", "horizon_months")
-    deviation = F.col("deviation")
+    deviation, horizon = F.col("deviation"), F.col("horizon_months")
     neighbours = sum(
-        F.coalesce(F.lag(deviation, lag).over(series.orderBy("rebalance_date")), F.lit(0.0))
-        * F.greatest(1 - lag / F.col("horizon_months"), F.lit(0.0))
+        F.zeroifnull(F.lag(deviation, lag).over(series.orderBy("rebalance_date")))
+        * F.greatest(1 - lag / horizon, F.lit(0.0))
         for lag in range(1, longest_horizon)
     )
-    is_estimable = f"count(ic) > horizon_months AND sum(square) >= {NEGLIGIBLE}"
+    is_estimable = (F.count("ic") > horizon) & (F.sum("square") >= NEGLIGIBLE)
     return (
         ics.withColumn("deviation", F.col("ic") - F.avg("ic").over(series))
         .withColumn("square", deviation * (deviation + 2 * neighbours))
@@ -66,9 +65,9 @@ def significance(ics: DataFrame, longest_horizon: int) -> DataFrame:
         .agg(
             F.count("ic").alias("period_count"),
             F.avg("ic").alias("mean_ic"),
-            F.expr(f"if({is_estimable}, sqrt(sum(square)) / count(ic), NULL) AS standard_error"),
+            F.when(is_estimable, F.try_divide(F.sqrt(F.sum("square")), F.count("ic"))).alias("standard_error"),
         )
-        .selectExpr("*", "mean_ic / standard_error AS t_statistic")
+        .withColumn("t_statistic", F.try_divide("mean_ic", "standard_error"))
     )
 
 
@@ -78,35 +77,35 @@ def ic_weighted_scores(returns: DataFrame, signal_dates: Calendar) -> DataFrame:
     Only periods whose exit lies on or before a signal's date train its weights. Without TRAINING_PERIODS
     of them, or without any pillar that worked, the weights are equal.
     """
-    weights = {pillar: pillar.replace("_score", "_weight") for pillar in PILLARS}
-    total = " + ".join(f"strength.{pillar}" for pillar in PILLARS)
-    shares = (f"coalesce(try_divide(strength.{p}, {total}), {1 / len(PILLARS)}D) AS {w}" for p, w in weights.items())
-    score = F.expr(" + ".join(f"{weight} * {pillar}" for pillar, weight in weights.items()))
+    strengths = [F.col("strength")[pillar] for pillar in PILLARS]
+    total, equal_share = sum(strengths), F.lit(1 / len(PILLARS))
+    weights = {
+        pillar.replace("_score", "_weight"): F.coalesce(F.try_divide(strength, total), equal_share)
+        for pillar, strength in zip(PILLARS, strengths, strict=True)
+    }
+    score = sum(F.col(weight) * F.col(pillar) for weight, pillar in zip(weights, PILLARS, strict=True))
     return (
         returns.join(broadcast_by_date(_strength_per_date(returns, signal_dates)), "rebalance_date", "left")
-        .selectExpr("*", *shares)
-        .select(*PANEL_KEY, *weights.values(), F.when(all_finite(PILLARS), score).alias("weighted_score"))
+        .withColumns(weights)
+        .select(*PANEL_KEY, *weights, F.when(all_finite(PILLARS), score).alias("weighted_score"))
     )
 
 
 def _strength_per_date(returns: DataFrame, signal_dates: Calendar) -> DataFrame:
     """Each pillar's trailing mean coefficient, on the signal dates from one period's exit to the next one's."""
-    per_period = (
-        rank_ics(returns.where("exit_date IS NOT NULL"), PILLARS, ONE_MONTH, within=["exit_date"])
-        .groupBy("rebalance_date", "exit_date")
-        .agg(*(F.expr(f"max(if(score_name = '{pillar}', ic, NULL)) AS {pillar}") for pillar in PILLARS))
-    )
+    ics = rank_ics(returns.where("exit_date IS NOT NULL"), PILLARS, ONE_MONTH, within=["exit_date"])
+    one_row_per_period = ics.groupBy("rebalance_date", "exit_date").pivot("score_name", PILLARS).max("ic")
     in_order = Window.orderBy("rebalance_date")
     training = in_order.rowsBetween(1 - TRAINING_PERIODS, Window.currentRow)
     means = {pillar: F.avg(pillar).over(training) for pillar in PILLARS}
-    strengths = (F.when(mean >= NEGLIGIBLE, mean).otherwise(0.0).alias(pillar) for pillar, mean in means.items())
+    strengths = {pillar: F.when(mean >= NEGLIGIBLE, mean).otherwise(0.0) for pillar, mean in means.items()}
     return (
-        per_period.select(
+        one_row_per_period.select(
             "exit_date",
             F.lead("exit_date").over(in_order).alias("next_exit_date"),
             F.count("*").over(training).alias("periods"),
-            F.struct(*strengths).alias("strength"),
+            F.struct(*named(strengths)).alias("strength"),
         )
-        .where(f"periods = {TRAINING_PERIODS}")
+        .where(F.col("periods") == TRAINING_PERIODS)
         .select(F.explode(signal_dates.within("exit_date", "next_exit_date")).alias("rebalance_date"), "strength")
     )

@@ -39,7 +39,8 @@ STREAMS = {
 
 def main(arguments: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(arguments)
-    logging.basicConfig(format="%(levelname)s %(message)s")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         return 0 if args.command(args) else 1
     except RefusedError as reason:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.concurrency import run_together
+from factorloom.functions import named
 from factorloom.functions.parsing import parse_date, parse_integer, parse_number
 from factorloom.functions.rules import first_match
 from factorloom.functions.text import clean
@@ -36,47 +37,40 @@ def type_downloads(downloads: DataFrame) -> DataFrame:
 
 
 def truncation_guard(stored: DataFrame, downloads: DataFrame) -> DataFrame:
-    """Judge each downloaded ticker: 'empty', 'truncated' if it lacks a stored date, or 'accepted'.
+    """Grade each downloaded ticker: 'empty', 'truncated' if it lacks a stored date, or 'accepted'.
 
-    Vendors sometimes answer with a shortened history. Dates are packed into one bit each, 64 to a block,
-    before the shuffle, so comparing two histories moves a few numbers per ticker and year.
+    Vendors sometimes answer with a shortened history, which must not replace the full one.
     """
-
-    def day_bits(prices: DataFrame, side: str) -> DataFrame:
-        return prices.selectExpr(
-            "ticker",
-            "shiftright(unix_date(trade_date), 6) AS block",
-            f"shiftleft(1L, unix_date(trade_date) & 63) AS {side}",
-        )
-
-    blocks = (
-        day_bits(stored, "stored")
-        .unionByName(day_bits(downloads, "new").withColumn("offered", F.lit(True)), allowMissingColumns=True)
-        .groupBy("ticker", "block")
-        .agg(
-            F.expr("coalesce(bit_or(stored), 0) AS stored"),
-            F.expr("coalesce(bit_or(new), 0) AS new"),
-            F.bool_or("offered").alias("offered"),
-        )
-        .withColumn("lost", F.expr("stored & ~new"))
-    )
     first_lost_bit = "array_min(filter(sequence(0, 63), bit -> getbit(lost, bit) = 1))"
-    first_lost_date = f"if(lost = 0, NULL, date_from_unix_date(64 * block + {first_lost_bit}))"
+    measures = {
+        "new_dates": "sum(bit_count(new))",
+        "stored_dates": "sum(bit_count(stored))",
+        "lost_dates": "sum(bit_count(lost))",
+        "first_lost_date": f"min(if(lost = 0, NULL, date_from_unix_date(64 * block + {first_lost_bit})))",
+    }
     return (
-        blocks.groupBy("ticker")
-        .agg(
-            F.expr("sum(bit_count(new)) AS new_dates"),
-            F.expr("sum(bit_count(stored)) AS stored_dates"),
-            F.expr("sum(bit_count(lost)) AS lost_dates"),
-            F.expr(f"min({first_lost_date}) AS first_lost_date"),
-            F.bool_or("offered").alias("offered"),
-        )
+        _date_bits(stored, downloads)
+        .withColumn("lost", F.expr("stored & ~new"))
+        .groupBy("ticker")
+        .agg(*named(measures), F.bool_or("offered").alias("offered"))
         .where("offered")
         .drop("offered")
         .withColumn("status", first_match({"empty": "new_dates = 0", "truncated": "lost_dates > 0"}, "accepted"))
     )
 
 
+def _date_bits(stored: DataFrame, downloads: DataFrame) -> DataFrame:
+    """Per ticker and `block` of 64 days, one bit for each `stored` and each `new` date.
+
+    Dates are packed before the shuffle, so comparing two histories moves a few numbers per ticker and year.
+    """
+    block, bit = "shiftright(unix_date(trade_date), 6) AS block", "shiftleft(1L, unix_date(trade_date) & 63)"
+    old = stored.selectExpr("ticker", block, f"{bit} AS stored", "0L AS new", "false AS offered")
+    new = downloads.selectExpr("ticker", block, "0L AS stored", f"coalesce({bit}, 0) AS new", "true AS offered")
+    merged = {"stored": F.bit_or("stored"), "new": F.bit_or("new"), "offered": F.bool_or("offered")}
+    return old.unionByName(new).groupBy("ticker", "block").agg(*named(merged))
+
+
 def refresh_prices(warehouse: Warehouse, downloads: DataFrame) -> DataFrame:
     """Replace the stored history of every accepted ticker, report the others, and return the verdicts."""
     typed = type_downloads(downloads).drop("bad_field_count")

@@ -52,7 +52,7 @@ def source_quality_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sector_refresh_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each sector run succeeded for enough tickers to be written, and whether for all."""
-    return sectors.judge_runs(Landing(spark, data_dir).read("sector_fetches"))
+    return sectors.grade_runs(Landing(spark, data_dir).read("sector_fetches"))
 
 
 def sector_fetch_failures(spark: SparkSession, data_dir: str) -> DataFrame:

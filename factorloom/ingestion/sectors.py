@@ -28,7 +28,7 @@ def _request_outcomes(fetches: DataFrame) -> DataFrame:
     return (
         _clean(fetches)
         .groupBy("run_date", "ticker")
-        .agg(F.count("*").alias("attempts"), F.expr("count(sector) > 0 AS fetched"))
+        .agg(F.count("*").alias("attempts"), F.bool_or(F.isnotnull("sector")).alias("fetched"))
     )
 
 
@@ -37,7 +37,7 @@ def failed_requests(fetches: DataFrame) -> DataFrame:
     return _request_outcomes(fetches).where("NOT fetched").drop("fetched")
 
 
-def judge_runs(fetches: DataFrame) -> DataFrame:
+def grade_runs(fetches: DataFrame) -> DataFrame:
     """Per run, its ticker counts, whether it may be `written`, and whether it is `complete`.
 
     Many failures at once point to a vendor outage, and then the answers that did arrive are suspect too.
@@ -60,7 +60,7 @@ def upsert_sectors(stored: DataFrame | None, fetches: DataFrame) -> DataFrame:
 
     The latest answer wins, so any number of runs apply in one pass, and applying one again changes nothing.
     """
-    accepted_days = judge_runs(fetches).where("written").select("run_date")
+    accepted_days = grade_runs(fetches).where("written").select("run_date")
     answers = sector_answers(fetches).join(broadcast_by_date(accepted_days), "run_date", "left_semi")
     candidates = answers if stored is None else answers.unionByName(stored)
     latest = best_row(candidates, ["ticker"], [F.desc("fetched_at"), "sector", F.asc_nulls_last("industry")])
@@ -74,7 +74,7 @@ def refresh_sectors(warehouse: Warehouse) -> None:
     run_together(
         warehouse.spark,
         lambda: warehouse.sectors.replace(upsert_sectors(stored, fetches)),
-        lambda: warehouse.report("sector_runs", ["run_date"]).replace(judge_runs(fetches)),
+        lambda: warehouse.report("sector_runs", ["run_date"]).replace(grade_runs(fetches)),
         lambda: warehouse.report("sector_failures", ["run_date", "ticker"]).replace(failed_requests(fetches)),
     )
 

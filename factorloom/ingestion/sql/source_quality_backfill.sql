@@ -4,7 +4,7 @@ WITH issuers AS (
     FROM membership_history WHERE regexp_full_match(cik, '\d+')
 ),
 documents AS (SELECT cik, fetched_at, CASE WHEN json_valid(body) THEN body END AS body FROM fact_documents),
-judged AS (
+checked AS (
     SELECT cik, body,
         CASE WHEN fetched_at IS NULL THEN 'no_document'
             WHEN json_type(body) IS DISTINCT FROM 'OBJECT' THEN 'unreadable'
@@ -17,6 +17,6 @@ SELECT
     body ->> 'entityName' AS entity_name,
     coalesce(array_to_string(list_sort(json_keys(body, '$.facts')), ','), '') AS namespaces,
     fact_count
-FROM judged WHERE failure IS NULL
+FROM checked WHERE failure IS NULL
 UNION ALL
-SELECT cik, 'failed', failure, NULL, NULL, NULL FROM judged WHERE failure IS NOT NULL
+SELECT cik, 'failed', failure, NULL, NULL, NULL FROM checked WHERE failure IS NOT NULL

@@ -14,7 +14,7 @@ WINDOW_END = f"coalesce(valid_to, date_from_unix_date({2**31 - 1}))"
 
 
 def flag_clashes(windows: DataFrame, key: str, comparable: Column) -> DataFrame:
-    """Add `repeats_start`, `overlaps_earlier` and `overlaps_later`, judged among the `comparable` rows.
+    """Add `repeats_start`, `overlaps_earlier` and `overlaps_later`, found among the `comparable` rows.
 
     A flag is true when it applies, else false or null. Windows that only touch do not overlap. Only the
     starts that clash are joined back, and they are usually few enough for Spark to broadcast.

@@ -10,11 +10,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from factorloom.functions import named
+from factorloom.functions.rules import first_match
+
 
 def capture_sequence(captures: DataFrame) -> DataFrame:
     """One row per capture, with the times of the captures before and after it."""
     return (
-        captures.agg(F.expr("sort_array(collect_set(captured_at)) AS times"))
+        captures.agg(F.sort_array(F.collect_set("captured_at")).alias("times"))
         .selectExpr("times", "posexplode(times) AS (place, captured_at)")
         .selectExpr("captured_at", "get(times, place - 1) AS previous_at", "get(times, place + 1) AS next_at")
     )
@@ -39,6 +42,7 @@ def extend_versions(
 
 
 def _runs(captures: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:
+    """A run opens where the capture before has no equal row, and closes where the capture after has none."""
     in_order = Window.partitionBy(key).orderBy("captured_at")
     sighting = F.struct("captured_at", *attributes)
 
@@ -60,20 +64,12 @@ def _runs(captures: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame
 
 def change_log(history: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:
     """One row per key and time at which it `joined`, `left` or `changed`, with old and new attributes."""
-    edges = history.selectExpr(
-        key, *attributes, "stack(2, 'new', valid_from, 'old', valid_to) AS (side, changed_at)"
-    )
-    return (
-        edges.where("changed_at IS NOT NULL")
-        .groupBy(key, "changed_at")
-        .agg(
-            F.expr(
-                "CASE WHEN count(*) > 1 THEN 'changed' WHEN max(side) = 'new' THEN 'joined' ELSE 'left' END"
-            ).alias("change_type"),
-            *(
-                F.expr(f"max(if(side = '{side}', {name}, NULL)) AS {side}_{name}")
-                for side in ("old", "new")
-                for name in attributes
-            ),
-        )
-    )
+    edges = history.selectExpr(key, *attributes, "stack(2, 'new', valid_from, 'old', valid_to) AS (side, changed_at)")
+    change_type = first_match({"changed": "count(*) > 1", "joined": "max(side) = 'new'"}, "left")
+    old_and_new = {
+        f"{side}_{name}": F.max(F.when(F.col("side") == side, F.col(name)))
+        for side in ("old", "new")
+        for name in attributes
+    }
+    changes = edges.where("changed_at IS NOT NULL").groupBy(key, "changed_at")
+    return changes.agg(change_type.alias("change_type"), *named(old_and_new))

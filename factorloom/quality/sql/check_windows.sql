@@ -1,6 +1,6 @@
 -- uses: membership_timeline
 WITH sound AS (SELECT * FROM membership_timeline WHERE valid_from < coalesce(valid_to, 'infinity')),
-judged AS (
+checked AS (
     SELECT ticker, valid_from, valid_to, membership_quality,
         CASE WHEN valid_from IS NULL THEN 'missing_start'
             WHEN valid_to <= valid_from THEN 'empty_window'
@@ -12,4 +12,4 @@ judged AS (
             ) THEN 'overlap' END AS problem
     FROM membership_timeline w
 )
-SELECT * FROM judged WHERE problem IS NOT NULL
+SELECT * FROM checked WHERE problem IS NOT NULL

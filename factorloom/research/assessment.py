@@ -64,12 +64,14 @@ class Assessment:
 
 def assess(sample: DataFrame, limits: AgeLimits) -> Assessment:
     """Count integrity faults and membership labels over all dates, and factor statuses on the latest."""
-    statuses = ", ".join(f"'{name.removesuffix('_status')}', {name}" for name in STATUSES)
+    latest = latest_rows(sample, "rebalance_date")
+    statuses = latest.select(*(F.col(name).alias(name.removesuffix("_status")) for name in STATUSES))
+    repeated_keys = sample.groupBy(*PANEL_KEY).count().where("count > 1")
     mentions = (
-        sample.select(F.lit("checks").alias("section"), each_match(ROW_CHECKS).alias("item"))
-        .union(sample.groupBy(*PANEL_KEY).count().where("count > 1").selectExpr("'checks'", "'duplicate_keys'"))
-        .union(sample.selectExpr("'membership'", "membership_quality"))
-        .union(latest_rows(sample, "rebalance_date").selectExpr(f"stack({len(STATUSES)}, {statuses})"))
+        statuses.unpivot([], None, "section", "item")
+        .union(sample.select(F.lit("membership"), "membership_quality"))
+        .union(sample.select(F.lit("checks"), each_match(ROW_CHECKS)))
+        .union(repeated_keys.select(F.lit("checks"), F.lit("duplicate_keys")))
     )
     counts = {"checks": dict.fromkeys([*ROW_CHECKS, "duplicate_keys"], 0)}
     for section, item, count in mentions.groupBy("section", "item").count().collect():

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
@@ -21,6 +22,8 @@ from factorloom.sources.location import Location
 from factorloom.sources.tables import Pointer
 from factorloom.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 MANIFEST = "manifest.json"
 # Factor and score tables are much narrower than the panel, and would otherwise end up as many small files.
 PANEL_FILES_PER_TABLE_FILE = 4
@@ -67,6 +70,7 @@ class WrittenLayers(Layers):
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         self.tables[name] = (self.folder / name).write_parquet(rows)
+        log.info("build %s: wrote %s", self.folder.name, name)
         return self.tables[name]
 
     def membership(self) -> DataFrame:

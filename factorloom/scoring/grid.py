@@ -14,12 +14,12 @@ from factorloom.vocabulary import EFFECTIVE, GRID_COLUMNS, ISSUER_DATE, LIVE_OBS
 def admitted_windows(membership: DataFrame, allow_observed: bool) -> DataFrame:
     """The membership windows that count: those with true dates and, on request, observed ones."""
     labels = [EFFECTIVE, MONTHLY_OBSERVATION, LIVE_OBSERVATION] if allow_observed else [EFFECTIVE]
-    return membership.where(F.col("membership_quality").isin(labels)).where("ticker <> ''")
+    return membership.where(F.col("membership_quality").isin(labels))
 
 
 def members_by_date(windows: DataFrame, calendar: Calendar) -> DataFrame:
     """Put each window on the dates it covers. Where a ticker's windows overlap, the newest one speaks."""
-    dated = windows.withColumns(
+    dated = windows.where("ticker <> ''").withColumns(
         {"cik": blank_to_null("cik"), "rebalance_date": F.explode(calendar.within("valid_from", "valid_to"))}
     )
     key, identity = ["ticker", "rebalance_date"], ["cik", "membership_quality", "identifier_quality"]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from factorloom.sources.location import Location
 from factorloom.sources.schemas import LANDED_TABLES
@@ -34,7 +35,10 @@ class Landing:
     def read_for_parsing(self, table: str) -> DataFrame:
         """A table of text, on every core. Text compresses so well that a few small files can mean much work."""
         rows, cores = self.read(table), self.spark.sparkContext.defaultParallelism
-        return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+        if rows.rdd.getNumPartitions() >= cores:
+            return rows
+        place_in_files = F.hash("_metadata.file_name", "_metadata.row_index")
+        return rows.withColumn("_place", place_in_files).repartition(cores, "_place").drop("_place")
 
     def read_as_delivered(self, table: str) -> DataFrame:
         """The table under its files' own schema, for checks that must notice a missing or mistyped column."""

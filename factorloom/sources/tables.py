@@ -6,6 +6,7 @@ before the switch leaves the table as it was, and readers of the old version are
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from functools import reduce
 from typing import Any
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 from factorloom.operators.joins import broadcast_if_small, with_keys, without_keys
 from factorloom.sources.location import Location
 
+log = logging.getLogger(__name__)
+
 MAX_PARTS = 8
 INITIAL_PART = "initial"
 
@@ -35,6 +38,7 @@ class Pointer:
 
     def switch(self, record: dict[str, Any]) -> None:
         self._record(self._last_number() + 1).write_json(record)
+        log.info("a new version is in service: %s", self._records.path)
 
     def _last_number(self) -> int:
         stems = (name.removesuffix(".json") for name in self._records.child_names())

@@ -88,36 +88,44 @@ def follow_documents(warehouse: Warehouse, files_per_batch: int | None = None) -
 
 
 def follow_universe(warehouse: Warehouse, files_per_batch: int | None = None) -> Table:
-    """Maintain the log of joins, exits and changed identities.
-
-    The entries of a capture follow from that capture and the one before. So a batch, however late or
-    partial, works out again the entries of just the captures it touches and of their successors.
-    """
+    """Maintain the log of joins, exits and changed identities, however late or partial a capture arrives."""
     folder = warehouse.streams / "universe_changes"
     captures = KeyedTable(folder / "captures", ["captured_at"])
     log = Table(folder / "table")
 
-    def changes(rows: DataFrame) -> DataFrame:
-        return change_log(versions(rows, "ticker", IDENTITY), "ticker", sorted(IDENTITY))
-
     def merge(batch: DataFrame) -> None:
         if not log.exists():
-            log.replace(changes(captures.upsert(clean_captures(batch))))
+            log.replace(_changes(captures.upsert(clean_captures(batch))))
             return
         touched = broadcast_if_small(batch.select("captured_at").distinct())
-        captures.upsert(clean_captures(batch.unionByName(captures.read().join(touched, "captured_at", "left_semi"))))
-        known = captures.read()
-        neighbours = checkpoint(capture_sequence(known).join(touched, "captured_at", "left_semi"))
-        affected = broadcast_if_small(neighbours.selectExpr("explode(array(captured_at, next_at)) AS changed_at"))
-        needed = neighbours.selectExpr("explode(array(previous_at, captured_at, next_at)) AS captured_at")
-        fresh = changes(known.join(broadcast_if_small(needed), "captured_at", "left_semi"))
-        kept = log.read().join(affected, "changed_at", "left_anti")
-        log.replace(kept.unionByName(fresh.join(affected, "changed_at", "left_semi")).select(*fresh.columns))
+        arrived_before = captures.read().join(touched, "captured_at", "left_semi")
+        captures.upsert(clean_captures(batch.unionByName(arrived_before)))
+        log.replace(_corrected_log(log.read(), captures.read(), touched))
 
     _drain(warehouse.landing.stream("universe_captures", files_per_batch), folder, merge)
     return log
 
 
+def _changes(captures: DataFrame) -> DataFrame:
+    return change_log(versions(captures, "ticker", IDENTITY), "ticker", sorted(IDENTITY))
+
+
+def _corrected_log(log: DataFrame, captures: DataFrame, touched: DataFrame) -> DataFrame:
+    """The log with the entries of the `touched` captures and of their successors worked out again.
+
+    The entries of a capture follow from that capture and the one before, so no others can have changed.
+    """
+    neighbours = checkpoint(capture_sequence(captures).join(touched, "captured_at", "left_semi"))
+
+    def times(name: str, *columns: str) -> DataFrame:
+        return broadcast_if_small(neighbours.select(F.explode(F.array(*columns)).alias(name)))
+
+    needed = times("captured_at", "previous_at", "captured_at", "next_at")
+    affected = times("changed_at", "captured_at", "next_at")
+    fresh = _changes(captures.join(needed, "captured_at", "left_semi")).join(affected, "changed_at", "left_semi")
+    return log.join(affected, "changed_at", "left_anti").unionByName(fresh).select(*log.columns)
+
+
 def _drain(
     stream: DataFrame, folder: Location, apply: Callable[[DataFrame], object], output_mode: str = "append"
 ) -> None:

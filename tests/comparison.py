@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from datetime import date
 from pathlib import Path
 from typing import Any
@@ -55,6 +57,13 @@ def assert_matches_sql(result: DataFrame, folder: Path, sql: str) -> None:
         assert_rows(result, expected.fetchall())
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan, with every scan's columns and pushed filters in full."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def _sorted_rows(rows: DataFrame | Iterable[Sequence[Any]]) -> list[tuple[Any, ...]]:
     def order(row: tuple[Any, ...]) -> tuple[list[str], list[str]]:
         exact = [repr(value) for value in row if not isinstance(value, float)]

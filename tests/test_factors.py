@@ -14,7 +14,7 @@ from factorloom.research.diagnostics import STATUSES, status
 from factorloom.scoring import queries
 from factorloom.scoring.factors import COMPOSITE_CLUES, COMPOSITE_FACTORS, EV_SALES
 from factorloom.scoring.panel import derive_panel
-from factorloom.scoring.scores import with_scores
+from factorloom.scoring.scores import COMPOSITE_COLUMNS, with_scores
 from factorloom.vocabulary import Tag
 from tests.comparison import assert_rows
 from tests.landing import frame, land
@@ -236,6 +236,22 @@ def test_a_stale_input_cannot_move_its_peers(spark, tmp_path):
     )
 
 
+def test_no_score_depends_on_later_filings_or_on_the_order_and_repeats_of_rows(
+    spark, tmp_path, messy_tables, messy_landing
+):
+    cut_off = date(2024, 4, 30)
+    known = [row for row in messy_tables["company_facts"] if row["filing_date"] < cut_off]
+    tables = {name: rows[::-1] + rows[::7] for name, rows in {**messy_tables, "company_facts": known}.items()}
+
+    def scores(landing):
+        panel = derive_panel(Warehouse.scratch(spark, landing), Policy(), COMPOSITE_FACTORS)
+        return with_scores(panel).where(panel.rebalance_date <= cut_off).select(*COMPOSITE_COLUMNS).collect()
+
+    with_hindsight = scores(messy_landing)
+    assert any(row.is_score_eligible for row in with_hindsight)
+    assert_rows(scores(land(tmp_path, **tables)), with_hindsight)
+
+
 def test_the_grid_takes_half_open_windows_and_observations_only_on_request(spark, tmp_path):
     windows = [
         ("JOINS", "1", DAY, None, "effective"),

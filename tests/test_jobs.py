@@ -1,8 +1,11 @@
 """The multi-stage jobs and the command line, each over a warehouse that outlives a run."""
 
 from datetime import date
+from math import isfinite
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from factorloom import AgeLimits, Policy, Warehouse, catalog, cli
 from factorloom.errors import EmptyResultError
@@ -13,7 +16,7 @@ from factorloom.research.loading import load_snapshot
 from factorloom.research.publishing import served_id
 from factorloom.scoring.build import Build
 from factorloom.sources.tables import Pointer
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, connect
 from tests.faults import stopped_before_commit
 
 POLICY = Policy(date(2025, 3, 17), allow_observed_universe=True, limits=AgeLimits(annual=500))
@@ -109,6 +112,32 @@ def test_the_exit_status_tells_whether_a_job_did_all_its_work(spark, messy_landi
     assert command(Warehouse(spark, messy_landing, str(tmp_path)), *words.split()) == status
 
 
+def test_the_manifest_agrees_with_the_gates_and_the_coverage_report(spark, messy_landing):
+    with connect(Path(messy_landing)) as connection:
+        grades = [status for _, _, status in connection.sql(catalog.plain_sql("quality_gate_run")).fetchall()]
+        latest = connection.sql(
+            f"""
+            SELECT rebalance_date, universe_count, composite_count, composite_coverage_pct
+            FROM ({catalog.plain_sql("coverage_report")}) WHERE sector_label = '__ALL__' ORDER BY 1 DESC
+            """
+        ).fetchall()[0]
+    assert "error" in grades
+    manifest = catalog.queries()["build_manifest"](spark, messy_landing)
+    expected = (False, 550, 400, 200, "failed", grades.count("warn"), "effective", *latest)
+    assert_rows(manifest.drop("run_id", "generated_at"), [expected])
+
+
+def test_our_sample_is_published_and_a_snapshot_with_nan_is_not(spark, messy_landing):
+    with connect(Path(messy_landing)) as connection:
+        members = len(connection.sql(catalog.plain_sql("rebalance_grid")))
+        received = connection.sql("FROM signal_snapshot").fetchall()
+    not_finite = sum(any(isinstance(value, float) and not isfinite(value) for value in row) for row in received)
+    assert_rows(
+        catalog.queries()["snapshot_publish"](spark, messy_landing).withColumn("snapshot_id", F.length("snapshot_id")),
+        [("audit", members, 0, True, True, 20), ("received", len(received), not_finite, False, False, None)],
+    )
+
+
 def test_queries_can_be_listed_and_written(spark, messy_landing, tmp_path, capsys):
     assert cli.main(["list-queries"]) == 0
     assert len(capsys.readouterr().out.splitlines()) == len(catalog.queries())

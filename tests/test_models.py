@@ -19,7 +19,9 @@ from tests.snapshots import record
 
 PILLAR_LIST = f"[{', '.join(PILLARS)}]"
 IS_COMPLETE = " AND ".join(f"isfinite({pillar})" for pillar in PILLARS)
-COMPLETE_RECORDS = f"SELECT DISTINCT rebalance_date, ticker, {PILLAR_LIST} AS x FROM signal_snapshot WHERE {IS_COMPLETE}"
+COMPLETE_RECORDS = f"""
+    SELECT DISTINCT rebalance_date, ticker, {PILLAR_LIST} AS x FROM signal_snapshot WHERE {IS_COMPLETE}
+"""
 
 
 @pytest.fixture(params=["sample", "messy"])
@@ -142,6 +144,7 @@ def test_estimated_tag_counts_are_close(spark, landing):
         FROM company_facts GROUP BY 1, 2
         """,
     )
-    for estimate, truth in zip(sorted(market.approx_tag_coverage(spark, landing).collect()), sorted(exact), strict=True):
+    estimates = market.approx_tag_coverage(spark, landing).collect()
+    for estimate, truth in zip(sorted(estimates), sorted(exact), strict=True):
         assert estimate[:3] == truth[:3]
         assert estimate[3:] == pytest.approx(truth[3:], rel=0.05, abs=2)

@@ -19,7 +19,7 @@ from factorloom.operators.normalise import sector_zscores
 from factorloom.operators.ranking import describe, tile, with_rank, with_row_number
 from factorloom.operators.reconcile import KEYS, checksums, key_differences, value_differences
 from factorloom.operators.rolling import with_trailing_sums
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, plan_of
 from tests.landing import frame
 
 ODD_NUMBERS = [None, nan, inf, -inf, 0.0, -0.0, 5e-324, -5e-324, 1e300, -1e290]
@@ -33,10 +33,6 @@ def usable(value):
     return value is not None and isfinite(value)
 
 
-def plan_of(rows):
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 @pytest.fixture(scope="module")
 def numbers():
     """Rows of group, id and value: a spread-out group, one mostly tied, one without values and a single row."""
@@ -145,6 +141,12 @@ def test_clashes_equal_a_comparison_of_all_pairs(spark, windows):
     assert_rows(flagged.fillna(False), [(*window, *clashes(*window)) for window in windows])
 
 
+def test_an_open_window_outlasts_the_last_date_of_the_calendar(spark):
+    windows = frame(spark, "key string, valid_from date, valid_to date", [("K", day(0), None), ("K", date.max, None)])
+    flagged = flag_clashes(windows, "key", F.lit(True)).fillna(False)
+    assert_rows(flagged.select("overlaps_earlier", "overlaps_later"), [(False, True), (True, False)])
+
+
 def test_a_day_inside_several_windows_counts_once(spark, windows):
     days = {(f"K{key}", day(number)) for key in range(26) for number in range(-1, 16)}
     inside = {(key, when) for key, when in days for k, a, b in windows if k == key and a <= when < (b or date.max)}

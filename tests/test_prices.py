@@ -7,7 +7,7 @@ import pytest
 
 from factorloom.scoring import prices
 from factorloom.sources.schemas import DAILY_PRICES
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, plan_of
 from tests.landing import frame
 
 
@@ -54,7 +54,7 @@ def test_neither_thinning_hot_tickers_nor_skipping_bars_changes_a_price(spark, m
     plain = prices.adjust_prices(prices.stage_prices(raw)).where("ends_month")
     monkeypatch.setattr(prices, "MAX_BARS_PER_TICKER", 190)
     lean = prices.adjust_prices(prices.stage_key_bars(raw)).where("ends_month")
-    assert "Union" in lean._jdf.queryExecution().executedPlan().toString()
+    assert "Union" in plan_of(lean)
     assert_rows(lean, plain.select(*lean.columns))
 
 

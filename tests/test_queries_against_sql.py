@@ -22,6 +22,7 @@ def comparisons(request, spark, data_root, messy_landing):
         plan = result._jdf.queryExecution().executedPlan().toString()
         assert not [step for step in UNSCALABLE_STEPS if step in plan]
         assert_matches_sql(result, folders[tables], catalog.plain_sql(name))
+        assert not spark.sparkContext._jsc.getPersistentRDDs(), "a result must not rest on what executors hold"
 
     cases = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
     with ThreadPoolExecutor(max_workers=6) as pool:

@@ -20,7 +20,7 @@ from tests.faults import stopped_before_commit
         (jobs.follow_universe, "universe_captures", "stream_universe_changes"),
     ],
 )
-def test_shuffled_and_repeated_files_with_a_stop(warehouse_with, messy_tables, messy_landing, follow, source, statement):
+def test_mixed_and_repeated_files_with_a_stop(warehouse_with, messy_tables, messy_landing, follow, source, statement):
     first, second, third = (messy_tables[source][offset::3] for offset in range(3))
     follow(warehouse_with(**{source: first}))
     with stopped_before_commit("table/_latest"):

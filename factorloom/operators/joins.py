@@ -12,6 +12,7 @@ from factorloom.sources.scratch import checkpoint
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 FIELD_OVERHEAD_BYTES = 16
 MAX_HOT_KEYS = 1000
+MAX_TASKS_PER_CORE = 4
 
 
 def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
@@ -27,13 +28,13 @@ def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) ->
 
 
 def spread(rows: DataFrame, *key: str) -> DataFrame:
-    """Shuffle by a key, or else evenly, ahead of a step that costs far more than the size of its input suggests.
+    """Shuffle by a key onto every core, ahead of a step that costs far more than the size of its input suggests.
 
-    Adaptive execution sizes tasks by bytes alone, but leaves a stated number of partitions as it is.
+    Adaptive execution merges partitions by their bytes alone, but leaves a stated number of them as it is.
     """
-    spark = rows.sparkSession
-    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return rows.repartition(partitions, *key)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    configured = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(min(max(configured, cores), MAX_TASKS_PER_CORE * cores), *key)
 
 
 def is_hot_key(rows: DataFrame, key: str, max_rows: int) -> Column:

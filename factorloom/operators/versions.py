@@ -49,7 +49,7 @@ def _runs(captures: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame
     def same_at(time: str) -> Column:
         return F.struct(F.col(time).alias("captured_at"), *attributes)
 
-    marked = captures.join(capture_sequence(captures), "captured_at").withColumns(
+    marked = captures.join(capture_sequence(captures), "captured_at", "left").withColumns(
         {
             "opens": ~F.lag(sighting).over(in_order).eqNullSafe(same_at("previous_at")),
             "closes": ~F.lead(sighting).over(in_order).eqNullSafe(same_at("next_at")),

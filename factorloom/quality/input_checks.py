@@ -15,6 +15,7 @@ from factorloom.ingestion.sectors import sector_answers
 from factorloom.operators.intervals import flag_clashes
 from factorloom.scoring.panel import Layers
 from factorloom.scoring.prices import BAR_KEY, usable_bars
+from factorloom.sources.scratch import checkpoint
 from factorloom.vocabulary import HISTORY_LABELS, PANEL_KEY, REPORT_FORMS
 
 REQUIRED_COLUMNS = {
@@ -132,7 +133,7 @@ def window_problems(timeline: DataFrame) -> DataFrame:
     """Windows that have no start, are empty, share a start, or begin inside an earlier one of their ticker."""
     own_problem = first_match({"missing_start": "valid_from IS NULL", "empty_window": "valid_to <= valid_from"})
     clash = first_match({"repeated_start": "repeats_start", "overlap": "overlaps_earlier"})
-    windows = timeline.select("ticker", "valid_from", "valid_to", "membership_quality")
+    windows = checkpoint(timeline.select("ticker", "valid_from", "valid_to", "membership_quality"))
     return (
         flag_clashes(windows, "ticker", own_problem.isNull())
         .select(*windows.columns, F.coalesce(own_problem, clash).alias("problem"))

@@ -12,7 +12,6 @@ from factorloom.quality import input_checks, score_checks
 from factorloom.scoring.panel import Layers
 from factorloom.scoring.prices import VENDOR_COLUMNS, adjust_prices, stage_series
 from factorloom.sources.landing import Landing
-from factorloom.sources.scratch import checkpoint
 from factorloom.sources.warehouse import Warehouse
 from factorloom.universe.captures import current_members
 from factorloom.universe.queries import membership_timeline
@@ -38,7 +37,7 @@ def reconcile_adjusted_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Faulty and overlapping windows in the membership timeline."""
-    return input_checks.window_problems(checkpoint(membership_timeline(spark, data_dir)))
+    return input_checks.window_problems(membership_timeline(spark, data_dir))
 
 
 def check_input_coverage(spark: SparkSession, data_dir: str, policy: Policy = Policy()) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from factorloom.functions.numbers import finite, is_finite, round_half_up
 from factorloom.functions.text import clean
 from factorloom.operators.calendar import Calendar, collect_by_date
-from factorloom.operators.joins import best_row, is_hot_key, spread
+from factorloom.operators.joins import best_row, is_hot_key
 
 BAR_KEY = ["ticker", "trade_date"]
 # Rival bars of one day are ranked by these, highest first. A bar taken before the close has less volume.
@@ -46,7 +46,7 @@ def stage_series(raw: DataFrame, columns: list[str] = CORE_COLUMNS) -> DataFrame
 
     Repeats are rare, so they are dropped after the one shuffle by ticker.
     """
-    bars = _bars_by_ticker(raw, columns)
+    bars = _bounded_bars(raw, columns)
     marked = bars.withColumn("day_above", F.lag("trade_date").over(_newest_first(columns)))
     return marked.where("trade_date IS DISTINCT FROM day_above").drop("day_above")
 
@@ -57,7 +57,7 @@ def stage_key_bars(raw: DataFrame, days: Calendar = Calendar(())) -> DataFrame:
     Those are the bars themselves, every bar with a dividend or a split, and the one before each dividend:
     together about one in fifteen.
     """
-    bars, newest_first = _bars_by_ticker(raw, CORE_COLUMNS), _newest_first(CORE_COLUMNS)
+    bars, newest_first = _bounded_bars(raw, CORE_COLUMNS), _newest_first(CORE_COLUMNS)
     marked = bars.withColumns(
         {
             "day_above": F.lag("trade_date").over(newest_first),
@@ -177,11 +177,11 @@ def _with_close_and_volume(raw: DataFrame) -> DataFrame:
     return raw.where(is_finite("close_price")).where("volume >= 0")
 
 
-def _bars_by_ticker(raw: DataFrame, columns: list[str]) -> DataFrame:
-    """Usable bars, shuffled by ticker. A hot ticker loses its repeats beforehand, in parallel."""
+def _bounded_bars(raw: DataFrame, columns: list[str]) -> DataFrame:
+    """Usable bars, of which no ticker has more than one task can hold. A hot one loses its repeats in parallel."""
     bars, is_hot = raw.selectExpr(*BAR_KEY, *columns), is_hot_key(raw, "ticker", MAX_BARS_PER_TICKER)
     thinned = best_row(usable_bars(bars.where(is_hot)), BAR_KEY, _best_first(columns))
-    return spread(usable_bars(bars.where(~is_hot)).unionByName(thinned), "ticker")
+    return usable_bars(bars.where(~is_hot)).unionByName(thinned)
 
 
 def _best_first(columns: list[str]) -> list[Column]:

@@ -38,7 +38,7 @@ def screener_export(
     return screen.select(*PANEL_KEY, "sector", "composite_score", *ranks.RANK_COLUMNS, "report_order")
 
 
-def top_signals(spark: SparkSession, data_dir: str, count: int = 8) -> DataFrame:
+def top_signals(spark: SparkSession, data_dir: str, count: int = ranks.TOP_SIGNALS) -> DataFrame:
     """The strongest eligible signals of each period."""
     return ranks.strongest_signals(landed_records(spark, data_dir), count)
 

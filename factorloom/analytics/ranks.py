@@ -17,6 +17,7 @@ from factorloom.research.diagnostics import STATUSES, momentum_status
 from factorloom.sources.scratch import checkpoint
 from factorloom.vocabulary import PANEL_KEY, SCORES
 
+TOP_SIGNALS = 8
 RANK_COLUMNS = ["score_rank", "previous_rank", "rank_change"]
 # What a screen shows. Vendor prices stay out of anything that may be passed on.
 SCREEN_COLUMNS = [
@@ -77,7 +78,7 @@ def screen(
     return with_row_number(matches, [], order, "report_order").drop("group_size")
 
 
-def strongest_signals(records: DataFrame, count: int) -> DataFrame:
+def strongest_signals(records: DataFrame, count: int = TOP_SIGNALS) -> DataFrame:
     """Each period's best eligible composites. Every task keeps only its own best ones before the shuffle."""
     best_first = Window.partitionBy("rebalance_date").orderBy(F.desc("composite_score"), "ticker")
     return (

@@ -86,7 +86,10 @@ def against_benchmark(positions: DataFrame) -> DataFrame:
 
 
 def _gains_so_far(positions: DataFrame, closes: DataFrame) -> DataFrame:
-    """Per date, quintile and day on which a position traded: the sum of the positions' returns since entry."""
+    """Per date, quintile and day on which a position traded: the sum of the positions' returns since entry.
+
+    Adding up daily moves carries a close over the days without one. The calendar bounds both sides of the join.
+    """
     close = F.col("adjusted_close_price")
     move = close - F.lag(close).over(Window.partitionBy("ticker").orderBy("trade_date"))
     return (

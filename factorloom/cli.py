@@ -16,11 +16,12 @@ from factorloom.errors import RefusedError
 from factorloom.ingestion.sectors import refresh_sectors
 from factorloom.ingestion.source_backfill import backfill_sources
 from factorloom.plans.daily_ingestion import run_daily_ingestion
+from factorloom.plans.dashboard import export_dashboard
 from factorloom.plans.factor_study import run_factor_study
 from factorloom.plans.refresh_and_score import run_refresh_and_score
 from factorloom.plans.research_audit import run_research_audit
 from factorloom.plans.score_build import export_coverage, run_inspected_build, run_score_build
-from factorloom.policy import AgeLimits, Policy
+from factorloom.policy import DEFAULT_AS_OF, AgeLimits, Policy
 from factorloom.research.loading import load_snapshot
 from factorloom.session import build_session
 from factorloom.sources.warehouse import Warehouse
@@ -137,6 +138,12 @@ def export_screen(args: argparse.Namespace) -> bool:
     return True
 
 
+def dashboard(args: argparse.Namespace) -> bool:
+    """Write the coverage, ranking and distribution tables of the published snapshot, for a front end to show."""
+    print(export_dashboard(_warehouse(args), args.sector).path)
+    return True
+
+
 def follow(args: argparse.Namespace) -> bool:
     """Take in the files that have landed since a stream last ran."""
     print(STREAMS[args.stream](_warehouse(args), args.files_per_batch).folder.path)
@@ -145,7 +152,10 @@ def follow(args: argparse.Namespace) -> bool:
 
 def query(args: argparse.Namespace) -> bool:
     """Run a ready-made query over a landing folder, and show its first rows or write it as Parquet."""
-    result = catalog.queries()[args.name](build_session(), args.landing)
+    function, policy = catalog.queries()[args.name], _policy(args)
+    offered = {"policy": policy, "as_of": policy.as_of, "limits": policy.limits}
+    settings = {name: value for name, value in offered.items() if name in inspect.signature(function).parameters}
+    result = function(build_session(), args.landing, **settings)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -179,11 +189,12 @@ def _at_least_one(text: str) -> int:
 
 
 def _parser() -> argparse.ArgumentParser:
-    landing, warehouse, day, mode, limits, output = (argparse.ArgumentParser(add_help=False) for _ in range(6))
+    landing, warehouse, day, mode, limits, sectors, output = (argparse.ArgumentParser(add_help=False) for _ in range(7))
     landing.add_argument("--landing", required=True, help="the folder in which raw tables arrive")
     warehouse.add_argument("--warehouse", required=True, help="the folder that the jobs maintain")
     day.add_argument("--as-of", required=True, type=date.fromisoformat, help="the day of the run, as yyyy-MM-dd")
     mode.add_argument("--allow-observed", action="store_true", help="also count membership that was only observed")
+    sectors.add_argument("--sector", action="append", default=[], help="keep to this sector; may be repeated")
     output.add_argument("--output", help="the folder to write to")
     for name in asdict(AgeLimits()):
         limits.add_argument(f"--{name}-age", type=_at_least_one, metavar="DAYS", help=f"the {name} age limit")
@@ -211,14 +222,16 @@ def _parser() -> argparse.ArgumentParser:
     add(audit, *folders, limits)
     add(run, *folders, day, mode, limits).add_argument("--run-name", help="a new name starts the run over")
     add(study, *folders)
-    screening = add(export_screen, *folders)
+    screening = add(export_screen, *folders, sectors)
     screening.add_argument("--period", type=date.fromisoformat, help="screen the latest period up to this day")
     screening.add_argument("--search", default="", help="text that the ticker must contain")
     screening.add_argument("--show", default="all", choices=ELIGIBILITY_FILTERS)
-    screening.add_argument("--sector", action="append", default=[], help="rank within this sector; may be repeated")
+    add(dashboard, *folders, sectors)
     following = add(follow, *folders)
     following.add_argument("stream", choices=STREAMS)
     following.add_argument("--files-per-batch", type=_at_least_one)
-    add(query, landing, output).add_argument("name", choices=catalog.queries(), metavar="NAME")
+    querying = add(query, landing, mode, limits, output)
+    querying.add_argument("name", choices=catalog.queries(), metavar="NAME")
+    querying.add_argument("--as-of", type=date.fromisoformat, default=DEFAULT_AS_OF, help="the day, where it matters")
     add(list_queries)
     return parser

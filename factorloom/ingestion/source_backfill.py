@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
-from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,9 +13,9 @@ from factorloom.functions.rules import count_matches, first_match
 from factorloom.ingestion import filings
 from factorloom.ingestion.sectors import current_sectors
 from factorloom.operators.joins import broadcast_if_small
+from factorloom.sources.archive import put_in_service, write_manifest
 from factorloom.sources.location import Location
 from factorloom.sources.scratch import checkpoint
-from factorloom.sources.tables import Pointer
 from factorloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -71,15 +70,8 @@ def _record(warehouse: Warehouse, issuers: DataFrame, sector_gaps: DataFrame) ->
         lambda: sector_gaps.write.json((folder / "sector_gaps").path),
     )
     succeeded = counts["failed"] == 0
-    (folder / "manifest.json").write_json(
-        {
-            "generated_at": datetime.now(UTC),
-            "succeeded": succeeded,
-            "issuer_counts": counts.asDict(),
-            "lists": ["issuers", "sector_gaps"],
-        }
-    )
-    Pointer(warehouse.source_backfills).switch({"version": folder.name})
+    write_manifest(folder, succeeded=succeeded, issuer_counts=counts.asDict(), lists=["issuers", "sector_gaps"])
+    put_in_service(warehouse.source_backfills, folder)
     if not succeeded:
         log.warning("the filings of %d issuers could not be loaded; see %s", counts["failed"], folder.path)
     return SourceBackfill(folder, issuers, succeeded)

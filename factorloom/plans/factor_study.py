@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
@@ -13,8 +12,8 @@ from factorloom.backtest.information import rank_ics
 from factorloom.backtest.returns import GAPS, HORIZON_MONTHS, Quotes, forward_returns, signals, with_quintile
 from factorloom.concurrency import run_together
 from factorloom.errors import GateError
+from factorloom.sources.archive import put_in_service, write_manifest
 from factorloom.sources.location import Location
-from factorloom.sources.tables import Pointer
 from factorloom.sources.warehouse import Warehouse
 from factorloom.vocabulary import SCORES
 
@@ -67,18 +66,16 @@ def run_factor_study(warehouse: Warehouse, records: DataFrame) -> Study:
     totals = run_together(warehouse.spark, *(tables[name].selectExpr(*sql).first for name, sql in MEASURES.items()))
     measures = {name: count for row in totals for name, count in row.asDict().items()}
     _validate(measures)
-    (folder / "manifest.json").write_json(
-        {
-            "generated_at": datetime.now(UTC),
-            "signal_cut_off": quotes.schedule.signal_dates.latest,
-            "price_cut_off": quotes.schedule.market_days.latest,
-            "horizon_months": HORIZON_MONTHS,
-            "cost_bps": portfolios.COST_BPS,
-            "warnings": [f"{measures[gap]} one-month positions have no return: {gap}" for gap in GAPS if measures[gap]],
-            "tables": sorted(tables),
-        }
+    write_manifest(
+        folder,
+        signal_cut_off=quotes.schedule.signal_dates.latest,
+        price_cut_off=quotes.schedule.market_days.latest,
+        horizon_months=HORIZON_MONTHS,
+        cost_bps=portfolios.COST_BPS,
+        warnings=[f"{measures[gap]} one-month positions have no return: {gap}" for gap in GAPS if measures[gap]],
+        tables=sorted(tables),
     )
-    Pointer(warehouse.studies).switch({"version": folder.name})
+    put_in_service(warehouse.studies, folder)
     return Study(folder, tables)
 
 

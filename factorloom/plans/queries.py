@@ -90,13 +90,11 @@ def research_audit(spark: SparkSession, data_dir: str, policy: Policy = Policy()
     return run_research_audit(warehouse, run_score_build(warehouse, policy, store_inputs=False)).sample
 
 
-def scheduled_refresh_and_score(
-    spark: SparkSession, data_dir: str, policy: Policy = Policy(allow_observed_universe=True)
-) -> DataFrame:
-    """Per period, the counts of the snapshot that the whole chain published; no rows if it found no signal."""
+def scheduled_refresh_and_score(spark: SparkSession, data_dir: str, policy: Policy = Policy()) -> DataFrame:
+    """Per period, the counts of what the whole chain published in research mode; no rows if it found no signal."""
     warehouse = Warehouse.scratch(spark, data_dir)
     try:
-        run_refresh_and_score(warehouse, policy)
+        run_refresh_and_score(warehouse, replace(policy, allow_observed_universe=True))
     except EmptyResultError as reason:
         log.error("nothing was published: %s", reason)
         return summarise_snapshot(small_table(spark, [], SIGNAL_SNAPSHOT))

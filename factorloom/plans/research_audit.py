@@ -14,9 +14,9 @@ from factorloom.research.coverage import SECTOR_PERIOD, by_period, by_sector, ga
 from factorloom.research.publishing import publish_snapshot
 from factorloom.research.sample import research_sample, unmapped_issuers, with_reporting_scope
 from factorloom.scoring.build import Build
+from factorloom.sources.archive import put_in_service
 from factorloom.sources.location import Location
 from factorloom.sources.scratch import checkpoint
-from factorloom.sources.tables import Pointer
 from factorloom.sources.warehouse import Warehouse
 from factorloom.vocabulary import PANEL_KEY
 
@@ -49,7 +49,7 @@ def run_research_audit(
     (folder / "assessment.json").write_json(
         {**assessment.to_json(), "build": build.run_id, "build_policy": build.policy.to_json()}
     )
-    Pointer(warehouse.audits).switch({"version": folder.name})
+    put_in_service(warehouse.audits, folder)
 
     publication = publish_snapshot(warehouse.snapshots, sample, f"audit of build {build.run_id}", limits)
     if not publication.published:

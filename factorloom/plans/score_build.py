@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -16,9 +15,9 @@ from factorloom.quality import gates
 from factorloom.quality.gates import BUILD_GATES, INPUT_GATES, Checks, GateReport
 from factorloom.research.coverage import SECTOR_PERIOD, build_coverage, by_period, by_sector
 from factorloom.research.diagnostics import flag_inputs
-from factorloom.scoring.build import MANIFEST, Build, write_layers
+from factorloom.scoring.build import Build, write_layers
+from factorloom.sources.archive import put_in_service, write_manifest
 from factorloom.sources.scratch import checkpoint
-from factorloom.sources.tables import Pointer
 from factorloom.sources.warehouse import Warehouse
 from factorloom.universe.captures import merge_captures
 from factorloom.vocabulary import PANEL_KEY
@@ -44,7 +43,7 @@ def promote(warehouse: Warehouse, build: Build, report: GateReport) -> None:
     """Put a build into service if its own tables are sound. Faults in the inputs do not hold it back."""
     if failed := [gate for gate in report.with_status("error") if gate in BUILD_GATES]:
         raise GateError(f"build {build.run_id} failed {', '.join(failed)}; see {report.folder.path}")
-    Pointer(warehouse.builds).switch({"version": build.run_id})
+    put_in_service(warehouse.builds, build.folder)
 
 
 def export_coverage(build: Build) -> DataFrame:
@@ -74,18 +73,16 @@ def _certify(build: Build, names: Sequence[str], checks: Checks) -> GateReport:
         lambda: _latest_coverage(build),
         build["composite"].select("membership_quality").distinct().collect,
     )
-    (build.folder / MANIFEST).write_json(
-        {
-            "run_id": build.run_id,
-            "generated_at": datetime.now(UTC),
-            "policy": build.policy.to_json(),
-            "validation": "failed" if report.with_status("error") else "passed",
-            "warning_count": len(report.with_status("warn")),
-            "gates": {gate: {"violations": report.counts[gate], "status": report.status(gate)} for gate in names},
-            "membership_qualities": sorted(label for (label,) in labels),
-            "latest_coverage": latest_coverage,
-            "tables": {name: build[name].schema.toDDL() for name in sorted(build.tables)},
-        }
+    write_manifest(
+        build.folder,
+        run_id=build.run_id,
+        policy=build.policy.to_json(),
+        validation="failed" if report.with_status("error") else "passed",
+        warning_count=len(report.with_status("warn")),
+        gates={gate: {"violations": report.counts[gate], "status": report.status(gate)} for gate in names},
+        membership_qualities=sorted(label for (label,) in labels),
+        latest_coverage=latest_coverage,
+        tables={name: build[name].schema.toDDL() for name in sorted(build.tables)},
     )
     return report
 

@@ -16,9 +16,10 @@ from factorloom.functions.numbers import all_finite
 from factorloom.functions.rules import Rules, count_matches
 from factorloom.operators.calendar import collect_by_date
 from factorloom.policy import AgeLimits
-from factorloom.research.publishing import MANIFEST, PERIOD_COUNTS, SCHEMA_VERSION, period_summary, served_id
+from factorloom.research.publishing import PERIOD_COUNTS, SCHEMA_VERSION, period_summary
 from factorloom.research.sample import is_signal
 from factorloom.scoring.scores import HAS_ALL_PILLARS, PILLAR_MEAN
+from factorloom.sources.archive import read_manifest, served_id
 from factorloom.sources.location import Location
 from factorloom.sources.schemas import SIGNAL_SNAPSHOT
 from factorloom.sources.scratch import small_table
@@ -78,12 +79,12 @@ def check_snapshot(records: DataFrame, manifest: dict[str, Any] | None = None) -
     return check
 
 
-def load_snapshot(archive: Location) -> DataFrame:
-    """The records of the snapshot in service. Raises SnapshotError unless they pass every check."""
-    snapshot_id = served_id(archive)
+def load_snapshot(archive: Location, snapshot_id: str | None = None) -> DataFrame:
+    """The records of a snapshot, by default the one in service. Raises SnapshotError unless they pass every check."""
+    snapshot_id = snapshot_id or served_id(archive)
     if snapshot_id is None:
         raise SnapshotError(f"no snapshot is in service in {archive.path}")
-    manifest = (archive / snapshot_id / MANIFEST).read_json()
+    manifest = read_manifest(archive / snapshot_id)
     records = archive.spark.read.parquet((archive / snapshot_id / manifest["records"]).path)
     if refusals := check_snapshot(records, manifest).refusals:
         raise SnapshotError(f"snapshot {snapshot_id} is inconsistent: {'; '.join(refusals)}")

@@ -13,11 +13,12 @@ from factorloom.research import coverage
 from factorloom.research.assessment import assess
 from factorloom.research.diagnostics import flag_inputs, momentum_status, status
 from factorloom.research.loading import check_snapshot
-from factorloom.research.publishing import publish_snapshot, served_id
+from factorloom.research.publishing import publish_snapshot
 from factorloom.research.sample import research_sample, unmapped_issuers, with_eligibility, with_reporting_scope
 from factorloom.scoring import factors
 from factorloom.scoring.panel import Layers, derive_panel
 from factorloom.scoring.scores import with_scores
+from factorloom.sources.archive import served_id
 from factorloom.sources.landing import Landing
 from factorloom.sources.scratch import checkpoint, small_table
 from factorloom.sources.warehouse import Warehouse

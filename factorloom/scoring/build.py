@@ -18,13 +18,12 @@ from factorloom.scoring.facts import first_reported, stage_facts
 from factorloom.scoring.panel import Layers, assemble_panel
 from factorloom.scoring.prices import VENDOR_COLUMNS, adjust_prices, stage_series
 from factorloom.scoring.scores import ALL_PILLARS, COMPOSITE_COLUMNS, with_scores
+from factorloom.sources.archive import read_manifest, served_id
 from factorloom.sources.location import Location
-from factorloom.sources.tables import Pointer
 from factorloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-MANIFEST = "manifest.json"
 # Factor and score tables are much narrower than the panel, and would otherwise end up as many small files.
 PANEL_FILES_PER_TABLE_FILE = 4
 
@@ -45,16 +44,16 @@ class Build:
         return self.tables[table]
 
     def manifest(self) -> dict[str, Any]:
-        return (self.folder / MANIFEST).read_json()
+        return read_manifest(self.folder)
 
     @classmethod
     def load(cls, warehouse: Warehouse, run_id: str | None = None) -> Build:
         """A stored build: by default the newest one that passed its gates."""
-        run_id = run_id or (Pointer(warehouse.builds).read() or {}).get("version")
+        run_id = run_id or served_id(warehouse.builds)
         if run_id is None:
             raise RefusedError(f"no score build is in service in {warehouse.builds.path}")
         folder = warehouse.builds / run_id
-        manifest = (folder / MANIFEST).read_json()
+        manifest = read_manifest(folder)
         tables = {name: (folder / name).read_parquet(schema) for name, schema in manifest["tables"].items()}
         return cls(folder, Policy.from_json(manifest["policy"]), tables)
 

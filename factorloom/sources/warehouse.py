@@ -42,6 +42,7 @@ class Warehouse:
         self.builds = root / "builds"
         self.audits = root / "audits"
         self.snapshots = root / "snapshots"
+        self.dashboards = root / "dashboards"
         self.studies = root / "studies"
         self.streams = root / "streams"
         self.runs = root / "runs"

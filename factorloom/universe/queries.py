@@ -51,10 +51,10 @@ def membership_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.timeline(warehouse.membership_history.read(), captures.universe_versions(warehouse))
 
 
-def membership_backfill(spark: SparkSession, data_dir: str, cut_off: date = DEFAULT_AS_OF) -> DataFrame:
+def membership_backfill(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Membership windows rebuilt from the monthly lists as first published, written as a new history."""
     warehouse = Warehouse.scratch(spark, data_dir)
-    return history.backfill_history(warehouse, cut_off, (warehouse.root / "observed_history").path).rows
+    return history.backfill_history(warehouse, as_of, (warehouse.root / "observed_history").path).rows
 
 
 def membership_resolve_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,9 +13,8 @@ from factorloom.plans.factor_study import run_factor_study
 from factorloom.plans.refresh_and_score import run_refresh_and_score
 from factorloom.plans.research_audit import run_research_audit
 from factorloom.research.loading import load_snapshot
-from factorloom.research.publishing import served_id
 from factorloom.scoring.build import Build
-from factorloom.sources.tables import Pointer
+from factorloom.sources.archive import read_manifest, served_id
 from tests.comparison import assert_rows, connect
 from tests.faults import stopped_before_commit
 
@@ -58,7 +57,7 @@ def test_the_refreshed_universe_is_the_last_capture(warehouse):
 
 
 def test_an_audit_takes_its_limits_from_the_build(warehouse):
-    folder = warehouse.audits / Pointer(warehouse.audits).read()["version"]
+    folder = warehouse.audits / served_id(warehouse.audits)
     assert (folder / "assessment.json").read_json()["age_limits"] == {"annual": 500, "shares": 400, "quarter": 200}
     assert folder.child_names()[1:] == ["coverage_by_period", "coverage_by_sector", "price_gaps", "row_diagnostics"]
 
@@ -73,11 +72,11 @@ def test_an_audit_without_any_signal_writes_nothing(warehouse):
 
 def test_a_failed_study_leaves_the_previous_one_in_service(warehouse):
     assert command(warehouse, "study") == 0
-    served = Pointer(warehouse.studies).read()
+    served = served_id(warehouse.studies)
     with stopped_before_commit("manifest.json"):
         run_factor_study(warehouse, warehouse.landing.read("signal_snapshot"))
-    assert Pointer(warehouse.studies).read() == served
-    assert (warehouse.studies / served["version"] / "manifest.json").read_json()["price_cut_off"] == "2025-03-14"
+    assert served_id(warehouse.studies) == served
+    assert read_manifest(warehouse.studies / served)["price_cut_off"] == "2025-03-14"
 
 
 def test_a_screen_of_the_served_snapshot_is_exported_in_order(warehouse):
@@ -87,6 +86,19 @@ def test_a_screen_of_the_served_snapshot_is_exported_in_order(warehouse):
     assert {(row.sector, "A" in row.ticker) for row in rows} == {("SOFTWARE", True)}
 
 
+def test_dashboard_tables_describe_the_chosen_sectors_of_the_served_snapshot(spark, warehouse):
+    assert command(warehouse, "dashboard", "--sector", "SOFTWARE") == 0
+    folder = warehouse.dashboards / served_id(warehouse.dashboards)
+    manifest = read_manifest(folder)
+    assert manifest["snapshot_id"] == served_id(warehouse.snapshots)
+
+    tables = {name: spark.read.parquet((folder / name).path) for name in manifest["tables"]}
+    members = load_snapshot(warehouse.snapshots).where("sector = 'SOFTWARE'").count()
+    assert tables["rank_moves"].count() == members > 0
+    for name in ("eligibility_by_period", "eligibility_by_sector"):
+        assert tables[name].agg(F.sum("universe_count")).first()[0] == members
+
+
 def test_a_run_without_sectors_stops_before_the_build(warehouse_with, messy_tables):
     warehouse = warehouse_with(member_lists=messy_tables["member_lists"])
     with pytest.raises(EmptyResultError, match="sectors"):
@@ -106,6 +118,7 @@ def test_a_run_without_sectors_stops_before_the_build(warehouse_with, messy_tabl
         ("backfill-history --as-of 2025-03-17", 1),
         ("resolve-identifiers", 1),
         ("gates --as-of 2025-03-17", 1),
+        ("dashboard", 1),
     ],
 )
 def test_the_exit_status_tells_whether_a_job_did_all_its_work(spark, messy_landing, tmp_path, words, status):
@@ -144,3 +157,10 @@ def test_queries_can_be_listed_and_written(spark, messy_landing, tmp_path, capsy
     output = str(tmp_path / "result")
     assert cli.main(["query", "top_signals", "--landing", messy_landing, "--output", output]) == 0
     assert_rows(spark.read.parquet(output), catalog.queries()["top_signals"](spark, messy_landing))
+
+
+def test_a_query_takes_the_day_of_the_run(spark, messy_landing, tmp_path):
+    output = str(tmp_path / "result")
+    words = ["query", "rebalance_calendar", "--as-of", "2022-11-15", "--landing", messy_landing, "--output", output]
+    assert cli.main(words) == 0
+    assert_rows(spark.read.parquet(output).select("rebalance_date"), [("2022-09-30",), ("2022-10-31",)])

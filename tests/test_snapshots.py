@@ -10,8 +10,9 @@ from factorloom import AgeLimits
 from factorloom.errors import EmptyResultError, GateError, SnapshotError
 from factorloom.research.assessment import assess
 from factorloom.research.loading import check_snapshot, load_snapshot
-from factorloom.research.publishing import MANIFEST, publish_snapshot, served_id
+from factorloom.research.publishing import publish_snapshot
 from factorloom.research.sample import unmapped_issuers
+from factorloom.sources.archive import MANIFEST, served_id
 from factorloom.sources.location import Location
 from factorloom.sources.schemas import SIGNAL_SNAPSHOT
 from tests.comparison import assert_rows

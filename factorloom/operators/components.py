@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factorloom.sources.scratch import checkpoint
+from factorloom.sources.scratch import checkpoint, scratch_table
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -16,9 +16,9 @@ def component_roots(edges: DataFrame) -> DataFrame:
     aggregates are checkpointed because Spark splits a hot join key only if both sides are freshly shuffled.
     """
     links = edges.toDF("a", "b").where("a <> b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
-    links = checkpoint(links.distinct())
+    links = scratch_table(links.distinct())
     while not _are_stars(links):
-        links = checkpoint(_small_star(_large_star(links)).distinct())
+        links = scratch_table(_small_star(_large_star(links)).distinct())
     return links
 
 

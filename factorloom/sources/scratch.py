@@ -31,6 +31,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Cut the lineage through a written table, which loops must use instead of a checkpoint.
+
+    A checkpoint keeps the size that Spark estimated for it. Every join multiplies two such estimates, so after
+    a dozen passes the planner would stall on numbers with millions of digits. A table has its true size.
+    """
+    return shared_folder(rows.sparkSession).new_child().write_parquet(rows)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
     """A few local rows as a DataFrame. Going through Arrow starts no Python worker and gives it a size."""
     fields = StructType.fromDDL(schema)

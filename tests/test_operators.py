@@ -165,6 +165,11 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
     assert_rows(roots, [*expected, (501, 500), (502, 500)])
 
 
+def test_a_chain_that_takes_many_passes_does_not_stall_the_planner(spark):
+    roots = component_roots(spark.range(20_000).selectExpr("id", "id + 1"))
+    assert_rows(roots.groupBy("root").count(), [(0, 20_000)])
+
+
 @pytest.mark.parametrize("size", [1, 4, 7])
 def test_trailing_sums_forget_an_outlier(spark, size):
     series = {"long": [0.1, 1e18, *np.arange(0.5, 20).tolist()], "short": [1.0, 2.0, 3.0]}

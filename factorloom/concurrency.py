@@ -6,11 +6,13 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 from threading import Lock
-from typing import Any
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run every action to its end, even if one fails, then return the results or raise the first error."""
@@ -19,7 +21,7 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     return [future.result() for future in futures]
 
 
-def shared[T](action: Callable[[], T]) -> Callable[[], T]:
+def shared(action: Callable[[], T]) -> Callable[[], T]:
     """An action that several others need. The first to ask runs it, and the rest wait for its result."""
     cached, lock = cache(action), Lock()
 

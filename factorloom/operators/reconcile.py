@@ -1,4 +1,4 @@
-"""Proving that a column was copied from one table to another, and finding the rows where it was not."""
+"""Checking that a column was copied from one table to another, and finding the rows where it was not."""
 
 from __future__ import annotations
 

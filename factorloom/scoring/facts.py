@@ -14,7 +14,7 @@ from factorloom.vocabulary import REPORT_FORMS, YEAR_DAYS
 FIGURE_KEY = ["cik", "period_end", "period_start", "metric_tag", "unit_name"]
 REPORT_ORDER = ["filing_date", "form_type", "metric_value", "fy", "fp"]
 # One number that all reports of a figure share. Sorting by it first spares most comparisons of text.
-SORT_PREFIX = "shiftleft(bigint(hash(cik, metric_tag)), 32) + unix_date(period_end)"
+SORT_PREFIX = "shiftleft(bigint(hash(cik, metric_tag)), 32) ^ unix_date(period_end)"
 
 
 def stage_facts(raw: DataFrame) -> DataFrame:

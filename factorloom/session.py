@@ -12,6 +12,8 @@ TUNING = {
     "spark.sql.adaptive.enabled": "true",
     # Split the partitions of a hot join key even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The default batch of 4096 rows would hold about a gigabyte of filing documents in every task.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A build compiles several hundred stages, and recording call sites slows down building their plans.
     "spark.sql.codegen.cache.maxEntries": "4000",

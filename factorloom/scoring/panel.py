@@ -79,7 +79,10 @@ def assemble_panel(layers: Layers, factors: Sequence[Factor] = (), extra_inputs:
 
 
 def _with_inputs(layers: Layers, inputs: set[str]) -> DataFrame:
-    """Reduce members, prices and facts side by side to what scoring needs, and join the three."""
+    """Reduce members, prices and facts side by side to what scoring needs, and join the three.
+
+    Both sides of each join come straight from a shuffle, which lets Spark split an issuer with very many tickers.
+    """
 
     def grid() -> DataFrame:
         return with_ticker_counts(layers.grid()) if MARKET_CAP in inputs else layers.grid()

@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factorloom.sources.scratch import checkpoint, scratch_table
+from factorloom.operators.salting import look_up, with_group_values
+from factorloom.sources.scratch import scratch_table
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
     """Map nodes to the smallest node of their component, as (`node`, `root`), given two columns of edges.
 
     Roots themselves have no row. The number of passes grows with the logarithm of the longest chain, and
-    the number of edges never grows. A hub is reduced by aggregation, never gathered in one task. The
-    aggregates are checkpointed because Spark splits a hot join key only if both sides are freshly shuffled.
+    the number of edges never grows. A hub is reduced by aggregation and salted in joins, so no task gathers it.
     """
     links = edges.toDF("a", "b").where("a <> b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
     links = scratch_table(links.distinct())
@@ -25,13 +25,13 @@ def component_roots(edges: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Point every link at the smallest neighbour of its smaller end."""
     smallest = links.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("smallest"))
-    return links.join(checkpoint(smallest), "root", "left").selectExpr("node", "coalesce(smallest, root) AS root")
+    joined = look_up(links, smallest, ["root"], salt_by=["node"], how="left")
+    return joined.selectExpr("node", "coalesce(smallest, root) AS root")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link a node and all its smaller neighbours to the smallest of them."""
-    smallest = links.groupBy("node").agg(F.min("root").alias("smallest"))
-    joined = links.join(checkpoint(smallest), "node")
+    joined = with_group_values(links, ["node"], F.min("root").alias("smallest"), salt_by=["root"])
     return joined.selectExpr("if(root = smallest, node, root) AS node", "smallest AS root")
 
 

@@ -22,9 +22,23 @@ def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) ->
     by shuffle, where adaptive execution splits hot keys.
     """
     rows = checkpoint(rows)
+    return F.broadcast(rows) if _size(rows) <= max_bytes else rows.hint("merge")
+
+
+def count_keys(rows: DataFrame, keys: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """How often each row of `keys` occurs among the rows, as `count`. Only counts are ever shuffled.
+
+    Keys that fit a broadcast filter the rows before they are counted, and others afterwards.
+    """
+    keys, names = checkpoint(keys), keys.columns
+    if _size(keys) <= max_bytes:
+        return rows.join(F.broadcast(keys), names, "left_semi").groupBy(*names).count()
+    return rows.groupBy(*names).count().join(keys.hint("merge"), names, "left_semi")
+
+
+def _size(rows: DataFrame) -> int:
     row_bytes = f"octet_length(cast(struct(*) AS string)) + {FIELD_OVERHEAD_BYTES * len(rows.columns)}"
-    size = rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
-    return F.broadcast(rows) if size <= max_bytes else rows.hint("merge")
+    return rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
 
 
 def spread(rows: DataFrame, *key: str) -> DataFrame:

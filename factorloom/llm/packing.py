@@ -23,7 +23,7 @@ from factorloom.llm.tokenizing import ID_TYPE, BatchTokenizer
 from factorloom.sources.scratch import scratch_table, small_table
 
 PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, ids binary"
-TOKENIZED_AT_ONCE = 2 << 20
+TOKENIZED_AT_ONCE = 16 << 20
 SALTS = 256
 
 

@@ -7,18 +7,15 @@ at such borders, and each different fragment goes through the tokenizer once. Th
 from __future__ import annotations
 
 import string
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
-from factorloom.llm.batches import WHITE_SPACE, binaries, is_one_of, raw_bytes
+from factorloom.llm.batches import WHITE_SPACE, binaries, bounds_of, is_one_of, raw_bytes
 
 ID_TYPE = np.dtype("<u4")
-CACHE_BYTES = 96 << 20
-CACHE_ENTRY_BYTES = 140
 FRAGMENTS_PER_CALL = 256
 
 LETTERS = string.ascii_letters.encode()
@@ -32,48 +29,56 @@ class BatchTokenizer:
         self._tokenizer = tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        splitter = tokenizer.pre_tokenizer
-        self._respects_words = (
+        splitter, vocabulary = tokenizer.pre_tokenizer, tokenizer.get_vocab()
+        self._added = list(tokenizer.get_added_tokens_decoder().values())
+        self._keeps_bytes_and_words = (
             tokenizer.normalizer is None
             and isinstance(splitter, pre_tokenizers.ByteLevel)
             and splitter.use_regex
             and not splitter.add_prefix_space
+            and all(byte in vocabulary for byte in splitter.alphabet())
+            and all(token.content.isascii() and not (token.lstrip or token.rstrip) for token in self._added)
         )
-        self._added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-        self._cache: dict[bytes, bytes] = {}
-        self._cached_bytes = 0
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
+        self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, without special tokens added, and the bounds of each text among them."""
+        if not self._keeps_bytes_and_words:
+            return self._encode_whole(texts)
         data, bounds = raw_bytes(texts)
         cuts = self._cuts(texts, data, bounds)
         fragments = binaries(data, cuts).dictionary_encode()
-        encoded = self._encode_fragments(fragments.dictionary.to_numpy(zero_copy_only=False))
-        ids, ends = raw_bytes(encoded.take(fragments.indices))
+        ids, ends = raw_bytes(self._encode_fragments(fragments.dictionary).take(fragments.indices))
         return ids.view(ID_TYPE), ends[np.searchsorted(cuts, bounds)] // ID_TYPE.itemsize
 
     def _cuts(self, texts: pa.Array, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Cut between texts, after a word, and before the last white space ahead of one, where that is safe."""
-        cut = np.zeros(len(data) + 1, bool)
-        if self._respects_words:
-            cut[1:-1] = is_one_of(data[:-1], LETTERS) & is_one_of(data[1:], ENDS_A_WORD)
-            cut[:-2] |= is_one_of(data[:-1], WHITE_SPACE) & ~is_one_of(data[1:], MAY_OPEN_SPACE)
-            for token in self._added:
-                for text in np.flatnonzero(pc.match_substring(texts, token).to_numpy(zero_copy_only=False)):
-                    cut[bounds[text] : bounds[text + 1]] = False
+        """Cut between texts and around words. A text that spells out an added token stays whole."""
+        cut = _opens_word(data, bounds)
+        cut[1:-1] |= is_one_of(data[:-1], LETTERS) & is_one_of(data[1:], ENDS_A_WORD)
+        for token in self._added:
+            for text in pc.indices_nonzero(pc.match_substring(texts, token.content)).to_pylist():
+                cut[bounds[text] : bounds[text + 1]] = False
         cut[bounds] = True
         return np.flatnonzero(cut)
 
-    def _encode_fragments(self, fragments: np.ndarray) -> pa.Array:
-        if self._cached_bytes > CACHE_BYTES:
-            self._cache, self._cached_bytes = {}, 0
-        encoded = np.array(list(map(self._cache.get, fragments)), object)
-        for places in map(list, batched(np.flatnonzero(np.equal(encoded, None)).tolist(), FRAGMENTS_PER_CALL)):
-            words = [fragment.decode() for fragment in fragments[places]]
-            encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, ID_TYPE)
-            bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-            encoded[places] = binaries(ids, bounds).to_numpy(zero_copy_only=False)
-            self._cache.update(zip(fragments[places], encoded[places]))
-            self._cached_bytes += 2 * ids.nbytes + CACHE_ENTRY_BYTES * len(words)
-        return pa.array(encoded, pa.large_binary())
+    def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        encodings = (self._tokenizer.encode_batch_fast([text.as_py()], add_special_tokens=False) for text in texts)
+        ids = [np.array(encoding.ids, ID_TYPE) for (encoding,) in encodings]
+        return np.concatenate([np.empty(0, ID_TYPE), *ids]), bounds_of(np.array([len(own) for own in ids]))
+
+    def _encode_fragments(self, fragments: pa.Array) -> pa.Array:
+        """A fragment that opens a word can follow any other, so many share a call. Their sizes then part the ids."""
+        data, bounds = raw_bytes(fragments)
+        follows = _opens_word(data, bounds)[bounds[:-1]]
+        follows[::FRAGMENTS_PER_CALL] = False
+        ids, _ = self._encode_whole(binaries(data, bounds[np.append(~follows, True)]).view(pa.string()))
+        return binaries(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), bounds))
+
+
+def _opens_word(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """For each byte and the end, whether it is the last white space ahead of something else in its text."""
+    opens = np.zeros(len(data) + 1, bool)
+    opens[:-2] = is_one_of(data[:-1], WHITE_SPACE) & ~is_one_of(data[1:], MAY_OPEN_SPACE)
+    opens[bounds - 1] = False
+    return opens

@@ -50,8 +50,7 @@ def fit_forest(rows: np.ndarray, labels: np.ndarray, boosting: Boosting = Boosti
     )
     if not len(rows):
         return forest
-    edges = np.quantile(rows, np.arange(1, boosting.bins + 1) / boosting.bins, axis=0).T
-    edges[:, -1] = np.inf
+    edges = np.stack([_bin_edges(column, boosting.bins) for column in rows.T])
     binned = np.stack([np.searchsorted(upper, column) for upper, column in zip(edges, rows.T)])
 
     margins, every_row = np.full(len(rows), forest.bias), np.arange(len(rows))
@@ -70,6 +69,13 @@ def fit_forest(rows: np.ndarray, labels: np.ndarray, boosting: Boosting = Boosti
     return forest
 
 
+def _bin_edges(column: np.ndarray, bins: int) -> np.ndarray:
+    """The upper ends of equally filled bins, each halfway to the next larger value. The last one is infinite."""
+    ordered = np.append(np.sort(column), np.inf)
+    quantiles = ordered[(np.arange(1, bins + 1) * len(column) - 1) // bins]
+    return (quantiles + ordered[np.searchsorted(ordered, quantiles, "right")]) / 2
+
+
 def _best_splits(
     binned: np.ndarray, nodes: np.ndarray, count: int, gradients: np.ndarray, hessians: np.ndarray, boosting: Boosting
 ) -> tuple[np.ndarray, np.ndarray]:

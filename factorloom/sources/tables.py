@@ -111,8 +111,8 @@ class KeyedTable(Table):
     """A Parquet table in which all rows of a key are replaced together.
 
     An upsert writes only the new rows, as one more part, and a key is read from the last part that has it.
-    So a refresh costs what it changes, without a folder per key. The `initial` rows stay where they are
-    and serve as the first part.
+    So a refresh costs what it changes, without a folder per key. The `initial` rows are never copied: at
+    every size of the table, a key that no upsert has replaced is read from them as they are now.
     """
 
     def __init__(self, folder: Location, key: Sequence[str], initial: Callable[[], DataFrame] | None = None) -> None:
@@ -122,19 +122,20 @@ class KeyedTable(Table):
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Replace the stored rows of every key that occurs in `rows`, and return these as read back."""
         version, schema = self._pointer.read(), rows.schema.toDDL()
-        earlier = version["parts"] if version else [INITIAL_PART] if self._initial else []
+        earlier = [part for part in version["parts"] if part != INITIAL_PART] if version else []
         written = self._write_part(rows)
-        self._commit(self._fold([*earlier, written], schema), rows, {})
+        parts = self._fold([*earlier, written], schema)
+        self._commit([INITIAL_PART, *parts] if self._initial else parts, rows, {})
         return self._read_part(written, schema)
 
     def _fold(self, parts: list[str], schema: str) -> list[str]:
-        """Keep reading cheap: rewrite the table once several changes outweigh it, and merge them once they are many."""
+        """Merge written parts, which changes no row: all once the later outweigh the first, or the later once many."""
         base, *changes = parts
         if len(changes) < 2:
             return parts
         if self._count(changes, schema) > self._count([base], schema):
             return [self._write_part(self._scan(parts, schema))]
-        if len(parts) > MAX_PARTS:
+        if len(parts) >= MAX_PARTS:
             return [base, self._write_part(self._scan(changes, schema))]
         return parts
 

@@ -8,6 +8,7 @@ import pytest
 
 from factorloom import Landing
 from factorloom.sources.location import Location
+from factorloom.sources.schemas import DAILY_PRICES
 from factorloom.sources.scratch import checkpoint, shared_folder
 from factorloom.sources.tables import MAX_PARTS, CsvTable, KeyedTable, Pointer, Table
 from tests.comparison import assert_rows
@@ -65,6 +66,15 @@ def test_refreshing_every_key_again_and_again_leaves_at_most_one_stale_copy_to_r
     assert_rows(table.read(), [("a", 3), ("b", 3)])
 
 
+@pytest.mark.parametrize("upserted_rows", [1, 50])
+def test_rows_landed_after_upserts_are_seen_whatever_their_size(spark, warehouse_with, upserted_rows):
+    prices = warehouse_with(daily_prices=[{"ticker": ticker} for ticker in "ABC"]).prices
+    for ticker in "ABA":
+        prices.upsert(frame(spark, f"{DAILY_PRICES}, origin string", [{"ticker": ticker}] * upserted_rows))
+    stored = warehouse_with(daily_prices=[{"ticker": "LATE"}]).prices.read()
+    assert_rows(stored.groupBy("ticker").count(), [("A", upserted_rows), ("B", upserted_rows), ("C", 1), ("LATE", 1)])
+
+
 def test_an_upsert_writes_only_what_it_changes(spark, folder):
     table = KeyedTable(folder, ["key"], lambda: spark.range(1000).selectExpr("string(id) AS key", "0 AS value"))
     table.upsert(frame(spark, PAIRS, [("7", 1)]))

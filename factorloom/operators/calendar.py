@@ -10,15 +10,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-MAX_DATES = 100_000
-
 
 def collect_by_date(rows: DataFrame, day: str) -> list[Row]:
-    """Fetch a table that has one row per date, in order. More than 270 years of days is an error."""
-    found = rows.orderBy(day).limit(MAX_DATES + 1).collect()
-    if len(found) > MAX_DATES:
-        raise ValueError(f"{day} has more than {MAX_DATES} distinct dates")
-    return found
+    """Fetch a table that has one row per date, in order, with a null date first."""
+    return sorted(rows.collect(), key=lambda row: (row[day] is not None, row[day]))
 
 
 def broadcast_by_date(rows: DataFrame) -> DataFrame:

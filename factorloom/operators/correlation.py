@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from factorloom.functions import named
 from factorloom.functions.numbers import finite
 from factorloom.operators.ranking import value_positions
+from factorloom.operators.salting import join_by_salt, salted, salts_seen
 from factorloom.sources.scratch import checkpoint
 
 MIN_OBSERVATIONS = 3
@@ -31,16 +32,18 @@ def spearman(rows: DataFrame, group: Sequence[str], identity: str, pairs: Sequen
     """
     partners = _partners(pairs)
     values = checkpoint(rows.select(*group, identity, *(finite(name).alias(name) for name in partners)))
-    ranked = _with_centred_ranks(_cells(values, [*group, identity], partners), group)
+    ranked = _with_centred_ranks(salted(_cells(values, [*group, identity], partners), [identity]), group)
     pearson = "try_divide(sum(x * y), sqrt(sum(x * x) * sum(y * y)))"
     measures = {
-        "row_count": "count(*)",
+        "row_count": "max(count)",
         "sample_count": "count(x)",
         "correlation": f"if(count(x) >= {MIN_OBSERVATIONS}, {pearson}, NULL)",
     }
     left, right = (F.lit(list(names))[F.col("pair_no")] for names in zip(*pairs, strict=True))
+    sizes = values.groupBy(*group).count().withColumn("pair_no", F.explode(F.lit(list(range(len(pairs))))))
     return (
         _paired_ranks(ranked, [*group, identity], pairs, partners)
+        .unionByName(sizes, allowMissingColumns=True)
         .groupBy(*group, "pair_no")
         .agg(*named(measures))
         .select(*group, left.alias("left"), right.alias("right"), *measures)
@@ -56,7 +59,7 @@ def _partners(pairs: Sequence[Pair]) -> Partners:
 
 
 def _cells(values: DataFrame, row_key: Sequence[str], partners: Partners) -> DataFrame:
-    """One row per row and `column_no`, with its `value`. Flag `sample_<n>` tells that partner n has one too."""
+    """One row per row and `column_no` that has a `value`. Flag `sample_<n>` tells that partner n has one too."""
     width = max(map(len, partners.values()))
 
     def cell(column_no: int, name: str) -> str:
@@ -66,19 +69,19 @@ def _cells(values: DataFrame, row_key: Sequence[str], partners: Partners) -> Dat
         return f"struct({column_no} AS column_no, {name} AS value, {samples})"
 
     cells = ", ".join(cell(column_no, name) for column_no, name in enumerate(partners))
-    return values.selectExpr(*row_key, f"inline(array({cells}))")
+    return values.selectExpr(*row_key, f"inline(array({cells}))").where("value IS NOT NULL")
 
 
 def _with_centred_ranks(cells: DataFrame, group: Sequence[str]) -> DataFrame:
     """Add `sample_<n>_rank`: a cell's rank in that sample less the sample's mean rank; null outside it."""
     column = [*group, "column_no"]
     samples = [name for name in cells.columns if name.startswith("sample_")]
-    positions = value_positions(cells, column, F.col("value"), {sample: sample for sample in samples})
+    positions = value_positions(cells, column, F.col("value"), {sample: sample for sample in samples}, salts_seen())
     ranks = positions.selectExpr(
-        *column, "value", *(f"{name}_before + ({name} - {name}_total) / 2 AS {name}_rank" for name in samples)
+        *column, "value", "_salts", *(f"{name}_before + ({name} - {name}_total) / 2 AS {name}_rank" for name in samples)
     )
     # Spark does not see that the cells outnumber the rows, and would take the ranks for small enough to broadcast.
-    joined = cells.join(ranks.hint("merge"), [*column, "value"], "left")
+    joined = join_by_salt(cells, ranks.hint("merge"), [*column, "value"])
     return joined.withColumns({f"{name}_rank": F.expr(f"if({name}, {name}_rank, NULL)") for name in samples})
 
 

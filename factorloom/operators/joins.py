@@ -11,8 +11,6 @@ from factorloom.sources.scratch import checkpoint
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 FIELD_OVERHEAD_BYTES = 16
-MAX_HOT_KEYS = 1000
-MAX_TASKS_PER_CORE = 4
 
 
 def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
@@ -48,16 +46,7 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     configured = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(min(max(configured, cores), MAX_TASKS_PER_CORE * cores), *key)
-
-
-def is_hot_key(rows: DataFrame, key: str, max_rows: int) -> Column:
-    """A condition that holds for every key with more than `max_rows` rows, found by reading that one column.
-
-    If there are too many such keys to list, it holds for all keys. The key must not be null.
-    """
-    hot = rows.groupBy(key).count().where(f"count > {max_rows}").orderBy(key).limit(MAX_HOT_KEYS + 1).collect()
-    return F.lit(True) if len(hot) > MAX_HOT_KEYS else F.col(key).isin([row[key] for row in hot])
+    return rows.repartition(max(configured, cores), *key)
 
 
 def best_row(rows: DataFrame, key: Sequence[Column | str], order: Sequence[Column | str]) -> DataFrame:

@@ -19,6 +19,7 @@ from factorloom.functions import named
 from factorloom.functions.numbers import finite
 from factorloom.functions.rules import Rules, count_matches
 from factorloom.operators.joins import broadcast_if_small
+from factorloom.operators.salting import join_by_salt, salted, salts_seen
 from factorloom.sources.scratch import checkpoint
 
 # Numbers share a slice when they lie within about 3% of each other, whatever their scale. No slice then
@@ -33,21 +34,29 @@ SLICE_OF_VALUE = f"""
 """
 
 
-def value_positions(rows: DataFrame, group: Sequence[str], value: Column, counted: Rules) -> DataFrame:
+def value_positions(
+    rows: DataFrame, group: Sequence[str], value: Column, counted: Rules, *further: Column
+) -> DataFrame:
     """One row per group and distinct `value`. Missing and non-finite values share a last row, as null.
 
     For each `counted` condition, `<name>` is the number of such rows with that value, `<name>_before` the
-    number with a smaller one, and `<name>_total` the number in the group.
+    number with a smaller one, and `<name>_total` the number in the group. Any `further` aggregates are kept.
     """
-    tally = rows.groupBy(*group, finite(value).alias("value")).agg(*count_matches(counted))
+    tally = rows.groupBy(*group, finite(value).alias("value")).agg(*count_matches(counted), *further)
     return _running_totals(tally.selectExpr("*", SLICE_OF_VALUE), group, ["value"], list(counted))
 
 
 def with_rank(rows: DataFrame, group: Sequence[str], value: Column, name: str) -> DataFrame:
-    """Add the ascending rank of a number, ties sharing the lowest (1, 1, 3); null unless it is finite."""
-    positions = value_positions(rows, group, value, {"rows": "true"})
-    ranks = positions.selectExpr(*group, "value AS _value", f"rows_before + 1 AS {name}")
-    return rows.withColumn("_value", value).join(ranks, [*group, "_value"], "left").select(*rows.columns, name)
+    """Add the ascending rank of a number, ties sharing the lowest (1, 1, 3); null unless it is finite.
+
+    Rows without a number pass the join by, and tied rows are salted.
+    """
+    valued = rows.withColumn("_value", finite(value))
+    rankable = salted(valued.where("_value IS NOT NULL"), rows.columns)
+    positions = value_positions(rankable, group, F.col("_value"), {"rows": "true"}, salts_seen())
+    ranks = positions.selectExpr(*group, "value AS _value", "_salts", f"rows_before + 1 AS {name}")
+    ranked = join_by_salt(rankable, ranks, [*group, "_value"])
+    return ranked.unionByName(valued.where("_value IS NULL"), allowMissingColumns=True).select(*rows.columns, name)
 
 
 def with_row_number(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:

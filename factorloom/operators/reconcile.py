@@ -1,14 +1,15 @@
-"""Checking that a column was copied from one table to another, and finding the rows where it was not."""
+"""Checking that keys are unique and that columns were copied between tables, and finding the rows that fail."""
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from factorloom.functions.rules import each_match
-from factorloom.operators.joins import with_keys, without_keys
+from factorloom.operators.joins import broadcast_if_small, with_keys, without_keys
 
 KEYS = "*"
 
@@ -41,3 +42,23 @@ def value_differences(table: DataFrame, source: DataFrame, key: Sequence[str], c
     originals = source.select(*key, column).distinct()
     altered = without_keys(table.select(*key, column).distinct(), originals, [*key, column])
     return with_keys(altered, originals, key).select(*key).distinct()
+
+
+def repeated_keys(keys: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows that occur more than once in each named table: `table_name`, `key` as texts, and `row_count`.
+
+    Only 64-bit hashes are counted at first, and the rows behind a repeated hash are then compared exactly. All
+    tables share one aggregation, so its tasks are even however much the tables differ in size. Null equals null.
+    """
+    hashed = (
+        rows.select(
+            F.lit(name).alias("table_name"),
+            F.xxhash64(F.lit(name), *rows.columns).alias("hash"),
+            F.array(*(F.col(column).cast("string") for column in rows.columns)).alias("key"),
+        )
+        for name, rows in keys.items()
+    )
+    stacked = reduce(DataFrame.unionByName, hashed)
+    suspects = broadcast_if_small(stacked.groupBy("hash").count().where("count > 1").select("hash"))
+    counts = stacked.join(suspects, "hash", "left_semi").groupBy("table_name", "key").count()
+    return counts.where("count > 1").withColumnRenamed("count", "row_count")

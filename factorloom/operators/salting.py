@@ -1,7 +1,7 @@
 """Joins in which one key may hold most of the rows.
 
 Every row gets a salt. A key's salts are gathered as the bits of one number, on the map side, and the other
-side of the join is repeated only for those. So a hot key is split 64 ways, while a rare key costs no copies.
+side of the join is repeated only for those. So a hot key is split 63 ways, while a rare key costs no copies.
 The rows are read twice; store them first if they are costly.
 """
 
@@ -12,15 +12,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SALTS = 64
+SALTS = 63
 
 
 def look_up(
     rows: DataFrame, table: DataFrame, key: Sequence[str], *, salt_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Inner- or left-join `table` to the rows. `salt_by` names columns that vary among the rows of a key."""
-    salted = _salted(rows, salt_by)
-    return _join_by_salt(salted, salted.groupBy(*key).agg(_salts_seen()).join(table, list(key)), key, how)
+    rows = salted(rows, salt_by)
+    return join_by_salt(rows, rows.groupBy(*key).agg(salts_seen()).join(table, list(key)), key, how)
 
 
 def with_group_values(
@@ -30,18 +30,21 @@ def with_group_values(
 
     Rows with a null key belong to no group and are left out.
     """
-    salted = _salted(rows, salt_by)
-    return _join_by_salt(salted, salted.groupBy(*key).agg(*values, _salts_seen()).where(having), key, "inner")
+    rows = salted(rows, salt_by)
+    return join_by_salt(rows, rows.groupBy(*key).agg(*values, salts_seen()).where(having), key)
 
 
-def _salted(rows: DataFrame, salt_by: Sequence[str]) -> DataFrame:
+def salted(rows: DataFrame, salt_by: Sequence[str]) -> DataFrame:
+    """Add `_salt`, which depends on the named columns alone and is so the same after a retry."""
     return rows.withColumn("_salt", F.pmod(F.xxhash64(*salt_by), F.lit(SALTS)).cast("int"))
 
 
-def _salts_seen() -> Column:
+def salts_seen() -> Column:
     return F.expr("bit_or(shiftleft(1L, _salt)) AS _salts")
 
 
-def _join_by_salt(salted: DataFrame, groups: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    salts = F.expr(f"explode(filter(sequence(0, {SALTS - 1}), _bit -> bit_get(_salts, _bit) = 1))")
-    return salted.join(groups.withColumn("_salt", salts).drop("_salts"), [*key, "_salt"], how).drop("_salt")
+def join_by_salt(rows: DataFrame, groups: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join salted rows to aggregates of them that include `salts_seen`."""
+    every_salt = f"filter(sequence(0, {SALTS - 1}), _bit -> bit_get(_salts, _bit) = 1)"
+    salts = F.expr(f"explode(if(bit_count(_salts) = 1, array(bit_count(_salts - 1)), {every_salt}))")
+    return rows.join(groups.withColumn("_salt", salts).drop("_salts"), [*key, "_salt"], how).drop("_salt")

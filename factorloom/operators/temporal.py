@@ -31,7 +31,7 @@ def latest_period(history: str, day: str, max_age: int) -> Column:
 
 def same_period(history: str, day: str, anchor: str) -> Column:
     """The figure for exactly the period of the figure in column `anchor`. No other period stands in."""
-    edges = (f"figure.{edge} = {anchor}.{edge}" for edge in ("period_end", "period_start"))
+    edges = (f"figure.{edge} <=> {anchor}.{edge}" for edge in ("period_end", "period_start"))
     return _best_known(history, day, " AND ".join(edges))
 
 

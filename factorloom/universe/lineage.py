@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from factorloom.functions.text import clean, issuer_id
 from factorloom.operators.components import component_roots
+from factorloom.operators.salting import look_up, with_group_values
 from factorloom.sources.scratch import checkpoint
 
 
@@ -22,8 +23,8 @@ def issuer_families(*tables: DataFrame) -> DataFrame:
     cleaned = pairs.select(clean("ticker").alias("ticker"), issuer_id(F.trim("cik")).alias("cik"))
     links = checkpoint(cleaned.where("ticker <> ''").distinct())
 
-    anchors = checkpoint(links.where("cik IS NOT NULL").groupBy("cik").agg(F.min("ticker").alias("anchor")))
-    anchored = links.join(anchors, "cik", "left")
+    anchors = links.groupBy("cik").agg(F.min("ticker").alias("anchor"))
+    anchored = checkpoint(look_up(links, anchors, ["cik"], salt_by=["ticker"], how="left"))
     roots = component_roots(anchored.select("ticker", "anchor")).withColumnRenamed("node", "ticker")
 
     members = checkpoint(
@@ -32,7 +33,6 @@ def issuer_families(*tables: DataFrame) -> DataFrame:
         .join(roots, "ticker", "left")
         .selectExpr("ticker", "coalesce(root, ticker) AS family_id", "anchored_issuers")
     )
-    sizes = members.groupBy("family_id").agg(
-        F.count("*").alias("ticker_count"), F.sum("anchored_issuers").alias("issuer_count")
-    )
-    return members.join(checkpoint(sizes), "family_id").select("ticker", "family_id", "ticker_count", "issuer_count")
+    sizes = F.count("*").alias("ticker_count"), F.sum("anchored_issuers").alias("issuer_count")
+    sized = with_group_values(members, ["family_id"], *sizes, salt_by=["ticker"])
+    return sized.select("ticker", "family_id", "ticker_count", "issuer_count")

@@ -10,8 +10,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from factorloom.operators import joins
-from factorloom.operators.calendar import MAX_DATES, Calendar
+from factorloom.operators import joins, salting
+from factorloom.operators.calendar import Calendar
 from factorloom.operators.components import component_roots
 from factorloom.operators.correlation import spearman
 from factorloom.operators.intervals import flag_clashes, inside_windows, outside_windows
@@ -191,9 +191,9 @@ def test_calendar_lookups(spark):
     assert found == [([day(1), day(5)], None), ([day(5), day(9)], day(1)), ([], None)]
 
 
-def test_an_implausibly_long_calendar_is_refused_rather_than_cut(spark):
-    with pytest.raises(ValueError, match="distinct dates"):
-        Calendar.of(spark.range(MAX_DATES + 1).selectExpr("date_from_unix_date(int(id)) AS day"), "day")
+def test_a_very_long_calendar_is_kept_whole(spark):
+    days = spark.range(100_001).selectExpr("date_from_unix_date(int(id)) AS day")
+    assert len(Calendar.of(days, "day").dates) == 100_001
 
 
 def test_a_side_is_broadcast_only_while_it_fits(spark):
@@ -204,12 +204,20 @@ def test_a_side_is_broadcast_only_while_it_fits(spark):
         assert joined.count() == 100
 
 
-def test_hot_keys_are_listed_or_else_all_keys_count_as_hot(spark):
-    few = spark.range(300).selectExpr("if(id < 100, -1, id) AS key")
-    assert few.where(joins.is_hot_key(few, "key", 99)).count() == 100
-    assert few.where(joins.is_hot_key(few, "key", 100)).count() == 0
-    many = spark.range(2 * joins.MAX_HOT_KEYS + 3).selectExpr("id div 2 AS key")
-    assert many.where(joins.is_hot_key(many, "key", 1)).count() == many.count()
+@pytest.mark.parametrize("max_bytes", [0, 1000])
+def test_keys_are_counted_alike_whether_or_not_they_fit_a_broadcast(spark, max_bytes):
+    rows, keys = spark.range(100).selectExpr("id % 7 AS id"), spark.range(5, 9)
+    assert_rows(joins.count_keys(rows, keys, max_bytes), [(5, 14), (6, 14)])
+
+
+def test_salted_joins_equal_plain_ones(spark):
+    rows = spark.range(3000).selectExpr("id", "array(0, nullif(id % 50, 7), id)[id % 3] AS key")
+    table = spark.range(40).selectExpr("id div 2 AS key", "id AS value")
+    for how in ("inner", "left"):
+        assert_rows(salting.look_up(rows, table, ["key"], salt_by=["id"], how=how), rows.join(table, "key", how))
+    sized = salting.with_group_values(rows, ["key"], F.count("*").alias("count"), salt_by=["id"], having="count > 1")
+    assert_rows(sized, rows.join(rows.groupBy("key").count().where("count > 1"), "key"))
+    assert salting.salted(rows, ["id"]).groupBy("key", "_salt").count().agg(F.max("count")).first()[0] < 40
 
 
 def test_checksums_ignore_order_but_notice_moved_values_and_repeats(spark):

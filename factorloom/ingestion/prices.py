@@ -74,7 +74,8 @@ def _date_bits(stored: DataFrame, downloads: DataFrame) -> DataFrame:
 def refresh_prices(warehouse: Warehouse, downloads: DataFrame) -> DataFrame:
     """Replace the stored history of every accepted ticker, report the others, and return the verdicts."""
     typed = type_downloads(downloads).drop("bad_field_count")
-    verdicts = checkpoint(truncation_guard(warehouse.prices.read(), typed))
+    offered = broadcast_if_small(typed.select("ticker").distinct())
+    verdicts = checkpoint(truncation_guard(warehouse.prices.read().join(offered, "ticker", "left_semi"), typed))
 
     def store_accepted() -> None:
         accepted = broadcast_if_small(verdicts.where("status = 'accepted'").select("ticker"))

@@ -15,7 +15,7 @@ from factorloom.ingestion.sectors import current_sectors
 from factorloom.operators.joins import broadcast_if_small
 from factorloom.sources.archive import put_in_service, write_manifest
 from factorloom.sources.location import Location
-from factorloom.sources.scratch import checkpoint
+from factorloom.sources.scratch import checkpoint, scratch_table
 from factorloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -33,14 +33,18 @@ class SourceBackfill:
 def backfill_sources(warehouse: Warehouse) -> SourceBackfill:
     """Replace the facts of issuers whose document is their own and has supported facts; leave the rest.
 
-    One failure stops no other issuer, but the run then counts as unsuccessful.
+    One failure stops no other issuer, but the run then counts as unsuccessful. An issuer's stored profile is
+    that of the last document of its own that could be read.
     """
     history = warehouse.membership_history.read()
-    documents = warehouse.landing.read_for_parsing("fact_documents")
+    members = broadcast_if_small(filings.member_issuers(history))
+    wanted = warehouse.landing.read_for_parsing("fact_documents").join(members, "cik", "left_semi")
+    documents = scratch_table(filings.parse_documents(wanted))
     profiles = checkpoint(filings.profile_sources(filings.member_issuers(history), documents))
     usable = broadcast_if_small(profiles.where("failure IS NULL").select("cik"))
     stored = filings.store_facts(warehouse, filings.flatten_documents(documents.join(usable, "cik", "left_semi")))
 
+    warehouse.source_profiles.upsert(profiles.where("failure IS NULL").drop("failure"))
     issuers = checkpoint(_issuer_outcomes(profiles, stored))
     tickers = history.where("ticker <> ''").select("ticker").distinct()
     return _record(warehouse, issuers, tickers.join(current_sectors(warehouse), "ticker", "left_anti"))

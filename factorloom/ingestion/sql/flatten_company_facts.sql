@@ -41,3 +41,4 @@ WHERE form_type IN ('10-K', '10-Q', '20-F', '40-F')
     AND isfinite(metric_value) AND period_end IS NOT NULL AND filing_date IS NOT NULL
     AND (period_start IS NULL) = ((fact ->> 'start') IS NULL)
     AND (fy IS NULL) = ((fact ->> 'fy') IS NULL)
+    AND coalesce(json_type(fact, '$.fp'), 'NULL') IN ('VARCHAR', 'NULL')

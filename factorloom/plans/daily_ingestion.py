@@ -26,7 +26,7 @@ def run_daily_ingestion(warehouse: Warehouse, as_of: date) -> DataFrame:
     """
     tickers = tickers_to_refresh(current_members(warehouse), warehouse.membership_history.read())
     work = checkpoint(with_marks(tickers, warehouse.marks.read(), as_of))
-    due = work.where("is_due")
+    due = broadcast_if_small(work.where("is_due").select("ticker", "cik"))
 
     priced, filed, _ = run_together(
         warehouse.spark,
@@ -41,11 +41,11 @@ def run_daily_ingestion(warehouse: Warehouse, as_of: date) -> DataFrame:
 
 def _load_prices(warehouse: Warehouse, due: DataFrame) -> DataFrame:
     downloads = warehouse.landing.read_for_parsing("price_downloads").withColumn("ticker", clean("ticker"))
-    wanted = downloads.join(broadcast_if_small(due.select("ticker")), "ticker", "left_semi")
+    wanted = downloads.join(due.select("ticker"), "ticker", "left_semi")
     return refresh_prices(warehouse, wanted).where("status = 'accepted'")
 
 
 def _load_filings(warehouse: Warehouse, due: DataFrame) -> DataFrame:
-    issuers = broadcast_if_small(due.select("cik").distinct())
+    issuers = due.select("cik").distinct()
     documents = warehouse.landing.read_for_parsing("fact_documents").join(issuers, "cik", "left_semi")
     return broadcast_if_small(store_facts(warehouse, flatten_documents(documents)).select("cik").distinct())

@@ -31,6 +31,7 @@ class Warehouse:
         self.prices = KeyedTable(root / "prices", ["ticker"], self._landed_prices)
         self.facts = KeyedTable(root / "facts", ["cik"], self._landed_facts)
         self.marks = KeyedTable(root / "marks", ["ticker"], partial(self.landing.read, "refresh_marks"))
+        self.source_profiles = KeyedTable(root / "source_profiles", ["cik"])
         self.sectors = Table(root / "sectors")
         self.universe = Table(root / "universe")
         self.universe_history = Table(root / "universe_history")
@@ -39,10 +40,13 @@ class Warehouse:
         )
 
         self.source_backfills = root / "source_backfills"
+        self.landing_audits = root / "landing_audits"
         self.builds = root / "builds"
         self.audits = root / "audits"
         self.snapshots = root / "snapshots"
         self.dashboards = root / "dashboards"
+        self.datasets = root / "datasets"
+        self.backtests = root / "backtests"
         self.studies = root / "studies"
         self.streams = root / "streams"
         self.runs = root / "runs"

@@ -3,13 +3,15 @@
 import json
 from datetime import date
 
+from pyspark.sql import functions as F
+
 from factorloom.ingestion.filings import flatten_documents, profile_sources
 from factorloom.ingestion.prices import refresh_prices, truncation_guard
 from factorloom.ingestion.sectors import refresh_sectors
 from factorloom.ingestion.source_backfill import backfill_sources
 from factorloom.plans.daily_ingestion import run_daily_ingestion
 from factorloom.sources import schemas
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, plan_of
 from tests.faults import stopped_before_commit
 from tests.landing import frame
 
@@ -56,11 +58,36 @@ def test_a_malformed_field_drops_its_fact_and_no_other(spark):
 
 def test_a_body_that_is_not_one_json_object_is_unreadable(spark):
     texts = [None, "", "<html></html>", "[]", "7", body(1)[:-1], body(1) + " and more", f"{body(1)},{body(1)}"]
+    texts += [body(1) + "] <html>junk", body(1).replace('"val": 5', '"val": NaN'), body(1).replace('"', "'")]
     documents = frame(spark, schemas.FACT_DOCUMENTS, [document(str(n), text) for n, text in enumerate(texts)])
     assert flatten_documents(documents).isEmpty()
     assert_rows(profile_sources(documents.select("cik"), documents).select("failure"), [("unreadable",)] * len(texts))
 
 
+def test_a_repeated_key_loses_no_fact_and_its_last_value_counts(spark):
+    text = body(1, [{**FACT, "fy": 2023}, FACT]).replace('"fy": 2023', '"fy": 2023, "fy": 2024')
+    text = text.replace('"Revenues"', '"Unused": {"label": "a", "label": "\\ud800"}, "Revenues"')
+    documents = frame(spark, schemas.FACT_DOCUMENTS, [document("1", text.replace("Up Inc", "\\udc00"))])
+    assert_rows(flatten_documents(documents).select("fy"), [(2024,), (None,)])
+    assert_rows(profile_sources(documents.select("cik"), documents), [("1", None, "Made ?", ["us-gaap"])])
+
+
+def test_the_fiscal_period_is_judged_by_its_json_type(spark):
+    facts = [{**FACT, "fp": value} for value in (True, 4, ["FY"], "[FY]", "true", None)]
+    documents = frame(spark, schemas.FACT_DOCUMENTS, [document("1", body(1, facts))])
+    assert_rows(flatten_documents(documents).select("fp"), [("[FY]",), ("true",), (None,)])
+
+
+def test_size_does_not_make_a_body_unreadable(spark):
+    padded = F.concat(F.lit('{"notes": "'), F.repeat(F.col("id").cast("string"), 135 << 20), F.lit('", ' + body(1)[1:]))
+    assert flatten_documents(spark.range(1).select(F.lit("1").alias("cik"), padded.alias("body"))).count() == 1
+
+
+def test_each_body_is_parsed_once(warehouse_with):
+    documents = warehouse_with().landing.read("fact_documents")
+    assert plan_of(flatten_documents(documents)).count(") ArrowEvalPython") == 1
+
+
 def test_the_guard_finds_lost_dates_on_both_sides_of_1970(spark):
     days = ["1969-12-31", "1970-01-01", "1970-03-05", "1970-03-06"]
     stored = [(ticker, day) for ticker in ("WHOLE", "LATE", "HOLE", "BLANK", "IDLE") for day in days]

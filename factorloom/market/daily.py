@@ -11,8 +11,10 @@ from factorloom.functions import named
 from factorloom.functions.numbers import percent
 from factorloom.operators.calendar import broadcast_by_date
 from factorloom.operators.intervals import inside_windows
+from factorloom.operators.joins import spread
 from factorloom.operators.rolling import with_trailing_sums
 from factorloom.scoring.prices import BAR_KEY, DIVIDEND_FACTOR, simple_return
+from factorloom.sources.scratch import checkpoint
 
 AVERAGE_DAYS = (50, 200)
 ABOVE_MARGIN = 1e-9
@@ -46,9 +48,10 @@ def breadth(adjusted: DataFrame, windows: DataFrame) -> DataFrame:
 
 def betas(returns: DataFrame) -> DataFrame:
     """Beta and correlation of each ticker's last BETA_DAYS returns (y) against the equal-weight market (x)."""
-    returns = returns.where("daily_return IS NOT NULL").withColumnRenamed("daily_return", "y")
+    returns = checkpoint(returns.where("daily_return IS NOT NULL").withColumnRenamed("daily_return", "y"))
     market_per_day = returns.groupBy("trade_date").agg(F.avg("y").alias("x"))
-    series = _with_movement(returns.join(broadcast_by_date(market_per_day), "trade_date"), ["x", "y"], BETA_DAYS)
+    paired = spread(returns.join(broadcast_by_date(market_per_day), "trade_date"), "ticker")
+    series = _with_movement(paired, ["x", "y"], BETA_DAYS)
     terms = {"sum_x": "x", "sum_y": "y", "sum_xx": "x * x", "sum_yy": "y * y", "sum_xy": "x * y"}
     centred = {a + b: F.expr(f"sum_{a}{b} - sum_{a} * sum_{b} / {BETA_DAYS}") for a, b in ("xx", "yy", "xy")}
     return (

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.functions import named
-from factorloom.operators.calendar import Calendar, broadcast_by_date
-from factorloom.sources.scratch import checkpoint, small_table
+from factorloom.operators.calendar import broadcast_by_date
+from factorloom.sources.scratch import checkpoint
 
 
 def index_holdings(panel: DataFrame) -> DataFrame:
@@ -34,16 +34,16 @@ def contributions(holdings: DataFrame, returns: DataFrame) -> DataFrame:
     )
 
 
-def reporting_days(holdings: DataFrame, staged_facts: DataFrame, sessions: Calendar) -> DataFrame:
+def reporting_days(holdings: DataFrame, staged_facts: DataFrame, sessions: DataFrame) -> DataFrame:
     """Each holding's first session after its issuer filed a report, once however many reports that covers.
 
     A filing from before the first session is left out, because the session that followed it is unknown.
     """
-    filings = checkpoint(staged_facts.where(sessions.spans("filing_date")).select("cik", "filing_date").distinct())
-    next_sessions = small_table(
-        holdings.sparkSession,
-        ((day, sessions.next_after(day)) for day in Calendar.of(filings, "filing_date")),
-        "filing_date date, trade_date date",
+    filings = staged_facts.select("cik", "filing_date").distinct()
+    next_sessions = (
+        sessions.agg(F.sort_array(F.collect_list("trade_date")).alias("days"))
+        .selectExpr("days", "posexplode(days) AS (place, trade_date)")
+        .selectExpr("explode(sequence(get(days, place - 1), date_sub(trade_date, 1))) AS filing_date", "trade_date")
     )
     return (
         filings.join(broadcast_by_date(next_sessions), "filing_date")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from factorloom.concurrency import run_together
 from factorloom.errors import RefusedError
+from factorloom.ingestion.sectors import current_sectors
 from factorloom.policy import Policy
 from factorloom.scoring.factors import COMPOSITE_CLUES, COMPOSITE_FACTORS
 from factorloom.scoring.facts import first_reported, stage_facts
@@ -25,7 +26,7 @@ from factorloom.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 # Factor and score tables are much narrower than the panel, and would otherwise end up as many small files.
-PANEL_FILES_PER_TABLE_FILE = 4
+PANEL_SPLITS_PER_TABLE_FILE = 4
 
 
 @dataclass(frozen=True)
@@ -61,46 +62,44 @@ class Build:
 class WrittenLayers(Layers):
     """Layers that are written to a build's folder and read back from there."""
 
-    def __init__(self, warehouse: Warehouse, policy: Policy, store_inputs: bool) -> None:
+    def __init__(self, warehouse: Warehouse, policy: Policy) -> None:
         super().__init__(warehouse, policy)
-        self.store_inputs = store_inputs
         self.folder = warehouse.builds.new_child()
         self.tables: dict[str, DataFrame] = {}
 
-    def write(self, name: str, rows: DataFrame) -> DataFrame:
-        self.tables[name] = (self.folder / name).write_parquet(rows)
+    def write(self, name: str, rows: DataFrame, by: str | None = None) -> DataFrame:
+        table = self.folder / name
+        self.tables[name] = table.write_partitioned(rows, by) if by else table.write_parquet(rows)
         log.info("build %s: wrote %s", self.folder.name, name)
         return self.tables[name]
 
     def membership(self) -> DataFrame:
         return self.write("membership", super().membership())
 
+    def sectors(self) -> DataFrame:
+        return self.write("sectors", current_sectors(self.warehouse).select("ticker", "sector"))
+
     def grid(self) -> DataFrame:
         return self.write("grid", super().grid())
 
     def facts(self) -> DataFrame:
-        if not self.store_inputs:
-            return super().facts()
         staged = stage_facts(self.warehouse.facts.read().drop("origin"))
         return self.write("first_reported_facts", first_reported(staged))
 
     def bars(self) -> DataFrame:
-        if not self.store_inputs:
-            return super().bars()
         staged = stage_series(self.warehouse.prices.read(), VENDOR_COLUMNS)
         return self.write("adjusted_prices", adjust_prices(staged))
 
 
-def write_layers(warehouse: Warehouse, policy: Policy, store_inputs: bool = True) -> Build:
-    """Write prices, facts and grid, then the panel, then five factors, four pillars and the composite.
+def write_layers(warehouse: Warehouse, policy: Policy) -> Build:
+    """Write prices, facts, sectors and grid, then the panel by date, then five factors, four pillars and the composite.
 
     Layers are rebuilt whole, because one new dividend or split changes all of a ticker's earlier prices.
-    Adjusted prices and first-reported facts are by far the largest. Without `store_inputs` they are not
-    written, and only the part of them that the scores need is worked out.
     """
-    layers = WrittenLayers(warehouse, policy, store_inputs)
-    panel = layers.write("panel", with_scores(assemble_panel(layers, COMPOSITE_FACTORS, COMPOSITE_CLUES)))
-    panel = panel.coalesce(max(len(panel.inputFiles()) // PANEL_FILES_PER_TABLE_FILE, 2))
+    layers = WrittenLayers(warehouse, policy)
+    scored = with_scores(assemble_panel(layers, COMPOSITE_FACTORS, COMPOSITE_CLUES))
+    panel = layers.write("panel", scored, by="rebalance_date")
+    panel = panel.coalesce(max(panel.rdd.getNumPartitions() // PANEL_SPLITS_PER_TABLE_FILE, 2))
     projections = {
         **{factor.table_name: factor.table(panel, with_provenance=True) for factor in COMPOSITE_FACTORS},
         **{pillar.table_name: pillar.table(panel) for pillar in ALL_PILLARS},

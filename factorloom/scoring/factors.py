@@ -142,13 +142,14 @@ EARNINGS_GROWTH = Factor(
 
 EV_SALES = Factor(
     name="ev_sales",
-    inputs=("revenue", "liabilities", "shares", MARKET_CAP),
+    inputs=("revenue", "cash", "long_term_debt", "current_debt", "shares", MARKET_CAP),
     ratio=ratios.with_ev_sales,
     raw="ev_sales_raw",
     shown=(
         "market_cap",
-        "liabilities.value AS liabilities",
-        "liabilities.period_end AS liabilities_date",
+        "debt",
+        "cash.value AS cash",
+        "cash.period_end AS balance_date",
         "enterprise_value",
         "revenue.value AS revenue",
         "revenue.period_end",

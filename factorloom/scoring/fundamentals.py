@@ -17,7 +17,7 @@ from factorloom.operators.calendar import Calendar
 from factorloom.operators.joins import spread
 from factorloom.operators.temporal import YearGap, latest_period, same_period, year_earlier
 from factorloom.policy import AgeLimits
-from factorloom.vocabulary import ISSUER_DATE, QUARTER_DAYS, QUARTER_YEAR_GAP_DAYS, YEAR_DAYS, Tag
+from factorloom.vocabulary import QUARTER_DAYS, QUARTER_YEAR_GAP_DAYS, YEAR_DAYS, BalanceTag, Tag
 
 
 @dataclass(frozen=True)
@@ -72,6 +72,13 @@ NEAR_RELATIVES = {
     "has_productive_assets": Item((Tag.PRODUCTIVE_ASSET_SPENDING,), anchor="ocf"),
 }
 
+# Items from the table of balances. Debt counts only on the day of the cash balance.
+BALANCES = {
+    "cash": Item((BalanceTag.CASH,), days=None),
+    "long_term_debt": Item((BalanceTag.LONG_TERM_DEBT,), days=None, anchor="cash"),
+    "current_debt": Item((BalanceTag.CURRENT_DEBT,), days=None, anchor="cash"),
+}
+
 ITEMS = {
     "revenue": Item(
         (Tag.REVENUES, Tag.CUSTOMER_REVENUE, Tag.NET_SALES),
@@ -96,16 +103,18 @@ ITEMS = {
         ranking=("period_end", "available_date", "preference"),
         must_be_positive=True,
     ),
-    "liabilities": Item((Tag.LIABILITIES,), days=None),
+    **BALANCES,
     **NEAR_RELATIVES,
 }
 
 
-def figures_by_date(facts: DataFrame, calendar: Calendar, names: Collection[str], limits: AgeLimits) -> DataFrame:
-    """One row per issuer and `rebalance_date`, with a column for each name. The facts must be first reports.
+def figures_by_date(
+    facts: DataFrame, requests: DataFrame, calendar: Calendar, names: Collection[str], limits: AgeLimits
+) -> DataFrame:
+    """Each distinct request, a `cik` and `rebalance_date` with any further columns, with a column for each name.
 
-    Figures are looked up once per issuer, however many tickers share them. Stale ones are dropped here,
-    before any normalisation, so they cannot move a peer's score.
+    The facts must be first reports, and the dates those of the calendar. An issuer without facts gets no row.
+    Stale figures are dropped here, before any normalisation, so they cannot move a peer's score.
     """
     latest, dependent = {}, {}
     for name, item in _items(names).items():
@@ -119,12 +128,14 @@ def figures_by_date(facts: DataFrame, calendar: Calendar, names: Collection[str]
         if f"stale_{name}" in names:
             dependent[f"stale_{name}"] = F.expr(f"{name} IS NULL AND {name}_since <= rebalance_date")
     results = (f"{name} IS NOT NULL AS {name}" if name in NEAR_RELATIVES else name for name in [*latest, *dependent])
+    asked = requests.groupBy("cik").agg(F.collect_set(F.struct(*requests.drop("cik").columns)).alias("requests"))
     return (
         _histories(facts, calendar, names, limits)
-        .withColumn("rebalance_date", F.explode(calendar.array()))
+        .join(asked.hint("merge"), "cik")
+        .selectExpr("* EXCEPT (requests)", "inline(requests)")
         .withColumns(latest)
         .withColumns(dependent)
-        .selectExpr(*ISSUER_DATE, *results)
+        .selectExpr(*requests.columns, *results)
     )
 
 

@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame
 from factorloom.concurrency import run_together, shared
 from factorloom.ingestion.sectors import current_sectors
 from factorloom.operators.normalise import sector_zscores
+from factorloom.operators.salting import salted
 from factorloom.policy import Policy
 from factorloom.scoring import prices, ratios
 from factorloom.scoring.factors import MARKET_CAP, PRICE_INPUTS, Factor
 from factorloom.scoring.facts import first_reported_values
-from factorloom.scoring.fundamentals import figures_by_date
+from factorloom.scoring.fundamentals import BALANCES, figures_by_date
 from factorloom.scoring.grid import admitted_windows, members_by_date, with_sectors, with_ticker_counts
-from factorloom.sources.scratch import checkpoint
+from factorloom.sources.scratch import checkpoint, scratch_table
 from factorloom.sources.warehouse import Warehouse
 from factorloom.universe.captures import universe_versions
 from factorloom.universe.history import timeline
@@ -46,15 +47,19 @@ class Layers:
             windows = admitted_windows(self.membership(), self.policy.allow_observed_universe)
             return checkpoint(members_by_date(windows, self.calendar()))
 
-        def sectors() -> DataFrame:
-            return checkpoint(current_sectors(self.warehouse).select("ticker", "sector"))
+        return with_sectors(*run_together(self.warehouse.spark, members, self.sectors))
 
-        return with_sectors(*run_together(self.warehouse.spark, members, sectors))
+    def sectors(self) -> DataFrame:
+        return checkpoint(current_sectors(self.warehouse).select("ticker", "sector"))
 
     def facts(self) -> DataFrame:
         """The first-reported facts."""
         return first_reported_values(self.warehouse.facts.read())
 
+    def balances(self) -> DataFrame:
+        """The first-reported cash and debt."""
+        return first_reported_values(self.warehouse.landing.read("balance_facts"))
+
     def bars(self) -> DataFrame:
         """Adjusted prices, at least at month ends and on split days."""
         return prices.adjust_prices(prices.stage_key_bars(self.warehouse.prices.read()))
@@ -74,30 +79,32 @@ def assemble_panel(layers: Layers, factors: Sequence[Factor] = (), extra_inputs:
         return panel
     for factor in factors:
         panel = factor.ratio(panel)
-    scored = sector_zscores(checkpoint(panel), {factor.raw: factor.zscore for factor in factors})
+    scored = sector_zscores(scratch_table(panel), {factor.raw: factor.zscore for factor in factors})
     return scored.selectExpr(*panel.columns, *(factor.signed_zscore for factor in factors))
 
 
 def _with_inputs(layers: Layers, inputs: set[str]) -> DataFrame:
     """Reduce members, prices and facts side by side to what scoring needs, and join the three.
 
-    Both sides of each join come straight from a shuffle, which lets Spark split an issuer with very many tickers.
+    Figures are asked for and joined by a salt of the ticker, which splits an issuer with very many tickers and
+    the rows without an issuer.
     """
 
     def grid() -> DataFrame:
         return with_ticker_counts(layers.grid()) if MARKET_CAP in inputs else layers.grid()
 
-    def price_histories() -> DataFrame | None:
-        return checkpoint(prices.price_histories(layers.bars())) if inputs & PRICE_INPUTS else None
+    def bars() -> DataFrame | None:
+        return layers.bars() if inputs & PRICE_INPUTS else None
 
-    def figures() -> DataFrame | None:
-        if names := inputs - PRICE_INPUTS:
-            return checkpoint(figures_by_date(layers.facts(), layers.calendar(), names, layers.policy.limits))
-        return None
+    def facts() -> DataFrame | None:
+        if inputs & set(BALANCES):
+            return layers.facts().unionByName(layers.balances(), allowMissingColumns=True)
+        return layers.facts() if inputs - PRICE_INPUTS else None
 
-    panel, by_ticker, by_issuer = run_together(layers.warehouse.spark, grid, price_histories, figures)
-    if by_ticker is not None:
-        panel = prices.with_prices(panel, by_ticker)
-    if by_issuer is not None:
-        panel = panel.join(by_issuer, ISSUER_DATE, "left")
+    members, adjusted, reported = run_together(layers.warehouse.spark, grid, bars, facts)
+    panel = members if adjusted is None else prices.with_prices(members, prices.price_histories(adjusted))
+    if reported is not None:
+        requests = salted(members, ["ticker"]).select(*ISSUER_DATE, "_salt")
+        figures = figures_by_date(reported, requests, layers.calendar(), inputs - PRICE_INPUTS, layers.policy.limits)
+        panel = salted(panel, ["ticker"]).join(figures, requests.columns, "left").drop("_salt")
     return ratios.with_market_cap(panel) if MARKET_CAP in inputs else panel

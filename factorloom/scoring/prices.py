@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from factorloom.functions.numbers import finite, is_finite, round_half_up
 from factorloom.functions.text import clean
 from factorloom.operators.calendar import Calendar, collect_by_date
-from factorloom.operators.joins import best_row, is_hot_key
+from factorloom.operators.joins import best_row
 
 BAR_KEY = ["ticker", "trade_date"]
 # Rival bars of one day are ranked by these, highest first. A bar taken before the close has less volume.
@@ -23,8 +23,6 @@ CLOSE_COLUMNS = ["volume", "close_price"]
 CORE_COLUMNS = [*CLOSE_COLUMNS, "dividend", "split_ratio"]
 VENDOR_COLUMNS = [*CORE_COLUMNS, "vendor_adj_close"]
 ALL_COLUMNS = [*VENDOR_COLUMNS, "open_price", "high_price", "low_price"]
-# About fifty years of trading days. A ticker with more raw bars than this is thinned before it is gathered.
-MAX_BARS_PER_TICKER = 12_500
 RETURN_DECIMALS = 10
 # What a day's dividend takes off all earlier prices. One that is not below the previous close is an error.
 DIVIDEND_FACTOR = "if(0 < dividend AND dividend < previous_close, 1 - dividend / previous_close, 1)"
@@ -42,13 +40,8 @@ def stage_prices(raw: DataFrame) -> DataFrame:
 
 
 def stage_series(raw: DataFrame, columns: list[str] = CORE_COLUMNS) -> DataFrame:
-    """Staged bars, laid out so that windows per ticker need no further shuffle.
-
-    Repeats are rare, so they are dropped after the one shuffle by ticker.
-    """
-    bars = _bounded_bars(raw, columns)
-    marked = bars.withColumn("day_above", F.lag("trade_date").over(_newest_first(columns)))
-    return marked.where("trade_date IS DISTINCT FROM day_above").drop("day_above")
+    """Staged bars with only the given columns. Repeats are dropped by day, before any task gathers a ticker."""
+    return best_row(usable_bars(raw.select(*BAR_KEY, *columns)), BAR_KEY, _best_first(columns))
 
 
 def stage_key_bars(raw: DataFrame, days: Calendar = Calendar(())) -> DataFrame:
@@ -57,23 +50,11 @@ def stage_key_bars(raw: DataFrame, days: Calendar = Calendar(())) -> DataFrame:
     Those are the bars themselves, every bar with a dividend or a split, and the one before each dividend:
     together about one in fifteen.
     """
-    bars, newest_first = _bounded_bars(raw, CORE_COLUMNS), _newest_first(CORE_COLUMNS)
-    marked = bars.withColumns(
-        {
-            "day_above": F.lag("trade_date").over(newest_first),
-            "second_day_above": F.lag("trade_date", 2).over(newest_first),
-            "dividend_above": F.lag("dividend").over(newest_first),
-        }
-    )
-    ends_month = "day_above IS NULL OR day_above > last_day(trade_date)"
-    # If the next day has rival bars, the row above is the worst of them and tells nothing about the best.
-    may_precede_dividend = "dividend_above > 0 OR day_above = second_day_above"
-    is_needed = F.expr(f"{ends_month} OR {may_precede_dividend} OR dividend > 0 OR split_ratio > 0")
-    return (
-        marked.where("trade_date IS DISTINCT FROM day_above")
-        .where(is_needed | days.contains("trade_date"))
-        .selectExpr(*bars.columns)
-    )
+    bars = stage_series(raw)
+    following = {f"next_{name}": F.lag(name).over(_newest_first()) for name in ("trade_date", "dividend")}
+    ends_month = "next_trade_date IS NULL OR next_trade_date > last_day(trade_date)"
+    is_needed = F.expr(f"{ends_month} OR next_dividend > 0 OR dividend > 0 OR split_ratio > 0")
+    return bars.withColumns(following).where(is_needed | days.contains("trade_date")).select(*bars.columns)
 
 
 def adjust_prices(staged: DataFrame) -> DataFrame:
@@ -82,7 +63,7 @@ def adjust_prices(staged: DataFrame) -> DataFrame:
     The adjusted close is as if every later dividend had been reinvested; closes already reflect splits.
     The nominal close undoes later splits, and is the price that a share count goes with.
     """
-    newest_first = _newest_first([])
+    newest_first = _newest_first()
     later_days = newest_first.rowsBetween(Window.unboundedPreceding, -1)
     neighbours = {
         "next_date": F.lag("trade_date").over(newest_first),
@@ -157,9 +138,9 @@ def with_prices(grid: DataFrame, histories: DataFrame) -> DataFrame:
     )
 
 
-def market_days(raw: DataFrame) -> Calendar:
-    """The days on which any ticker has a usable bar."""
-    return Calendar.of(_with_close_and_volume(raw), "trade_date")
+def market_days(raw: DataFrame) -> DataFrame:
+    """Each `trade_date` on which any ticker has a usable bar."""
+    return _with_close_and_volume(raw).select("trade_date").distinct()
 
 
 def month_end_dates(raw: DataFrame, as_of: date) -> DataFrame:
@@ -177,16 +158,9 @@ def _with_close_and_volume(raw: DataFrame) -> DataFrame:
     return raw.where(is_finite("close_price")).where("volume >= 0")
 
 
-def _bounded_bars(raw: DataFrame, columns: list[str]) -> DataFrame:
-    """Usable bars, of which no ticker has more than one task can hold. A hot one loses its repeats in parallel."""
-    bars, is_hot = raw.selectExpr(*BAR_KEY, *columns), is_hot_key(raw, "ticker", MAX_BARS_PER_TICKER)
-    thinned = best_row(usable_bars(bars.where(is_hot)), BAR_KEY, _best_first(columns))
-    return usable_bars(bars.where(~is_hot)).unionByName(thinned)
-
-
 def _best_first(columns: list[str]) -> list[Column]:
     return [F.desc_nulls_last(name) for name in columns]
 
 
-def _newest_first(columns: list[str]) -> WindowSpec:
-    return Window.partitionBy("ticker").orderBy(*_best_first(["trade_date", *columns]))
+def _newest_first() -> WindowSpec:
+    return Window.partitionBy("ticker").orderBy(F.desc("trade_date"))

@@ -125,7 +125,7 @@ def earnings_growth_factor(spark: SparkSession, data_dir: str, policy: Policy =
 
 
 def ev_sales_factor(spark: SparkSession, data_dir: str, policy: Policy = Policy()) -> DataFrame:
-    """Market value plus liabilities over yearly revenue, scored within sectors so that cheaper is better."""
+    """Market value plus net debt over yearly revenue, scored within sectors so that cheaper is better."""
     return _factor_table(spark, data_dir, policy, factors.EV_SALES)
 
 

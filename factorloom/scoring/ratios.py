@@ -61,10 +61,15 @@ def with_earnings_growth(panel: DataFrame) -> DataFrame:
 
 
 def with_ev_sales(panel: DataFrame) -> DataFrame:
-    """Enterprise value over revenue, where both are above 0.
+    """Market value plus debt less cash, over revenue where that is above 0.
 
-    The stored facts have neither debt nor cash, so total liabilities stand for the claims ahead of equity.
+    Cash and at least one kind of debt must be stated for the same day, and none may be negative. Cash above
+    the other two gives a negative value, which counts as cheapest.
     """
-    return panel.selectExpr(
-        "*", "if(liabilities.value >= 0, market_cap + liabilities.value, NULL) AS enterprise_value"
-    ).selectExpr("*", "if(revenue.value > 0, enterprise_value / revenue.value, NULL) AS ev_sales_raw")
+    debts = "long_term_debt.value", "current_debt.value"
+    total = " + ".join(f"coalesce({debt}, 0)" for debt in debts)
+    return (
+        panel.selectExpr("*", f"if(least({', '.join(debts)}) >= 0, {total}, NULL) AS debt")
+        .selectExpr("*", "if(cash.value >= 0, market_cap + debt - cash.value, NULL) AS enterprise_value")
+        .selectExpr("*", "if(revenue.value > 0, enterprise_value / revenue.value, NULL) AS ev_sales_raw")
+    )

@@ -10,13 +10,13 @@ from factorloom.sources.schemas import LANDED_TABLES
 from factorloom.sources.scratch import small_table
 
 HAND_KEPT_TABLES = {"membership_history", "identifier_registry"}
-OPTIONAL_TABLES = {"identifier_registry", "refresh_marks"}
+OPTIONAL_TABLES = {"identifier_registry", "refresh_marks", "balance_facts", "delisting_events"}
 
 
 class Landing:
     """Each table is `<name>.parquet`, a file or a folder of files.
 
-    The two tables kept by hand may be `<name>.csv` instead. A missing registry or marks table is empty.
+    The two tables kept by hand may be `<name>.csv` instead. An optional table that is missing is empty.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -42,6 +42,8 @@ class Landing:
 
     def read_as_delivered(self, table: str) -> DataFrame:
         """The table under its files' own schema, for checks that must notice a missing or mistyped column."""
+        if table in HAND_KEPT_TABLES and (self.folder / f"{table}.csv").exists():
+            return self.read(table)
         return self.spark.read.parquet((self.folder / f"{table}.parquet").path)
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:

@@ -60,6 +60,11 @@ class Location:
         rows.write.parquet(self.path)
         return self.read_parquet(rows.schema)
 
+    def write_partitioned(self, rows: DataFrame, by: str) -> DataFrame:
+        """Write a new table with a folder per value of a column, so that a filter on it skips the other files."""
+        rows.hint("rebalance", by).write.partitionBy(by).parquet(self.path)
+        return self.read_parquet(rows.schema).select(*rows.columns)
+
     def read_csv(self, schema: StructType | str) -> DataFrame:
         """Read CSV whose header matches the schema. A value that does not fit its type becomes null."""
         options = {"multiLine": True, "enforceSchema": False, "enableDateTimeParsingFallback": False}

@@ -37,6 +37,8 @@ UNIVERSE_CAPTURES = "ticker string, company string, cik string, captured_at time
 
 REFRESH_MARKS = "ticker string, last_updated date"
 
+DELISTING_EVENTS = "notice_no bigint, ticker string, delisted_on date, reason string, final_proceeds double"
+
 SIGNAL_SNAPSHOT = """
     rebalance_date date, ticker string, cik string, sector string,
     membership_quality string, identifier_quality string,
@@ -61,4 +63,7 @@ LANDED_TABLES = {
     "universe_captures": UNIVERSE_CAPTURES,
     "refresh_marks": REFRESH_MARKS,
     "signal_snapshot": SIGNAL_SNAPSHOT,
+    "balance_facts": COMPANY_FACTS,
+    "delisting_events": DELISTING_EVENTS,
+    "fund_prices": DAILY_PRICES,
 }

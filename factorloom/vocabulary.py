@@ -50,3 +50,11 @@ class Tag:
 
 
 SUPPORTED_TAGS = [tag for name, tag in vars(Tag).items() if name.isupper()]
+
+
+class BalanceTag:
+    """The concepts in the table of cash and debt balances."""
+
+    CASH = "CashAndCashEquivalentsAtCarryingValue"
+    LONG_TERM_DEBT = "LongTermDebtNoncurrent"
+    CURRENT_DEBT = "DebtCurrent"

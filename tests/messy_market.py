@@ -15,7 +15,7 @@ from typing import Any
 
 from factorloom.policy import AgeLimits
 from factorloom.sources.schemas import LANDED_TABLES
-from factorloom.vocabulary import PILLARS, Tag
+from factorloom.vocabulary import PILLARS, BalanceTag, Tag
 from tests.landing import Record
 
 TICKERS = [f"{first}{second}" for first in "ABCDEFG" for second in ("A", "B", "C.A", "D", "É", "1")]
@@ -35,7 +35,7 @@ RELATED_FLOWS = [
     Tag.CONTINUING_OPERATING_CASH_FLOW,
     Tag.PRODUCTIVE_ASSET_SPENDING,
 ]
-UNIQUE_TABLES = {"fact_documents", "issuer_directory", "refresh_marks"}
+UNIQUE_TABLES = {"fact_documents", "issuer_directory", "refresh_marks", "delisting_events"}
 
 
 class MessyMarket:
@@ -165,6 +165,28 @@ class MessyMarket:
             for ticker in self.random.sample(TICKERS, self.mostly(39, 2, 6, share=0.12)):
                 yield {"rebalance_date": day, "ticker": self.mostly(ticker, ticker.lower()), **self._scores(ticker)}
 
+    def balance_facts(self) -> Iterator[Record]:
+        for cik in ISSUERS[2:]:
+            for end in MONTH_ENDS[: self.mostly(None, 4, share=0.2) : 3]:
+                for tag in (BalanceTag.CASH, BalanceTag.LONG_TERM_DEBT, BalanceTag.CURRENT_DEBT):
+                    if self.happens(0.8):
+                        yield from self._reports(cik, tag, "USD", end, self.mostly(None, 90))
+
+    def delisting_events(self) -> Iterator[Record]:
+        last_days = {bar["ticker"].strip().upper(): bar["trade_date"] for bar in self.bars}
+        for number, ticker in enumerate(sorted(last_days) * 2):
+            yield {
+                "notice_no": number,
+                "ticker": self.smudged(ticker),
+                "delisted_on": self.mostly(last_days[ticker] + timedelta(self.pick(1, 1, 1, 45, 46, -400)), None),
+                "final_proceeds": self.mostly(self.pick(0.0, 7.5), None, nan, -1.0, share=0.3),
+            }
+
+    def fund_prices(self) -> Iterator[Record]:
+        for bar in self.bars:
+            if fund := {TICKERS[1]: "IDXFUND", TICKERS[3]: "NARROW"}.get(bar["ticker"].strip().upper()):
+                yield {**bar, "ticker": self.smudged(fund)}
+
     def _bars(self) -> Iterator[Record]:
         for ticker in TICKERS[1:]:
             price, is_flat = self.pick(5.0, 40.0), self.happens(0.05)
@@ -206,7 +228,7 @@ class MessyMarket:
                 "end": self.mostly("2024-12-31", "2024-12", 20241231),
                 "val": self.mostly(self.pick(5, 2.5, -1e21, "12"), "NaN", "1,2", True, [1], None),
                 "fy": self.mostly(self.pick(2024, "2023"), "FY24", 2024.5, None),
-                "fp": self.mostly("FY", None),
+                "fp": self.mostly("FY", None, True, 4, "[FY]"),
                 "form": self.mostly("10-K", "10-K/A", "8-K"),
                 "filed": self.mostly(self.pick("2025-02-01", "2025-03-01"), "soon"),
             }

@@ -15,7 +15,7 @@ from factorloom.scoring import queries
 from factorloom.scoring.factors import COMPOSITE_CLUES, COMPOSITE_FACTORS, EV_SALES
 from factorloom.scoring.panel import derive_panel
 from factorloom.scoring.scores import COMPOSITE_COLUMNS, with_scores
-from factorloom.vocabulary import Tag
+from factorloom.vocabulary import BalanceTag, Tag
 from tests.comparison import assert_rows
 from tests.landing import frame, land
 
@@ -66,7 +66,9 @@ COMPLETE = [
     fact(Tag.OPERATING_CASH_FLOW, 24),
     fact(Tag.CAPITAL_SPENDING, -6),
     fact(Tag.SHARE_COMPENSATION, 3),
-    fact(Tag.LIABILITIES, 60, length=None),
+    fact(BalanceTag.LONG_TERM_DEBT, 70, length=None),
+    fact(BalanceTag.CURRENT_DEBT, 15, length=None),
+    fact(BalanceTag.CASH, 25, length=None),
     shares(10),
     quarter(1),
     quarter(-2, age=397),
@@ -203,7 +205,9 @@ def land_cases(folder, cases):
         tables["sector_fetches"].append({"ticker": ticker, "sector": case.sector, "fetched_at": "2025-01-01"})
         window = {"valid_from": DAY, "valid_to": ago(-1), "membership_quality": "effective"}
         tables["membership_history"].append({"ticker": ticker, "cik": cik, **window})
-    return land(folder, **tables)
+    facts = tables.pop("company_facts")
+    balances = [row for row in facts if row["metric_tag"] in vars(BalanceTag).values()]
+    return land(folder, **tables, balance_facts=balances, company_facts=[row for row in facts if row not in balances])
 
 
 @pytest.fixture(scope="module")

@@ -3,7 +3,6 @@
 from datetime import date, timedelta
 
 from factorloom.market import daily, index, queries
-from factorloom.operators.calendar import Calendar
 from tests.comparison import assert_rows
 from tests.landing import frame, land
 
@@ -44,7 +43,7 @@ def test_breadth_counts_every_matching_member_once_and_rates_it_after_fifty_days
 
 
 def test_reports_count_once_on_the_next_session_and_only_for_that_months_holdings(spark):
-    sessions = Calendar((day(1), day(2), day(5), day(6), day(33)))
+    sessions = frame(spark, "trade_date date", zip((day(1), day(2), day(5), day(6), day(33))))
     filings = frame(spark, "cik string, filing_date date", [("1", day(n)) for n in (0, 2, 2, 3, 6, 33)])
     holdings = frame(spark, "price_month date, ticker string, cik string", [(day(0), "A", "1"), (day(0), "B", "2")])
     assert_rows(index.reporting_days(holdings, filings, sessions), [("A", day(5))])

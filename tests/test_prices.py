@@ -7,7 +7,7 @@ import pytest
 
 from factorloom.scoring import prices
 from factorloom.sources.schemas import DAILY_PRICES
-from tests.comparison import assert_rows, plan_of
+from tests.comparison import assert_rows
 from tests.landing import frame
 
 
@@ -49,12 +49,10 @@ def test_dividends_and_splits_change_only_earlier_days(spark):
     )
 
 
-def test_neither_thinning_hot_tickers_nor_skipping_bars_changes_a_price(spark, messy_tables, monkeypatch):
+def test_skipping_bars_changes_no_price(spark, messy_tables):
     raw = frame(spark, DAILY_PRICES, messy_tables["daily_prices"][:8000])
     plain = prices.adjust_prices(prices.stage_prices(raw)).where("ends_month")
-    monkeypatch.setattr(prices, "MAX_BARS_PER_TICKER", 190)
     lean = prices.adjust_prices(prices.stage_key_bars(raw)).where("ends_month")
-    assert "Union" in plan_of(lean)
     assert_rows(lean, plain.select(*lean.columns))
 
 

@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from factorloom.concurrency import run_together
 from factorloom.errors import GateError
-from factorloom.operators.calendar import collect_by_date
 from factorloom.policy import Policy
 from factorloom.quality import gates
-from factorloom.quality.gates import BUILD_GATES, INPUT_GATES, Checks, GateReport
+from factorloom.quality.gates import BUILD_GATES, Checks, GateReport
 from factorloom.research.coverage import SECTOR_PERIOD, build_coverage, by_period, by_sector
 from factorloom.research.diagnostics import flag_inputs
 from factorloom.scoring.build import Build, write_layers
@@ -23,10 +22,10 @@ from factorloom.universe.captures import merge_captures
 from factorloom.vocabulary import PANEL_KEY
 
 
-def run_score_build(warehouse: Warehouse, policy: Policy, store_inputs: bool = True) -> Build:
+def run_score_build(warehouse: Warehouse, policy: Policy) -> Build:
     """Build and replace the build in service. An empty grid or a broken table raises GateError instead."""
-    build = _write(warehouse, policy, store_inputs)
-    promote(warehouse, build, _certify(build, BUILD_GATES, gates.checks_of_build(build)))
+    build = _write(warehouse, policy)
+    promote(warehouse, build, _certify(build, gates.checks_of_build(build)))
     return build
 
 
@@ -36,12 +35,12 @@ def run_inspected_build(
     """Build and grade the inputs as well as the result. Whether to `promote` it is left to the caller."""
     build = _write(warehouse, policy)
     checks = {**gates.checks_of_inputs(warehouse, build, received), **gates.checks_of_build(build)}
-    return build, _certify(build, [*INPUT_GATES, *BUILD_GATES], checks)
+    return build, _certify(build, checks)
 
 
 def promote(warehouse: Warehouse, build: Build, report: GateReport) -> None:
     """Put a build into service if its own tables are sound. Faults in the inputs do not hold it back."""
-    if failed := [gate for gate in report.with_status("error") if gate in BUILD_GATES]:
+    if failed := [gate for gate in BUILD_GATES if gate not in report.with_status("pass")]:
         raise GateError(f"build {build.run_id} failed {', '.join(failed)}; see {report.folder.path}")
     put_in_service(warehouse.builds, build.folder)
 
@@ -59,17 +58,17 @@ def export_coverage(build: Build) -> DataFrame:
     return coverage
 
 
-def _write(warehouse: Warehouse, policy: Policy, store_inputs: bool = True) -> Build:
+def _write(warehouse: Warehouse, policy: Policy) -> Build:
     if policy.allow_observed_universe:
         merge_captures(warehouse, warehouse.landing.read("universe_captures"))
-    return write_layers(warehouse, policy, store_inputs)
+    return write_layers(warehouse, policy)
 
 
-def _certify(build: Build, names: Sequence[str], checks: Checks) -> GateReport:
+def _certify(build: Build, checks: Checks) -> GateReport:
     """Run the gates and write the build's manifest, which records a failure too."""
     report, latest_coverage, labels = run_together(
         build.folder.spark,
-        lambda: gates.run_gates(build.folder / "violations", names, checks),
+        lambda: gates.run_gates(build.folder / "violations", checks),
         lambda: _latest_coverage(build),
         build["composite"].select("membership_quality").distinct().collect,
     )
@@ -79,7 +78,7 @@ def _certify(build: Build, names: Sequence[str], checks: Checks) -> GateReport:
         policy=build.policy.to_json(),
         validation="failed" if report.with_status("error") else "passed",
         warning_count=len(report.with_status("warn")),
-        gates={gate: {"violations": report.counts[gate], "status": report.status(gate)} for gate in names},
+        gates={gate: {"violations": count, "status": report.status(gate)} for gate, count in report.counts.items()},
         membership_qualities=sorted(label for (label,) in labels),
         latest_coverage=latest_coverage,
         tables={name: build[name].schema.toDDL() for name in sorted(build.tables)},
@@ -88,5 +87,7 @@ def _certify(build: Build, names: Sequence[str], checks: Checks) -> GateReport:
 
 
 def _latest_coverage(build: Build) -> dict[str, Any] | None:
-    periods = collect_by_date(by_period(build_coverage(build["panel"])), "rebalance_date")
-    return periods[-1].asDict() if periods else None
+    latest = build["grid"].agg(F.max("rebalance_date")).first()[0]
+    if latest is None:
+        return None
+    return by_period(build_coverage(build["panel"].where(F.col("rebalance_date") == latest))).first().asDict()

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -14,6 +14,7 @@ from factorloom.concurrency import run_together
 from factorloom.ingestion.sectors import current_sectors
 from factorloom.quality import build_checks, input_checks
 from factorloom.quality.score_checks import panel_problems
+from factorloom.quality.table_checks import table_violations
 from factorloom.scoring.build import Build
 from factorloom.scoring.grid import admitted_windows
 from factorloom.sources.location import Location
@@ -23,30 +24,15 @@ from factorloom.universe.captures import current_members, universe_versions
 from factorloom.universe.history import timeline
 
 # A fault in the inputs is reported. A fault in a build's own tables also keeps that build out of service.
-INPUT_GATES = [
-    "column_rules",
-    "unique_prices",
-    "positive_prices",
-    "vendor_prices",
-    "membership_windows",
-    "member_sectors",
-    "input_coverage",
-]
-BUILD_GATES = [
-    "annual_facts",
-    "grid",
-    "factor_availability",
-    "score_keys",
-    "score_formulas",
-    "score_provenance",
-    "score_bounds",
-]
+SCORE_GATES = ("score_keys", "score_formulas", "score_provenance", "score_bounds")
+TABLE_GATE = "built_tables"
+BUILD_GATES = ["annual_facts", "grid", "factor_availability", *SCORE_GATES, TABLE_GATE]
 # Up to this many violations a gate only warns.
 WARNING_ALLOWANCE = {"input_coverage": math.inf, "vendor_prices": 500}
 VIOLATION_SCHEMA = "gate string, record string"
 
-# Each check finds offending rows. They count for the gate of the check's name, unless a `gate` column tells.
-Checks = Mapping[str, Callable[[], DataFrame]]
+# A check finds the offending rows of the gate that it is listed under. Under several, its `gate` column tells.
+Checks = Mapping[str | tuple[str, ...], Callable[[], DataFrame]]
 
 
 @dataclass(frozen=True)
@@ -71,35 +57,36 @@ class GateReport:
         return _stored_violations(self.folder).where(F.col("gate") == gate)
 
 
-def run_gates(folder: Location, gates: Sequence[str], checks: Checks) -> GateReport:
-    """Run every check, whatever the others find, store the offending rows and count them by gate."""
+def run_gates(folder: Location, checks: Checks) -> GateReport:
+    """Run every check, whatever the others find, and store the offending rows. Only their gates are graded."""
+    by_gates = {(gates,) if isinstance(gates, str) else gates: check for gates, check in checks.items()}
 
-    def store(name: str) -> None:
-        rows = checks[name]()
-        gate = F.col("gate") if "gate" in rows.columns else F.lit(name).alias("gate")
+    def store(gates: tuple[str, ...]) -> None:
+        rows = by_gates[gates]()
+        gate = F.col("gate") if len(gates) > 1 else F.lit(gates[0]).alias("gate")
         record = F.to_json(F.struct(*rows.drop("gate").columns)).alias("record")
-        rows.select(gate, record).write.parquet((folder / name).path)
+        rows.select(gate, record).write.parquet((folder / "-".join(gates)).path)
 
-    run_together(folder.spark, *(partial(store, name) for name in checks))
+    run_together(folder.spark, *(partial(store, gates) for gates in by_gates))
     found = dict(_stored_violations(folder).groupBy("gate").count().collect())
-    return GateReport(folder, {gate: found.get(gate, 0) for gate in gates})
+    return GateReport(folder, {gate: found.get(gate, 0) for gates in by_gates for gate in gates})
 
 
 def checks_of_build(build: Build) -> Checks:
-    """The checks behind the BUILD_GATES, for the tables that a build has."""
+    """The checks behind the BUILD_GATES."""
     observed = build.policy.allow_observed_universe
-    checks = {
-        "score_tables": lambda: build_checks.score_table_problems(build),
+    return {
+        "annual_facts": lambda: build_checks.annual_fact_problems(build["first_reported_facts"]),
         "grid": lambda: panel_problems(build["grid"], admitted_windows(build["membership"], observed), observed),
         "factor_availability": lambda: build_checks.factor_input_problems(build),
+        SCORE_GATES: lambda: build_checks.score_table_problems(build),
+        # This label is copied from the membership history, so its absence is no fault of the build.
+        TABLE_GATE: lambda: table_violations(build).where("column_name <> 'identifier_quality'"),
     }
-    if "first_reported_facts" in build.tables:
-        checks["annual_facts"] = lambda: build_checks.annual_fact_problems(build["first_reported_facts"])
-    return checks
 
 
 def checks_of_inputs(warehouse: Warehouse, build: Build, received: DataFrame | None = None) -> Checks:
-    """The checks behind the INPUT_GATES. The column rules also cover a `received` snapshot, if there is one."""
+    """The gates on what went into a build. The column rules also cover a `received` snapshot, if there is one."""
     prices, history = warehouse.prices.read(), warehouse.membership_history.read()
     tables = {
         "daily_prices": prices,

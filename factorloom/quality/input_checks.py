@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import operator
 from collections.abc import Collection, Mapping
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from factorloom.functions.numbers import ratio
 from factorloom.functions.rules import count_matches, each_match, first_match
 from factorloom.ingestion.sectors import sector_answers
 from factorloom.operators.intervals import flag_clashes
+from factorloom.operators.reconcile import repeated_keys
 from factorloom.scoring.panel import Layers
 from factorloom.scoring.prices import BAR_KEY, usable_bars
 from factorloom.sources.scratch import checkpoint
@@ -89,26 +90,9 @@ def column_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def duplicate_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Each table's UNIQUE_KEYS that have more than one row, their values joined by '|' and null as empty text.
-
-    All tables are counted in one aggregation, so that its tasks are even however much the tables differ in size.
-    """
-    keys = (
-        _compared_rows(table, rows).select(F.lit(table).alias("table_name"), *UNIQUE_KEYS[table])
-        for table, rows in tables.items()
-    )
-    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), keys)
-
-    def key_text(table: str) -> Column:
-        values = (F.expr(f"coalesce(string({name}), '')") for name in UNIQUE_KEYS[table])
-        return F.when(F.col("table_name") == table, F.concat_ws("|", *values))
-
-    return (
-        stacked.groupBy(*stacked.columns)
-        .agg(F.count("*").alias("row_count"))
-        .where("row_count > 1")
-        .select("table_name", F.coalesce(*map(key_text, tables)).alias("key_text"), "row_count")
-    )
+    """Each table's UNIQUE_KEYS that have more than one row, their values joined by '|' and null as empty text."""
+    keys = {table: _compared_rows(table, rows).select(*UNIQUE_KEYS[table]) for table, rows in tables.items()}
+    return repeated_keys(keys).selectExpr("table_name", "array_join(key, '|', '') AS key_text", "row_count")
 
 
 def _compared_rows(table: str, rows: DataFrame) -> DataFrame:

@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from factorloom.ingestion.sectors import current_sectors
 from factorloom.policy import AgeLimits, Policy
 from factorloom.quality import input_checks, score_checks
+from factorloom.quality.landing_audit import audit_landing
+from factorloom.quality.table_checks import grade_tables
+from factorloom.scoring.build import write_layers
 from factorloom.scoring.panel import Layers
 from factorloom.scoring.prices import VENDOR_COLUMNS, adjust_prices, stage_series
 from factorloom.sources.landing import Landing
@@ -71,3 +74,13 @@ def check_keys_and_provenance(spark: SparkSession, data_dir: str, policy: Policy
 def check_score_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Received records whose composite, pillar count or eligibility does not follow from their pillars."""
     return score_checks.score_problems(Landing(spark, data_dir).read("signal_snapshot"))
+
+
+def check_built_tables(spark: SparkSession, data_dir: str, policy: Policy = Policy()) -> DataFrame:
+    """How many rows of each table of a fresh build repeat a key or lack a required value."""
+    return grade_tables(write_layers(Warehouse.scratch(spark, data_dir), policy))
+
+
+def landing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prices, filings and sector that have landed for each current and former member, and what is lacking."""
+    return audit_landing(Warehouse.scratch(spark, data_dir)).tickers

@@ -1,6 +1,7 @@
 """Each build gate is silent on a sound build and fires on a fault that is planted in it."""
 
 import json
+import re
 from dataclasses import replace
 from functools import reduce
 
@@ -13,8 +14,9 @@ from factorloom.errors import GateError, RefusedError
 from factorloom.plans.score_build import promote, run_score_build
 from factorloom.quality import build_checks
 from factorloom.quality.gates import BUILD_GATES, GateReport, checks_of_build, run_gates
+from factorloom.quality.table_checks import grade_tables
 from factorloom.scoring.build import Build
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, plan_of
 
 # A table, the change made to one of its rows, and the gate and problem that must then be reported.
 SCORE_FAULTS = [
@@ -98,8 +100,8 @@ def test_every_gate_runs_and_a_failed_build_is_not_put_into_service(warehouse, b
     faulty.tables["first_reported_facts"] = build["first_reported_facts"].withColumn("is_annual", F.lit(True))
     faulty = replace(faulty, folder=warehouse.builds.new_child())
 
-    report = run_gates(faulty.folder, BUILD_GATES, checks_of_build(faulty))
-    assert report.with_status("error") == ["annual_facts", "grid", "score_keys"]
+    report = run_gates(faulty.folder, checks_of_build(faulty))
+    assert report.with_status("error") == ["annual_facts", "grid", "score_keys", "built_tables"]
     assert report.counts["annual_facts"] == build["first_reported_facts"].where("NOT is_annual").count()
     assert report.counts["score_keys"] > build["grid"].count()
     problems = {json.loads(row.record)["problem"] for row in report.violations("grid").collect()}
@@ -110,6 +112,41 @@ def test_every_gate_runs_and_a_failed_build_is_not_put_into_service(warehouse, b
     assert Build.load(warehouse).run_id == build.run_id
 
 
+def test_a_repeated_fact_or_a_missing_close_fails_a_build(warehouse, build):
+    facts, prices = build["first_reported_facts"], build["adjusted_prices"]
+    balance, bar = facts.where("period_start IS NULL").first(), prices.first()
+    is_other_bar = (F.col("ticker") != bar.ticker) | (F.col("trade_date") != bar.trade_date)
+    faults = {
+        "first_reported_facts": facts.union(warehouse.spark.createDataFrame([balance] * 2, facts.schema)),
+        "adjusted_prices": prices.withColumn("adjusted_close_price", F.when(is_other_bar, prices.adjusted_close_price)),
+    }
+    faulty = replace(build, folder=warehouse.builds.new_child(), tables={**build.tables, **faults})
+
+    unlabelled = build["grid"].where("identifier_quality IS NULL").count()
+    assert_rows(
+        grade_tables(faulty).where("NOT passed").drop("row_count", "passed"),
+        [
+            ("first_reported_facts", "unique", "*", 2),
+            ("adjusted_prices", "not_null", "adjusted_close_price", 1),
+            ("score_build", "not_null", "identifier_quality", unlabelled),
+        ],
+    )
+    with pytest.raises(GateError, match="failed built_tables;"):
+        promote(warehouse, faulty, run_gates(faulty.folder / "violations", checks_of_build(faulty)))
+
+
+def test_a_gate_that_did_not_run_has_no_grade_and_holds_the_build_back(warehouse, build):
+    report = run_gates(warehouse.builds.new_child(), {"grid": checks_of_build(build)["grid"]})
+    assert report.counts == {"grid": 0}
+    with pytest.raises(GateError, match="annual_facts"):
+        promote(warehouse, build, report)
+
+
+def test_one_period_of_the_panel_is_read_from_its_own_files(warehouse, build):
+    period = Build.load(warehouse)["panel"].where("rebalance_date = '2024-12-31'")
+    assert re.search(r"PartitionFilters: .*rebalance_date#\d+ = 2024-12-31", plan_of(period))
+
+
 def test_an_empty_grid_fails_the_build_and_is_recorded(warehouse_with):
     warehouse = warehouse_with()
     with pytest.raises(GateError, match="grid"):

@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from factorloom.analytics import distributions, eligibility, ranks
-from factorloom.analytics.selection import landed_records, periods, trailing_periods
+from factorloom.analytics.comparison import export_comparison
+from factorloom.analytics.selection import in_sectors, landed_records, periods, trailing_periods
+from factorloom.backtest.returns import can_be_traded
 from factorloom.operators.normalise import sector_zscores
+from factorloom.sources.landing import Landing
 from factorloom.sources.scratch import checkpoint
 from factorloom.sources.warehouse import Warehouse
 from factorloom.vocabulary import MISSING_SECTOR, PANEL_KEY
 
+WATCHED_SECTORS = ("SOFTWARE", "MEDICINE", MISSING_SECTOR)
+YEAR_END = date(2024, 12, 31)
+
 
 def sector_zscore(spark: SparkSession, data_dir: str, score: str = "composite_score") -> DataFrame:
     """A score standardised among each record's sector peers, or its whole period where they are too few."""
@@ -21,12 +27,10 @@ def sector_zscore(spark: SparkSession, data_dir: str, score: str = "composite_sc
     return sector_zscores(panel, {score: "zscore"}).selectExpr(*PANEL_KEY, "sector", "zscore", "zscore_basis AS basis")
 
 
-def rank_movement(
-    spark: SparkSession, data_dir: str, sectors: Collection[str] = ("SOFTWARE", "MEDICINE", MISSING_SECTOR)
-) -> DataFrame:
+def rank_movement(spark: SparkSession, data_dir: str, sectors: Collection[str] = WATCHED_SECTORS) -> DataFrame:
     """Composite ranks within a selection of sectors, and each member's move since the previous period."""
-    records = landed_records(spark, data_dir)
-    return ranks.rank_moves(records, periods(records), sectors)
+    calendar = periods(Landing(spark, data_dir).read("signal_snapshot"))
+    return ranks.rank_moves(landed_records(spark, data_dir, in_sectors(sectors)), calendar)
 
 
 def screener_export(
@@ -40,7 +44,7 @@ def screener_export(
 
 def top_signals(spark: SparkSession, data_dir: str, count: int = ranks.TOP_SIGNALS) -> DataFrame:
     """The strongest eligible signals of each period."""
-    return ranks.strongest_signals(landed_records(spark, data_dir), count)
+    return ranks.strongest_signals(landed_records(spark, data_dir, can_be_traded()), count)
 
 
 def ticker_history(spark: SparkSession, data_dir: str, tickers: Collection[str] = ()) -> DataFrame:
@@ -48,6 +52,19 @@ def ticker_history(spark: SparkSession, data_dir: str, tickers: Collection[str]
     return ranks.full_histories(landed_records(spark, data_dir), tickers)
 
 
+def ticker_comparison_export(
+    spark: SparkSession,
+    data_dir: str,
+    period: date | None = YEAR_END,
+    sectors: Collection[str] = WATCHED_SECTORS,
+    window: int | None = 24,
+    tickers: Sequence[str] = (),
+) -> DataFrame:
+    """A few tickers' scores over the periods up to a chosen one, also written as two CSV reports."""
+    warehouse = Warehouse.scratch(spark, data_dir)
+    return export_comparison(warehouse, warehouse.landing.read("signal_snapshot"), period, sectors, window, tickers)
+
+
 def score_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each period's rank correlations between the five scores, with sample sizes."""
     return distributions.correlations(landed_records(spark, data_dir))
@@ -80,7 +97,7 @@ def coverage_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pillar_coverage(
-    spark: SparkSession, data_dir: str, through: date | None = date(2024, 12, 31), count: int | None = 24
+    spark: SparkSession, data_dir: str, through: date | None = YEAR_END, count: int | None = 24
 ) -> DataFrame:
     """Each score's coverage over the periods that lead up to a chosen day."""
     return eligibility.score_coverage(trailing_periods(landed_records(spark, data_dir), through, count))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from factorloom.analytics.selection import filter_sectors, periods, search, with_finite_scores
-from factorloom.functions.numbers import is_finite
+from factorloom.backtest.returns import can_be_traded
 from factorloom.operators.calendar import Calendar
 from factorloom.operators.ranking import with_rank, with_row_number
 from factorloom.policy import AgeLimits
@@ -82,21 +82,25 @@ def strongest_signals(records: DataFrame, count: int = TOP_SIGNALS) -> DataFrame
     """Each period's best eligible composites. Every task keeps only its own best ones before the shuffle."""
     best_first = Window.partitionBy("rebalance_date").orderBy(F.desc("composite_score"), "ticker")
     return (
-        records.where(F.col("is_research_signal_eligible") & is_finite("composite_score"))
+        records.where(can_be_traded())
         .select(*PANEL_KEY, "sector", "composite_score", F.row_number().over(best_first).alias("place"))
         .where(F.col("place") <= count)
     )
 
 
-def full_histories(records: DataFrame, tickers: Collection[str] = ()) -> DataFrame:
-    """The chosen tickers, by default all, on every period. Absence is told from a missing score; nothing is filled."""
+def full_histories(records: DataFrame, tickers: Collection[str] = (), calendar: Calendar | None = None) -> DataFrame:
+    """The chosen tickers on every period of a calendar, by default all on all.
+
+    Absence is told from a missing score, and nothing is filled.
+    """
     chosen = records.where(F.col("ticker").isin(list(tickers))) if tickers else records
+    chosen = chosen.where(calendar.contains("rebalance_date")) if calendar else chosen
     entry = F.struct("rebalance_date", F.struct(*SCORES, "is_research_signal_eligible"))
     return (
         with_finite_scores(chosen)
         .groupBy("ticker")
         .agg(F.map_from_entries(F.collect_list(entry)).alias("by_date"))
-        .withColumn("rebalance_date", F.explode(periods(records).array()))
+        .withColumn("rebalance_date", F.explode((calendar or periods(records)).array()))
         .selectExpr(*PANEL_KEY, "try_element_at(by_date, rebalance_date) AS record")
         .selectExpr(*PANEL_KEY, "record IS NOT NULL AS present_in_universe", "record.*")
     )

@@ -5,14 +5,14 @@ from __future__ import annotations
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorloom.functions.numbers import finite
 from factorloom.functions.text import sector_label
 from factorloom.operators.calendar import Calendar
 from factorloom.sources.landing import Landing
-from factorloom.vocabulary import PANEL_KEY, SCORES
+from factorloom.vocabulary import MISSING_SECTOR, PANEL_KEY, SCORES
 
 ELIGIBILITY_FILTERS = {
     "all": "true",
@@ -21,9 +21,9 @@ ELIGIBILITY_FILTERS = {
 }
 
 
-def landed_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The received snapshot with each record once. Records that were delivered twice are exact copies."""
-    return Landing(spark, data_dir).read("signal_snapshot").dropDuplicates(PANEL_KEY)
+def landed_records(spark: SparkSession, data_dir: str, wanted: Column | str = "true") -> DataFrame:
+    """The `wanted` records of the received snapshot, each once. Repeats are exact copies, so filters go first."""
+    return Landing(spark, data_dir).read("signal_snapshot").where(wanted).dropDuplicates(PANEL_KEY)
 
 
 def periods(records: DataFrame) -> Calendar:
@@ -34,10 +34,16 @@ def with_finite_scores(records: DataFrame) -> DataFrame:
     return records.withColumns({score: finite(score) for score in SCORES})
 
 
+def in_sectors(sectors: Collection[str] = ()) -> Column:
+    """Whether a record has one of the labels, in a form that reaches the files. An empty choice means all."""
+    if not sectors:
+        return F.lit(True)
+    return F.col("sector").isin(list(sectors)) | (F.isnull("sector") & F.lit(MISSING_SECTOR in sectors))
+
+
 def filter_sectors(records: DataFrame, sectors: Collection[str] = ()) -> DataFrame:
     """Add `sector_label` and keep the chosen labels. An empty choice means all."""
-    labelled = records.select("*", sector_label())
-    return labelled.where(F.col("sector_label").isin(list(sectors))) if sectors else labelled
+    return records.where(in_sectors(sectors)).select("*", sector_label())
 
 
 def trailing_periods(records: DataFrame, through: date | None, count: int | None) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from datetime import date
 from functools import partial
 
 from factorloom.analytics import distributions, eligibility, ranks
@@ -14,19 +15,22 @@ from factorloom.sources.location import Location
 from factorloom.sources.warehouse import Warehouse
 
 
-def export_dashboard(warehouse: Warehouse, sectors: Collection[str] = ()) -> Location:
+def export_dashboard(warehouse: Warehouse, sectors: Collection[str] = (), period: date | None = None) -> Location:
     """Write the tables for the chosen sectors, by default all, to a new folder and then put that into service.
 
     A front end thus never mixes tables of two snapshots, nor shows any from one that failed its load checks.
+    Given a `period`, no table shows anything later.
     """
     snapshot_id = served_id(warehouse.snapshots)
     snapshot = load_snapshot(warehouse.snapshots, snapshot_id)
+    calendar = periods(snapshot).trailing(period)
+    snapshot = snapshot.where(calendar.contains("rebalance_date"))
     chosen = filter_sectors(snapshot, sectors).drop("sector_label")
-    # Changes and histories are measured on the whole snapshot's calendar, so those start from all records.
+    # Changes and histories are measured on the calendar of all sectors.
     tables = {
         "eligibility_by_period": lambda: eligibility.eligibility_by_period(snapshot, sectors),
-        "rank_moves": lambda: ranks.rank_moves(snapshot, periods(snapshot), sectors),
-        "ticker_histories": lambda: ranks.full_histories(snapshot),
+        "rank_moves": lambda: ranks.rank_moves(chosen, calendar),
+        "ticker_histories": lambda: ranks.full_histories(chosen, calendar=calendar),
         "eligibility_by_sector": lambda: eligibility.eligibility_by_sector(chosen),
         "score_coverage": lambda: eligibility.score_coverage(chosen),
         "value_shortfalls": lambda: eligibility.value_shortfalls(chosen),
@@ -43,6 +47,7 @@ def export_dashboard(warehouse: Warehouse, sectors: Collection[str] = ()) -> Loc
         tables[name]().write.parquet((folder / name).path)
 
     run_together(warehouse.spark, *(partial(write, name) for name in tables))
-    write_manifest(folder, snapshot_id=snapshot_id, sectors=sorted(sectors), tables=sorted(tables))
+    selection = {"sectors": sorted(sectors), "period": calendar.latest}
+    write_manifest(folder, snapshot_id=snapshot_id, tables=sorted(tables), **selection)
     put_in_service(warehouse.dashboards, folder)
     return folder

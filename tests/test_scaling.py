@@ -7,14 +7,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from factorloom import AgeLimits, Landing
+from factorloom.analytics.queries import top_signals
+from factorloom.analytics.selection import in_sectors, landed_records
 from factorloom.market import daily
 from factorloom.operators.calendar import Calendar
+from factorloom.operators.joins import spread
 from factorloom.operators.normalise import sector_zscores
-from factorloom.operators.ranking import value_positions
+from factorloom.operators.ranking import value_positions, with_rank
 from factorloom.scoring import prices
 from factorloom.scoring.facts import first_reported_values
 from factorloom.scoring.fundamentals import figures_by_date
-from tests.comparison import plan_of
+from factorloom.vocabulary import MISSING_SECTOR
+from tests.comparison import assert_rows, plan_of
+from tests.landing import frame
 
 
 @pytest.fixture(scope="module")
@@ -37,24 +42,33 @@ def test_rival_reports_are_dropped_before_the_only_shuffle(landing):
     assert order.index("WindowGroupLimit") < order.index("Exchange")
 
 
-def test_a_lookup_reads_only_the_periods_in_reach_and_needs_no_join(landing):
-    facts = first_reported_values(landing.read("company_facts"))
-    figures = figures_by_date(facts, Calendar((date(2025, 1, 31),)), ["ocf", "capex"], AgeLimits(annual=30))
-    assert "GreaterThanOrEqual(period_end,2025-01-01)" in line(figures, "PushedFilters")
+def test_a_lookup_reads_only_the_periods_in_reach_and_answers_only_what_is_asked(spark, landing):
+    facts, asked = first_reported_values(landing.read("company_facts")), [("3", "2025-02-28"), ("4", "2025-01-31")]
+    requests = frame(spark, "cik string, rebalance_date date", asked * 2)
+    calendar = Calendar((date(2025, 1, 31), date(2025, 2, 28)))
+    figures = figures_by_date(facts, requests, calendar, ["quarter_income"], AgeLimits(quarter=1857))
+    assert "GreaterThanOrEqual(period_end,2020-01-01)" in line(figures, "PushedFilters")
     assert "fy" not in line(figures, "ReadSchema")
-    assert not [step for step in steps(figures) if "Join" in step]
+    assert_rows(figures.select(*requests.columns), asked)
 
 
-def test_staging_adjusting_and_returns_share_one_shuffle(landing):
-    returns = daily.daily_returns(prices.adjust_prices(prices.stage_series(landing.read("daily_prices"))))
-    assert steps(returns).count("Exchange") == 1
+def test_the_configured_number_of_partitions_is_never_lowered(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "20000")
+    assert re.search(r"hashpartitioning\(id#\d+L, 20000\)", plan_of(spread(session.range(10), "id")))
+
+
+def test_after_staging_adjusting_and_returns_share_one_shuffle(landing):
+    staged = prices.stage_series(landing.read("daily_prices"))
+    returns = daily.daily_returns(prices.adjust_prices(staged))
+    assert (steps(staged).count("Exchange"), steps(returns).count("Exchange")) == (1, 2)
     assert "open_price" not in line(returns, "ReadSchema")
     assert "GreaterThanOrEqual(volume,0)" in line(returns, "PushedFilters")
 
 
-def test_a_ticker_with_a_third_of_all_bars_is_thinned_before_it_is_gathered(spark):
+def test_a_ticker_in_six_spellings_is_thinned_before_it_is_gathered(spark):
     bars = spark.range(60_000).selectExpr(
-        "if(id % 3 = 0, 'HOT', string(id div 100)) AS ticker",
+        "elt(int(id div 10000) + 1, 'HOT', 'hot', ' HOT', 'HOT ', ' hot ', 'Hot') AS ticker",
         "date_from_unix_date(int(id % 100)) AS trade_date",
         "id AS volume",
         "1D AS close_price",
@@ -62,7 +76,26 @@ def test_a_ticker_with_a_third_of_all_bars_is_thinned_before_it_is_gathered(spar
     staged = prices.stage_series(bars, prices.CLOSE_COLUMNS)
     order = steps(staged)
     assert order.index("WindowGroupLimit") < order.index("Exchange")
-    assert staged.where("ticker = 'HOT'").agg(F.count("*"), F.min("volume")).first() == (100, 59_700)
+    assert staged.agg(F.count("*"), F.min("volume")).first() == (100, 59_900)
+
+
+def test_staging_reads_no_bar_before_it_is_asked_for_rows(landing):
+    unreadable = landing.read("daily_prices").withColumn("ticker", F.raise_error("read").cast("string"))
+    assert "adjusted_close_price" in prices.adjusted_closes(unreadable).columns
+
+
+def test_records_are_filtered_in_the_files_before_copies_are_dropped(spark, messy_landing):
+    assert "EqualTo(is_research_signal_eligible,true)" in line(top_signals(spark, messy_landing), "PushedFilters")
+    chosen = landed_records(spark, messy_landing, in_sectors(["SOFTWARE", MISSING_SECTOR]))
+    assert "Or(In(sector, [SOFTWARE,__MISSING_SECTOR__]),IsNull(sector))" in line(chosen, "PushedFilters")
+
+
+def test_rows_without_a_value_pass_the_rank_join_by_and_ties_are_salted(spark):
+    rows = spark.range(9_000).selectExpr("id", "double(nullif(id % 3, 0)) AS x")
+    ranked = with_rank(rows, [], F.col("x"), "place")
+    assert steps(ranked)[-2] == "Union"
+    assert re.search(r"Left keys \[2\]: .*_salt", plan_of(ranked))
+    assert_rows(ranked.groupBy("place").count(), [(None, 3_000), (1, 3_000), (3_001, 3_000)])
 
 
 def test_scoring_within_sectors_leaves_the_panel_where_it_is(landing):

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from factorloom.backtest.portfolios import PORTFOLIO
 from factorloom.functions.rules import first_match
 from factorloom.functions.text import clean
-from factorloom.operators.joins import broadcast_if_small
+from factorloom.operators.joins import best_row, broadcast_if_small
 from factorloom.scoring.prices import adjusted_closes
 
 # The share of its last price that a position loses: (if it was delisted, if its prices merely stop).
@@ -19,43 +21,66 @@ SCENARIOS = {
     "haircut_55": (0.55, 0.0),
     "total_loss": (1.0, 0.0),
     "worst_case": (1.0, 1.0),
+    "notified_proceeds": (0.30, 0.0),
 }
-# An index drops a delisted member within about this many days of its last trade.
+# The scenario in which holders get what the exchange's notice says, where it names an amount.
+AS_NOTIFIED = "notified_proceeds"
+# A listing ends, and an index drops the member, within about this many days of its last trade.
 REMOVAL_DAYS = 45
 
 
-def lost_positions(positions: DataFrame, raw_prices: DataFrame, history: DataFrame) -> DataFrame:
+def index_departures(history: DataFrame, as_of: date, history_end: date | None = None) -> DataFrame:
+    """The day on which each former member `left_on` the index, from the sound windows of the history.
+
+    A window that reaches `history_end` was cut off there, and one that ends after `as_of` is still open. By
+    default the history ends with the last window that has closed.
+    """
+    sound = history.where("valid_from < coalesce(valid_to, date_add(valid_from, 1))")
+    windows = sound.select("ticker", F.when(F.col("valid_to") <= as_of, F.col("valid_to")).alias("valid_to"))
+    return (
+        windows.groupBy("ticker")
+        .agg(F.expr("if(any(valid_to IS NULL), NULL, max(valid_to)) AS left_on"))
+        .where(F.col("left_on") < (history_end or windows.select(F.max("valid_to")).scalar()))
+    )
+
+
+def standing_notices(events: DataFrame, as_of: date) -> DataFrame:
+    """Each ticker's latest delisting notice, if it has taken effect. `proceeds` is null unless it is a real amount."""
+    latest = best_row(events.withColumn("ticker", clean("ticker")), ["ticker"], [F.desc("notice_no")])
+    proceeds = "if(final_proceeds >= 0 AND final_proceeds < double('inf'), final_proceeds, NULL) AS proceeds"
+    return latest.where(F.col("delisted_on") <= as_of).selectExpr("ticker", "delisted_on", proceeds)
+
+
+def lost_positions(positions: DataFrame, raw_prices: DataFrame, departures: DataFrame, notices: DataFrame) -> DataFrame:
     """The positions that were entered but have no exit price, with the `last_price` before it and a `fate`.
 
-    The fate is 'halted' if the ticker traded again, 'delisted' if it did not and had left the index by about
-    that time, else 'unexplained': missing prices alone do not prove a delisting. This is hindsight, for
-    bounding a bias and never for choosing positions.
+    The fate is 'halted' if the ticker traded again, 'delisted' if it did not and a notice or its leaving the
+    index falls at about that time, else 'unexplained': missing prices alone do not prove a delisting. Such a
+    notice also gives the `proceeds`. This is hindsight, for bounding a bias and never for choosing positions.
     """
     lost = positions.where("status = 'missing_exit'").select(*PORTFOLIO, "ticker", "exit_date", "entry_price")
     tickers = broadcast_if_small(lost.select("ticker").distinct())
-    quotes = (
-        adjusted_closes(raw_prices.withColumn("ticker", clean("ticker")).join(tickers, "ticker", "left_semi"))
-        .where("adjusted_close_price > 0")
-        .selectExpr(
-            "ticker",
-            "trade_date AS last_trade_date",
-            "adjusted_close_price AS last_price",
-            "lead(trade_date) OVER (PARTITION BY ticker ORDER BY trade_date) AS resumed_on",
-        )
-    )
-    # Windows that run to the end of the history were cut off there; their tickers did not leave.
-    departures = (
-        history.where("valid_from IS NOT NULL")
-        .groupBy("ticker")
-        .agg(F.expr("if(any(valid_to IS NULL), NULL, max(valid_to)) AS left_on"))
-        .where(F.col("left_on") < history.select(F.max("valid_to")).scalar())
-    )
-    fates = {"halted": "resumed_on IS NOT NULL", "delisted": f"datediff(left_on, last_trade_date) <= {REMOVAL_DAYS}"}
+    closes = adjusted_closes(raw_prices.withColumn("ticker", clean("ticker")).join(tickers, "ticker", "left_semi"))
+    # Positions are sorted in among their ticker's closes, so each finds the last one without meeting the others.
+    of_ticker = Window.partitionBy("ticker")
+    so_far = of_ticker.orderBy(F.coalesce("trade_date", "exit_date"))
+    traces = {
+        "last_trade_date": F.max("trade_date").over(so_far),
+        "last_price": F.last("adjusted_close_price", ignorenulls=True).over(so_far),
+        "final_trade_date": F.max("trade_date").over(of_ticker),
+    }
+    is_halted = "final_trade_date > exit_date"
+    is_notified = f"datediff(delisted_on, last_trade_date) BETWEEN 1 AND {REMOVAL_DAYS}"
+    fates = {"halted": is_halted, "delisted": f"{is_notified} OR datediff(left_on, last_trade_date) <= {REMOVAL_DAYS}"}
     return (
-        lost.join(quotes, "ticker")
-        .where("last_trade_date < exit_date AND coalesce(resumed_on > exit_date, true)")
+        lost.unionByName(closes.where("adjusted_close_price > 0"), allowMissingColumns=True)
+        .withColumns(traces)
+        .where("exit_date IS NOT NULL")
         .join(departures, "ticker", "left")
-        .select(*lost.columns, "last_trade_date", "last_price", first_match(fates, "unexplained").alias("fate"))
+        .join(notices, "ticker", "left")
+        .withColumn("proceeds", F.expr(f"if({is_notified} AND NOT {is_halted}, proceeds, NULL)"))
+        .withColumn("fate", first_match(fates, "unexplained"))
+        .select(*lost.columns, "last_trade_date", "last_price", "proceeds", "fate")
     )
 
 
@@ -66,7 +91,9 @@ def scenario_returns(positions: DataFrame, lost: DataFrame) -> DataFrame:
     A position without an entry price was never bought and stays out of both.
     """
     finished = positions.where("status <> 'pending'").select(*PORTFOLIO, "status", "forward_return")
-    recoveries = lost.selectExpr(*PORTFOLIO, "fate", "last_price / entry_price AS recovery")
+    recoveries = lost.selectExpr(
+        *PORTFOLIO, "fate", "last_price / entry_price AS recovery", "proceeds / entry_price - 1 AS notified_return"
+    )
     measures = {
         "position_count": "count(status)",
         "priced_count": "count(forward_return)",
@@ -86,4 +113,5 @@ def scenario_returns(positions: DataFrame, lost: DataFrame) -> DataFrame:
 def _mean_return(scenario: str) -> Column:
     delisted, unexplained = SCENARIOS[scenario]
     loss = f"CASE fate WHEN 'delisted' THEN {delisted}D WHEN 'unexplained' THEN {unexplained}D ELSE 0D END"
-    return F.expr(f"avg(coalesce(forward_return, recovery * (1 - {loss}) - 1))").alias(scenario)
+    known = "forward_return, notified_return" if scenario == AS_NOTIFIED else "forward_return"
+    return F.expr(f"avg(coalesce({known}, recovery * (1 - {loss}) - 1))").alias(scenario)

@@ -12,6 +12,7 @@ from factorloom.backtest.returns import NEGLIGIBLE
 from factorloom.functions import named
 from factorloom.functions.numbers import percent
 from factorloom.operators.calendar import broadcast_by_date
+from factorloom.scoring.prices import simple_return
 
 STRATEGY = ["quintile", "cost_bps"]
 PERIODS_PER_YEAR = 12
@@ -63,12 +64,27 @@ def summary(periods: DataFrame) -> DataFrame:
     return with_equity(periods).groupBy(*STRATEGY).agg(*named(measures))
 
 
-def against_benchmark(positions: DataFrame) -> DataFrame:
-    """Per quintile and cost, the net return in excess of holding all signals in equal weights at no cost.
+def universe_returns(positions: DataFrame) -> DataFrame:
+    """Per date, the `base` return of all signals in equal weights. An excess over it is due to the score alone."""
+    return gross_returns(positions).where("portfolio = 'ALL'").selectExpr("rebalance_date", "gross_return AS base")
 
-    That benchmark has the same members and weighting as the quintiles, so the excess is due to the score alone.
-    """
-    benchmark = gross_returns(positions).where("portfolio = 'ALL'").selectExpr("rebalance_date", "gross_return AS base")
+
+def fund_returns(positions: DataFrame, closes: DataFrame) -> DataFrame:
+    """Per date, the `base` return of one fund between the positions' trade dates, if it has a close on both."""
+    ends = ["entry_date", "exit_date"]
+    return (
+        positions.unpivot("rebalance_date", ends, "end", "trade_date")
+        .distinct()
+        .join(broadcast_by_date(closes), "trade_date")
+        .groupBy("rebalance_date")
+        .pivot("end", ends)
+        .max("adjusted_close_price")
+        .select("rebalance_date", simple_return(*ends).alias("base"))
+    )
+
+
+def against_benchmark(positions: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """Per quintile and cost, the net return in excess of a `base` return at no cost, over the periods with both."""
     measures = {
         "period_count": F.count("excess"),
         "annual_excess_return": _annual_mean("excess"),
@@ -78,7 +94,7 @@ def against_benchmark(positions: DataFrame) -> DataFrame:
     }
     return (
         net_returns(positions)
-        .join(broadcast_by_date(benchmark), "rebalance_date")
+        .join(broadcast_by_date(benchmark), "rebalance_date", "left")
         .withColumn("excess", F.expr("net_return - base"))
         .groupBy(*STRATEGY)
         .agg(*named(measures))
@@ -88,15 +104,18 @@ def against_benchmark(positions: DataFrame) -> DataFrame:
 def _gains_so_far(positions: DataFrame, closes: DataFrame) -> DataFrame:
     """Per date, quintile and day on which a position traded: the sum of the positions' returns since entry.
 
-    Adding up daily moves carries a close over the days without one. The calendar bounds both sides of the join.
+    Adding up daily moves carries a close over the days without one. A day meets only the position that was held
+    on it.
     """
     close = F.col("adjusted_close_price")
     move = close - F.lag(close).over(Window.partitionBy("ticker").orderBy("trade_date"))
+    periods = positions.select("rebalance_date", "entry_date", "exit_date").where("entry_date < exit_date").distinct()
+    days = periods.selectExpr("rebalance_date", "explode(sequence(date_add(entry_date, 1), exit_date)) AS trade_date")
     return (
         closes.where(close > 0)
         .withColumn("move", move)
-        .join(positions, "ticker")
-        .where("entry_date < trade_date AND trade_date <= exit_date")
+        .join(broadcast_by_date(days), "trade_date")
+        .join(positions, ["rebalance_date", "ticker"])
         .groupBy(*PORTFOLIO, "trade_date")
         .agg(F.sum(F.col("move") / F.col("entry_price")).alias("gain"))
         .withColumn("gain", F.sum("gain").over(Window.partitionBy(*PORTFOLIO).orderBy("trade_date")))

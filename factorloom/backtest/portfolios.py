@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -44,7 +46,7 @@ def gross_returns(positions: DataFrame) -> DataFrame:
     )
 
 
-def net_returns(positions: DataFrame) -> DataFrame:
+def net_returns(positions: DataFrame, costs: Sequence[int] = COST_BPS) -> DataFrame:
     """Per date, quintile and cost: the weight traded to restore equal weights, and the return after paying for it."""
     totals = _with_next_date(_totals(positions))
     return (
@@ -52,8 +54,9 @@ def net_returns(positions: DataFrame) -> DataFrame:
         .join(totals, PORTFOLIO)
         .select(
             *PORTFOLIO,
-            F.explode(F.lit(list(COST_BPS))).alias("cost_bps"),
+            F.explode(F.lit(list(costs))).alias("cost_bps"),
             first_match(PORTFOLIO_STATUSES, "partial").alias("status"),
+            "position_count",
             "priced_count",
             F.try_divide("return_sum", "priced_count").alias("gross_return"),
             "traded_weight",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,7 +11,9 @@ from factorloom.analytics.selection import filter_sectors, landed_records
 from factorloom.backtest import delistings, information, models, performance, portfolios, returns
 from factorloom.backtest.returns import HORIZON_MONTHS, ONE_MONTH
 from factorloom.concurrency import run_together
+from factorloom.functions.text import clean
 from factorloom.operators.calendar import Calendar
+from factorloom.policy import DEFAULT_AS_OF
 from factorloom.scoring.prices import adjusted_closes
 from factorloom.sources.landing import Landing
 from factorloom.sources.scratch import checkpoint
@@ -46,7 +49,7 @@ def quintile_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 def quintile_turnover_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each quintile's turnover from drifted weights, and its return after each trading cost."""
     periods = portfolios.net_returns(checkpoint(_positions(spark, data_dir)))
-    return periods.drop("status", "priced_count", "gross_return")
+    return periods.drop("status", "position_count", "priced_count", "gross_return")
 
 
 def quintile_equity_curves(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +75,15 @@ def quintile_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each quintile's excess return, tracking error and share of winning months against all signals."""
-    return performance.against_benchmark(checkpoint(_positions(spark, data_dir)))
+    positions = checkpoint(_positions(spark, data_dir))
+    return performance.against_benchmark(positions, performance.universe_returns(positions))
+
+
+def index_fund_comparison(spark: SparkSession, data_dir: str, fund: str = "IDXFUND") -> DataFrame:
+    """Each quintile's excess return, tracking error and share of winning months against a fund's total return."""
+    positions = checkpoint(_positions(spark, data_dir))
+    closes = adjusted_closes(Landing(spark, data_dir).read("fund_prices").where(clean("ticker") == fund))
+    return performance.against_benchmark(positions, performance.fund_returns(positions, closes))
 
 
 def coverage_bias(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,11 +93,15 @@ def coverage_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolios.selection_effects(returns.forward_returns(members, quotes))
 
 
-def delisting_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quintile returns with the positions that lost their exit price put back under five assumptions."""
+def delisting_scenarios(
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, history_end: date | None = None
+) -> DataFrame:
+    """Quintile returns with the positions that lost their exit price put back under six assumptions."""
     landing = Landing(spark, data_dir)
     positions = checkpoint(_positions(spark, data_dir))
-    lost = delistings.lost_positions(positions, landing.read("daily_prices"), landing.read("membership_history"))
+    departures = delistings.index_departures(landing.read("membership_history"), as_of, history_end)
+    notices = delistings.standing_notices(landing.read("delisting_events"), as_of)
+    lost = delistings.lost_positions(positions, landing.read("daily_prices"), departures, notices)
     return delistings.scenario_returns(positions, lost)
 
 

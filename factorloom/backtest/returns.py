@@ -33,12 +33,25 @@ GAPS = {"pending": "exit_date IS NULL", "missing_entry": "entry_price IS NULL",
 
 @dataclass(frozen=True)
 class Schedule:
-    """When the signals of each date are entered and, for each horizon, left."""
+    """When the signals of each date are entered and, for each horizon, left.
+
+    Of the market's days it needs only the first and last between any two signal dates or month ends.
+    """
 
     signal_dates: Calendar
     market_days: Calendar
     horizons: Sequence[int]
 
+    @classmethod
+    def of(cls, signals: DataFrame, sessions: DataFrame, horizons: Sequence[int]) -> Schedule:
+        signal_dates, sessions = run_together(
+            signals.sparkSession, lambda: Calendar.of(signals, "rebalance_date"), lambda: checkpoint(sessions)
+        )
+        earlier_signals = F.size(F.filter(signal_dates.array(), lambda day: day < F.col("trade_date")))
+        stretches = sessions.groupBy(F.trunc("trade_date", "month"), earlier_signals)
+        ends = stretches.agg(F.array(F.min("trade_date"), F.max("trade_date")).alias("days")).collect()
+        return cls(signal_dates, Calendar(tuple(sorted({day for row in ends for day in row.days}))), horizons)
+
     def exit_date(self, signal_date: date, months: int) -> date | None:
         """The first session after the end of the month that lies `months` after the signal's."""
         year, month = divmod(signal_date.year * 12 + signal_date.month + months, 12)
@@ -64,14 +77,17 @@ class Quotes:
 
     @classmethod
     def for_signals(cls, signals: DataFrame, raw_prices: DataFrame, horizons: Sequence[int]) -> Quotes:
-        signal_dates, sessions = run_together(
-            signals.sparkSession, lambda: Calendar.of(signals, "rebalance_date"), lambda: market_days(raw_prices)
-        )
-        schedule = Schedule(signal_dates, sessions, horizons)
-        trade_days = schedule.trade_days()
+        schedule = Schedule.of(signals, market_days(raw_prices), horizons)
+        return cls._on(schedule, adjust_prices(stage_key_bars(raw_prices, schedule.trade_days())))
+
+    @classmethod
+    def from_adjusted(cls, signals: DataFrame, adjusted: DataFrame, horizons: Sequence[int]) -> Quotes:
+        return cls._on(Schedule.of(signals, market_days(adjusted), horizons), adjusted)
+
+    @classmethod
+    def _on(cls, schedule: Schedule, adjusted: DataFrame) -> Quotes:
         closes = (
-            adjust_prices(stage_key_bars(raw_prices, trade_days))
-            .where(trade_days.contains("trade_date") & (F.col("adjusted_close_price") > 0))
+            adjusted.where(schedule.trade_days().contains("trade_date") & (F.col("adjusted_close_price") > 0))
             .groupBy("ticker")
             .agg(F.expr("map_from_entries(collect_list(struct(trade_date, adjusted_close_price))) AS close_by_day"))
         )

@@ -1,12 +1,17 @@
 """Returns, costs and equity of five tickers over two months, worked out by hand."""
 
 from datetime import date
+from itertools import pairwise
+from math import sqrt
 
 import pytest
 
-from factorloom.backtest import queries
+from factorloom import catalog
+from factorloom.backtest import information, queries
+from factorloom.operators.calendar import Calendar
+from factorloom.vocabulary import PILLARS
 from tests.comparison import assert_rows
-from tests.landing import land
+from tests.landing import frame, land
 from tests.snapshots import record
 
 JANUARY, FEBRUARY, MARCH = "2024-01-31", "2024-02-29", "2024-03-28"
@@ -23,20 +28,23 @@ CLOSES = {
 ORDERS = {JANUARY: "ABCDE", FEBRUARY: "ABCED", MARCH: "ABFED"}
 
 
-@pytest.fixture(scope="module")
-def landing(tmp_path_factory):
-    bars = [
-        {"ticker": ticker, "trade_date": day, "close_price": close, "volume": 1}
-        for ticker, closes in CLOSES.items()
-        for day, close in zip(SESSIONS, closes)
-    ]
+def bars_of(ticker, closes):
+    return [dict(ticker=ticker, trade_date=day, close_price=close, volume=1) for day, close in zip(SESSIONS, closes)]
+
+
+def land_study(folder):
+    bars = [bar for ticker, closes in CLOSES.items() for bar in bars_of(ticker, closes)]
     records = [record(day, ticker, place / 10) for day, order in ORDERS.items() for place, ticker in enumerate(order)]
     ends = {"A": "2025-01-01", "C": "2024-03-05"}
     history = [{"ticker": ticker, "valid_from": "2020-01-01", "valid_to": end} for ticker, end in ends.items()]
-    folder = tmp_path_factory.mktemp("study")
     return land(folder, daily_prices=bars, signal_snapshot=records, membership_history=history)
 
 
+@pytest.fixture(scope="module")
+def landing(tmp_path_factory):
+    return land_study(tmp_path_factory.mktemp("study"))
+
+
 def test_a_signal_is_entered_a_session_later_and_a_gap_is_never_a_zero(spark, landing):
     returns = queries.forward_returns(spark, landing, [1]).where("ticker IN ('C', 'E')")
     assert_rows(
@@ -77,7 +85,80 @@ def test_transitions_count_moves_entries_and_exits(spark, landing):
 
 def test_a_delisted_position_is_priced_from_its_last_close(spark, landing):
     scenarios = queries.delisting_scenarios(spark, landing).where("delisted_count = 1")
+    losses = {"last_price": -0.2, "haircut_30": -0.44, "haircut_55": -0.64, "total_loss": -1.0, "worst_case": -1.0}
+    assert_rows(scenarios.select("scenario", "scenario_return"), {**losses, "notified_proceeds": -0.44}.items())
+
+
+def test_the_latest_notice_tells_what_holders_got(spark, tmp_path):
+    land_study(tmp_path)
+    notices = [{"notice_no": n, "ticker": " c", "delisted_on": "2024-02-16", "final_proceeds": 5.5 * n} for n in (1, 2)]
+    scenarios = queries.delisting_scenarios(spark, land(tmp_path, delisting_events=notices))
+    notified = scenarios.where("delisted_count = 1 AND scenario = 'notified_proceeds'")
+    assert_rows(notified.select("scenario_return"), [(0.1,)])
+
+
+def test_neither_a_far_future_nor_a_reversed_window_moves_the_end_of_the_history(spark, tmp_path):
+    def fates(folder, **options):
+        scenarios = queries.delisting_scenarios(spark, folder, as_of=date(2024, 6, 1), **options)
+        return scenarios.where("scenario = 'last_price'").selectExpr("sum(delisted_count)", "sum(unexplained_count)")
+
+    assert_rows(fates(land_study(tmp_path)), [(0, 1)])
+    strays = [("2020-01-01", "9999-12-31"), ("2024-05-02", "2024-05-01")]
+    folder = land(tmp_path, membership_history=[{"ticker": "Z", "valid_from": a, "valid_to": b} for a, b in strays])
+    assert_rows(fates(folder), [(0, 1)])
+    assert_rows(fates(folder, history_end=date(2024, 4, 1)), [(1, 0)])
+
+
+def test_rank_correlations_and_their_summaries(spark, landing):
+    """January's centred ranks give 4.5 / sqrt(5 * 4.5), and February's, with three ties, 3 / sqrt(5 * 3)."""
+    first, second = sqrt(0.9), sqrt(0.6)
+    periods = [(JANUARY, 4, 1, first), (FEBRUARY, 4, 1, second), (MARCH, 0, 5, None)]
+    is_chosen = "score_name = 'composite_score' AND horizon_months = 1"
+    ics = queries.rank_ic(spark, landing).where(is_chosen)
+    assert_rows(ics.drop("score_name", "horizon_months"), periods)
+    assert_rows(queries.sector_rank_ic(spark, landing).drop("sector_label"), periods)
+
+    mean, deviation = (first + second) / 2, (first - second) / sqrt(2)
+    assert_rows(information.decay(ics), [("composite_score", 1, 2, mean, deviation, mean / deviation)])
+    error = deviation / 2
+    assert_rows(information.significance(ics, 12), [("composite_score", 1, 2, mean, error, mean / error)])
+
+
+def test_pillar_weights_follow_twelve_finished_periods(spark):
+    """Value ranks the returns perfectly, growth has a coefficient of one half, and the others are reversed."""
+    days = [date(2023 + month // 12, month % 12 + 1, 1) for month in range(14)]
+    scores = {"A": (1.0, 1.0, 3.0, 3.0), "B": (2.0, 3.0, 2.0, 2.0), "C": (3.0, 2.0, 1.0, 1.0)}
+    rows = [(day, ticker, 1, end, own[0] / 10, *own) for day, end in pairwise(days) for ticker, own in scores.items()]
+    schema = "rebalance_date date, ticker string, horizon_months int, exit_date date, forward_return double"
+    outcomes = frame(spark, ", ".join([schema, *(f"{pillar} double" for pillar in PILLARS)]), rows)
+    weighted = information.ic_weighted_scores(outcomes, Calendar(tuple(days[:-1])))
     assert_rows(
-        scenarios.select("scenario", "scenario_return"),
-        {"last_price": -0.2, "haircut_30": -0.44, "haircut_55": -0.64, "total_loss": -1.0, "worst_case": -1.0}.items(),
+        weighted.where("ticker = 'B' AND rebalance_date >= '2023-12-01'").drop("ticker"),
+        [("2023-12-01", 0.25, 0.25, 0.25, 0.25, 2.25), ("2024-01-01", 2 / 3, 1 / 3, 0.0, 0.0, 7 / 3)],
     )
+
+
+def test_the_summary_of_the_top_quintile(spark, landing):
+    volatility = 0.3 / sqrt(2) * sqrt(12)
+    summary = catalog.queries()["backtest_summary"](spark, landing).where("quintile = 5 AND cost_bps = 0")
+    assert_rows(summary, [(5, 0, 2, 0, 0.8, 1.8**6 - 1, volatility, 12 * 0.35 / volatility, 0.0, 0.75)])
+
+
+def test_excess_over_all_signals_and_over_a_fund(spark, tmp_path):
+    """The top quintile earns 0.2 and 0.5, all signals 0.025 and 0.125, and the fund 0.25 with its dividend and 0."""
+    land_study(tmp_path)
+    bars = bars_of("idxfund", [100, 100, 80, 100, 100])
+    bars[2]["dividend"] = 20
+    folder = land(tmp_path, fund_prices=bars)
+    excesses = {queries.benchmark_comparison: (0.275, 0.2, 100.0), queries.index_fund_comparison: (0.225, 0.55, 50.0)}
+    for query, (mean, gap, wins) in excesses.items():
+        error = gap * sqrt(6)
+        top = query(spark, folder).where("quintile = 5 AND cost_bps = 0")
+        assert_rows(top, [(5, 0, 2, 12 * mean, error, 12 * mean / error, wins)])
+
+
+def test_excluded_members_show_the_effect_of_selection(spark, tmp_path):
+    land_study(tmp_path)
+    folder = land(tmp_path, signal_snapshot=[record(JANUARY, "X", None)], daily_prices=bars_of("X", [9, 10, 9, 4]))
+    january = queries.coverage_bias(spark, folder).where(f"rebalance_date = '{JANUARY}'")
+    assert_rows(january, [(JANUARY, 5, 4, 0.025, 1, 1, -0.6, 0.125)])

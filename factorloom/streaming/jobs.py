@@ -17,7 +17,7 @@ from factorloom.operators.versions import capture_sequence, change_log, versions
 from factorloom.scoring.facts import FIGURE_KEY, first_reported, stage_facts
 from factorloom.scoring.prices import usable_bars
 from factorloom.sources.location import Location
-from factorloom.sources.scratch import checkpoint
+from factorloom.sources.scratch import checkpoint, small_table
 from factorloom.sources.tables import KeyedTable, Table
 from factorloom.sources.warehouse import Warehouse
 from factorloom.universe.captures import IDENTITY, clean_captures
@@ -30,11 +30,14 @@ def follow_facts(warehouse: Warehouse, files_per_batch: int | None = None) -> Ke
 
     def merge(batch: DataFrame) -> None:
         if table.exists():
-            rivals = with_keys(table.read(), broadcast_if_small(batch.select(*FIGURE_KEY).distinct()), FIGURE_KEY)
+            figures = broadcast_if_small(batch.select(*FIGURE_KEY).distinct())
+            # As constants, the batch's periods reach the files, and those that hold only other periods are skipped.
+            in_reach = F.col("period_end").between(*figures.selectExpr("min(period_end)", "max(period_end)").first())
+            rivals = with_keys(table.read().where(in_reach), figures, FIGURE_KEY)
             batch = batch.unionByName(rivals.select(*batch.columns))
         table.upsert(first_reported(batch))
 
-    _drain(stage_facts(warehouse.landing.stream("company_facts", files_per_batch)), folder, merge)
+    _drain(stage_facts(warehouse.landing.stream("company_facts", files_per_batch)), folder, merge, table)
     return table
 
 
@@ -60,7 +63,7 @@ def follow_month_closes(warehouse: Warehouse, files_per_batch: int | None = None
             "bigint(bit_count(days_seen)) AS trading_days",
         )
     )
-    _drain(months, folder, table.upsert, output_mode="update")
+    _drain(months, folder, table.upsert, table, mode="update")
     return table
 
 
@@ -81,7 +84,7 @@ def follow_documents(warehouse: Warehouse, files_per_batch: int | None = None) -
         newest = receipts.read().where("fact_count > 0").groupBy("cik").agg(F.max("fetched_at").alias("fetched_at"))
         table.upsert(with_keys(facts, broadcast_if_small(newest), receipts.key))
 
-    _drain(warehouse.landing.stream("fact_documents", files_per_batch), folder, load)
+    _drain(warehouse.landing.stream("fact_documents", files_per_batch), folder, load, table)
     latest = best_row(receipts.read(), ["cik"], [F.desc("fetched_at")])
     warehouse.report("documents_without_facts", ["cik"]).replace(latest.where("fact_count = 0").drop("fact_count"))
     return table
@@ -102,7 +105,7 @@ def follow_universe(warehouse: Warehouse, files_per_batch: int | None = None) ->
         captures.upsert(clean_captures(batch.unionByName(arrived_before)))
         log.replace(_corrected_log(log.read(), captures.read(), touched))
 
-    _drain(warehouse.landing.stream("universe_captures", files_per_batch), folder, merge)
+    _drain(warehouse.landing.stream("universe_captures", files_per_batch), folder, merge, log)
     return log
 
 
@@ -127,14 +130,19 @@ def _corrected_log(log: DataFrame, captures: DataFrame, touched: DataFrame) -> D
 
 
 def _drain(
-    stream: DataFrame, folder: Location, apply: Callable[[DataFrame], object], output_mode: str = "append"
+    stream: DataFrame, folder: Location, apply: Callable[[DataFrame], object], result: Table, mode: str = "append"
 ) -> None:
-    """Hand all batches that have arrived to `apply`, keeping the stream's progress beside its tables."""
+    """Hand all batches that have arrived to `apply`, keeping the stream's progress beside its tables.
+
+    If nothing has ever arrived, an empty batch starts the `result` with the right columns.
+    """
     (
-        stream.writeStream.outputMode(output_mode)
+        stream.writeStream.outputMode(mode)
         .option("checkpointLocation", (folder / "progress").path)
         .foreachBatch(lambda batch, _: apply(batch))
         .trigger(availableNow=True)
         .start()
         .awaitTermination()
     )
+    if not result.exists():
+        apply(small_table(stream.sparkSession, [], stream.schema.toDDL()))

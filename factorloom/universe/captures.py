@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -11,11 +12,13 @@ from factorloom.errors import EmptyResultError
 from factorloom.functions.text import clean
 from factorloom.operators.joins import best_row, latest_rows
 from factorloom.operators.versions import extend_versions, versions
-from factorloom.sources.scratch import checkpoint
+from factorloom.sources.scratch import checkpoint, small_table
 from factorloom.sources.warehouse import Warehouse
 from factorloom.universe.identifiers import resolve_constituents, validate_registry
 from factorloom.universe.member_lists import newest_members
 
+log = logging.getLogger(__name__)
+
 IDENTITY = ["company", "cik"]
 
 
@@ -40,29 +43,35 @@ def refresh_universe(warehouse: Warehouse, as_of: date) -> None:
     warehouse.universe.replace(members)
 
 
-def merge_captures(warehouse: Warehouse, captures: DataFrame) -> None:
+def merge_captures(warehouse: Warehouse, captures: DataFrame) -> list[datetime]:
     """Extend the universe history by the captures that are later than the last one applied.
 
-    That time is committed together with the rows, so a capture is applied once however often it is offered.
+    The applied times are committed together with the rows, so a capture is applied once however often it is
+    offered. One that arrives after a later one would change closed versions. It is left out, listed in the report
+    `late_captures`, and returned.
     """
-    table = warehouse.universe_history
-    applied, latest = _applied_through(warehouse), _latest_capture(captures)
-    if applied is None:
-        history = versions(clean_captures(captures), "ticker", IDENTITY)
-    elif latest is not None and latest > applied:
-        history = extend_versions(table.read(), _clock_time(applied), clean_captures(captures), "ticker", IDENTITY)
-    else:
-        return
-    table.replace(history, applied_through=latest)
-
-
-def capture_universe(warehouse: Warehouse, as_of: date) -> None:
-    """Merge the landed captures, and then the stored universe as a capture of its own, not before `as_of`."""
+    table, applied = warehouse.universe_history, _applied_captures(warehouse)
+    offered = {moment for (moment,) in captures.select("captured_at").dropna().distinct().collect()} - set(applied)
+    late = sorted(moment for moment in offered if applied and moment < applied[-1])
+    if late:
+        log.warning("%d captures came too late to enter the universe history, the first of %s", len(late), late[0])
+        times = small_table(warehouse.spark, zip(late), "captured_at timestamp_ntz")
+        warehouse.report("late_captures", ["captured_at"]).replace(times)
+    if not applied:
+        table.replace(versions(clean_captures(captures), "ticker", IDENTITY), applied=sorted(offered))
+    elif new := sorted(offered.difference(late)):
+        history = extend_versions(table.read(), _clock_time(applied[-1]), clean_captures(captures), "ticker", IDENTITY)
+        table.replace(history, applied=applied + new)
+    return late
+
+
+def capture_universe(warehouse: Warehouse, as_of: date) -> list[datetime]:
+    """Merge the landed captures, then the stored universe as a capture not before `as_of`; return any late ones."""
     landed = warehouse.landing.read("universe_captures")
-    earlier = [moment for moment in (_applied_through(warehouse), _latest_capture(landed)) if moment]
+    earlier = [moment for moment in (*_applied_captures(warehouse), _latest_capture(landed)) if moment]
     moment = max([datetime.combine(as_of, time.min), *(moment + timedelta(seconds=1) for moment in earlier)])
     current = warehouse.universe.read().select("ticker", *IDENTITY, _clock_time(moment).alias("captured_at"))
-    merge_captures(warehouse, landed.unionByName(current))
+    return merge_captures(warehouse, landed.unionByName(current))
 
 
 def universe_versions(warehouse: Warehouse) -> DataFrame:
@@ -81,9 +90,8 @@ def current_members(warehouse: Warehouse) -> DataFrame:
     return members.select("ticker", *IDENTITY)
 
 
-def _applied_through(warehouse: Warehouse) -> datetime | None:
-    moment = warehouse.universe_history.notes().get("applied_through")
-    return datetime.fromisoformat(moment) if moment else None
+def _applied_captures(warehouse: Warehouse) -> list[datetime]:
+    return [datetime.fromisoformat(moment) for moment in warehouse.universe_history.notes().get("applied", [])]
 
 
 def _latest_capture(captures: DataFrame) -> datetime | None:

@@ -9,6 +9,7 @@ from factorloom import catalog
 from factorloom.streaming import jobs
 from tests.comparison import assert_matches_sql, assert_rows
 from tests.faults import stopped_before_commit
+from tests.landing import land
 
 
 @pytest.mark.parametrize(
@@ -30,6 +31,12 @@ def test_mixed_and_repeated_files_with_a_stop(warehouse_with, messy_tables, mess
     assert_matches_sql(table.read().drop("fetched_at"), Path(messy_landing), catalog.plain_sql(statement))
 
 
+@pytest.mark.parametrize("name", [name for name in catalog.queries() if name.startswith("stream_")])
+def test_a_stream_gives_an_empty_table_before_anything_has_landed(spark, tmp_path, name):
+    result = catalog.queries()[name](spark, str(tmp_path))
+    assert_matches_sql(result, Path(land(tmp_path / "empty_files")), catalog.plain_sql(name))
+
+
 def test_whole_captures_may_arrive_out_of_order(warehouse_with, messy_tables, messy_landing):
     rows = messy_tables["universe_captures"]
     times = sorted({row["captured_at"] for row in rows})

@@ -81,6 +81,20 @@ def test_captures_applied_one_by_one_with_stops_and_repeats_give_one_history(war
     )
 
 
+def test_a_late_capture_is_reported_and_changes_no_version(warehouse_with):
+    def merge(rows):
+        warehouse = warehouse_with(universe_captures=rows)
+        return warehouse, captures.merge_captures(warehouse, warehouse.landing.read("universe_captures"))
+
+    warehouse, late = merge([*capture(1, AAA="1"), *capture(3, AAA="1")])
+    before = warehouse.universe_history.read()
+    assert not late
+    warehouse, late = merge(capture(2, BBB="2"))
+    assert [moment.day for moment in late] == [2]
+    assert_rows(warehouse.report("late_captures").read(), zip(late))
+    assert_rows(warehouse.universe_history.read(), before)
+
+
 def test_live_members_are_never_backdated(warehouse_with):
     warehouse = warehouse_with(
         membership_history=[member("PAST", "", "01-01", "03-04")],

@@ -10,6 +10,7 @@ from dataclasses import asdict
 from datetime import date
 
 from factorloom import catalog
+from factorloom.analytics.comparison import export_comparison
 from factorloom.analytics.ranks import screen
 from factorloom.analytics.selection import ELIGIBILITY_FILTERS
 from factorloom.errors import RefusedError
@@ -18,10 +19,12 @@ from factorloom.ingestion.source_backfill import backfill_sources
 from factorloom.plans.daily_ingestion import run_daily_ingestion
 from factorloom.plans.dashboard import export_dashboard
 from factorloom.plans.factor_study import run_factor_study
+from factorloom.plans.frozen_study import DEFAULT_COST_BPS, run_build_and_backtest, study_dataset
 from factorloom.plans.refresh_and_score import run_refresh_and_score
 from factorloom.plans.research_audit import run_research_audit
 from factorloom.plans.score_build import export_coverage, run_inspected_build, run_score_build
 from factorloom.policy import DEFAULT_AS_OF, AgeLimits, Policy
+from factorloom.quality.landing_audit import audit_landing
 from factorloom.research.loading import load_snapshot
 from factorloom.session import build_session
 from factorloom.sources.warehouse import Warehouse
@@ -60,8 +63,7 @@ def update_universe(args: argparse.Namespace) -> bool:
     """Replace the current universe with the newest member list, and add it to the universe history."""
     warehouse = _warehouse(args)
     captures.refresh_universe(warehouse, args.as_of)
-    captures.capture_universe(warehouse, args.as_of)
-    return True
+    return not captures.capture_universe(warehouse, args.as_of)
 
 
 def update_sectors(args: argparse.Namespace) -> bool:
@@ -94,9 +96,16 @@ def backfill_filings(args: argparse.Namespace) -> bool:
     return backfill.succeeded
 
 
+def check_landing(args: argparse.Namespace) -> bool:
+    """Report the current and former members whose prices, filings or sector have not landed."""
+    audited = audit_landing(_warehouse(args))
+    print(audited.folder.path)
+    return not audited.exception_count
+
+
 def build(args: argparse.Namespace) -> bool:
     """Build and gate the scores, put them into service and export their coverage."""
-    built = run_score_build(_warehouse(args), _policy(args), store_inputs=not args.scores_only)
+    built = run_score_build(_warehouse(args), _policy(args))
     export_coverage(built)
     print(built.folder.path)
     return True
@@ -112,7 +121,9 @@ def gates(args: argparse.Namespace) -> bool:
 
 def audit(args: argparse.Namespace) -> bool:
     """Audit the build in service and publish its research sample."""
-    print(run_research_audit(_warehouse(args), **_given_limits(args)).snapshot_id)
+    warehouse = _warehouse(args)
+    baseline = load_snapshot(warehouse.snapshots, args.baseline) if args.baseline else None
+    print(run_research_audit(warehouse, baseline=baseline, **_given_limits(args)).snapshot_id)
     return True
 
 
@@ -129,6 +140,27 @@ def study(args: argparse.Namespace) -> bool:
     return True
 
 
+def backtest(args: argparse.Namespace) -> bool:
+    """Build the scores, freeze them with their prices, and publish a study of that dataset."""
+    print(run_build_and_backtest(_warehouse(args), _policy(args), args.cost_bps).folder.path)
+    return True
+
+
+def replay(args: argparse.Namespace) -> bool:
+    """Publish a study of a dataset that was frozen earlier."""
+    print(study_dataset(_warehouse(args), args.dataset, args.cost_bps).folder.path)
+    return True
+
+
+def compare(args: argparse.Namespace) -> bool:
+    """Write a few tickers' published scores side by side, and their history, as CSV reports."""
+    warehouse = _warehouse(args)
+    records = load_snapshot(warehouse.snapshots)
+    history = export_comparison(warehouse, records, args.period, args.sector, args.window, args.ticker)
+    print(warehouse.report("comparison").folder.path)
+    return not history.isEmpty()
+
+
 def export_screen(args: argparse.Namespace) -> bool:
     """Search one period of the published snapshot and write the ranked matches as a CSV report."""
     warehouse = _warehouse(args)
@@ -140,7 +172,7 @@ def export_screen(args: argparse.Namespace) -> bool:
 
 def dashboard(args: argparse.Namespace) -> bool:
     """Write the coverage, ranking and distribution tables of the published snapshot, for a front end to show."""
-    print(export_dashboard(_warehouse(args), args.sector).path)
+    print(export_dashboard(_warehouse(args), args.sector, args.period).path)
     return True
 
 
@@ -190,11 +222,14 @@ def _at_least_one(text: str) -> int:
 
 def _parser() -> argparse.ArgumentParser:
     landing, warehouse, day, mode, limits, sectors, output = (argparse.ArgumentParser(add_help=False) for _ in range(7))
+    period, cost = (argparse.ArgumentParser(add_help=False) for _ in range(2))
     landing.add_argument("--landing", required=True, help="the folder in which raw tables arrive")
     warehouse.add_argument("--warehouse", required=True, help="the folder that the jobs maintain")
     day.add_argument("--as-of", required=True, type=date.fromisoformat, help="the day of the run, as yyyy-MM-dd")
     mode.add_argument("--allow-observed", action="store_true", help="also count membership that was only observed")
     sectors.add_argument("--sector", action="append", default=[], help="keep to this sector; may be repeated")
+    period.add_argument("--period", type=date.fromisoformat, help="show the latest period up to this day")
+    cost.add_argument("--cost-bps", type=int, default=DEFAULT_COST_BPS, help="the cost of trading, in basis points")
     output.add_argument("--output", help="the folder to write to")
     for name in asdict(AgeLimits()):
         limits.add_argument(f"--{name}-age", type=_at_least_one, metavar="DAYS", help=f"the {name} age limit")
@@ -216,17 +251,21 @@ def _parser() -> argparse.ArgumentParser:
     add(backfill_history, *folders, day, output)
     add(resolve_identifiers, *folders)
     add(backfill_filings, *folders)
-    building = add(build, *folders, day, mode, limits)
-    building.add_argument("--scores-only", action="store_true", help="do not store adjusted prices and first reports")
+    add(check_landing, *folders)
+    add(build, *folders, day, mode, limits)
     add(gates, *folders, day, mode, limits)
-    add(audit, *folders, limits)
+    add(audit, *folders, limits).add_argument("--baseline", metavar="ID", help="a snapshot to compare coverage with")
     add(run, *folders, day, mode, limits).add_argument("--run-name", help="a new name starts the run over")
     add(study, *folders)
-    screening = add(export_screen, *folders, sectors)
-    screening.add_argument("--period", type=date.fromisoformat, help="screen the latest period up to this day")
+    add(backtest, *folders, day, mode, limits, cost)
+    add(replay, *folders, cost).add_argument("--dataset", required=True, metavar="ID", help="the frozen dataset")
+    comparing = add(compare, *folders, sectors, period)
+    comparing.add_argument("--ticker", action="append", default=[], help="one of two to four tickers")
+    comparing.add_argument("--window", type=_at_least_one, help="the number of periods; all by default")
+    screening = add(export_screen, *folders, sectors, period)
     screening.add_argument("--search", default="", help="text that the ticker must contain")
     screening.add_argument("--show", default="all", choices=ELIGIBILITY_FILTERS)
-    add(dashboard, *folders, sectors)
+    add(dashboard, *folders, sectors, period)
     following = add(follow, *folders)
     following.add_argument("stream", choices=STREAMS)
     following.add_argument("--files-per-batch", type=_at_least_one)

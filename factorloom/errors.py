@@ -9,6 +9,10 @@ class EmptyResultError(RefusedError):
     """There was nothing usable to store."""
 
 
+class NoSignalError(EmptyResultError):
+    """The inputs were in order, but no row of the audited sample may be used as a signal."""
+
+
 class GateError(RefusedError):
     """A result broke one of its own rules."""
 

@@ -3,20 +3,24 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import replace
+from dataclasses import astuple, replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from factorloom.errors import EmptyResultError
+from factorloom.errors import NoSignalError
+from factorloom.ingestion.source_backfill import backfill_sources
+from factorloom.plans import frozen_study
 from factorloom.plans.daily_ingestion import run_daily_ingestion
 from factorloom.plans.factor_study import run_factor_study
 from factorloom.plans.refresh_and_score import run_refresh_and_score, summarise_snapshot
 from factorloom.plans.research_audit import run_research_audit
-from factorloom.plans.score_build import export_coverage, run_inspected_build, run_score_build
+from factorloom.plans.score_build import export_coverage, promote, run_inspected_build, run_score_build
 from factorloom.policy import DEFAULT_AS_OF, Policy
+from factorloom.quality.gates import TABLE_GATE
 from factorloom.research.loading import load_snapshot
 from factorloom.scoring.build import write_layers
+from factorloom.sources.archive import read_manifest, served_id
 from factorloom.sources.schemas import SIGNAL_SNAPSHOT
 from factorloom.sources.scratch import small_table
 from factorloom.sources.warehouse import Warehouse
@@ -29,6 +33,18 @@ MANIFEST_SCHEMA = """
     validation string, warning_count bigint, membership_qualities string,
     rebalance_date date, universe_count bigint, composite_count bigint, composite_coverage_pct double
 """
+PROVENANCE_SCHEMA = """
+    snapshot_id string, schema_version int, allow_observed_universe boolean,
+    annual_age_limit int, shares_age_limit int, quarter_age_limit int, validation string, warning_count bigint,
+    row_count bigint, ifrs_row_count bigint,
+    missing_cik_rows bigint, missing_sector_rows bigint, missing_signal_price_rows bigint,
+    latest_date date, universe_count bigint, composite_count bigint, research_signal_count bigint,
+    before_composite_count bigint, before_value_count bigint
+"""
+PERIOD_SCHEMA = """
+    rebalance_date date, quintile int, entry_date date, exit_date date, position_count bigint, priced_count bigint,
+    gross_return double, traded_weight double, net_return double, status string
+"""
 
 
 def daily_ingestion(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
@@ -48,14 +64,14 @@ def score_build_observed(spark: SparkSession, data_dir: str, policy: Policy = Po
 
 def coverage_report(spark: SparkSession, data_dir: str, policy: Policy = Policy()) -> DataFrame:
     """A build's score coverage and missing inputs per period and sector, also exported as CSV."""
-    return export_coverage(write_layers(Warehouse.scratch(spark, data_dir), policy, store_inputs=False))
+    return export_coverage(write_layers(Warehouse.scratch(spark, data_dir), policy))
 
 
 def quality_gate_run(spark: SparkSession, data_dir: str, policy: Policy = Policy()) -> DataFrame:
-    """The grade of every gate over the inputs and over a build made from them."""
+    """The grade of each gate over the inputs and a build from them, but for the one that check_built_tables details."""
     warehouse = Warehouse.scratch(spark, data_dir)
     _, report = run_inspected_build(warehouse, policy, warehouse.landing.read("signal_snapshot"))
-    return report.table()
+    return report.table().where(f"gate <> '{TABLE_GATE}'")
 
 
 def build_manifest(spark: SparkSession, data_dir: str, policy: Policy = Policy()) -> DataFrame:
@@ -70,9 +86,7 @@ def build_manifest(spark: SparkSession, data_dir: str, policy: Policy = Policy()
         manifest["run_id"],
         datetime.fromisoformat(manifest["generated_at"]),
         recorded.allow_observed_universe,
-        recorded.limits.annual,
-        recorded.limits.shares,
-        recorded.limits.quarter,
+        *astuple(recorded.limits),
         manifest["validation"],
         manifest["warning_count"],
         ",".join(manifest["membership_qualities"]),
@@ -87,7 +101,39 @@ def build_manifest(spark: SparkSession, data_dir: str, policy: Policy = Policy()
 def research_audit(spark: SparkSession, data_dir: str, policy: Policy = Policy()) -> DataFrame:
     """The research sample of a fresh build, after its reports are written and it is published."""
     warehouse = Warehouse.scratch(spark, data_dir)
-    return run_research_audit(warehouse, run_score_build(warehouse, policy, store_inputs=False)).sample
+    return run_research_audit(warehouse, run_score_build(warehouse, policy)).sample
+
+
+def snapshot_provenance(spark: SparkSession, data_dir: str, policy: Policy = Policy()) -> DataFrame:
+    """What a published audit says about itself: mode, limits, gate verdict and coverage; no row without a signal."""
+    warehouse = Warehouse.scratch(spark, data_dir)
+    received = warehouse.landing.read("signal_snapshot")
+    promote(warehouse, *run_inspected_build(warehouse, policy, received))
+    backfill_sources(warehouse)
+    try:
+        run_research_audit(warehouse, baseline=received)
+    except NoSignalError as reason:
+        log.error("nothing was published: %s", reason)
+        return small_table(spark, [], PROVENANCE_SCHEMA)
+
+    manifest = read_manifest(warehouse.snapshots / served_id(warehouse.snapshots))
+    checks, latest = manifest["assessment"]["counts"]["checks"], manifest["assessment"]["latest_coverage"]
+    recorded = Policy.from_json(manifest["build"]["policy"])
+    counted = ("universe", "composite", "research_signal", "before_composite", "before_value")
+    headline = (
+        manifest["snapshot_id"],
+        manifest["schema_version"],
+        recorded.allow_observed_universe,
+        *astuple(recorded.limits),
+        manifest["build"]["validation"],
+        manifest["build"]["warning_count"],
+        manifest["row_count"],
+        load_snapshot(warehouse.snapshots).where("reporting_scope = 'ifrs_not_mapped'").count(),
+        *(checks[f"missing_{name}_rows"] for name in ("cik", "sector", "signal_price")),
+        date.fromisoformat(latest["rebalance_date"]),
+        *(latest[f"{name}_count"] for name in counted),
+    )
+    return small_table(spark, [headline], PROVENANCE_SCHEMA)
 
 
 def scheduled_refresh_and_score(spark: SparkSession, data_dir: str, policy: Policy = Policy()) -> DataFrame:
@@ -95,7 +141,7 @@ def scheduled_refresh_and_score(spark: SparkSession, data_dir: str, policy: Poli
     warehouse = Warehouse.scratch(spark, data_dir)
     try:
         run_refresh_and_score(warehouse, replace(policy, allow_observed_universe=True))
-    except EmptyResultError as reason:
+    except NoSignalError as reason:
         log.error("nothing was published: %s", reason)
         return summarise_snapshot(small_table(spark, [], SIGNAL_SNAPSHOT))
     return summarise_snapshot(load_snapshot(warehouse.snapshots))
@@ -105,3 +151,15 @@ def backtest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return, risk and turnover of each score quintile under each trading cost, from a published study."""
     warehouse = Warehouse.scratch(spark, data_dir)
     return run_factor_study(warehouse, warehouse.landing.read("signal_snapshot")).tables["summary"]
+
+
+def build_and_backtest(
+    spark: SparkSession, data_dir: str, policy: Policy = Policy(), cost_bps: int = frozen_study.DEFAULT_COST_BPS
+) -> DataFrame:
+    """The monthly quintile portfolios of a fresh build's own scores, from a frozen dataset; none without a signal."""
+    try:
+        study = frozen_study.run_build_and_backtest(Warehouse.scratch(spark, data_dir), policy, cost_bps)
+    except NoSignalError as reason:
+        log.error("nothing was published: %s", reason)
+        return small_table(spark, [], PERIOD_SCHEMA)
+    return study["portfolio_periods"]

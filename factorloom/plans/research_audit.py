@@ -35,7 +35,8 @@ def run_research_audit(
 
     `annual`, `shares` and `quarter` override the age limits in the build's manifest. A sample with repeated
     keys or without any signal raises before anything is written. The reports go into service together, and
-    the snapshot after them.
+    the snapshot after them. It carries the assessment and the build's record, so that it speaks for itself.
+    Coverage is set beside that of a `baseline` snapshot, if one is given.
     """
     build = build or Build.load(warehouse)
     limits = replace(build.policy.limits, **age_limits)
@@ -45,21 +46,23 @@ def run_research_audit(
         raise assessment.failure
 
     folder = warehouse.audits.new_child()
-    _write_reports(folder, sample, baseline)
-    (folder / "assessment.json").write_json(
-        {**assessment.to_json(), "build": build.run_id, "build_policy": build.policy.to_json()}
-    )
+    totals = checkpoint(by_period(sample_coverage(sample, baseline)))
+    _write_reports(folder, sample, totals)
+    findings = {**assessment.to_json(), "latest_coverage": totals.orderBy(F.desc("rebalance_date")).first().asDict()}
+    (folder / "assessment.json").write_json({**findings, "build": build.run_id, "build_policy": build.policy.to_json()})
     put_in_service(warehouse.audits, folder)
 
-    publication = publish_snapshot(warehouse.snapshots, sample, f"audit of build {build.run_id}", limits)
+    # Without its time, auditing one build again in the same way gives the same snapshot.
+    del findings["generated_at"]
+    provenance = {"assessment": findings, "build": build.manifest()}
+    publication = publish_snapshot(warehouse.snapshots, sample, f"audit of build {build.run_id}", limits, **provenance)
     if not publication.published:
         raise SnapshotError(f"{publication.non_finite_rows} rows of the sample hold NaN or infinity")
     return Audit(folder, sample, publication.snapshot_id)
 
 
-def _write_reports(folder: Location, sample: DataFrame, baseline: DataFrame | None) -> None:
+def _write_reports(folder: Location, sample: DataFrame, totals: DataFrame) -> None:
     priced = sample.withColumn("missing_price", F.isnull("signal_price"))
-    totals = by_period(sample_coverage(sample, baseline))
     run_together(
         folder.spark,
         lambda: (folder / "row_diagnostics").write_csv(sample, PANEL_KEY),

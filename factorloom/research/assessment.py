@@ -9,7 +9,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorloom.errors import EmptyResultError, GateError, RefusedError
+from factorloom.errors import GateError, NoSignalError, RefusedError
 from factorloom.functions.rules import each_match
 from factorloom.operators.joins import latest_rows
 from factorloom.policy import AgeLimits
@@ -44,7 +44,7 @@ class Assessment:
         if repeated := self.counts["checks"]["duplicate_keys"]:
             return GateError(f"{repeated} keys occur more than once in the sample")
         if not self.counts["checks"]["research_signal_rows"]:
-            return EmptyResultError(f"no row of the sample is a usable signal under {self.limits}")
+            return NoSignalError(f"no row of the sample is a usable signal under {self.limits}")
         return None
 
     def to_json(self) -> dict[str, Any]:

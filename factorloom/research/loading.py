@@ -88,7 +88,7 @@ def load_snapshot(archive: Location, snapshot_id: str | None = None) -> DataFram
     records = archive.spark.read.parquet((archive / snapshot_id / manifest["records"]).path)
     if refusals := check_snapshot(records, manifest).refusals:
         raise SnapshotError(f"snapshot {snapshot_id} is inconsistent: {'; '.join(refusals)}")
-    return records
+    return records.select(*manifest.get("columns", records.columns))
 
 
 def _row_rules(limits: AgeLimits) -> Rules:

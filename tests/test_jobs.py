@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from factorloom import AgeLimits, Policy, Warehouse, catalog, cli
 from factorloom.errors import EmptyResultError
 from factorloom.plans.factor_study import run_factor_study
+from factorloom.plans.frozen_study import freeze_dataset, study_dataset
 from factorloom.plans.refresh_and_score import run_refresh_and_score
 from factorloom.plans.research_audit import run_research_audit
 from factorloom.research.loading import load_snapshot
@@ -17,6 +18,7 @@ from factorloom.scoring.build import Build
 from factorloom.sources.archive import read_manifest, served_id
 from tests.comparison import assert_rows, connect
 from tests.faults import stopped_before_commit
+from tests.landing import land
 
 POLICY = Policy(date(2025, 3, 17), allow_observed_universe=True, limits=AgeLimits(annual=500))
 
@@ -99,6 +101,71 @@ def test_dashboard_tables_describe_the_chosen_sectors_of_the_served_snapshot(spa
         assert tables[name].agg(F.sum("universe_count")).first()[0] == members
 
 
+def test_a_dashboard_of_an_earlier_period_shows_nothing_later(spark, warehouse):
+    assert command(warehouse, "dashboard", "--period", "2024-06-15", "--sector", "MEDICINE") == 0
+    folder = warehouse.dashboards / served_id(warehouse.dashboards)
+    histories = spark.read.parquet((folder / "ticker_histories").path)
+    assert histories.agg(F.max("rebalance_date")).first()[0] == date(2024, 5, 31)
+    chosen = load_snapshot(warehouse.snapshots).where("sector = 'MEDICINE' AND rebalance_date <= '2024-06-15'")
+    assert histories.where("present_in_universe").count() == chosen.count()
+
+
+def test_chosen_tickers_are_exported_side_by_side(warehouse):
+    members = load_snapshot(warehouse.snapshots).where("rebalance_date = '2024-05-31'").orderBy(F.desc("ticker"))
+    tickers = [row.ticker for row in members.take(2)]
+    options = ["--period", "2024-06-15", "--window", "1", "--ticker", tickers[0], "--ticker", tickers[1]]
+    assert command(warehouse, "compare", *options) == 0
+    assert_rows(warehouse.report("comparison").read().select("compare_order", "ticker"), enumerate(tickers, 1))
+    assert_rows(warehouse.report("comparison_history").read(), warehouse.report("comparison").read())
+
+
+def test_an_audit_sets_its_coverage_beside_a_baseline(warehouse):
+    baseline = served_id(warehouse.snapshots)
+    assert command(warehouse, "audit", "--baseline", baseline) == 0
+    earlier, latest = (
+        read_manifest(warehouse.snapshots / snapshot_id)["assessment"]["latest_coverage"]
+        for snapshot_id in (baseline, served_id(warehouse.snapshots))
+    )
+    assert latest["before_composite_count"] == latest["composite_count"]
+    assert "before_composite_count" not in earlier
+
+
+def test_a_frozen_dataset_is_replayed_without_its_inputs(spark, warehouse, tmp_path):
+    dataset_id = freeze_dataset(warehouse, Build.load(warehouse))
+    assert warehouse.datasets.child_names() == [freeze_dataset(warehouse, Build.load(warehouse))] == [dataset_id]
+    study = study_dataset(warehouse, dataset_id)
+
+    later = Warehouse(spark, str(tmp_path / "nothing_landed"), warehouse.root.path)
+    with stopped_before_commit("manifest.json"):
+        study_dataset(later, dataset_id, cost_bps=0)
+    assert served_id(later.backtests) == study.folder.name
+    assert command(later, "replay", "--dataset", dataset_id, "--cost-bps", "0") == 0
+    free = study_dataset(later, dataset_id, cost_bps=0)["portfolio_periods"]
+    assert_rows(free, study["portfolio_periods"].withColumn("net_return", F.col("gross_return")))
+    assert len(later.backtests.child_names()) == 3
+
+
+def test_a_snapshot_tells_its_own_verdict_and_coverage(spark, messy_landing):
+    with connect(Path(messy_landing)) as connection:
+        gates, audit, coverage = (
+            connection.sql(catalog.plain_sql(name))
+            for name in ("quality_gate_run", "research_audit", "research_coverage")
+        )
+        warnings = len(gates.filter("status = 'warn'"))
+        gaps = ", ".join(f"count(*) - count({name})" for name in ("cik", "sector", "signal_price"))
+        counts = audit.aggregate(f"count(*), count_if(reporting_scope = 'ifrs_not_mapped'), {gaps}").fetchall()[0]
+        shown = "rebalance_date, universe_count, composite_count, research_signal_count, COLUMNS('before')"
+        latest = coverage.filter("sector_label = '__ALL__'").select(shown).order("rebalance_date DESC").fetchall()[0]
+    provenance = catalog.queries()["snapshot_provenance"](spark, messy_landing)
+    assert_rows(provenance.drop("snapshot_id"), [(1, False, 550, 400, 200, "failed", warnings, *counts, *latest)])
+
+
+def test_an_empty_universe_fails_the_scheduled_run(spark, tmp_path, messy_tables):
+    landing = land(tmp_path, sector_fetches=messy_tables["sector_fetches"])
+    with pytest.raises(EmptyResultError, match="member list"):
+        catalog.queries()["scheduled_refresh_and_score"](spark, landing)
+
+
 def test_a_run_without_sectors_stops_before_the_build(warehouse_with, messy_tables):
     warehouse = warehouse_with(member_lists=messy_tables["member_lists"])
     with pytest.raises(EmptyResultError, match="sectors"):
@@ -111,13 +178,14 @@ def test_a_run_without_sectors_stops_before_the_build(warehouse_with, messy_tabl
     [
         ("update-universe --as-of 2025-03-17", 0),
         ("follow closes", 0),
-        ("build --as-of 2024-06-01 --scores-only", 0),
+        ("build --as-of 2024-06-01", 0),
         ("ingest --as-of 2025-03-17", 1),
         ("update-sectors", 1),
         ("backfill-filings", 1),
         ("backfill-history --as-of 2025-03-17", 1),
         ("resolve-identifiers", 1),
         ("gates --as-of 2025-03-17", 1),
+        ("check-landing", 1),
         ("dashboard", 1),
     ],
 )

@@ -6,8 +6,9 @@ from math import inf, nan
 import pytest
 from pyspark.sql import functions as F
 
-from factorloom import AgeLimits
+from factorloom import AgeLimits, Warehouse
 from factorloom.errors import EmptyResultError, GateError, SnapshotError
+from factorloom.ingestion.source_backfill import backfill_sources
 from factorloom.research.assessment import assess
 from factorloom.research.loading import check_snapshot, load_snapshot
 from factorloom.research.publishing import publish_snapshot
@@ -15,9 +16,9 @@ from factorloom.research.sample import unmapped_issuers
 from factorloom.sources.archive import MANIFEST, served_id
 from factorloom.sources.location import Location
 from factorloom.sources.schemas import SIGNAL_SNAPSHOT
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, plan_of
 from tests.faults import stopped_before_commit
-from tests.landing import frame
+from tests.landing import frame, land
 from tests.snapshots import record
 
 RECORDS = [record("2025-01-31", "ZERO", 0.0), record("2025-02-28", "ZERO", 0.0), record("2025-02-28", "NONE", None)]
@@ -108,3 +109,29 @@ def test_only_issuers_without_any_mapped_namespace_are_out_of_scope(warehouse_wi
         fact_documents=[{"cik": cik, "body": body} for cik, body in bodies.items()],
     )
     assert_rows(unmapped_issuers(warehouse).select("cik"), [("1",), ("2",)])
+
+
+def test_a_stored_profile_speaks_for_an_issuer_without_a_usable_document(spark, warehouse_with, tmp_path):
+    # The documents are made up for the test.
+    def document(cik, namespace):
+        return {"cik": cik, "body": json.dumps({"cik": cik, "facts": {namespace: {}}})}
+
+    members = [{"cik": cik} for cik in "123"]
+    earlier = warehouse_with(membership_history=members, fact_documents=[document(cik, "ifrs-full") for cik in "123"])
+    backfill_sources(earlier)
+    documents = [{"cik": "2", "body": "<html>"}, document("3", "us-gaap")]
+    today = land(tmp_path / "today", membership_history=members, fact_documents=documents)
+    assert_rows(unmapped_issuers(Warehouse(spark, today, earlier.root.path)).select("cik"), [("1",), ("2",)])
+
+
+def test_provenance_is_archived_and_counts_as_content(spark, archive):
+    rows = frame(spark, SIGNAL_SNAPSHOT, RECORDS)
+    ids = [publish_snapshot(archive, rows, "a test", AgeLimits(), build={"run": run}).snapshot_id for run in "aba"]
+    assert ids[0] == ids[2] != ids[1]
+    assert (archive / ids[0] / MANIFEST).read_json()["build"] == {"run": "a"}
+
+
+def test_one_period_of_a_snapshot_is_read_from_its_own_files(archive):
+    publish(archive, RECORDS)
+    period = load_snapshot(archive).where("rebalance_date = '2025-02-28'")
+    assert "= 2025-02-28" in next(line for line in plan_of(period).splitlines() if line.startswith("PartitionFilters"))

@@ -1,36 +1,67 @@
 """Every query whose result plain SQL can state gives exactly that result."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from factorloom import catalog
 from tests.comparison import assert_matches_sql
 
 STATED_IN_SQL = [name for name in catalog.queries() if name in catalog.statements()]
-UNSCALABLE_STEPS = ("CartesianProduct", "NestedLoopJoin", "Python", "Coalesce 1", "CollectLimit")
+# Reading a filing's JSON is the one step that may run in Python.
+UNSCALABLE_STEP = re.compile(r"CartesianProduct|NestedLoopJoin|Python(?! \[read_filing)|Coalesce 1\b|CollectLimit")
+
+
+def assert_scalable(rows):
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert not UNSCALABLE_STEP.findall(plan), plan
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, data_root, messy_landing):
+def guarded_plans(spark):
+    """Also inspect the plan behind every checkpoint and written table, which a result's own plan no longer shows."""
+
+    def guarded(action, rows_of):
+        def run(self, *args, **options):
+            assert_scalable(rows_of(self))
+            return action(self, *args, **options)
+
+        return run
+
+    frame = type(spark.range(0))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame, "checkpoint", guarded(frame.checkpoint, lambda rows: rows))
+        for name in ("parquet", "csv", "json"):
+            patch.setattr(DataFrameWriter, name, guarded(getattr(DataFrameWriter, name), lambda writer: writer._df))
+        yield
+
+
+@pytest.fixture(scope="module", params=["sample", "messy"])
+def comparisons(request, spark, messy_landing, guarded_plans):
     """The selected comparisons, run several at a time because each one alone leaves most cores idle."""
-    folders = {"sample": data_root / "sf0.01", "messy": Path(messy_landing)}
+    folder = Path(messy_landing) if request.param == "messy" else request.getfixturevalue("data_root") / "sf0.01"
 
-    def compare(name, tables):
-        result = catalog.queries()[name](spark, str(folders[tables]))
-        plan = result._jdf.queryExecution().executedPlan().toString()
-        assert not [step for step in UNSCALABLE_STEPS if step in plan]
-        assert_matches_sql(result, folders[tables], catalog.plain_sql(name))
+    def compare(name):
+        result = catalog.queries()[name](spark, str(folder))
+        assert_scalable(result)
+        assert_matches_sql(result, folder, catalog.plain_sql(name))
         assert not spark.sparkContext._jsc.getPersistentRDDs(), "a result must not rest on what executors hold"
 
     cases = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    names = [case["name"] for case in cases if case["comparisons"] == request.param]
     with ThreadPoolExecutor(max_workers=6) as pool:
-        yield {(case["name"], case["tables"]): pool.submit(compare, **case) for case in cases}
+        yield {name: pool.submit(compare, name) for name in names}
         pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("tables", ["sample", "messy"])
 @pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_query_matches_its_sql(comparisons, name, tables):
-    comparisons[name, tables].result()
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()
+
+
+def test_the_guard_sees_behind_a_checkpoint(spark, guarded_plans):
+    with pytest.raises(AssertionError, match="NestedLoopJoin|CartesianProduct"):
+        spark.range(3).crossJoin(spark.range(3)).checkpoint()

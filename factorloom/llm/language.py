@@ -82,7 +82,7 @@ class LanguageModel:
             has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
             best = np.where(has_letter, languages[evidence.argmax(axis=0)], UNDETERMINED)
             posterior = has_letter / np.exp(evidence - evidence.max(axis=0)).sum(axis=0)
-            return pa.StructArray.from_arrays([pa.array(best, pa.string()), pa.array(posterior)], ["lang_pred", "score"])
+            return pa.record_batch({"lang_pred": best, "score": posterior}).to_struct_array()
 
         return per_text(predict, "lang_pred string, score double", text)
 

@@ -95,7 +95,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame, pad_id: int, capacity: int = 2048) -> DataFrame:
-    """One row per sequence: `sequence_id`, its `ids` padded to the capacity, and its pieces' `doc_ids` and `lengths`."""
+    """One row per sequence: `sequence_id`, its padded `ids`, and its pieces' `doc_ids` and `lengths`."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     padded = F.rpad(joined, capacity * ID_TYPE.itemsize, F.lit(np.array(pad_id, ID_TYPE).tobytes()))

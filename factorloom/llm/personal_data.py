@@ -104,7 +104,8 @@ def _is_valid(kind: Column, value: Column) -> Column:
 
 def _passes_luhn(digits: Column) -> Column:
     weighted = F.transform(F.split(F.reverse(digits), ""), lambda digit, place: digit.cast("int") * (place % 2 + 1))
-    return F.aggregate(weighted, F.lit(0), lambda total, term: total + F.when(term > 9, term - 9).otherwise(term)) % 10 == 0
+    checksum = F.aggregate(weighted, F.lit(0), lambda total, term: total + F.when(term > 9, term - 9).otherwise(term))
+    return checksum % 10 == 0
 
 
 def _cues(earlier: Column, last: Column) -> Column:

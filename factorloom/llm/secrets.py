@@ -26,7 +26,7 @@ FORMAT_PATTERNS = {
     "jwt": r"eyJ(?<![A-Za-z0-9_-]eyJ)[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-]{8,}",
     "bearer": r"Bearer [A-Za-z0-9+/_.=-]{20,}",
     "url": r"://[A-Za-z0-9._%-]++:[A-Za-z0-9._%+!$*=~-]{8,}+@",
-    "private_key": r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]++(?:-----END [A-Z ]{0,20}PRIVATE KEY-----)?",
+    "private_key": r"-----BEGIN ([A-Z ]{0,20}PRIVATE KEY)-----[A-Za-z0-9+/=\s]++(?:-----END \1-----)?",
 }
 KINDS = (*GENERIC_PATTERNS, *FORMAT_PATTERNS)
 

@@ -22,7 +22,7 @@ def test_exactly_the_maximal_conversations_stay(spark, turns_per_part):
         conv_id: [(chance.choice(["user", "assistant"]), chance.choice("ab")) for _ in range(chance.randint(1, 5))]
         for conv_id in range(250)
     }
-    rows = [(key, key % 3 + place * (1 + key % 2), *turn) for key, log in logs.items() for place, turn in enumerate(log)]
+    rows = [(key, key % 3 + n * (1 + key % 2), *turn) for key, log in logs.items() for n, turn in enumerate(log)]
     chance.shuffle(rows)
     expected = {
         conv_id: (rendered(log), list(logs.values()).count(log))

@@ -7,6 +7,7 @@ import pytest
 from factorloom.llm.decontamination import decontaminate, find_contamination
 from factorloom.llm.phrase_index import PhraseIndex
 from factorloom.llm.queries import benchmark_overlap
+from tests.comparison import assert_rows
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, plain_words, prose, read_rows, write_documents, write_table
 
 ITEMS = "item_id long, text string"
@@ -54,7 +55,7 @@ def test_phrase_and_proximity_search_match_brute_force(spark, tmp_path, slop):
     index = PhraseIndex.open(spark, path)
     asked = spark.createDataFrame([(" ".join(phrase),) for phrase in phrases] + [(None,), ("",)], "phrase string")
     matches = index.search(asked, slop, phrases_per_block=20).join(index.documents, ["segment", "slot"])
-    assert sorted(matches.select("document.doc_id", "phrase", "start", "end", "extra_words").collect()) == sorted(expected)
+    assert_rows(matches.select("document.doc_id", "phrase", "start", "end", "extra_words"), expected)
 
 
 def test_an_interrupted_quotation_is_near_but_clean(spark):

@@ -3,7 +3,6 @@ import zlib
 from collections import Counter
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
 from factorloom.llm.language import NGrams, fit_languages, identify_languages, keep_identified
@@ -19,8 +18,8 @@ def is_held_out(doc_id):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    rows = [(1, prose(300, 1, "abcde"), "first"), (2, prose(300, 2, "vwxyz"), "last"), (3, "qq", None), (4, None, "last")]
-    return fit_languages(documents(spark, rows, LABELLED))
+    rows = [(1, prose(300, 1, "abcde"), "first"), (2, prose(300, 2, "vwxyz"), "last")]
+    return fit_languages(documents(spark, [*rows, (3, "qq", None), (4, None, "last")], LABELLED))
 
 
 def test_held_out_accuracy(spark, sample):
@@ -48,11 +47,12 @@ def test_posterior_equals_plain_naive_bayes(spark):
         likelihoods = ((counts[gram] + 2) / (counts.total() + 2 * 2**20) for gram in grams("b").elements())
         logs[lang] = math.log(len(texts) / 3) + sum(map(math.log, likelihoods))
     best = max(logs, key=logs.get)
+    posterior = 1 / sum(math.exp(value - logs[best]) for value in logs.values())
 
     rows = [(0, text, lang) for lang, texts in training.items() for text in texts]
     model = fit_languages(documents(spark, rows, LABELLED), NGrams(bits=20), smoothing=2)
     (row,) = identify_languages(documents(spark, [(1, "b")]), model).collect()
-    assert (row.lang_pred, row.score) == (best, pytest.approx(1 / sum(math.exp(v - logs[best]) for v in logs.values()), 1e-4))
+    assert (row.lang_pred, row.score) == (best, pytest.approx(posterior, 1e-4))
 
 
 def test_the_end_of_a_long_text_counts(spark, model):

@@ -22,7 +22,7 @@ def edit_distance(one, other):
 
 def test_exact_phrases_match_a_plain_search(spark, tmp_path, sample_texts):
     chance = random.Random(4)
-    bits = ["CC", "by", "cc-BY", "General Public", "license", "licenses", "All rights\nreserved", "all", "é", " ", ", ", "_"]
+    bits = ["CC", "by", "cc-BY", "General Public", "license", "licenses", "All rights\nreserved", "all", ", ", *"é _"]
     texts = [*ODD_TEXTS, *sample_texts, "cc by " * 5000, *("".join(chance.choices(bits, k=14)) for _ in range(1500))]
     found = by_id(license_notices(spark, write_documents(tmp_path, texts)))
 
@@ -35,7 +35,8 @@ def test_exact_phrases_match_a_plain_search(spark, tmp_path, sample_texts):
             if phrase.startswith(word) and words[start : start + phrase.count(" ") + 1] == phrase.split()
         ]
         starts, labels = [start for start, _ in places], sorted({label for _, label in places})
-        assert row[1:6] == (len(words), len(places), min(starts, default=None), max(starts, default=None), ",".join(labels))
+        assert (row.n_words, row.n_base, row.base_labels) == (len(words), len(places), ",".join(labels))
+        assert (row.first_word, row.last_word) == (min(starts, default=None), max(starts, default=None))
         assert set(labels) <= set(row.labels.split(",")) and (row.score == 1 if places else 0 <= row.score <= 1)
 
 
@@ -60,7 +61,7 @@ def test_seeds_lose_no_notice_within_the_allowed_edits(spark):
 def test_spans_point_into_the_original_text(spark):
     text = "😀 © 2020 -- ALL  righst\treserved!  Under the Apache Licence"
     (row,) = scan_licenses(documents(spark, [(1, text)])).collect()
-    assert [(notice.label, notice.edits, notice.first_word, text[notice.start : notice.end]) for notice in row.notices] == [
+    assert [(one.label, one.edits, one.first_word, text[one.start : one.end]) for one in row.notices] == [
         ("reserved", 2, 3, "ALL  righst\treserved"),
         ("apache", 1, 8, "Apache Licence"),
     ]

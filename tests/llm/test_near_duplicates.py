@@ -47,8 +47,9 @@ def borderline_texts():
 
 
 def test_groups_match_brute_force(spark, tmp_path, sample_texts):
-    at_the_threshold = ["a b c d e f g", "A b c d e f g h", "i j k l m n", "i j k l m n o", "one two", "ONE\ttwo", "É", "é"]
-    texts = [*ODD_TEXTS, *ODD_TEXTS, *at_the_threshold, *sample_texts, *borderline_texts()]
+    at_the_threshold = ["a b c d e f g", "A b c d e f g h", "i j k l m n", "i j k l m n o"]
+    short = ["one two", "ONE\ttwo", "É", "é"]
+    texts = [*ODD_TEXTS, *ODD_TEXTS, *at_the_threshold, *short, *sample_texts, *borderline_texts()]
     assert sorted(near_duplicate_groups(spark, write_documents(tmp_path, texts)).collect()) == brute_force(texts)
 
 
@@ -60,8 +61,8 @@ def test_small_tiles_alone_lose_no_link(spark, monkeypatch):
 
 
 def test_half_keys_agree_as_often_as_the_similarity_says():
-    pairs = [(f"{prose(304, seed)} {prose(50, 5000 + seed)}", f"{prose(304, seed)} {prose(50, 9000 + seed)}") for seed in range(1, 300)]
-    sets = Similarity().sets(pa.array([text for pair in pairs for text in pair]))
+    in_pairs = [f"{prose(304, number // 2)} {prose(50, 5000 + number)}" for number in range(600)]
+    sets = Similarity().sets(pa.array(in_pairs))
     halves = np.array(Banding().signatures(sets).field("halves").to_pylist())
     agree = halves[::2] == halves[1::2]
     assert agree.mean() == pytest.approx(0.75**3, abs=0.02)

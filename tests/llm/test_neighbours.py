@@ -25,7 +25,7 @@ def recall(ranked, vectors, k):
         best = ids[np.lexsort((ids, -(matrix * vectors[query_id]).sum(axis=1)))]
         hits += len(set(best[best != query_id][:k]) & set(dict(found)))
         assert found == sorted(found, key=lambda hit: (-hit[1], hit[0])) and len(found) == k
-        assert [score for _, score in found] == pytest.approx([np.dot(vectors[query_id], vectors[key]) for key, _ in found], 1e-12)
+        assert dict(found) == pytest.approx({key: np.dot(vectors[query_id], vectors[key]) for key, _ in found}, 1e-12)
     return hits / (k * len(ranked))
 
 

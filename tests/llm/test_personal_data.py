@@ -37,8 +37,8 @@ def plain_spans(text):
 
 def test_formats_match_plain_regular_expressions(spark, tmp_path, sample_texts):
     chance = random.Random(2)
-    bits = ["a@b.c", "@", ".", "-", " ", "+", "1", "255", "256", "0007", "1.2.3.4", "4111 1111 1111 1111", "😀", "(", "_x"]
-    bits += ["+1 (555) 010-9999", "4111111111111112", "99999999999", "\n"]
+    bits = ["a@b.c", "@", ".", "-", " ", "+", "1", "255", "256", "0007", "1.2.3.4", "4111 1111 1111 1111"]
+    bits += ["+1 (555) 010-9999", "4111111111111112", "99999999999", "\n", "😀", "(", "_x"]
     texts = [*ODD_TEXTS, *sample_texts, *("".join(chance.choices(bits, k=12)) for _ in range(1500))]
     found = by_id(personal_data_spans(spark, write_documents(tmp_path, texts)))
 

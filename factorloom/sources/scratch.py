@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from contextvars import ContextVar
 from typing import Any
 
 import pyarrow as pa
@@ -14,6 +15,16 @@ from pyspark.sql.types import StructType
 from factorloom.sources.location import Location
 
 
+class _ScratchTable(Location):
+    """A folder that `scratch_table` has just named and written. Nothing else is ever removed."""
+
+    def remove(self) -> None:
+        self._file_system.delete(self._hadoop_path, True)
+
+
+_intermediates: ContextVar[list[_ScratchTable]] = ContextVar("intermediates")
+
+
 def shared_folder(spark: SparkSession) -> Location:
     """This application's folder under spark.checkpoint.dir. Only a local session may do without it."""
     context = spark.sparkContext
@@ -37,7 +48,23 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     A checkpoint keeps the size that Spark estimated for it. Every join multiplies two such estimates, so after
     a dozen passes the planner would stall on numbers with millions of digits. A table has its true size.
     """
-    return shared_folder(rows.sparkSession).new_child().write_parquet(rows)
+    table = _ScratchTable(rows.sparkSession, shared_folder(rows.sparkSession).new_child().path)
+    written = table.write_parquet(rows)
+    _intermediates.get([]).append(table)
+    return written
+
+
+def result_only(compute: Callable[[], DataFrame]) -> DataFrame:
+    """Write what a function returns as a scratch table, and then remove those that it wrote on the way."""
+    token = _intermediates.set(tables := [])
+    try:
+        rows = compute()
+    finally:
+        _intermediates.reset(token)
+    result = scratch_table(rows)
+    for table in tables:
+        table.remove()
+    return result
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:

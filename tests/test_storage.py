@@ -9,7 +9,7 @@ import pytest
 from factorloom import Landing
 from factorloom.sources.location import Location
 from factorloom.sources.schemas import DAILY_PRICES
-from factorloom.sources.scratch import checkpoint, shared_folder
+from factorloom.sources.scratch import checkpoint, result_only, scratch_table, shared_folder
 from factorloom.sources.tables import MAX_PARTS, CsvTable, KeyedTable, Pointer, Table
 from tests.comparison import assert_rows
 from tests.faults import stopped_before_commit
@@ -119,6 +119,16 @@ def test_checkpoints_are_files_in_the_shared_folder(spark):
     assert rows.count() == 10
 
 
+def test_only_the_intermediate_tables_of_a_finished_result_are_removed(spark):
+    def tables():
+        return {name for name in shared_folder(spark).child_names() if not name.startswith("rdd-")}
+
+    given, before = scratch_table(spark.range(10)), tables()
+    result = result_only(lambda: scratch_table(result_only(lambda: scratch_table(given))).where("id > 6"))
+    assert before < tables() and len(tables() - before) == 1
+    assert (given.count(), result.count()) == (10, 3)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -2,6 +2,8 @@
 
 Tasks count the n-grams of their texts per language, and Spark adds the counts up. The resulting matrix of log
 probabilities has a fixed number of columns, whatever the size of the corpus, and is broadcast for scoring.
+Its last row stands for all other languages, with every n-gram equally likely. It is never the prediction, but
+once the counts outweigh the smoothing, it takes the probability from a text that resembles no learned language.
 """
 
 from __future__ import annotations
@@ -80,7 +82,7 @@ class LanguageModel:
                 for totals, weights in zip(evidence, matrix.value):
                     totals[rows] += np.add.reduceat(weights.take(buckets), starts, dtype=np.float64)
             has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
-            best = np.where(has_letter, languages[evidence.argmax(axis=0)], UNDETERMINED)
+            best = np.where(has_letter, languages[evidence[:-1].argmax(axis=0)], UNDETERMINED)
             posterior = has_letter / np.exp(evidence - evidence.max(axis=0)).sum(axis=0)
             return pa.record_batch({"lang_pred": best, "score": posterior}).to_struct_array()
 
@@ -95,10 +97,10 @@ def fit_languages(docs: DataFrame, ngrams: NGrams = NGrams(), smoothing: float =
     totals = partial_counts.groupBy("lang", "bucket").agg(F.sum("count").alias("count")).toArrow()
 
     languages = sorted(pc.unique(totals["lang"]).to_pylist())
-    counts = np.zeros((len(languages), (1 << ngrams.bits) + 1))
+    counts = np.zeros((len(languages) + 1, (1 << ngrams.bits) + 1))
     rows = pc.index_in(totals["lang"], pa.array(languages, pa.string())).to_numpy()
     counts[rows, totals["bucket"].to_numpy()] = totals["count"].to_numpy()
-    documents, smoothed = counts[:, DOCUMENT_COUNT], counts[:, :DOCUMENT_COUNT] + smoothing
+    documents, smoothed = counts[:, DOCUMENT_COUNT] + 1, counts[:, :DOCUMENT_COUNT] + smoothing
     likelihoods = smoothed / smoothed.sum(axis=1, keepdims=True)
     return LanguageModel(ngrams, languages, np.log(documents / documents.sum()), np.log(likelihoods).astype("float32"))
 

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from factorloom.llm.language import NGrams, fit_languages, identify_languages, keep_identified
-from factorloom.llm.queries import language_predictions
+from factorloom.llm.queries import language_predictions, read_table
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, read_rows, write_table
 
 LABELLED = "doc_id long, text string, lang string"
@@ -40,13 +40,13 @@ def test_posterior_equals_plain_naive_bayes(spark):
         padded = f"  {text.lower()}   "
         return Counter(padded[end - size : end] for end in range(3, len(padded) + 1) for size in (1, 2, 3))
 
-    training = {"one": ["Ab ba", "ab"], "two": ["bä bb"]}
+    training = {"one": ["Ab ba", "ab"], "two": ["bä bb"], "any other": []}
     logs = {}
     for lang, texts in training.items():
         counts = sum(map(grams, texts), Counter())
         likelihoods = ((counts[gram] + 2) / (counts.total() + 2 * 2**20) for gram in grams("b").elements())
-        logs[lang] = math.log(len(texts) / 3) + sum(map(math.log, likelihoods))
-    best = max(logs, key=logs.get)
+        logs[lang] = math.log(len(texts) + 1) + sum(map(math.log, likelihoods))
+    best = max(["one", "two"], key=logs.get)
     posterior = 1 / sum(math.exp(value - logs[best]) for value in logs.values())
 
     rows = [(0, text, lang) for lang, texts in training.items() for text in texts]
@@ -60,6 +60,14 @@ def test_the_end_of_a_long_text_counts(spark, model):
     assert identify_languages(documents(spark, [(1, text)]), model).first().lang_pred == "last"
 
 
+def test_a_text_in_an_unknown_script_gets_a_learned_language_but_is_rejected(spark, sample, sample_texts):
+    model = fit_languages(read_table(spark, sample, "documents"))
+    docs = documents(spark, [(1, prose(50, 5, "абвгд")), (2, sample_texts[0])])
+    unknown = by_id(identify_languages(docs, model))[1]
+    assert unknown.lang_pred in model.languages and unknown.score < 0.01
+    assert set(by_id(keep_identified(docs, model))) == {2}
+
+
 def test_odd_rows(spark, model):
     docs = documents(spark, [*enumerate(ODD_TEXTS), (None, "12 ½"), (9, "zyx"), (9, "zyx")])
     found = identify_languages(docs, model).collect()
@@ -72,7 +80,7 @@ def test_odd_rows(spark, model):
 def test_a_tie_goes_to_the_first_language_and_is_rejected(spark):
     docs = documents(spark, [(1, "same", "b"), (2, "same", "a")], LABELLED)
     model = fit_languages(docs)
-    assert {row[1:] for row in identify_languages(docs, model).collect()} == {("a", 0.5)}
+    assert [row[1:] for row in identify_languages(docs, model).collect()] == [("a", pytest.approx(0.5))] * 2
     assert keep_identified(docs, model).isEmpty()
 
 

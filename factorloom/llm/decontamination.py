@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from factorloom.llm.documents import without_documents
 from factorloom.llm.phrase_index import PhraseIndex, words_of
 from factorloom.operators.salting import look_up
-from factorloom.sources.scratch import scratch_table
+from factorloom.sources.scratch import result_only, scratch_table
 
 ADDRESS = ["segment", "slot"]
 
@@ -57,6 +57,6 @@ def find_contamination(index: PhraseIndex, benchmark: DataFrame, window_words: i
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, window_words: int = 10) -> DataFrame:
-    """The rows, with all their columns, in which no window of a benchmark item occurs."""
-    report = find_contamination(PhraseIndex.build(docs), benchmark, window_words)
+    """The rows, with all their columns, in which no window of a benchmark item occurs. The index is not kept."""
+    report = result_only(lambda: find_contamination(PhraseIndex.build(docs), benchmark, window_words))
     return without_documents(docs, report.where("contaminated"))

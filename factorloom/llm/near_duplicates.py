@@ -23,7 +23,7 @@ from factorloom.llm.shingles import SIGNATURE_SCHEMA, Banding, Similarity, as_li
 from factorloom.operators.components import component_roots
 from factorloom.operators.joins import best_row
 from factorloom.operators.salting import look_up, with_group_values
-from factorloom.sources.scratch import scratch_table
+from factorloom.sources.scratch import result_only, scratch_table
 
 FIRST_CHECKS = 2
 MEMBER_WEIGHT = 128
@@ -62,7 +62,7 @@ def find_near_duplicates(
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of each group, with all its columns. A row that is repeated, id and text alike, stays once."""
-    groups = scratch_table(find_near_duplicates(docs, similarity).groupBy("document", "kept").count())
+    groups = result_only(lambda: find_near_duplicates(docs, similarity).groupBy("document", "kept").count())
     return without_documents(docs, groups.where("NOT kept OR count > 1")).union(
         once_each(docs, groups.where("kept AND count > 1"))
     )
@@ -145,7 +145,8 @@ def _tiles(contested: DataFrame, bodies: DataFrame, similarity: Similarity, bloc
         with_group_values(members, ["left"], *blocks, salt_by=["node"], having="open")
         .withColumn("block", F.expr("if(first, -1 - pmod(hash(node), firsts), pmod(hash(node), others))"))
         .withColumn("partner", F.expr("explode(sequence(if(first, 0, -firsts), others - 1))"))
-        .selectExpr("left", "least(block, partner) AS low", "greatest(block, partner) AS high", "block", "node", "group")
+        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+        .select("left", "low", "high", "block", "node", "group")
     )
 
 

@@ -18,7 +18,7 @@ from factorloom.llm.batches import bounds_of, owners, ranges
 from factorloom.llm.documents import measured
 from factorloom.llm.pruned_graph import POINTS_AT_ONCE, GraphShape, beam_search, build_graph, scaled
 from factorloom.sources.location import Location
-from factorloom.sources.scratch import shared_folder
+from factorloom.sources.scratch import scratch_table
 
 NODE_SCHEMA = "dimension int, shard long, node long, vec_ids array<long>, vector array<double>, edges array<int>"
 HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
@@ -45,10 +45,10 @@ class GraphIndex:
         def link(shard: pa.Table) -> pa.Table:
             return _link_shard(shard, shape)
 
-        spark, rows = vectors.sparkSession, _usable(vectors)
+        rows = _usable(vectors)
         shards = _dealt(rows, _group_counts(rows, shard_rows, "shards"), "shard")
         nodes = shards.groupBy("dimension", "shard").applyInArrow(link, NODE_SCHEMA)
-        return cls((Location(spark, path) if path else shared_folder(spark).new_child()).write_parquet(nodes))
+        return cls(Location(vectors.sparkSession, path).write_parquet(nodes) if path else scratch_table(nodes))
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> GraphIndex:

@@ -27,7 +27,7 @@ from factorloom.llm.batches import NOT_ALPHANUMERIC, split, text_slices
 from factorloom.llm.documents import keyed_texts, measured
 from factorloom.llm.postings import DOCUMENT_STARTS, MATCH_SCHEMA, encode_postings, match_phrases
 from factorloom.sources.location import Location
-from factorloom.sources.scratch import scratch_table, shared_folder
+from factorloom.sources.scratch import scratch_table
 
 # One table holds both kinds of rows, so that one pass writes them: a posting list has a term, a document a slot.
 INDEX_SCHEMA = pa.schema(
@@ -56,9 +56,8 @@ class PhraseIndex:
     @classmethod
     def build(cls, docs: DataFrame, path: str | None = None, segment_bytes: int = 8 << 20) -> PhraseIndex:
         """Index every word of every document, in a new folder: `path`, or one in the checkpoint folder."""
-        spark = docs.sparkSession
         rows = keyed_texts(docs).mapInArrow(partial(_invert, segment_bytes), from_arrow_schema(INDEX_SCHEMA))
-        return cls((Location(spark, path) if path else shared_folder(spark).new_child()).write_parquet(rows))
+        return cls(Location(docs.sparkSession, path).write_parquet(rows) if path else scratch_table(rows))
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> PhraseIndex:

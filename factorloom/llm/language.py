@@ -83,7 +83,8 @@ class LanguageModel:
                     totals[rows] += np.add.reduceat(weights.take(buckets), starts, dtype=np.float64)
             has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
             best = np.where(has_letter, languages[evidence[:-1].argmax(axis=0)], UNDETERMINED)
-            posterior = has_letter / np.exp(evidence - evidence.max(axis=0)).sum(axis=0)
+            odds = np.exp(evidence - evidence.max(axis=0))
+            posterior = has_letter * odds[:-1].max(axis=0) / odds.sum(axis=0)
             return pa.record_batch({"lang_pred": best, "score": posterior}).to_struct_array()
 
         return per_text(predict, "lang_pred string, score double", text)

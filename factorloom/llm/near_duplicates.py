@@ -48,7 +48,8 @@ def find_near_duplicates(
 
     pivots = scratch_table(_pivots(nodes.withColumn("group", F.col("node")), banding))
     candidates = nodes.join(pivots, "node", "left_semi")
-    bodies = scratch_table(texts.join(measured(candidates.select("document", "node")), "document").drop("document"))
+    fetched = texts.join(measured(candidates.select("document", "node")), "document")
+    bodies = scratch_table(fetched.select("node", "text").distinct())
     roots = component_roots(_confirmed(pivots, bodies, similarity))
 
     members = scratch_table(_in_groups(candidates, roots).select("node", "group", "halves"))
@@ -153,7 +154,7 @@ def _tiles(contested: DataFrame, bodies: DataFrame, similarity: Similarity, bloc
 def _overlaps(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Each node's `size` and how many of its shingles are `shared` with other groups, which bounds any link."""
     shingles = per_text(lambda batch: as_lists(similarity.sets(batch)), "array<long>", F.col("text"))
-    sets = scratch_table(members.dropDuplicates(["node"]).select("node", "group", shingles.alias("shingles")))
+    sets = scratch_table(members.select("node", "group", shingles.alias("shingles")))
     shared = _spanning_groups(sets.select("node", "group", F.explode("shingles").alias("shingle")), "shingle")
     counts = shared.groupBy("node").agg(F.count("*").alias("shared"))
     return sets.select("node", F.size("shingles").cast("long").alias("size")).join(counts, "node")
@@ -163,8 +164,7 @@ def _bridges(tiles: DataFrame, bodies: DataFrame, similarity: Similarity) -> Dat
     def compare(tile: pa.Table) -> pa.Table:
         return _join_groups(tile, similarity)
 
-    filled = tiles.join(bodies.dropDuplicates(["node"]), "node")
-    return filled.groupBy("left", "low", "high").applyInArrow(compare, "node long, root long")
+    return tiles.join(bodies, "node").groupBy("left", "low", "high").applyInArrow(compare, "node long, root long")
 
 
 def _join_groups(tile: pa.Table, similarity: Similarity) -> pa.Table:

@@ -5,8 +5,8 @@ are never listed:
 
 1. Documents with equal sets become one node.
 2. Each node is checked against the first members of its buckets. That joins a group of any size in linear work.
-3. Only buckets that still span several groups go on. A member is cleared if too few of its shingles occur in
-   other groups for any link, which disposes of documents that merely share boilerplate.
+3. Only buckets of three or more that still span several groups go on. A member is cleared if too few of its
+   shingles occur in other groups for any link, which disposes of documents that merely share boilerplate.
 4. The rest is compared in tiles of a bounded size, which report only links that join two groups.
 """
 
@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from factorloom.llm.batches import bounds_of, per_text, text_slices
@@ -52,7 +52,8 @@ def find_near_duplicates(
     bodies = scratch_table(fetched.select("node", "text").distinct())
     roots = component_roots(_confirmed(pivots, bodies, similarity))
 
-    members = scratch_table(_in_groups(candidates, roots).select("node", "group", "halves"))
+    unsettled = nodes.join(pivots.where("unsettled"), "node", "left_semi")
+    members = scratch_table(_in_groups(unsettled, roots).select("node", "group", "halves"))
     contested = scratch_table(_open_buckets(members, banding).select("left", "node", "group").distinct())
     tiles = _tiles(contested, bodies, similarity, block_shingles)
     bridges = scratch_table(_bridges(tiles, bodies, similarity))
@@ -73,14 +74,14 @@ def _in_groups(nodes: DataFrame, roots: DataFrame) -> DataFrame:
     return nodes.join(roots, "node", "left").withColumn("group", F.coalesce("root", "node"))
 
 
-def _spanning_groups(rows: DataFrame, key: str) -> DataFrame:
-    """The rows whose key occurs in several groups, with the smallest of those as `first_group`."""
-    ends = F.min("group").alias("first_group"), F.max("group").alias("last_group")
-    return with_group_values(rows, [key], *ends, salt_by=["node"], having="first_group < last_group").drop("last_group")
+def _spanning_groups(rows: DataFrame, key: str, *further: Column) -> DataFrame:
+    """The rows whose key occurs in several groups, with the smallest as `first_group` and any further aggregates."""
+    values = F.min("group").alias("first_group"), (F.min("group") < F.max("group")).alias("spans"), *further
+    return with_group_values(rows, [key], *values, salt_by=["node"], having="spans")
 
 
 def _open_buckets(members: DataFrame, banding: Banding) -> DataFrame:
-    """A row for each node in each bucket that spans several groups.
+    """A row for each node in each bucket that spans several groups, and whether that is `crowded`.
 
     A bucket can do so only if both its halves do. So those are found first, and most nodes form no table key.
     """
@@ -97,15 +98,23 @@ def _open_buckets(members: DataFrame, banding: Banding) -> DataFrame:
         .withColumn("right", F.explode("rights"))
         .select("node", "group", "left", F.xxhash64("left", "right").alias("bucket"))
     )
-    return _spanning_groups(keys, "bucket")
+    return _spanning_groups(keys, "bucket", (F.count("*") > 2).alias("crowded"))
 
 
 def _pivots(nodes: DataFrame, banding: Banding) -> DataFrame:
-    """For every node that shares a bucket, the first members that it meets most often. It may be one itself."""
-    meetings = _open_buckets(nodes, banding).groupBy("node", F.col("first_group").alias("pivot")).count()
-    likeliest = Window.partitionBy("node").orderBy(F.col("node") == F.col("pivot"), F.desc("count"), "pivot")
-    ranked = meetings.select("node", "pivot", F.row_number().over(likeliest).alias("place"))
-    return ranked.where(F.col("place") <= FIRST_CHECKS).drop("place")
+    """Pair each node with the first members of its buckets of two, and of the crowded ones it meets most often.
+
+    A node may be its own pivot. It is `unsettled` if it lies in any crowded bucket.
+    """
+    meetings = (
+        _open_buckets(nodes, banding)
+        .groupBy("node", F.col("first_group").alias("pivot"))
+        .agg(F.count("*").alias("buckets"), F.bool_or("crowded").alias("crowded"))
+    )
+    of_node = Window.partitionBy("node")
+    place = F.row_number().over(of_node.orderBy(F.col("node") == F.col("pivot"), F.desc("buckets"), "pivot"))
+    ranked = meetings.withColumns({"place": place, "unsettled": F.bool_or("crowded").over(of_node)})
+    return ranked.where(f"place <= {FIRST_CHECKS} OR NOT crowded").drop("place", "buckets")
 
 
 def _confirmed(pairs: DataFrame, bodies: DataFrame, similarity: Similarity) -> DataFrame:

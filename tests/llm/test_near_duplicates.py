@@ -53,8 +53,9 @@ def test_groups_match_brute_force(spark, tmp_path, sample_texts):
     assert sorted(near_duplicate_groups(spark, write_documents(tmp_path, texts)).collect()) == brute_force(texts)
 
 
-def test_small_tiles_alone_lose_no_link(spark, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "_confirmed", lambda pairs, *_: pairs.limit(0))
+def test_small_tiles_alone_lose_no_link_in_crowded_buckets(spark, monkeypatch):
+    confirm = near_duplicates._confirmed
+    monkeypatch.setattr(near_duplicates, "_confirmed", lambda pairs, *rest: confirm(pairs.where("NOT crowded"), *rest))
     texts = borderline_texts()
     found = find_near_duplicates(documents(spark, enumerate(texts)), block_shingles=3000)
     assert sorted(found.select(COLUMNS).collect()) == brute_force(texts)

@@ -31,7 +31,7 @@ LINKS = pa.schema({"node": pa.int64(), "root": pa.int64()})
 
 
 def find_near_duplicates(
-    docs: DataFrame, similarity: Similarity = Similarity(), banding: Banding = Banding(), block_shingles: int = 250_000
+    docs: DataFrame, similarity: Similarity = Similarity(), banding: Banding = Banding(), block_shingles: int = 64_000
 ) -> DataFrame:
     """One row per input row: `document`, `doc_id`, `n_shingles`, `component_id` and `kept`.
 

@@ -23,7 +23,7 @@ from factorloom.llm.tokenizing import ID_TYPE, BatchTokenizer
 from factorloom.sources.scratch import scratch_table, small_table
 
 PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, ids binary"
-TOKENIZED_AT_ONCE = 16 << 20
+TOKENIZED_AT_ONCE = 4 << 20
 SALTS = 256
 
 
@@ -31,8 +31,9 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity:
     """Tokenize each text, append `end_id`, and cut after every `capacity` ids.
 
     Returns `doc_id`, `start` (the document's ids before the piece), `length`, `doc_tokens` and the `ids` as
-    little-endian unsigned 32-bit numbers. A null or empty text is the end id alone, and a repeated row is cut
-    again. The tokenizer's JSON file is read here and sent to the executors.
+    little-endian unsigned 32-bit numbers. A text of any length is tokenized whole, and a null or empty one is the
+    end id alone. A null id is kept, a repeated row is cut again, other columns are ignored, and an empty table gives
+    no piece. The tokenizer's JSON file is read here and sent to the executors.
     """
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 

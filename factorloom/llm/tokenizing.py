@@ -17,6 +17,7 @@ from factorloom.llm.batches import WHITE_SPACE, binaries, bounds_of, is_one_of,
 
 ID_TYPE = np.dtype("<u4")
 FRAGMENTS_PER_CALL = 256
+REMEMBERED_BYTES = 32 << 20
 
 LETTERS = string.ascii_letters.encode()
 ENDS_A_WORD = (string.punctuation + string.digits).encode() + WHITE_SPACE
@@ -41,6 +42,7 @@ class BatchTokenizer:
         )
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
         self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
+        self._known = self._known_ids = pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, without special tokens added, and the bounds of each text among them."""
@@ -49,7 +51,7 @@ class BatchTokenizer:
         data, bounds = raw_bytes(texts)
         cuts = self._cuts(texts, data, bounds)
         fragments = binaries(data, cuts).dictionary_encode()
-        ids, ends = raw_bytes(self._encode_fragments(fragments.dictionary).take(fragments.indices))
+        ids, ends = raw_bytes(self._recall(fragments.dictionary).take(fragments.indices))
         return ids.view(ID_TYPE), ends[np.searchsorted(cuts, bounds)] // ID_TYPE.itemsize
 
     def _cuts(self, texts: pa.Array, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -67,6 +69,17 @@ class BatchTokenizer:
         ids = [np.array(encoding.ids, ID_TYPE) for (encoding,) in encodings]
         return np.concatenate([np.empty(0, ID_TYPE), *ids]), bounds_of(np.array([len(own) for own in ids]))
 
+    def _recall(self, fragments: pa.Array) -> pa.Array:
+        """The ids of different fragments. Those of earlier batches are remembered while there is room."""
+        places = pc.index_in(fragments, self._known).fill_null(-1).to_numpy().copy()
+        is_new = places < 0
+        new = fragments.filter(is_new)
+        places[is_new] = len(self._known) + np.arange(len(new))
+        ids = pa.concat_arrays([self._known_ids, self._encode_fragments(new)])
+        if self._known.nbytes + new.nbytes + ids.nbytes <= REMEMBERED_BYTES:
+            self._known, self._known_ids = pa.concat_arrays([self._known, new]), ids
+        return ids.take(places)
+
     def _encode_fragments(self, fragments: pa.Array) -> pa.Array:
         """A fragment that opens a word can follow any other, so many share a call. Their sizes then part the ids."""
         data, bounds = raw_bytes(fragments)

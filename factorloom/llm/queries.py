@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable
+from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +33,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def plain_sql(name: str) -> str:
+    """A query's result stated for DuckDB without regard to efficiency, for the tests to compare with."""
+    return (files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+
+
 def formatted_chats(spark: SparkSession, folder: str) -> DataFrame:
     """The maximal conversations in ChatML, with the assistant's spans as `start:end`."""
     spans = F.transform("loss_spans", lambda span: F.concat_ws(":", span.start, span.end))

@@ -60,7 +60,10 @@ def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> D
 
     Places are code points, and the end is exclusive. Spans known by format have confidence 1 and may overlap
     those of another kind. A discovered identifier is reported wherever it stands, also without a cue, unless
-    it overlaps such a span. A null or empty text has no span, and repeated rows count and are reported once.
+    it overlaps such a span. A cue exactly at the threshold is trusted.
+
+    A text of any length is read whole, and a null or empty one has no span. Repeated rows are reported once, but
+    each adds to the occurrences of its cues. A null id is kept, other columns are ignored, and no row gives none.
     """
     texts = keyed_texts(docs)
     mentions = scratch_table(_mentions(texts))
@@ -121,8 +124,8 @@ def _cue_graph(mentions: DataFrame, texts: DataFrame, bootstrap: Bootstrap) -> D
     promising = edges.groupBy("cue").count().where(F.col("count") >= bootstrap.min_support).select("cue")
     every_cue = (
         texts.select(F.split(F.lower("text"), BETWEEN_WORDS).alias("words"))
-        .select("words", F.posexplode_outer("words").alias("place", "word"))
-        .select(F.explode(_cues(F.get("words", F.col("place") - 1), F.col("word"))).alias("cue"))
+        .selectExpr("inline_outer(arrays_zip(concat(array(NULL), words), words)) AS (earlier, last)")
+        .select(F.explode(_cues(F.col("earlier"), F.col("last"))).alias("cue"))
     )
     occurrences = count_keys(every_cue, promising).withColumnRenamed("count", "occurrences")
     share = F.col("count") / (F.greatest("occurrences", "count") + bootstrap.prior)

@@ -34,7 +34,8 @@ STATISTICS = (
 def document_statistics(docs: DataFrame) -> DataFrame:
     """One row per input row: `doc_id` and `statistics`, an array in the order of `STATISTICS`.
 
-    All but sizes and counts are shares between 0 and 1. For a null or empty text all are 0.
+    All but sizes and counts are shares between 0 and 1. A text of any length is read whole, and for a null or empty
+    one all are 0. Null ids and repeated rows are kept, other columns are ignored, and an empty table stays empty.
     """
     return docs.select("doc_id", per_text(_statistics, "array<float>", whole_text()).alias("statistics"))
 
@@ -45,12 +46,14 @@ def fit_quality(
     """Learn `quality`, 0 or 1, from at most `max_training_rows` labelled documents, chosen by a hash of their id.
 
     Any other label and a null id are ignored. A document is counted once for each different label it has.
+    Without any example every score is 0.5. Of equally good splits the first is taken.
     """
     known = labels.select("doc_id", F.col("quality").cast("int")).where("quality IN (0, 1)").distinct()
     examples = statistics.select("doc_id", "statistics").join(known, "doc_id").distinct()
     # Thinning first keeps the tasks together from sending much more than the sample.
     lot = F.pmod(F.xxhash64("doc_id"), F.lit(max(examples.count(), 1)))
-    sample = examples.where(lot < max_training_rows).orderBy(lot, *examples.columns).limit(max_training_rows).toArrow()
+    drawn = examples.where(lot < max_training_rows).orderBy(lot, *examples.columns).limit(max_training_rows)
+    sample = drawn.select("statistics", "quality").orderBy("statistics", "quality").toArrow()
     return fit_forest(_as_matrix(sample["statistics"]), sample["quality"].to_numpy(), boosting)
 
 

@@ -39,7 +39,7 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), turn
     Conversations are compared by their roles and texts in order, not by turn numbers. Of equal ones the
     smallest id stays. A null role is 'unknown' and a null text is empty. A null turn comes first, different
     rows of one turn are ordered by their digest, and a repeated row counts once. A row without `conv_id` belongs
-    to no conversation. Other columns are ignored.
+    to no conversation. A text of any length stays whole, other columns are ignored, and no turn gives no row.
     """
     role, text = F.coalesce("role", F.lit("unknown")), F.coalesce("text", F.lit(""))
     turns = turns.where("conv_id IS NOT NULL").select(

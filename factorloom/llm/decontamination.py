@@ -28,8 +28,10 @@ def find_contamination(index: PhraseIndex, benchmark: DataFrame, window_words: i
     occurrence of a window), `item_ids` (the sorted items with such an occurrence), `near_item_ids` (further items
     with a window that occurs once up to `slop` inserted words are allowed) and `contaminated` (any word is hit).
 
-    Null and empty texts have no words. Rows with the same `item_id` are one item, and an item with a null id
-    hits words without being listed. With an empty benchmark every document is clean.
+    Texts of any length are searched whole, and null and empty ones have no words. Documents with a null id and
+    repeated ones are kept. Rows with the same `item_id` are one item, items that share a window are all listed,
+    and one with a null id hits words without being listed. Other columns are ignored. With an empty benchmark
+    every document is clean, and an empty index gives no row.
     """
     windows = item_windows(benchmark, window_words)
     matches = scratch_table(index.search(windows, slop)).withColumn("exact", F.col("extra_words") == 0)

@@ -107,7 +107,11 @@ def fit_languages(docs: DataFrame, ngrams: NGrams = NGrams(), smoothing: float =
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """One row per input row: `doc_id`, `lang_pred` and `score`. A null or empty text is 'und' with score 0."""
+    """One row per input row: `doc_id`, and `lang_pred` and `score` as in `LanguageModel.prediction`.
+
+    A text of any length is read whole, and a null or empty one is 'und' with score 0. Null ids and repeated rows
+    are kept, other columns are ignored, and an empty table stays empty.
+    """
     predicted = docs.select("doc_id", model.prediction(docs.sparkSession, whole_text()).alias("prediction"))
     return predicted.select("doc_id", "prediction.*")
 

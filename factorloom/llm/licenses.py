@@ -69,7 +69,10 @@ def scan_licenses(docs: DataFrame, notices: Sequence[Notice] = NOTICES) -> DataF
     A notice begins and ends at word borders. It has its `label` and `phrase`, the number of `edits` (characters
     inserted, deleted or replaced), `similarity` (1 less the edits per character), its `first_word` counted from
     0, and its `start` and exclusive `end` in code points of the original text. Of overlapping readings of one
-    phrase, the one with the fewest edits stays, then the first. A null or empty text has no word and no notice.
+    phrase, the one with the fewest edits stays, then the first.
+
+    A text of any length is read whole, and a null or empty one has no word and no notice. Null ids and repeated
+    rows are kept, other columns are ignored, and an empty table stays empty.
     """
     if any(len(_spaced(notice.phrase).strip()) <= notice.max_edits for notice in notices):
         raise ValueError("a notice must have more characters than edits")

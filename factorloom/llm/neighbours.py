@@ -31,7 +31,7 @@ class GraphIndex:
 
     A row takes no part if its id or vector is null, or its vector is empty, zero, or has a null or non-finite
     component. Vectors are compared only with those of their own dimension. Repeated rows count once, and an id
-    with several vectors is as near as the nearest of them.
+    with several vectors is as near as the nearest of them. An empty index or no query gives no row.
     """
 
     nodes: DataFrame

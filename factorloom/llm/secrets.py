@@ -49,8 +49,9 @@ def find_secrets(
     The last two are `live`. The other columns are `document`, `doc_id`, `kind`, `start` and `end` (code points,
     end exclusive), `byte_start`, `byte_end`, `secret_hash`, `n_repositories` and `n_owners`.
 
-    Null is one owner or repository like any other. A null or empty text has no span, and repeated rows count
-    and are reported once.
+    Null is one owner or repository like any other. A text of any length is read whole, and a null or empty one
+    has no span. Spans of several kinds may start together. Repeated rows count and are reported once, a null id
+    is kept, other columns are ignored, and an empty table gives no row.
     """
     candidates = scratch_table(_candidates(keyed_texts(docs)))
     places = docs.select(document_key().alias("document"), docs[owner].alias("owner"), docs[repository].alias("repo"))

@@ -29,13 +29,7 @@ def follow_facts(warehouse: Warehouse, files_per_batch: int | None = None) -> Ke
     table = KeyedTable(folder / "table", FIGURE_KEY)
 
     def merge(batch: DataFrame) -> None:
-        if table.exists():
-            figures = broadcast_if_small(batch.select(*FIGURE_KEY).distinct())
-            # As constants, the batch's periods reach the files, and those that hold only other periods are skipped.
-            in_reach = F.col("period_end").between(*figures.selectExpr("min(period_end)", "max(period_end)").first())
-            rivals = with_keys(table.read().where(in_reach), figures, FIGURE_KEY)
-            batch = batch.unionByName(rivals.select(*batch.columns))
-        table.upsert(first_reported(batch))
+        table.upsert(first_reported(_with_stored_rivals(batch, table, "period_end")).sortWithinPartitions("period_end"))
 
     _drain(stage_facts(warehouse.landing.stream("company_facts", files_per_batch)), folder, merge, table)
     return table
@@ -44,26 +38,33 @@ def follow_facts(warehouse: Warehouse, files_per_batch: int | None = None) -> Ke
 def follow_month_closes(warehouse: Warehouse, files_per_batch: int | None = None) -> KeyedTable:
     """Maintain each ticker's last close and number of trading days per month.
 
-    The state of a month is its best bar and one bit per day seen, so repeated bars count once.
+    A month's `state` is its best bar and one bit per day seen, so repeated bars count once. It lies in the table
+    and not in the executors' memory, because a correction may come at any time and no month can be forgotten.
     """
     folder = warehouse.streams / "month_closes"
     table = KeyedTable(folder / "table", ["ticker", "price_month"])
-    months = (
-        usable_bars(warehouse.landing.stream("daily_prices", files_per_batch))
-        .groupBy("ticker", F.trunc("trade_date", "month").alias("price_month"))
-        .agg(
-            F.expr("max(struct(trade_date, volume, close_price)) AS last_bar"),
-            F.expr("bit_or(shiftleft(1L, day(trade_date))) AS days_seen"),
-        )
-        .selectExpr(
-            "ticker",
-            "price_month",
-            "last_bar.trade_date AS last_trade_date",
-            "last_bar.close_price AS month_close",
-            "bigint(bit_count(days_seen)) AS trading_days",
+
+    def merge(bars: DataFrame) -> None:
+        months = (
+            _with_stored_rivals(bars, table, "price_month")
+            .groupBy(*table.key)
+            .agg(F.expr("struct(max(state.bar) AS bar, bit_or(state.days) AS days) AS state"))
+            .selectExpr(
+                *table.key,
+                "state.bar.trade_date AS last_trade_date",
+                "state.bar.close_price AS month_close",
+                "bigint(bit_count(state.days)) AS trading_days",
+                "state",
+            )
         )
+        table.upsert(months.sortWithinPartitions("price_month"))
+
+    arriving = usable_bars(warehouse.landing.stream("daily_prices", files_per_batch)).selectExpr(
+        "ticker",
+        "trunc(trade_date, 'month') AS price_month",
+        "struct(struct(trade_date, volume, close_price) AS bar, shiftleft(1L, day(trade_date)) AS days) AS state",
     )
-    _drain(months, folder, table.upsert, table, mode="update")
+    _drain(arriving, folder, merge, table)
     return table
 
 
@@ -109,6 +110,15 @@ def follow_universe(warehouse: Warehouse, files_per_batch: int | None = None) ->
     return log
 
 
+def _with_stored_rivals(batch: DataFrame, table: KeyedTable, period: str) -> DataFrame:
+    """A batch with the stored rows of its keys. Parts are sorted by `period`, so other periods are not read."""
+    if not table.exists():
+        return batch
+    keys = broadcast_if_small(batch.select(*table.key).distinct())
+    in_reach = F.col(period).between(*keys.select(F.min(period), F.max(period)).first())
+    return batch.unionByName(with_keys(table.read().where(in_reach), keys, table.key).select(*batch.columns))
+
+
 def _changes(captures: DataFrame) -> DataFrame:
     return change_log(versions(captures, "ticker", IDENTITY), "ticker", sorted(IDENTITY))
 
@@ -129,16 +139,13 @@ def _corrected_log(log: DataFrame, captures: DataFrame, touched: DataFrame) -> D
     return log.join(affected, "changed_at", "left_anti").unionByName(fresh).select(*log.columns)
 
 
-def _drain(
-    stream: DataFrame, folder: Location, apply: Callable[[DataFrame], object], result: Table, mode: str = "append"
-) -> None:
+def _drain(stream: DataFrame, folder: Location, apply: Callable[[DataFrame], None], result: Table) -> None:
     """Hand all batches that have arrived to `apply`, keeping the stream's progress beside its tables.
 
     If nothing has ever arrived, an empty batch starts the `result` with the right columns.
     """
     (
-        stream.writeStream.outputMode(mode)
-        .option("checkpointLocation", (folder / "progress").path)
+        stream.writeStream.option("checkpointLocation", (folder / "progress").path)
         .foreachBatch(lambda batch, _: apply(batch))
         .trigger(availableNow=True)
         .start()

@@ -16,7 +16,7 @@ def stream_first_reported_facts(spark: SparkSession, data_dir: str) -> DataFrame
 
 def stream_monthly_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's unadjusted month-end close, maintained from arriving bars and corrections."""
-    return jobs.follow_month_closes(Warehouse.scratch(spark, data_dir)).read()
+    return jobs.follow_month_closes(Warehouse.scratch(spark, data_dir)).read().drop("state")
 
 
 def stream_fact_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ def test_mixed_and_repeated_files_with_a_stop(warehouse_with, messy_tables, mess
         follow(warehouse_with(**{source: second}))
     warehouse_with(**{source: third})
     table = follow(warehouse_with(**{source: first}), files_per_batch=1)
-    assert_matches_sql(table.read().drop("fetched_at"), Path(messy_landing), catalog.plain_sql(statement))
+    assert_matches_sql(table.read().drop("fetched_at", "state"), Path(messy_landing), catalog.plain_sql(statement))
 
 
 @pytest.mark.parametrize("name", [name for name in catalog.queries() if name.startswith("stream_")])

@@ -13,8 +13,6 @@ from typing import Any
 import duckdb
 from pyspark.sql import DataFrame
 
-from factorloom.sources.schemas import LANDED_TABLES
-
 SQL_TYPES = {
     "string": "VARCHAR",
     "int": "INTEGER",
@@ -29,10 +27,8 @@ SQL_TYPES = {
 def connect(folder: Path) -> duckdb.DuckDBPyConnection:
     """An in-memory database with a view on each table of a landing folder."""
     connection = duckdb.connect()
-    for table in LANDED_TABLES:
-        path = folder / f"{table}.parquet"
-        if path.exists():
-            connection.execute(f"CREATE VIEW {table} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+    for path in folder.glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
     return connection
 
 

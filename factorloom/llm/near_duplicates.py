@@ -22,7 +22,7 @@ from factorloom.llm.documents import keyed_texts, measured, once_each, without_d
 from factorloom.llm.shingles import SIGNATURE_SCHEMA, Banding, Similarity, as_lists
 from factorloom.operators.components import component_roots
 from factorloom.operators.joins import best_row
-from factorloom.operators.salting import look_up, with_group_values
+from factorloom.operators.salting import look_up, salted, with_group_values
 from factorloom.sources.scratch import result_only, scratch_table
 
 FIRST_CHECKS = 2
@@ -37,7 +37,9 @@ def find_near_duplicates(
 
     The component is the smallest id that links lead to, and the document with that id is kept. A null text or one
     without words is linked with nothing. Repeated rows get the same result. A row with a null id takes part in
-    links, but is kept only if its group has no id at all. A tile holds two blocks of about `block_shingles`.
+    links, but is kept only if its group has no id at all. Texts of any length are compared whole, a pair exactly at
+    the threshold is linked, other columns are ignored, and an empty table stays empty. A tile holds two blocks of
+    about `block_shingles`.
     """
     texts = keyed_texts(docs)
     signature = per_text(lambda batch: banding.signatures(similarity.sets(batch)), SIGNATURE_SCHEMA, F.col("text"))
@@ -52,7 +54,7 @@ def find_near_duplicates(
     bodies = scratch_table(fetched.select("node", "text").distinct())
     roots = component_roots(_confirmed(pivots, bodies, similarity))
 
-    unsettled = nodes.join(pivots.where("unsettled"), "node", "left_semi")
+    unsettled = nodes.join(measured(pivots.where("unsettled").select("node")), "node", "left_semi")
     members = scratch_table(_in_groups(unsettled, roots).select("node", "group", "halves"))
     contested = scratch_table(_open_buckets(members, banding).select("left", "node", "group").distinct())
     tiles = _tiles(contested, bodies, similarity, block_shingles)
@@ -127,8 +129,9 @@ def _confirmed(pairs: DataFrame, bodies: DataFrame, similarity: Similarity) -> D
         ]
         return pa.array(verdicts, pa.bool_())
 
-    others = bodies.selectExpr("node AS pivot", "text AS other")
-    both = look_up(pairs.where("node <> pivot"), others, ["pivot"], salt_by=["node"]).join(bodies, "node")
+    pairs = measured(salted(pairs.where("node <> pivot").select("node", "pivot"), ["node"]))
+    others = bodies.selectExpr("node AS pivot", "text AS other").join(pairs.drop("node").distinct(), "pivot")
+    both = bodies.join(pairs, "node").join(others, ["pivot", "_salt"])
     return both.where(are_linked("text", "other")).select("node", "pivot")
 
 
@@ -138,7 +141,7 @@ def _tiles(contested: DataFrame, bodies: DataFrame, similarity: Similarity, bloc
     The tables that share a left half are taken together, so a text travels once for all of them. The blocks of
     the first group, which is the largest more often than not, are numbered below 0 and never meet each other.
     """
-    overlaps = _overlaps(bodies.join(contested.select("node", "group").distinct(), "node"), similarity)
+    overlaps = _overlaps(bodies.join(measured(contested.select("node", "group").distinct()), "node"), similarity)
     members = scratch_table(contested.join(overlaps.where(f"100 * shared >= {similarity.percent} * size"), "node"))
     smallest = F.min("size").alias("smallest"), F.min("group").alias("first_group")
     members = (
@@ -173,7 +176,8 @@ def _bridges(tiles: DataFrame, bodies: DataFrame, similarity: Similarity) -> Dat
     def compare(tile: pa.Table) -> pa.Table:
         return _join_groups(tile, similarity)
 
-    return tiles.join(bodies, "node").groupBy("left", "low", "high").applyInArrow(compare, "node long, root long")
+    filled = bodies.join(measured(tiles), "node")
+    return filled.groupBy("left", "low", "high").applyInArrow(compare, "node long, root long")
 
 
 def _join_groups(tile: pa.Table, similarity: Similarity) -> pa.Table:

@@ -26,6 +26,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from factorloom.llm.batches import NOT_ALPHANUMERIC, split, text_slices
 from factorloom.llm.documents import keyed_texts, measured
 from factorloom.llm.postings import DOCUMENT_STARTS, MATCH_SCHEMA, encode_postings, match_phrases
+from factorloom.operators.salting import look_up
 from factorloom.sources.location import Location
 from factorloom.sources.scratch import scratch_table
 
@@ -97,9 +98,9 @@ class PhraseIndex:
 def _route(phrases: DataFrame, frequencies: DataFrame) -> DataFrame:
     """Pair each phrase with the segments that hold its rarest term. With an unknown term it goes nowhere."""
     totals = frequencies.groupBy("block", "term").agg(F.sum("frequency").alias("total"))
+    terms = phrases.withColumn("term", F.explode(F.split("phrase", " ")))
     rarest = (
-        phrases.withColumn("term", F.explode(F.split("phrase", " ")))
-        .join(totals, ["block", "term"], "left")
+        look_up(terms, totals, ["block", "term"], salt_by=["phrase"], how="left")
         .groupBy("block", "phrase")
         .agg(F.min(F.struct(F.coalesce("total", F.lit(0)), "term")).term.alias("term"))
     )

@@ -9,10 +9,15 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 CHUNK_BYTES = 1 << 20
+BATCH_BYTES = 4 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+Batches = Iterator[pa.RecordBatch]
 
 # The bytes that separate tokens: ASCII white space, or everything in ASCII but letters and digits.
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
@@ -45,9 +50,35 @@ def per_text(compute: Callable[[pa.Array], pa.Array], result_type: str, text: Co
     def in_chunks(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(texts[part]) for part in text_slices(texts)])
 
+    _limit_batches(SparkSession.active())
     return in_chunks(text)
 
 
+def map_batches(rows: DataFrame, transform: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
+    """`mapInArrow` for steps with large arrays, which a worker would otherwise keep reserved through later stages.
+
+    Arrow and numpy share one allocator during the task, and it gives the memory back afterwards.
+    """
+
+    def run(batches: Batches) -> Batches:
+        usual = pa.default_memory_pool()
+        pa.set_memory_pool(pa.system_memory_pool())
+        try:
+            yield from transform(batches)
+        finally:
+            pa.set_memory_pool(usual)
+            pa.system_memory_pool().release_unused()
+
+    _limit_batches(rows.sparkSession)
+    return rows.mapInArrow(run, schema)
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise, send Python 4 MB at a time. Both sides hold several copies of a batch."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def raw_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all strings or binaries end to end, and the bounds of each among them."""
     values = values.cast(pa.large_binary())

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorloom.llm.batches import bounds_of, per_text, text_slices
+from factorloom.llm.batches import Batches, bounds_of, map_batches, per_text, text_slices
 from factorloom.llm.documents import whole_text
 
 UNDETERMINED = "und"
@@ -94,7 +94,7 @@ def fit_languages(docs: DataFrame, ngrams: NGrams = NGrams(), smoothing: float =
     """Learn from the whole `text` of every row whose `lang` is not null. Repeated rows count each time."""
     labelled = docs.where("lang IS NOT NULL").select(F.col("lang").cast("string"), whole_text().alias("text"))
     ngrams.check_size(labelled.select("lang").distinct().count())
-    partial_counts = labelled.mapInArrow(partial(_count_ngrams, ngrams), "lang string, bucket long, count long")
+    partial_counts = map_batches(labelled, partial(_count_ngrams, ngrams), "lang string, bucket long, count long")
     totals = partial_counts.groupBy("lang", "bucket").agg(F.sum("count").alias("count")).toArrow()
 
     languages = sorted(pc.unique(totals["lang"]).to_pylist())
@@ -122,7 +122,7 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
     return docs.where((prediction.lang_pred != UNDETERMINED) & (prediction.score >= min_score))
 
 
-def _count_ngrams(ngrams: NGrams, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_ngrams(ngrams: NGrams, batches: Batches) -> Batches:
     """A task's counts per language and bucket. One bucket more counts the documents."""
     size = 1 << ngrams.bits
     counts, documents = defaultdict(partial(np.zeros, size, np.int64)), Counter()

@@ -8,7 +8,6 @@ and each piece finds its place in the plan by its rank among the pieces of its l
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
@@ -16,14 +15,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from factorloom.llm.batches import binaries, bounds_of, owners, ranges, text_slices
+from factorloom.llm.batches import BATCH_BYTES, Batches, binaries, bounds_of, map_batches, owners, ranges, text_slices
 from factorloom.llm.bin_slack import Filling, plan_fillings
 from factorloom.llm.documents import whole_text
 from factorloom.llm.tokenizing import ID_TYPE, BatchTokenizer
 from factorloom.sources.scratch import scratch_table, small_table
 
 PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, ids binary"
-TOKENIZED_AT_ONCE = 4 << 20
 SALTS = 256
 
 
@@ -37,11 +35,11 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity:
     """
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Batches) -> Batches:
         tokenizer = None
         for batch in batches:
             tokenizer = tokenizer or BatchTokenizer(definition.value)
-            for part in text_slices(batch["text"], TOKENIZED_AT_ONCE):
+            for part in text_slices(batch["text"], BATCH_BYTES):
                 ids, bounds = tokenizer.encode(batch["text"][part])
                 totals = np.diff(bounds) + 1
                 counts = -(-totals // capacity)
@@ -57,7 +55,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity:
                     }
                 )
 
-    return docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")).mapInArrow(cut, PIECE_SCHEMA)
+    return map_batches(docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")), cut, PIECE_SCHEMA)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:

@@ -11,7 +11,6 @@ Words are the runs of ASCII letters, digits and characters beyond ASCII, with A
 from __future__ import annotations
 
 import string
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import count
@@ -23,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from factorloom.llm.batches import NOT_ALPHANUMERIC, split, text_slices
+from factorloom.llm.batches import BATCH_BYTES, NOT_ALPHANUMERIC, Batches, map_batches, split, text_slices
 from factorloom.llm.documents import keyed_texts, measured
 from factorloom.llm.postings import DOCUMENT_STARTS, MATCH_SCHEMA, encode_postings, match_phrases
 from factorloom.operators.salting import look_up
@@ -55,9 +54,9 @@ class PhraseIndex:
     rows: DataFrame
 
     @classmethod
-    def build(cls, docs: DataFrame, path: str | None = None, segment_bytes: int = 8 << 20) -> PhraseIndex:
+    def build(cls, docs: DataFrame, path: str | None = None, segment_bytes: int = BATCH_BYTES) -> PhraseIndex:
         """Index every word of every document, in a new folder: `path`, or one in the checkpoint folder."""
-        rows = keyed_texts(docs).mapInArrow(partial(_invert, segment_bytes), from_arrow_schema(INDEX_SCHEMA))
+        rows = map_batches(keyed_texts(docs), partial(_invert, segment_bytes), from_arrow_schema(INDEX_SCHEMA))
         return cls(Location(docs.sparkSession, path).write_parquet(rows) if path else scratch_table(rows))
 
     @classmethod
@@ -107,7 +106,7 @@ def _route(phrases: DataFrame, frequencies: DataFrame) -> DataFrame:
     return frequencies.join(measured(rarest), ["block", "term"]).select("segment", "block", "phrase")
 
 
-def _invert(segment_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _invert(segment_bytes: int, batches: Batches) -> Batches:
     segments = count(TaskContext.get().partitionId() << 32)
     for batch in batches:
         for part in text_slices(batch["text"], segment_bytes):

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
+from contextlib import contextmanager
 from itertools import pairwise
-from typing import NamedTuple
+from typing import Iterator, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,11 @@ from pyspark.sql.types import StructType
 
 CHUNK_BYTES = 1 << 20
 BATCH_BYTES = 4 << 20
-BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+# Spark's defaults suit short rows. With whole documents they mean tens of megabytes, in several copies.
+SMALL_BATCHES = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": BATCH_BYTES,
+    "spark.sql.parquet.columnarReaderBatchSize": 256,
+}
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -43,40 +48,48 @@ def text_slices(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[sli
     return slices(pc.binary_length(texts).to_numpy() + 1, chunk_bytes)
 
 
+@contextmanager
+def returning_memory() -> Iterator[None]:
+    """Let Arrow share numpy's allocator, and give back what is free afterwards. A worker outlives its stage."""
+    usual = pa.default_memory_pool()
+    usual.release_unused()
+    pa.set_memory_pool(pa.system_memory_pool())
+    try:
+        yield
+    finally:
+        pa.set_memory_pool(usual)
+        pa.system_memory_pool().release_unused()
+
+
 def per_text(compute: Callable[[pa.Array], pa.Array], result_type: str, text: Column) -> Column:
     """Apply a function to a column of texts, about a megabyte at a time so that its arrays stay small."""
 
     @F.arrow_udf(result_type)
-    def in_chunks(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[part]) for part in text_slices(texts)])
+    def in_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        with returning_memory():
+            for texts in batches:
+                yield pa.concat_arrays([compute(texts[part]) for part in text_slices(texts)])
 
     _limit_batches(SparkSession.active())
     return in_chunks(text)
 
 
 def map_batches(rows: DataFrame, transform: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
-    """`mapInArrow` for steps with large arrays, which a worker would otherwise keep reserved through later stages.
-
-    Arrow and numpy share one allocator during the task, and it gives the memory back afterwards.
-    """
+    """`mapInArrow` with small batches and no memory left behind."""
 
     def run(batches: Batches) -> Batches:
-        usual = pa.default_memory_pool()
-        pa.set_memory_pool(pa.system_memory_pool())
-        try:
+        with returning_memory():
             yield from transform(batches)
-        finally:
-            pa.set_memory_pool(usual)
-            pa.system_memory_pool().release_unused()
 
     _limit_batches(rows.sparkSession)
     return rows.mapInArrow(run, schema)
 
 
 def _limit_batches(spark: SparkSession) -> None:
-    """Unless the session says otherwise, send Python 4 MB at a time. Both sides hold several copies of a batch."""
-    if spark.conf.get(BATCH_SETTING, None) is None:
-        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+    """Apply those of the `SMALL_BATCHES` settings that the session leaves open. No result depends on them."""
+    for name, value in SMALL_BATCHES.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
 
 
 def raw_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from factorloom.llm.batches import bounds_of, per_text, text_slices
+from factorloom.llm.batches import bounds_of, per_text, returning_memory, text_slices
 from factorloom.llm.documents import keyed_texts, measured, once_each, without_documents
 from factorloom.llm.shingles import SIGNATURE_SCHEMA, Banding, Similarity, as_lists
 from factorloom.operators.components import component_roots
@@ -174,7 +174,8 @@ def _overlaps(members: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _bridges(tiles: DataFrame, bodies: DataFrame, similarity: Similarity) -> DataFrame:
     def compare(tile: pa.Table) -> pa.Table:
-        return _join_groups(tile, similarity)
+        with returning_memory():
+            return _join_groups(tile, similarity)
 
     filled = bodies.join(measured(tiles), "node")
     return filled.groupBy("left", "low", "high").applyInArrow(compare, "node long, root long")

@@ -15,13 +15,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from factorloom.llm.batches import BATCH_BYTES, Batches, binaries, bounds_of, map_batches, owners, ranges, text_slices
+from factorloom.llm.batches import Batches, binaries, bounds_of, map_batches, owners, ranges, text_slices
 from factorloom.llm.bin_slack import Filling, plan_fillings
 from factorloom.llm.documents import whole_text
 from factorloom.llm.tokenizing import ID_TYPE, BatchTokenizer
 from factorloom.sources.scratch import scratch_table, small_table
 
 PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, ids binary"
+TOKENIZED_AT_ONCE = 2 << 20
 SALTS = 256
 
 
@@ -39,7 +40,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity:
         tokenizer = None
         for batch in batches:
             tokenizer = tokenizer or BatchTokenizer(definition.value)
-            for part in text_slices(batch["text"], BATCH_BYTES):
+            for part in text_slices(batch["text"], TOKENIZED_AT_ONCE):
                 ids, bounds = tokenizer.encode(batch["text"][part])
                 totals = np.diff(bounds) + 1
                 counts = -(-totals // capacity)

@@ -22,7 +22,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from factorloom.llm.batches import BATCH_BYTES, NOT_ALPHANUMERIC, Batches, map_batches, split, text_slices
+from factorloom.llm.batches import (
+    BATCH_BYTES,
+    NOT_ALPHANUMERIC,
+    Batches,
+    map_batches,
+    returning_memory,
+    split,
+    text_slices,
+)
 from factorloom.llm.documents import keyed_texts, measured
 from factorloom.llm.postings import DOCUMENT_STARTS, MATCH_SCHEMA, encode_postings, match_phrases
 from factorloom.operators.salting import look_up
@@ -87,7 +95,8 @@ class PhraseIndex:
         lists = self.postings.join(wanted, "term")
 
         def match(segment_lists: pa.Table, segment_phrases: pa.Table) -> pa.Table:
-            return match_phrases(segment_lists, segment_phrases, slop)
+            with returning_memory():
+                return match_phrases(segment_lists, segment_phrases, slop)
 
         routed = _route(phrases, scratch_table(lists.drop("gaps")))
         groups = lists.groupBy("segment", "block").cogroup(routed.groupBy("segment", "block"))

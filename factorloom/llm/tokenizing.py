@@ -71,7 +71,9 @@ class BatchTokenizer:
 
     def _recall(self, fragments: pa.Array) -> pa.Array:
         """The ids of different fragments. Those of earlier batches are remembered while there is room."""
-        places = pc.index_in(fragments, self._known).fill_null(-1).to_numpy().copy()
+        # The search runs from the many known fragments to the few of the batch, which keeps its hash table small.
+        found, places = pc.index_in(self._known, fragments), np.full(len(fragments), -1)
+        places[found.drop_null().to_numpy()] = pc.indices_nonzero(found.is_valid()).to_numpy()
         is_new = places < 0
         new = fragments.filter(is_new)
         places[is_new] = len(self._known) + np.arange(len(new))

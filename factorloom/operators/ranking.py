@@ -1,9 +1,9 @@
 """Exact ranks, row numbers and quantiles within groups that are too large for one task.
 
 A window over a whole period would sort the entire market in a single task. Here each group is cut into
-ordered slices. The slices are ranked in parallel, and each adds the number of rows in the slices before it.
-Equal values are counted before they are sorted, so a great many ties cost no more than one row.
-Group columns must not be null.
+ordered slices of about equal size, however close its values lie. The slices are ranked in parallel, and each adds
+the number of rows in the slices before it. Equal values are counted before they are sorted, so a great many ties
+cost no more than one row. Group columns must not be null.
 """
 
 from __future__ import annotations
@@ -22,15 +22,15 @@ from factorloom.operators.joins import broadcast_if_small
 from factorloom.operators.salting import join_by_salt, salted, salts_seen
 from factorloom.sources.scratch import checkpoint
 
-# Numbers share a slice when they lie within about 3% of each other, whatever their scale. No slice then
-# holds over 1% of a bell-shaped distribution, and all doubles together need fewer than 100,000 slices.
-SLICES_PER_LOG_UNIT = 32
+# Numbers share a band when they lie within about 3% of each other, whatever their scale. No band then
+# holds over 1% of a bell-shaped distribution, and all doubles together need fewer than 100,000 bands.
+BANDS_PER_LOG_UNIT = 32
 LOG_OF_SMALLEST_DOUBLE = -746
-SLICE_OF_NULL = 1 << 30
-SLICE_OF_VALUE = f"""
-    CASE WHEN value IS NULL THEN {SLICE_OF_NULL} WHEN value = 0 THEN 0
-    ELSE bigint(signum(value)) * ceil((ln(abs(value)) - {LOG_OF_SMALLEST_DOUBLE}) * {SLICES_PER_LOG_UNIT})
-    END AS _slice
+BAND_OF_NULL = 1 << 30
+BAND_OF_VALUE = f"""
+    CASE WHEN value IS NULL THEN {BAND_OF_NULL} WHEN value = 0 THEN 0
+    ELSE bigint(signum(value)) * ceil((ln(abs(value)) - {LOG_OF_SMALLEST_DOUBLE}) * {BANDS_PER_LOG_UNIT})
+    END AS _band
 """
 
 
@@ -43,7 +43,7 @@ def value_positions(
     number with a smaller one, and `<name>_total` the number in the group. Any `further` aggregates are kept.
     """
     tally = rows.groupBy(*group, finite(value).alias("value")).agg(*count_matches(counted), *further)
-    return _running_totals(tally.selectExpr("*", SLICE_OF_VALUE), group, ["value"], list(counted))
+    return _running_totals(tally, group, [F.asc_nulls_last("value")], list(counted))
 
 
 def with_rank(rows: DataFrame, group: Sequence[str], value: Column, name: str) -> DataFrame:
@@ -60,12 +60,8 @@ def with_rank(rows: DataFrame, group: Sequence[str], value: Column, name: str) -
 
 
 def with_row_number(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
-    """Number each group's rows from 1 in a unique order, and add `group_size`. No group means all rows.
-
-    Range boundaries are drawn at random, so the slices are checkpointed before they are read twice.
-    """
-    sliced = checkpoint(rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id()))
-    numbered = _running_totals(sliced.withColumn("rows", F.lit(1)), group, order, ["rows"])
+    """Number each group's rows from 1 in a unique order, and add `group_size`. No group means all rows."""
+    numbered = _running_totals(rows.withColumn("rows", F.lit(1)), group, order, ["rows"])
     return numbered.selectExpr(*rows.columns, f"rows_before + 1 AS {name}", "rows_total AS group_size")
 
 
@@ -85,43 +81,41 @@ def describe(rows: DataFrame, group: Sequence[str], value: str, quantiles: Mappi
     """Per group: `row_count`, and the `value_count`, `mean`, `min`, `max` and quantiles of finite values.
 
     Quantile p of n sorted values lies at position p * (n - 1), counted from 0 and interpolated linearly.
-    A first pass counts the values in each slice. The second sorts only the slices that hold such a position.
+    A first pass counts the values in each band. The second ranks only the bands that hold such a position.
     """
-    values = rows.select(*group, finite(value).alias("value")).selectExpr("*", SLICE_OF_VALUE)
+    values = rows.select(*group, finite(value).alias("value")).selectExpr("*", BAND_OF_VALUE)
     positions = {name: (F.col("value_count") - 1) * share for name, share in quantiles.items()}
 
-    def is_in_slice(position: Column) -> Column:
+    def is_in_band(position: Column) -> Column:
         return (F.col("_offset") <= F.ceil(position)) & (F.floor(position) < F.expr("_offset + _size"))
 
     def interpolated(position: Column) -> Column:
         lower, upper = (
-            F.max(F.when(F.col("values_before") <= whole, F.col("value")))
+            F.max(F.when(F.expr("_offset + rows_before") <= whole, F.col("value")))
             for whole in (F.floor(position), F.ceil(position))
         )
         return lower + (position - F.floor(position)) * (upper - lower)
 
-    is_wanted = reduce(operator.or_, map(is_in_slice, positions.values()), F.col("value_count") == 0)
-    wanted = _slice_statistics(values, group).where(is_wanted)
-    so_far = Window.partitionBy(*group, "_slice").orderBy("value")
+    band = [*group, "_band"]
+    is_wanted = reduce(operator.or_, map(is_in_band, positions.values()), F.col("value_count") == 0)
+    wanted = broadcast_if_small(_band_statistics(values, group).where(is_wanted))
     return (
-        values.join(broadcast_if_small(wanted), [*group, "_slice"])
-        .groupBy(*wanted.columns, "value")
-        .count()
-        .withColumn("values_before", F.expr("_offset - count") + F.sum("count").over(so_far))
+        value_positions(values.join(wanted, band, "left_semi"), band, F.col("value"), {"rows": "true"})
+        .join(wanted, band)
         .groupBy(*group, "row_count", "value_count", "mean", "min", "max")
         .agg(*(interpolated(position).alias(name) for name, position in positions.items()))
     )
 
 
-def _slices(group: Sequence[str], through: int) -> WindowSpec:
-    """In a table with one row per slice, a group's slices from the first one on."""
-    return Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, through)
+def _from_first(group: Sequence[str], stretch: str, through: int) -> WindowSpec:
+    """In a table with one row per slice or band, those of a group from its first one on."""
+    return Window.partitionBy(*group).orderBy(stretch).rowsBetween(Window.unboundedPreceding, through)
 
 
-def _slice_statistics(values: DataFrame, group: Sequence[str]) -> DataFrame:
-    """One row per slice, with the number of values in it and before it, and the statistics of its group."""
-    so_far, whole_group = _slices(group, Window.currentRow), _slices(group, Window.unboundedFollowing)
-    of_slice = {
+def _band_statistics(values: DataFrame, group: Sequence[str]) -> DataFrame:
+    """One row per band, with the number of values in it and before it, and the statistics of its group."""
+    so_far, whole_group = (_from_first(group, "_band", end) for end in (Window.currentRow, Window.unboundedFollowing))
+    of_band = {
         "rows": F.count("*"),
         "_size": F.count("value"),
         "sum": F.sum("value"),
@@ -136,13 +130,17 @@ def _slice_statistics(values: DataFrame, group: Sequence[str]) -> DataFrame:
         "min": F.min("min").over(whole_group),
         "max": F.max("max").over(whole_group),
     }
-    return values.groupBy(*group, "_slice").agg(*named(of_slice)).select(*group, "_slice", "_size", *named(of_group))
+    return values.groupBy(*group, "_band").agg(*named(of_band)).select(*group, "_band", "_size", *named(of_group))
 
 
 def _running_totals(
-    sliced: DataFrame, group: Sequence[str], order: Sequence[Column | str], weights: Collection[str]
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], weights: Collection[str]
 ) -> DataFrame:
-    """For each weight column, add `<name>_before`, its sum over a group's earlier rows, and `<name>_total`."""
+    """For each weight column, add `<name>_before`, its sum over a group's earlier rows, and `<name>_total`.
+
+    Range boundaries are drawn at random, so the slices are checkpointed before they are read twice.
+    """
+    sliced = checkpoint(rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id()))
 
     def sums_over(frame: WindowSpec, suffix: str) -> list[Column]:
         return [F.sum(name).over(frame).alias(f"{name}_{suffix}") for name in weights]
@@ -153,8 +151,8 @@ def _running_totals(
         .select(
             *group,
             "_slice",
-            *sums_over(_slices(group, through=-1), "offset"),
-            *sums_over(_slices(group, Window.unboundedFollowing), "total"),
+            *sums_over(_from_first(group, "_slice", through=-1), "offset"),
+            *sums_over(_from_first(group, "_slice", Window.unboundedFollowing), "total"),
         )
     )
     in_slice = Window.partitionBy(*group, "_slice").orderBy(*order)
@@ -162,7 +160,7 @@ def _running_totals(
         sliced.select("*", *sums_over(in_slice.rowsBetween(Window.unboundedPreceding, -1), "in_slice"))
         .join(offsets, [*group, "_slice"], "left")
         .selectExpr(
-            *sliced.drop("_slice").columns,
+            *rows.columns,
             *(f"coalesce({name}_offset, 0) + coalesce({name}_in_slice, 0) AS {name}_before" for name in weights),
             *(f"{name}_total" for name in weights),
         )

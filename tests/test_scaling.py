@@ -10,13 +10,15 @@ from factorloom import AgeLimits, Landing
 from factorloom.analytics.queries import top_signals
 from factorloom.analytics.selection import in_sectors, landed_records
 from factorloom.market import daily
+from factorloom.operators import ranking
 from factorloom.operators.calendar import Calendar
 from factorloom.operators.joins import spread
 from factorloom.operators.normalise import sector_zscores
-from factorloom.operators.ranking import value_positions, with_rank
+from factorloom.operators.ranking import describe, value_positions, with_rank
 from factorloom.scoring import prices
 from factorloom.scoring.facts import first_reported_values
 from factorloom.scoring.fundamentals import figures_by_date
+from factorloom.sources.scratch import checkpoint
 from factorloom.vocabulary import MISSING_SECTOR
 from tests.comparison import assert_rows, plan_of
 from tests.landing import frame
@@ -27,6 +29,14 @@ def landing(spark, messy_landing):
     return Landing(spark, messy_landing)
 
 
+@pytest.fixture
+def sliced(monkeypatch):
+    """The rows that each ranking cuts into slices, with the plan that its checkpoint would hide."""
+    tables = []
+    monkeypatch.setattr(ranking, "checkpoint", lambda rows: tables.append(rows.select("*")) or checkpoint(rows))
+    return tables
+
+
 def steps(rows):
     """The plan's steps in the order in which they run."""
     return re.findall(r"^\(\d+\) (\w+)", plan_of(rows), re.MULTILINE)
@@ -103,9 +113,19 @@ def test_scoring_within_sectors_leaves_the_panel_where_it_is(landing):
     assert not {"Exchange", "Window", "Sort"} & set(steps(scored))
 
 
-def test_ties_are_counted_before_they_are_shuffled_or_sorted(spark):
+def test_ties_are_counted_before_they_are_shuffled_or_sorted(spark, sliced):
     rows = spark.range(9_000).selectExpr("double(if(id % 3 = 0, 0, id)) AS x")
     positions = value_positions(rows, [], F.col("x"), {"rows": "true"})
-    order = steps(positions)
+    order = [*steps(*sliced), *steps(positions)]
     assert order.index("HashAggregate") < order.index("Exchange") < order.index("Sort")
     assert positions.orderBy("value").take(2) == [(0.0, 3_000, 0, 9_000), (1.0, 1, 3_000, 9_000)]
+
+
+def test_values_that_lie_very_close_together_are_still_ranked_in_several_slices(spark, sliced):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = session.range(9_001).selectExpr("id", "1e9D + id AS x", "'all' AS kind")
+    assert with_rank(rows, ["kind"], F.col("x"), "place").where("place = id + 1").count() == 9_001
+    assert describe(rows, ["kind"], "x", {"median": 0.5}).first().median == 1e9 + 4_500
+    largest = [table.groupBy("_slice").count().agg(F.max("count")).first()[0] for table in sliced]
+    assert len(largest) == 2 and max(largest) < 3_000

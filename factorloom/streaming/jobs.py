@@ -23,6 +23,13 @@ from factorloom.sources.warehouse import Warehouse
 from factorloom.universe.captures import IDENTITY, clean_captures
 
 
+class ChangeLog(KeyedTable):
+    """Entries that are replaced capture by capture. A blank one, which is never read, can withdraw them all."""
+
+    def read(self) -> DataFrame:
+        return super().read().where("change_type IS NOT NULL")
+
+
 def follow_facts(warehouse: Warehouse, files_per_batch: int | None = None) -> KeyedTable:
     """Maintain the first-reported facts. An arriving figure competes with the one stored for its key."""
     folder = warehouse.streams / "first_reported_facts"
@@ -91,20 +98,20 @@ def follow_documents(warehouse: Warehouse, files_per_batch: int | None = None) -
     return table
 
 
-def follow_universe(warehouse: Warehouse, files_per_batch: int | None = None) -> Table:
+def follow_universe(warehouse: Warehouse, files_per_batch: int | None = None) -> ChangeLog:
     """Maintain the log of joins, exits and changed identities, however late or partial a capture arrives."""
     folder = warehouse.streams / "universe_changes"
     captures = KeyedTable(folder / "captures", ["captured_at"])
-    log = Table(folder / "table")
+    log = ChangeLog(folder / "table", ["changed_at"])
 
     def merge(batch: DataFrame) -> None:
         if not log.exists():
-            log.replace(_changes(captures.upsert(clean_captures(batch))))
+            log.upsert(_changes(captures.upsert(clean_captures(batch))))
             return
         touched = broadcast_if_small(batch.select("captured_at").distinct())
         arrived_before = captures.read().join(touched, "captured_at", "left_semi")
         captures.upsert(clean_captures(batch.unionByName(arrived_before)))
-        log.replace(_corrected_log(log.read(), captures.read(), touched))
+        log.upsert(_corrected_entries(captures.read(), touched))
 
     _drain(warehouse.landing.stream("universe_captures", files_per_batch), folder, merge, log)
     return log
@@ -123,20 +130,21 @@ def _changes(captures: DataFrame) -> DataFrame:
     return change_log(versions(captures, "ticker", IDENTITY), "ticker", sorted(IDENTITY))
 
 
-def _corrected_log(log: DataFrame, captures: DataFrame, touched: DataFrame) -> DataFrame:
-    """The log with the entries of the `touched` captures and of their successors worked out again.
+def _corrected_entries(captures: DataFrame, touched: DataFrame) -> DataFrame:
+    """The entries of the `touched` captures and of their successors, worked out again, and a blank one for each.
 
     The entries of a capture follow from that capture and the one before, so no others can have changed.
     """
     neighbours = checkpoint(capture_sequence(captures).join(touched, "captured_at", "left_semi"))
 
     def times(name: str, *columns: str) -> DataFrame:
-        return broadcast_if_small(neighbours.select(F.explode(F.array(*columns)).alias(name)))
+        return neighbours.select(F.explode(F.array_compact(F.array(*columns))).alias(name))
 
-    needed = times("captured_at", "previous_at", "captured_at", "next_at")
+    needed = broadcast_if_small(times("captured_at", "previous_at", "captured_at", "next_at"))
     affected = times("changed_at", "captured_at", "next_at")
-    fresh = _changes(captures.join(needed, "captured_at", "left_semi")).join(affected, "changed_at", "left_semi")
-    return log.join(affected, "changed_at", "left_anti").unionByName(fresh).select(*log.columns)
+    changes = _changes(captures.join(needed, "captured_at", "left_semi"))
+    fresh = changes.join(broadcast_if_small(affected), "changed_at", "left_semi").select(*changes.columns)
+    return fresh.unionByName(affected, allowMissingColumns=True)
 
 
 def _drain(stream: DataFrame, folder: Location, apply: Callable[[DataFrame], None], result: Table) -> None:

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from factorloom import catalog
+from factorloom.sources.tables import Pointer
 from factorloom.streaming import jobs
 from tests.comparison import assert_matches_sql, assert_rows
 from tests.faults import stopped_before_commit
@@ -46,6 +47,21 @@ def test_whole_captures_may_arrive_out_of_order(warehouse_with, messy_tables, me
     assert_matches_sql(log.read(), Path(messy_landing), catalog.plain_sql("stream_universe_changes"))
 
 
+def test_a_late_row_withdraws_an_exit_and_leaves_earlier_entries_unwritten(spark, warehouse_with):
+    def captured(day, tickers):
+        return [{"captured_at": f"2025-03-0{day}", "ticker": ticker} for ticker in tickers]
+
+    joins = [(ticker, "2025-03-01 00:00:00", "joined") for ticker in "AB"]
+    entry = "ticker", "changed_at", "change_type"
+    log = jobs.follow_universe(warehouse_with(universe_captures=[*captured(1, "AB"), *captured(2, "A")]))
+    assert_rows(log.read().select(*entry), [*joins, ("B", "2025-03-02 00:00:00", "left")])
+
+    log = jobs.follow_universe(warehouse_with(universe_captures=captured(2, "B")))
+    assert_rows(log.read().select(*entry), joins)
+    written = spark.read.parquet((log.folder / Pointer(log.folder).read()["parts"][-1]).path)
+    assert_rows(written.select("changed_at"), [("2025-03-02 00:00:00",)])
+
+
 def test_an_older_or_unreadable_document_never_replaces_newer_facts(warehouse_with):
     # The documents are made up for the test.
     def body(value):

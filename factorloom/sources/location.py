@@ -22,6 +22,8 @@ CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+CSV_RECORD = rf"\A{CSV_FIELD}(?:,{CSV_FIELD})*+\z"
 
 
 def unique_name() -> str:
@@ -66,8 +68,12 @@ class Location:
         return self.read_parquet(rows.schema).select(*rows.columns)
 
     def read_csv(self, schema: StructType | str) -> DataFrame:
-        """Read CSV whose header matches the schema. A value that does not fit its type becomes null."""
-        options = {"multiLine": True, "enforceSchema": False, "enableDateTimeParsingFallback": False}
+        """Read CSV whose header matches the schema. A value that does not fit its type becomes null.
+
+        Spark cannot split a file whose values may span lines, so a first pass tells whether any does.
+        """
+        fragments = self.spark.read.text(self.path).where(~F.col("value").rlike(CSV_RECORD))
+        options = {"multiLine": not fragments.isEmpty(), "enforceSchema": False, "enableDateTimeParsingFallback": False}
         return self.spark.read.schema(schema).options(**CSV_DIALECT, **options).csv(self.path)
 
     def write_csv(self, rows: DataFrame, order: Sequence[str | Column]) -> None:

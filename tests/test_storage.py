@@ -91,6 +91,17 @@ def test_csv_is_ordered_and_keeps_zero_apart_from_null(spark, folder):
     assert_rows(table.read(), rows)
 
 
+@pytest.mark.parametrize(("name", "is_split"), [('Smith, "Jones"', True), ('Smith,\n"Jones"', False)])
+def test_a_large_csv_file_is_read_by_several_tasks_unless_a_value_spans_lines(spark, tmp_path, name, is_split):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    quoted = name.replace('"', '""')
+    (tmp_path / "names.csv").write_text("key,value\n" + "".join(f'"{quoted}",{number}\n' for number in range(1000)))
+    rows = Location(session, str(tmp_path / "names.csv")).read_csv(PAIRS)
+    assert (rows.rdd.getNumPartitions() > 1) == is_split
+    assert_rows(rows, [(name, number) for number in range(1000)])
+
+
 def test_an_empty_report_has_a_header(spark, folder):
     folder.write_csv(frame(spark, PAIRS, []), ["key"])
     assert [file.read_text() for file in Path(folder.path).glob("*.csv")] == ["key,value\n"]

@@ -12,8 +12,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from factorloom.llm.documents import measured
+from factorloom.operators.ranking import with_row_number
 from factorloom.sources.scratch import scratch_table
 
+TURN = ["conv_id", "sort_key"]
 PART = ["conv_id", "part"]
 LANES = ["low", "high"]
 
@@ -33,8 +36,8 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), turn
 
     Returns `conv_id`, `part`, `n_turns`, `n_copies` (logged conversations equal to this one), the rendered
     `text`, and `loss_spans`: the `start` and exclusive `end`, in code points, of each text of the trained role
-    with its closing. A part is `turns_per_part` turn numbers, so an ordinary conversation is one row, and no
-    task holds the whole of an endless one.
+    with its closing. A part is `turns_per_part` turns, however they are numbered, so an ordinary conversation is
+    one row, and no task holds the whole of an endless one.
 
     Conversations are compared by their roles and texts in order, not by turn numbers. Of equal ones the
     smallest id stays. A null role is 'unknown' and a null text is empty. A null turn comes first, different
@@ -42,16 +45,20 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), turn
     to no conversation. A text of any length stays whole, other columns are ignored, and no turn gives no row.
     """
     role, text = F.coalesce("role", F.lit("unknown")), F.coalesce("text", F.lit(""))
+    digest = F.unhex(F.md5(F.concat_ws(":", F.length(role), role, text))).alias("digest")
     turns = turns.where("conv_id IS NOT NULL").select(
-        "conv_id",
-        F.expr(f"greatest(turn, 0) div {turns_per_part}").alias("part"),
-        "turn",
-        F.md5(F.concat_ws(":", F.length(role), role, text)).alias("digest"),
-        role.alias("role"),
-        text.alias("text"),
+        "conv_id", F.struct("turn", digest).alias("sort_key"), role.alias("role"), text.alias("text")
+    )
+    hashed = scratch_table(_hashed_turns(turns, turns_per_part))
+    # Nearly all turns lie in a first part, so only the others are looked up.
+    later = measured(hashed.where("part > 0").select(*TURN, "part"))
+    parts = (
+        turns.join(later, TURN, "left")
+        .fillna({"part": 0})
+        .groupBy(*PART)
+        .agg(F.sort_array(F.collect_set(F.struct("sort_key", "role", "text"))).alias("turns"))
+        .join(_maximal_parts(hashed), PART)
     )
-    gathered = F.sort_array(F.collect_set(F.struct("turn", "digest", "role", "text")))
-    parts = turns.groupBy(*PART).agg(gathered.alias("turns")).join(_maximal_parts(turns), PART)
     return parts.select(
         *PART,
         F.size("turns").cast("long").alias("n_turns"),
@@ -61,36 +68,36 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), turn
     )
 
 
-def _maximal_parts(turns: DataFrame) -> DataFrame:
-    """The parts of the conversations that stay. A prefix's hash is the sum of its turns' hashes with their places."""
-    digests = scratch_table(turns.select(*PART, "turn", "digest").distinct())
-    placed = _with_sums_before(digests.withColumn("turns", F.lit(1)), ["turns"])
-    terms = {lane: F.xxhash64(F.lit(lane), "turns_before", "digest").cast("decimal(20, 0)") for lane in LANES}
-    hashed = scratch_table(placed.withColumns(terms))
+def _hashed_turns(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """Each distinct turn with its `part` and, in each lane, a hash of its digest and its place in the conversation."""
+    placed = with_row_number(turns.select(*TURN).distinct(), ["conv_id"], ["sort_key"], "place")
+    terms = (F.xxhash64(F.lit(lane), "place", "sort_key.digest").cast("decimal(20, 0)").alias(lane) for lane in LANES)
+    return placed.select(*TURN, F.expr(f"(place - 1) div {turns_per_part} AS part"), *terms)
+
 
-    prefixes = _with_sums_before(hashed, LANES).select(*(F.col(f"{lane}_before").alias(lane) for lane in LANES))
+def _maximal_parts(hashed: DataFrame) -> DataFrame:
+    """The parts of the conversations that stay. A prefix's hash is the sum of its turns' hashes."""
     maximal = (
         hashed.groupBy("conv_id")
         .agg(*(F.sum(lane).alias(lane) for lane in LANES))
         .groupBy(*LANES)
         .agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
-        .join(prefixes.distinct(), LANES, "left_anti")
+        .join(_prefix_hashes(hashed).distinct(), LANES, "left_anti")
     )
     return hashed.select(*PART).distinct().join(maximal.drop(*LANES), "conv_id")
 
 
-def _with_sums_before(turns: DataFrame, columns: list[str]) -> DataFrame:
-    """Add `<column>_before`, the sum over a conversation's earlier turns: those of earlier parts and of this one."""
+def _prefix_hashes(hashed: DataFrame) -> DataFrame:
+    """For each turn, the lanes summed over its conversation's earlier turns: those of earlier parts and of its own."""
 
-    def before(column: str, keys: list[str], order: list[str]) -> Column:
-        earlier = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-        return F.coalesce(F.sum(column).over(earlier), F.lit(0))
+    def before(lane: str, keys: list[str], order: str) -> Column:
+        earlier = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum(lane).over(earlier), F.lit(0))
 
-    totals = turns.groupBy(*PART).agg(*(F.sum(column).alias(column) for column in columns))
-    carried = totals.select(*PART, *(before(name, ["conv_id"], ["part"]).alias(f"{name}_before") for name in columns))
-    return turns.join(carried, PART).withColumns(
-        {f"{name}_before": F.col(f"{name}_before") + before(name, PART, ["turn", "digest"]) for name in columns}
-    )
+    totals = hashed.groupBy(*PART).agg(*(F.sum(lane).alias(lane) for lane in LANES))
+    carried = totals.select(*PART, *(before(lane, ["conv_id"], "part").alias(f"carried_{lane}") for lane in LANES))
+    sums = ((F.col(f"carried_{lane}") + before(lane, PART, "sort_key")).alias(lane) for lane in LANES)
+    return hashed.join(carried, PART).select(*sums)
 
 
 def _rendered(turn: Column, template: ChatTemplate) -> Column:

@@ -1,8 +1,12 @@
-WITH turns AS (
+WITH distinct_turns AS (
     SELECT DISTINCT conv_id, turn, coalesce(role, 'unknown') AS speaker, coalesce(text, '') AS said,
-        md5(length(speaker) || ':' || speaker || ':' || said) AS digest, greatest(turn, 0) // 1024 AS part,
+        md5(length(speaker) || ':' || speaker || ':' || said) AS digest,
         '<|im_start|>' || speaker || chr(10) AS head, said || '<|im_end|>' || chr(10) AS body
-    FROM conversations
+    FROM conversations WHERE conv_id IS NOT NULL
+),
+turns AS (
+    SELECT *, (row_number() OVER (PARTITION BY conv_id ORDER BY turn NULLS FIRST, digest) - 1) // 1024 AS part
+    FROM distinct_turns
 ),
 logs AS (SELECT conv_id, string_agg(digest, '' ORDER BY turn NULLS FIRST, digest) AS log FROM turns GROUP BY 1),
 maximal AS (

@@ -37,6 +37,16 @@ def test_exactly_the_maximal_conversations_stay(spark, turns_per_part):
     assert {key: ("".join(row.text for row in own), own[0].n_copies) for key, own in parts.items()} == expected
 
 
+def test_parts_are_bounded_and_full_however_turns_are_numbered(spark):
+    numberings = {1: [None] * 10, 2: [7] * 10, 3: range(-10, 0), 4: range(0, 10**10, 10**9)}
+    rows = [(key, turn, "user", f"{key}.{n}") for key, turns in numberings.items() for n, turn in enumerate(turns)]
+    chats = format_chats(documents(spark, rows * 2, TURNS), turns_per_part=4).orderBy("part").collect()
+    for key in numberings:
+        parts = [chat for chat in chats if chat.conv_id == key]
+        assert [(chat.part, chat.n_turns) for chat in parts] == [(0, 4), (1, 4), (2, 2)]
+        assert all(rendered([("user", f"{key}.{n}")]) in "".join(chat.text for chat in parts) for n in range(10))
+
+
 def test_loss_spans_cover_the_trained_role_with_its_closing(spark):
     rows = [(1, 0, "human", "😀?"), (1, 1, "bot", "jä"), (1, 2, "human", "more"), (1, 3, "bot", "")]
     (chat,) = format_chats(documents(spark, rows, TURNS), ChatTemplate("[", "] ", "</s>", "bot")).collect()

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from factorloom.llm.documents import document_key, keyed_rows, keyed_texts, measured
+from factorloom.llm.documents import document_key, keyed_rows, measured, whole_text
 from factorloom.llm.spans import find_spans
 from factorloom.operators.salting import look_up
 from factorloom.sources.scratch import scratch_table
@@ -53,11 +53,9 @@ def find_secrets(
     has no span. Spans of several kinds may start together. Repeated rows count and are reported once, a null id
     is kept, other columns are ignored, and an empty table gives no row.
     """
-    candidates = scratch_table(_candidates(keyed_texts(docs)))
-    places = docs.select(document_key().alias("document"), docs[owner].alias("owner"), docs[repository].alias("repo"))
+    candidates = scratch_table(_candidates(docs, docs[owner], docs[repository]))
     spread = (
-        candidates.join(places, "document")
-        .groupBy("secret_hash", "owner")
+        candidates.groupBy("secret_hash", "owner")
         .agg(F.count_distinct(F.struct("repo")).alias("repositories"))
         .groupBy("secret_hash")
         .agg(F.sum("repositories").alias("n_repositories"), F.count("*").alias("n_owners"))
@@ -68,7 +66,7 @@ def find_secrets(
         .when(F.col("n_repositories") > 1, "shared")
         .otherwise("private")
     )
-    judged = look_up(candidates, spread, ["secret_hash"], salt_by=["document"])
+    judged = look_up(candidates.drop("owner", "repo").distinct(), spread, ["secret_hash"], salt_by=["document"])
     return judged.select(
         "document.doc_id", "*", verdict.alias("verdict"), verdict.isin("shared", "private").alias("live")
     ).drop("is_filler")
@@ -104,7 +102,10 @@ def redact_secrets(
     return joined.select(row.alias("row")).select("row.*")
 
 
-def _candidates(texts: DataFrame) -> DataFrame:
+def _candidates(docs: DataFrame, owner: Column, repository: Column) -> DataFrame:
+    """Each span once per `owner` and `repo` of its document. Both travel with it, so the texts are read only once."""
+    place = F.struct(document_key().alias("document"), owner.alias("owner"), repository.alias("repo"))
+    texts = docs.select(place.alias("document"), whole_text().alias("text"))
     is_assignment = F.col("kind") == "assign"
     secret = F.when(is_assignment, F.regexp_extract("value", GENERIC_PATTERNS["assign"], 1)).otherwise(F.col("value"))
     return (
@@ -112,7 +113,7 @@ def _candidates(texts: DataFrame) -> DataFrame:
         .withColumn("secret", secret)
         .where(~is_assignment | (F.length("secret") >= MIN_ASSIGNED_CHARS))
         .withColumns({"secret_hash": F.sha2("secret", 256), "is_filler": _is_filler(F.col("secret"))})
-        .drop("value", "secret", "before")
+        .selectExpr("document.*", "* EXCEPT (document, value, secret, before)")
     )
 
 

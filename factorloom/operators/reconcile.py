@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from factorloom.functions.rules import each_match
 from factorloom.operators.joins import broadcast_if_small, with_keys, without_keys
+from factorloom.sources.scratch import checkpoint, small_table
 
 KEYS = "*"
+REPEAT_SCHEMA = "table_name string, key array<string>, row_count bigint"
 
 
 def checksums(table: DataFrame, key: Sequence[str], columns: Collection[str]) -> dict[str, Row]:
@@ -47,8 +49,9 @@ def value_differences(table: DataFrame, source: DataFrame, key: Sequence[str], c
 def repeated_keys(keys: Mapping[str, DataFrame]) -> DataFrame:
     """The rows that occur more than once in each named table: `table_name`, `key` as texts, and `row_count`.
 
-    Only 64-bit hashes are counted at first, and the rows behind a repeated hash are then compared exactly. All
-    tables share one aggregation, so its tasks are even however much the tables differ in size. Null equals null.
+    Only 64-bit hashes are counted at first. If any repeats, the tables are read again and the rows behind it are
+    compared exactly. All tables share one aggregation, so its tasks are even however much the tables differ in
+    size. Null equals null.
     """
     hashed = (
         rows.select(
@@ -59,6 +62,8 @@ def repeated_keys(keys: Mapping[str, DataFrame]) -> DataFrame:
         for name, rows in keys.items()
     )
     stacked = reduce(DataFrame.unionByName, hashed)
-    suspects = broadcast_if_small(stacked.groupBy("hash").count().where("count > 1").select("hash"))
-    counts = stacked.join(suspects, "hash", "left_semi").groupBy("table_name", "key").count()
+    suspects = checkpoint(stacked.groupBy("hash").count().where("count > 1").select("hash"))
+    if suspects.isEmpty():
+        return small_table(stacked.sparkSession, [], REPEAT_SCHEMA)
+    counts = stacked.join(broadcast_if_small(suspects), "hash", "left_semi").groupBy("table_name", "key").count()
     return counts.where("count > 1").withColumnRenamed("count", "row_count")

@@ -17,7 +17,7 @@ from factorloom.operators.correlation import spearman
 from factorloom.operators.intervals import flag_clashes, inside_windows, outside_windows
 from factorloom.operators.normalise import sector_zscores
 from factorloom.operators.ranking import describe, tile, with_rank, with_row_number
-from factorloom.operators.reconcile import KEYS, checksums, key_differences, value_differences
+from factorloom.operators.reconcile import KEYS, checksums, key_differences, repeated_keys, value_differences
 from factorloom.operators.rolling import with_trailing_sums
 from tests.comparison import assert_rows, plan_of
 from tests.landing import frame
@@ -236,3 +236,11 @@ def test_comparing_tables_never_multiplies_repeated_keys(spark):
     copy = frame(spark, "key int, x int", [(2, 5), (2, 5), (3, None), (4, None), (5, 0)])
     assert_rows(key_differences(copy, source, ["key"]), [(1, "missing_key"), (2, "repeated_key"), (3, "extra_key")])
     assert_rows(value_differences(copy, source, ["key"], "x"), [(2,), (5,)])
+
+
+def test_tables_are_read_a_second_time_only_if_a_key_repeats(spark):
+    sound = repeated_keys({"first": spark.range(5), "second": spark.range(5)})
+    faulty = repeated_keys({"first": spark.range(5), "second": spark.range(5).selectExpr("id % 4 AS id")})
+    assert sound.isEmpty() and "Range" not in plan_of(sound)
+    assert sound.dtypes == faulty.dtypes
+    assert_rows(faulty, [("second", ["0"], 2)])

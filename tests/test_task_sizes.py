@@ -1,13 +1,20 @@
 """What a task holds and what is shuffled stay bounded when a table or a single issuer grows."""
 
-from datetime import date
+import os
+import re
+from datetime import date, timedelta
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from factorloom import AgeLimits
+from factorloom.market.queries import market_breadth
 from factorloom.operators.calendar import Calendar
 from factorloom.scoring.fundamentals import figures_by_date
 from tests.comparison import assert_rows, plan_of
+from tests.landing import land
 
 
 def test_an_issuers_history_is_not_copied_for_each_request(spark):
@@ -30,3 +37,54 @@ def test_an_issuers_history_is_not_copied_for_each_request(spark):
         figures.groupBy("rebalance_date", F.col("revenue.value").alias("latest"), "previous_revenue.value").count(),
         [("2025-01-31", 70.0 * 28, 70.0 * 358, 3_000), ("2025-02-28", 0.0, 70.0 * 330, 3_000)],
     )
+
+
+@pytest.fixture
+def narrow_session(spark):
+    """A session that would give a whole table to one or two tasks."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session
+
+
+@pytest.fixture(scope="module")
+def large_landing(tmp_path_factory):
+    """Bars and facts made up for the test. A column of noise that is never read brings each file to 22 MiB."""
+    folder = tmp_path_factory.mktemp("large")
+    days = [date(2024, 1, 1) + timedelta(n) for n in range(88)]
+    fact = {"cik": "1", "metric_tag": "Assets", "unit_name": "USD", "form_type": "10-K", "metric_value": 1.0}
+    land(
+        folder,
+        daily_prices=[{"ticker": "A", "trade_date": day, "close_price": 1.0, "volume": 1} for day in days],
+        company_facts=[{**fact, "period_end": day, "filing_date": day} for day in days],
+        membership_history=[{"ticker": "A", "valid_from": days[0], "membership_quality": "effective"}],
+    )
+    noise = pa.array([os.urandom(1 << 18) for _ in days])
+    for table in ("daily_prices", "company_facts"):
+        (file,) = (folder / f"{table}.parquet").iterdir()
+        pq.write_table(pq.read_table(file).append_column("noise", noise), file, row_group_size=8)
+    return str(folder)
+
+
+def test_more_bars_are_averaged_in_more_tasks(narrow_session, messy_landing, large_landing):
+    def partitions(rows):
+        return set(re.findall(r"hashpartitioning\(ticker#\d+, (\d+)\)", plan_of(rows)))
+
+    assert partitions(market_breadth(narrow_session, messy_landing)) == {"2"}
+    breadth = market_breadth(narrow_session, large_landing)
+    assert partitions(breadth) == {"6"}
+    assert breadth.agg(F.sum("member_count"), F.sum("rated_50")).first() == (88, 39)
+
+
+def test_settings_that_already_make_small_tasks_are_kept(narrow_session, large_landing):
+    finer = {
+        "spark.sql.shuffle.partitions": "500",
+        "spark.sql.files.maxPartitionBytes": "2MB",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "900k",
+    }
+    for name, value in finer.items():
+        narrow_session.conf.set(name, value)
+    market_breadth(narrow_session, large_landing)
+    assert {name: narrow_session.conf.get(name) for name in finer} == finer

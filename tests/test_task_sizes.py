@@ -13,6 +13,7 @@ from factorloom import AgeLimits
 from factorloom.market.queries import market_breadth
 from factorloom.operators.calendar import Calendar
 from factorloom.scoring.fundamentals import figures_by_date
+from factorloom.scoring.queries import first_reported_facts
 from tests.comparison import assert_rows, plan_of
 from tests.landing import land
 
@@ -88,3 +89,9 @@ def test_settings_that_already_make_small_tasks_are_kept(narrow_session, large_l
         narrow_session.conf.set(name, value)
     market_breadth(narrow_session, large_landing)
     assert {name: narrow_session.conf.get(name) for name in finer} == finer
+
+
+def test_more_facts_are_sorted_in_more_tasks_on_both_sides_of_the_shuffle(narrow_session, large_landing):
+    reported = first_reported_facts(narrow_session, large_landing)
+    assert narrow_session.read.parquet(f"{large_landing}/company_facts.parquet").rdd.getNumPartitions() == 2
+    assert (reported.rdd.getNumPartitions(), reported.count()) == (6, 88)

@@ -9,11 +9,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from factorloom import AgeLimits
+from factorloom import AgeLimits, Warehouse
 from factorloom.market.queries import market_breadth
 from factorloom.operators.calendar import Calendar
 from factorloom.scoring.fundamentals import figures_by_date
 from factorloom.scoring.queries import first_reported_facts
+from factorloom.streaming.jobs import follow_facts
 from tests.comparison import assert_rows, plan_of
 from tests.landing import land
 
@@ -95,3 +96,8 @@ def test_more_facts_are_sorted_in_more_tasks_on_both_sides_of_the_shuffle(narrow
     reported = first_reported_facts(narrow_session, large_landing)
     assert narrow_session.read.parquet(f"{large_landing}/company_facts.parquet").rdd.getNumPartitions() == 2
     assert (reported.rdd.getNumPartitions(), reported.count()) == (6, 88)
+
+
+def test_a_large_backlog_of_facts_is_merged_in_more_tasks(narrow_session, large_landing, tmp_path):
+    reported = follow_facts(Warehouse(narrow_session, large_landing, str(tmp_path))).read()
+    assert (len(reported.inputFiles()), reported.count()) == (6, 88)

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from factorloom import AgeLimits, Warehouse
+from factorloom.ingestion import filings
 from factorloom.market.queries import market_breadth
 from factorloom.operators.calendar import Calendar
 from factorloom.scoring.fundamentals import figures_by_date
@@ -92,6 +93,17 @@ def test_settings_that_already_make_small_tasks_are_kept(narrow_session, large_l
     assert {name: narrow_session.conf.get(name) for name in finer} == finer
 
 
+def test_documents_reach_python_a_few_megabytes_at_a_time(spark, monkeypatch):
+    @F.arrow_udf("long")
+    def batch_bytes(bodies: pa.Array) -> pa.Array:
+        return pa.array([bodies.nbytes] * len(bodies))
+
+    monkeypatch.setattr(filings, "read_body", batch_bytes)
+    documents = spark.newSession().range(0, 200, 1, 1).selectExpr("repeat('x', 100000) || id AS body")
+    count, largest = filings.parse_documents(documents).agg(F.count("parsed"), F.max("parsed")).first()
+    assert count == 200 and largest < 5_000_000
+
+
 def test_more_facts_are_sorted_in_more_tasks_on_both_sides_of_the_shuffle(narrow_session, large_landing):
     reported = first_reported_facts(narrow_session, large_landing)
     assert narrow_session.read.parquet(f"{large_landing}/company_facts.parquet").rdd.getNumPartitions() == 2

@@ -9,11 +9,14 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from factorloom.functions.rules import each_match
-from factorloom.operators.joins import broadcast_if_small, with_keys, without_keys
+from factorloom.operators.joins import with_keys, without_keys
 from factorloom.sources.scratch import checkpoint, small_table
 
 KEYS = "*"
 REPEAT_SCHEMA = "table_name string, key array<string>, row_count bigint"
+# A Bloom filter as a table: a hash sets three bits in one of a fixed number of 64-bit words.
+FILTER_WORDS = 1 << 20
+HASH_BITS = " | ".join(f"shiftleft(1L, int(shiftright(hash, {start}) & 63))" for start in (40, 48, 56))
 
 
 def checksums(table: DataFrame, key: Sequence[str], columns: Collection[str]) -> dict[str, Row]:
@@ -50,8 +53,9 @@ def repeated_keys(keys: Mapping[str, DataFrame]) -> DataFrame:
     """The rows that occur more than once in each named table: `table_name`, `key` as texts, and `row_count`.
 
     Only 64-bit hashes are counted at first. If any repeats, the tables are read again and the rows behind it are
-    compared exactly. All tables share one aggregation, so its tasks are even however much the tables differ in
-    size. Null equals null.
+    compared exactly. A Bloom filter picks those rows, and fits a broadcast however many hashes repeat; what it lets
+    through by mistake is counted once and dropped. All tables share one aggregation, so its tasks are even however
+    much the tables differ in size. Null equals null.
     """
     hashed = (
         rows.select(
@@ -62,8 +66,11 @@ def repeated_keys(keys: Mapping[str, DataFrame]) -> DataFrame:
         for name, rows in keys.items()
     )
     stacked = reduce(DataFrame.unionByName, hashed)
-    suspects = checkpoint(stacked.groupBy("hash").count().where("count > 1").select("hash"))
+    word = F.pmod("hash", F.lit(FILTER_WORDS))
+    repeated = stacked.groupBy("hash").count().where("count > 1")
+    suspects = checkpoint(repeated.groupBy(word.alias("word")).agg(F.expr(f"bit_or({HASH_BITS}) AS bits")))
     if suspects.isEmpty():
         return small_table(stacked.sparkSession, [], REPEAT_SCHEMA)
-    counts = stacked.join(broadcast_if_small(suspects), "hash", "left_semi").groupBy("table_name", "key").count()
+    is_suspect = (word == F.col("word")) & F.expr(f"(bits | {HASH_BITS}) = bits")
+    counts = stacked.join(F.broadcast(suspects), is_suspect, "left_semi").groupBy("table_name", "key").count()
     return counts.where("count > 1").withColumnRenamed("count", "row_count")

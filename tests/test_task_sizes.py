@@ -13,6 +13,7 @@ from factorloom import AgeLimits, Warehouse
 from factorloom.ingestion import filings
 from factorloom.market.queries import market_breadth
 from factorloom.operators.calendar import Calendar
+from factorloom.operators.reconcile import repeated_keys
 from factorloom.scoring.fundamentals import figures_by_date
 from factorloom.scoring.queries import first_reported_facts
 from factorloom.streaming.jobs import follow_facts
@@ -93,6 +94,14 @@ def test_settings_that_already_make_small_tasks_are_kept(narrow_session, large_l
     assert {name: narrow_session.conf.get(name) for name in finer} == finer
 
 
+def test_millions_of_repeated_keys_do_not_make_the_whole_table_join_by_shuffle(spark):
+    rows = spark.range(4_200_000).selectExpr("id % 2200000 AS id")
+    repeats = repeated_keys({"rows": rows})
+    assert "SortMergeJoin" not in plan_of(repeats) and "BroadcastHashJoin" in plan_of(repeats)
+    totals = repeats.selectExpr("count(*)", "max(bigint(key[0]))", "sum(row_count)")
+    assert totals.first() == (2_000_000, 1_999_999, 4_000_000)
+
+
 def test_documents_reach_python_a_few_megabytes_at_a_time(spark, monkeypatch):
     @F.arrow_udf("long")
     def batch_bytes(bodies: pa.Array) -> pa.Array:

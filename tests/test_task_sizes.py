@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from factorloom import AgeLimits, Warehouse
 from factorloom.ingestion import filings
 from factorloom.market.queries import market_breadth
+from factorloom.operators import grouping
 from factorloom.operators.calendar import Calendar
 from factorloom.operators.reconcile import repeated_keys
 from factorloom.scoring.fundamentals import figures_by_date
@@ -122,3 +123,33 @@ def test_more_facts_are_sorted_in_more_tasks_on_both_sides_of_the_shuffle(narrow
 def test_a_large_backlog_of_facts_is_merged_in_more_tasks(narrow_session, large_landing, tmp_path):
     reported = follow_facts(Warehouse(narrow_session, large_landing, str(tmp_path))).read()
     assert (len(reported.inputFiles()), reported.count()) == (6, 88)
+
+
+def plan_steps(rows):
+    return re.findall(r"^\(\d+\) (\w+)", plan_of(rows), re.MULTILINE)
+
+
+def assert_sorted_only_after_shuffle(rows):
+    steps = plan_steps(rows)
+    assert steps.index("Exchange") < steps.index("Sort")
+    assert "REPARTITION_BY_NUM" in plan_of(rows)
+
+
+def test_many_bars_are_shuffled_once_into_partitions_that_are_never_merged(narrow_session, large_landing):
+    breadth = market_breadth(narrow_session, large_landing)
+    narrow_session.conf.set("spark.sql.shuffle.partitions", "2")
+    assert_sorted_only_after_shuffle(breadth)
+    assert re.search(r"hashpartitioning\(ticker#\d+, 6\), REPARTITION_BY_NUM", plan_of(breadth))
+    assert not re.search(r"hashpartitioning\(ticker#\d+, trade_date", plan_of(breadth))
+
+
+def test_a_crowded_group_loses_its_rivals_before_it_is_gathered(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(grouping, "TASK_BYTES", 0)
+    folder = str(tmp_path / "two words")
+    names = "CASE WHEN id < 200000 THEN 'crowded' WHEN id >= 400000 THEN 'rare' END AS name"
+    spark.range(400_004).selectExpr(names, "id % 2 AS day", "id").write.parquet(folder)
+    best = grouping.best_row_in_groups(spark.read.parquet(folder), ["name"], ["name", "day"], ["id"])
+    steps = plan_steps(best)
+    assert steps.index("WindowGroupLimit") < steps.index("Exchange") < steps.index("Union")
+    firsts = {"crowded": 0, None: 200_000, "rare": 400_000}
+    assert_rows(best, [(name, day, first + day) for name, first in firsts.items() for day in (0, 1)])

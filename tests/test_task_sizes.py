@@ -153,3 +153,10 @@ def test_a_crowded_group_loses_its_rivals_before_it_is_gathered(spark, tmp_path,
     assert steps.index("WindowGroupLimit") < steps.index("Exchange") < steps.index("Union")
     firsts = {"crowded": 0, None: 200_000, "rare": 400_000}
     assert_rows(best, [(name, day, first + day) for name, first in firsts.items() for day in (0, 1)])
+
+
+def test_many_facts_are_sorted_only_in_partitions_that_are_never_merged(narrow_session, large_landing):
+    narrow_session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    reported = first_reported_facts(narrow_session, large_landing)
+    assert_sorted_only_after_shuffle(reported)
+    assert (reported.rdd.getNumPartitions(), reported.count()) == (6, 88)

@@ -9,12 +9,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from factorloom import AgeLimits, Warehouse
+from factorloom import AgeLimits, Policy, Warehouse
 from factorloom.ingestion import filings
 from factorloom.market.queries import market_breadth
 from factorloom.operators import grouping
 from factorloom.operators.calendar import Calendar
 from factorloom.operators.reconcile import repeated_keys
+from factorloom.scoring.build import WrittenLayers
 from factorloom.scoring.fundamentals import figures_by_date
 from factorloom.scoring.queries import first_reported_facts
 from factorloom.streaming.jobs import follow_facts
@@ -160,3 +161,25 @@ def test_many_facts_are_sorted_only_in_partitions_that_are_never_merged(narrow_s
     reported = first_reported_facts(narrow_session, large_landing)
     assert_sorted_only_after_shuffle(reported)
     assert (reported.rdd.getNumPartitions(), reported.count()) == (6, 88)
+
+
+def test_a_large_build_shuffles_bars_and_facts_once_and_sorts_no_file_split(
+    narrow_session, large_landing, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(WrittenLayers, "write", lambda self, name, rows: rows)
+    layers = WrittenLayers(Warehouse(narrow_session, large_landing, str(tmp_path)), Policy())
+    for rows in (layers.bars(), layers.facts()):
+        assert_sorted_only_after_shuffle(rows)
+        assert plan_steps(rows).count("Exchange") == 1
+
+
+@pytest.mark.parametrize("layer", ["bars", "facts"])
+def test_a_layer_has_the_same_rows_however_its_groups_travel(spark, messy_landing, tmp_path, monkeypatch, layer):
+    monkeypatch.setattr(WrittenLayers, "write", lambda self, name, rows: rows)
+    compute = getattr(WrittenLayers(Warehouse(spark, messy_landing, str(tmp_path)), Policy()), layer)
+    expected = sorted(map(repr, compute().collect()))
+    for name, value in {"TASK_BYTES": 0, "CROWDED_ROWS": 1}.items():
+        monkeypatch.setattr(grouping, name, value)
+    dealt_out = compute()
+    assert "Union" in plan_steps(dealt_out)
+    assert sorted(map(repr, dealt_out.collect())) == expected

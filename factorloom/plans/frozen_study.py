@@ -78,7 +78,7 @@ def _with_rounded_scores(rows: DataFrame) -> DataFrame:
 
 
 def _fingerprints(tables: Mapping[str, DataFrame]) -> dict[str, str]:
-    scans = (partial(archive.fingerprint, _with_rounded_scores(rows)) for rows in tables.values())
+    scans = (partial(archive.typed_fingerprint, _with_rounded_scores(rows)) for rows in tables.values())
     return dict(zip(tables, run_together(tables["scores"].sparkSession, *scans), strict=True))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from factorloom import AgeLimits, Policy, Warehouse, catalog, cli
 from factorloom.errors import EmptyResultError
 from factorloom.plans.factor_study import run_factor_study
-from factorloom.plans.frozen_study import freeze_dataset, study_dataset
+from factorloom.plans.frozen_study import Version, freeze_dataset, study_dataset
 from factorloom.plans.refresh_and_score import run_refresh_and_score
 from factorloom.plans.research_audit import run_research_audit
 from factorloom.research.loading import load_snapshot
@@ -145,6 +145,13 @@ def test_a_frozen_dataset_is_replayed_without_its_inputs(spark, warehouse, tmp_p
     assert len(later.backtests.child_names()) == 3
 
 
+def test_a_dataset_is_frozen_without_making_text_of_its_rows(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.delattr(F, "to_json")
+    build, target = Build.load(warehouse), Warehouse(spark, warehouse.landing.folder.path, str(tmp_path))
+    frozen = Version(target.datasets / freeze_dataset(target, build))
+    assert_rows(frozen["prices"], build["adjusted_prices"])
+
+
 def test_a_snapshot_tells_its_own_verdict_and_coverage(spark, messy_landing):
     with connect(Path(messy_landing)) as connection:
         gates, audit, coverage = (

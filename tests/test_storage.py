@@ -7,9 +7,10 @@ from types import SimpleNamespace
 import pytest
 
 from factorloom import Landing
+from factorloom.sources.archive import typed_fingerprint
 from factorloom.sources.location import Location
 from factorloom.sources.schemas import DAILY_PRICES
-from factorloom.sources.scratch import checkpoint, result_only, scratch_table, shared_folder
+from factorloom.sources.scratch import checkpoint, result_only, scratch_table, shared_folder, small_table
 from factorloom.sources.tables import MAX_PARTS, CsvTable, KeyedTable, Pointer, Table
 from tests.comparison import assert_rows
 from tests.faults import stopped_before_commit
@@ -144,3 +145,13 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_typed_fingerprint_ignores_order_but_not_values_nulls_or_repeats(spark):
+    def digest(*rows, schema="open double, close double"):
+        return typed_fingerprint(small_table(spark, rows, schema))
+
+    rows = [(1.0, None), (2.0, 3.0)]
+    assert digest(*rows) == digest((3.0, 2.0), (None, 1.0), schema="close double, open double")
+    others = [[], rows * 2, [(None, 1.0), (2.0, 3.0)], [(1.0, 3.0), (2.0, None)], [(1.0, None), (2.0, 3.0 + 1e-15)]]
+    assert len({digest(*table) for table in [rows, *others]}) == 6

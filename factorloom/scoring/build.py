@@ -91,19 +91,16 @@ class WrittenLayers(Layers):
 def write_layers(warehouse: Warehouse, policy: Policy) -> Build:
     """Write prices, facts, sectors and grid, then the panel by date with five factors, four pillars and the composite.
 
-    Layers are rebuilt whole, because one new dividend or split changes all of a ticker's earlier prices. Ratios and
-    peer statistics are stored before any score is formed, so the last tables agree although written side by side.
+    Layers are rebuilt whole, because one new dividend or split changes all of a ticker's earlier prices. The last
+    tables are cut from the stored panel. Scored anew, each would leave its own copy of the peers in every executor.
     """
     layers = WrittenLayers(warehouse, policy)
-    panel = with_scores(assemble_panel(layers, COMPOSITE_FACTORS, COMPOSITE_CLUES))
+    scored = with_scores(assemble_panel(layers, COMPOSITE_FACTORS, COMPOSITE_CLUES))
+    panel = layers.write("panel", scored, by="rebalance_date")
     projections = {
         **{factor.table_name: factor.table(panel, with_provenance=True) for factor in COMPOSITE_FACTORS},
         **{pillar.table_name: pillar.table(panel) for pillar in ALL_PILLARS},
         "composite": panel.selectExpr(*COMPOSITE_COLUMNS),
     }
-    run_together(
-        warehouse.spark,
-        partial(layers.write, "panel", panel, by="rebalance_date"),
-        *(partial(layers.write, name, rows) for name, rows in projections.items()),
-    )
+    run_together(warehouse.spark, *(partial(layers.write, name, rows) for name, rows in projections.items()))
     return Build(layers.folder, policy, layers.tables)

@@ -15,7 +15,7 @@ from factorloom.market.queries import market_breadth
 from factorloom.operators import grouping
 from factorloom.operators.calendar import Calendar
 from factorloom.operators.reconcile import repeated_keys
-from factorloom.scoring.build import WrittenLayers
+from factorloom.scoring.build import WrittenLayers, write_layers
 from factorloom.scoring.fundamentals import figures_by_date
 from factorloom.scoring.queries import first_reported_facts
 from factorloom.streaming.jobs import follow_facts
@@ -183,3 +183,16 @@ def test_a_layer_has_the_same_rows_however_its_groups_travel(spark, messy_landin
     dealt_out = compute()
     assert "Union" in plan_steps(dealt_out)
     assert sorted(map(repr, dealt_out.collect())) == expected
+
+
+def test_a_build_sends_its_peer_statistics_to_the_executors_once(spark, messy_landing, tmp_path, monkeypatch):
+    write, plans = WrittenLayers.write, {}
+
+    def noting_plan(layers, name, rows, by=None):
+        plans[name] = rows
+        return write(layers, name, rows, by)
+
+    monkeypatch.setattr(WrittenLayers, "write", noting_plan)
+    build = write_layers(Warehouse(spark, messy_landing, str(tmp_path)), Policy(allow_observed_universe=True))
+    assert [name for name, rows in plans.items() if "_peers#" in plan_of(rows)] == ["panel"]
+    assert_rows(build["composite"], plans["panel"].select(*build["composite"].columns))

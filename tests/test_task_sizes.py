@@ -1,5 +1,6 @@
 """What a task holds and what is shuffled stay bounded when a table or a single issuer grows."""
 
+import json
 import os
 import re
 from datetime import date, timedelta
@@ -20,7 +21,7 @@ from factorloom.scoring.fundamentals import figures_by_date
 from factorloom.scoring.queries import first_reported_facts
 from factorloom.streaming.jobs import follow_facts
 from tests.comparison import assert_rows, plan_of
-from tests.landing import land
+from tests.landing import frame, land
 
 
 def test_an_issuers_history_is_not_copied_for_each_request(spark):
@@ -185,6 +186,24 @@ def test_a_layer_has_the_same_rows_however_its_groups_travel(spark, messy_landin
     assert sorted(map(repr, dealt_out.collect())) == expected
 
 
+def test_profiles_take_no_facts_out_of_the_documents(spark, monkeypatch):
+    # A filing made up for the test, once whole and once cut off after its header.
+    facts = {"us-gaap": {"Revenues": {"units": {"USD": [{"end": "2024-12-31", "val": 1, "form": "10-K"}]}}}, "dei": {}}
+    body = json.dumps({"cik": 1, "entityName": "Example", "facts": facts})
+    documents = frame(spark, "cik string, body string", [("1", body), ("2", body[:-20])])
+    parse_documents, parsed_fields = filings.parse_documents, []
+
+    def noting_fields(*arguments, **options):
+        parsed = parse_documents(*arguments, **options)
+        parsed_fields.extend(parsed.select("parsed.*").columns)
+        return parsed
+
+    monkeypatch.setattr(filings, "parse_documents", noting_fields)
+    profiles = filings.profile_sources(documents.select("cik"), documents)
+    assert parsed_fields == ["cik", "entity_name", "namespaces"]
+    assert_rows(profiles, [("1", None, "Example", ["dei", "us-gaap"]), ("2", "unreadable", None, None)])
+
+
 def test_a_build_sends_its_peer_statistics_to_the_executors_once(spark, messy_landing, tmp_path, monkeypatch):
     write, plans = WrittenLayers.write, {}
 
